@@ -17,6 +17,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self.hadoop.exists(self.path(path))
 
+    def list_names(self, folder: str) -> list[str]:
+        """What lies directly in a folder; nothing if there is no such folder."""
+        statuses = self.hadoop.listStatus(self.path(folder)) if self.exists(folder) else []
+        return sorted(status.getPath().getName() for status in statuses)
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded form in which Spark lists files under ``path``."""
         return self.hadoop.makeQualified(self.path(path)).toUri().toString()

@@ -12,8 +12,8 @@ NULL_MARK = r"r'\N'"
 
 
 def literal(text: str) -> str:
-    """A Python string as a SQL constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL constant, safe also from Spark's substitution of ``${variables}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def blank_to_null(text: str) -> str:

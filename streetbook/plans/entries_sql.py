@@ -32,11 +32,17 @@ ENTRIES_AS_OF = statement(
 
 ADDRESS_TEXT_MATCH = statement(
     """
-    SELECT entry_id, count(code) AS candidates, first(code ORDER BY len(wanted) DESC, code) AS matched_code
-    FROM uncoded LEFT JOIN named ON left(code, 2) = region_code AND list_has_all(words, wanted) GROUP BY entry_id""",
-    uncoded=f"SELECT DISTINCT entry_id, region_code, {words('typed_text')} AS words FROM address_entries WHERE code IS NULL",
+    SELECT entry_id, count(code) AS candidates, first(code ORDER BY size DESC, code) AS matched_code
+    FROM uncoded LEFT JOIN hits USING (entry_id) GROUP BY entry_id""",
+    uncoded="SELECT DISTINCT entry_id, region_code, typed_text FROM address_entries WHERE code IS NULL",
     named=f"""
         SELECT s.code, list_distinct({words('s.obj_name')} || {words('p.obj_name')}) AS wanted
         FROM in_force s JOIN spelled_addresses a ON a.code = s.code JOIN in_force p ON p.code = a.above_code
         WHERE length(s.code) = 15 AND len({words('s.obj_name')}) > 0 AND len({words('p.obj_name')}) > 0""",
+    hits=f"""
+        SELECT entry_id, code, size
+        FROM (SELECT entry_id, region_code, unnest(list_distinct({words('typed_text')})) AS word FROM uncoded)
+        JOIN (SELECT code, left(code, 2) AS region_code, len(wanted) AS size, unnest(wanted) AS word FROM named)
+            USING (region_code, word)
+        GROUP BY ALL HAVING count(*) = size""",
 )

@@ -37,7 +37,13 @@ def depth(code: str) -> str:
 
 def words(text: str) -> str:
     """A text's keywords in written order."""
-    return f"list_filter(regexp_split_to_array(lower({text}), '[^-0-9a-zа-яё]'), lambda word: word <> '')"
+    lowered = f"lower(replace({text}, 'İ', '{'İ'.lower()}'))"
+    return f"list_filter(regexp_split_to_array({lowered}, '[^-0-9a-zа-яё]'), lambda word: word <> '')"
+
+
+def _upper(text: str) -> str:
+    """DuckDB maps case letter for letter, while Unicode's default mapping turns a few letters into two."""
+    return f"upper(replace({text}, 'ß', 'SS'))"
 
 
 def _smallint(text: str) -> str:
@@ -70,7 +76,7 @@ def house_subqueries(prefix: str, blocks: str) -> dict[str, str]:
                     ELSE coalesce(list_filter(generate_series(bounds[1], bounds[2]),
                         lambda n: kind = 'plain_range' OR (n % 2 = 1) = (kind LIKE 'odd%'))::VARCHAR[], []) END AS names
             FROM (
-                SELECT *, unnest(string_split(upper(house_list), ',')) AS token,
+                SELECT *, unnest(string_split({_upper('house_list')}, ',')) AS token,
                     generate_subscripts(string_split(house_list, ','), 1)::INTEGER AS token_no
                 FROM {blocks})""",
         f"{prefix}_listings": f"""
@@ -147,7 +153,8 @@ _SUBQUERIES = {
         JOIN in_force a ON a.code = left(o.code, cut) AND length(a.code) = cut
         GROUP BY o.code""",
     "typed_entries": f"""
-        SELECT DISTINCT * REPLACE ({from_raw('code')} AS code, upper(trim(house, ' ')) AS house, trim(postcode, ' ') AS postcode)
+        SELECT DISTINCT * REPLACE ({from_raw('code')} AS code, trim({_upper('house')}, ' ') AS house,
+            trim(postcode, ' ') AS postcode)
         FROM address_entries""",
     "checked_entries": """
         SELECT e.*, h.idx, h.ifns, h.ocato,

@@ -5,6 +5,7 @@ The statements are standard SQL, including ``MERGE``. The database's JDBC jar mu
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -22,6 +23,8 @@ SETTINGS_PREFIX = "spark.streetbook.jdbc."
 
 _KEY_TYPE = "VARCHAR(1024)"
 _UPLOAD_ATTEMPTS = 3
+# Filters stay in Spark, since a database may ignore case or trailing spaces, or refuse to compare long text.
+_TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "pushDownPredicate": "false"}
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> Database:
+        """The database that the session's settings name."""
+        settings = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in settings:
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        url, connections = settings.pop("url"), settings.pop("connections", cls.connections)
+        return cls(spark, url, settings, int(connections))
+
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], int]]:
         """Yield a function that runs a statement and returns its row count. All are committed together or none."""
@@ -105,7 +121,7 @@ class Database:
                     execute(f"DROP TABLE {name}")
 
     def _options(self) -> dict[str, str]:
-        return {"fetchsize": "10000", "batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        return {**_TRANSFER_OPTIONS, "numPartitions": str(self.connections), **self.properties}
 
     def _write(self, rows: DataFrame, table: Table, name: str, mode: str) -> None:
         key_types = ", ".join(f"{key} {_KEY_TYPE}" for key in _indexed(table) if table.types[key] == "string")
@@ -128,17 +144,9 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     A local session without such settings gets an empty in-memory database for the length of the block. It lives in
     Spark's own process and opens no port.
     """
-    if spark.conf.get(SETTINGS_PREFIX + "url", None):
-        settings = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        url, connections = settings.pop("url"), settings.pop("connections", Database.connections)
-        yield Database(spark, url, settings, int(connections))
+    if spark.conf.get(SETTINGS_PREFIX + "url", None) or not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        yield Database.from_settings(spark)
         return
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors can't reach an embedded database")
     getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:streetbook-{uuid.uuid4().hex}"
     with Database(spark, url, {"create": "true"}).transaction():
