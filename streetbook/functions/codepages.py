@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,14 @@ DOS = "cp866"
 WINDOWS = "cp1251"
 
 
-def code_pages(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def code_pages(spark: SparkSession) -> Iterator[None]:
     """Let DataFrames built inside the block use the expressions of this module. They can run at any later time."""
-    return session_setting(spark, "spark.sql.legacy.javaCharsets", "true")
+    with (
+        session_setting(spark, "spark.sql.legacy.javaCharsets", "true"),
+        session_setting(spark, "spark.sql.legacy.codingErrorAction", "true"),
+    ):
+        yield
 
 
 def decode(binary: str, code_page: str) -> str:
@@ -22,20 +28,11 @@ def decode(binary: str, code_page: str) -> str:
     return f"decode({binary}, '{code_page}')"
 
 
-def replace_missing(text: str, code_page: str, substitute: str = "?") -> str:
-    """Put ``substitute`` for each character that the code page lacks."""
-    upper_half = bytes(range(128, 256)).decode(code_page, errors="ignore")
-    spans: list[list[int]] = [[0, 127]]
-    for point in sorted(map(ord, upper_half)):
-        if point == spans[-1][1] + 1:
-            spans[-1][1] = point
-        else:
-            spans.append([point, point])
-    spans.sort(key=lambda span: span[0] - span[1])
-    known = "".join(rf"\u{first:04x}-\u{last:04x}" for first, last in spans)
-    return f"regexp_replace({text}, r'[^{known}]', '{substitute}')"
-
-
 def encode(text: str, code_page: str) -> str:
     """Text as bytes, with ``?`` for each character that the code page lacks."""
-    return f"encode({replace_missing(text, code_page)}, '{code_page}')"
+    return f"encode({text}, '{code_page}')"
+
+
+def question_marks(binary: str) -> str:
+    """How many bytes are a ``?``, which is the same byte in all of these code pages."""
+    return f"bigint(length({binary}) - octet_length(replace(string({binary}), '?')))"

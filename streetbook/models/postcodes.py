@@ -90,7 +90,7 @@ class PostcodeModel:
         unknown = blocks.selectExpr(*keys, "house_list", "string(NULL) AS idx").join(self.known, keys, "left_anti")
         asked = materialize(_fingerprinted(unknown, objects))
         streets = union_all([asked, having_key(self.known, asked.selectExpr("code").distinct(), ["code"])])
-        twins = _majorities(having_key(self.known, asked, ["fingerprint"]), "fingerprint")
+        twins = _majorities(having_key(self.known, asked.selectExpr("fingerprint").distinct(), ["fingerprint"]), "fingerprint")
         # On a street without known blocks, the same block under an earlier code stands in for both neighbours.
         alone = "coalesce(value_before, value_after) IS NULL"
         surrounded = lookup(_with_neighbours(streets).where("idx IS NULL"), twins, ["fingerprint"]).selectExpr(

@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
+
 _settings_lock = threading.RLock()
 _scratch_lock = threading.Lock()
 _scratch_roots: dict[str, str] = {}
@@ -79,6 +82,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def local_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """A few rows of bookkeeping as a DataFrame. They go to the JVM through Arrow, so no Python worker is needed."""
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def write_measured(df: DataFrame, path: str, **aggregates: str) -> dict[str, Any]:
     """Write a new Parquet folder and return ``rows`` and the named aggregates, all taken during the write."""
     observation = Observation()

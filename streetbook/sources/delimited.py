@@ -6,18 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from streetbook.functions.codepages import DOS, WINDOWS, code_pages, decode, encode, replace_missing
+from streetbook.functions.codepages import DOS, WINDOWS, code_pages, decode, encode, question_marks
 from streetbook.functions.text import scrub_text
 from streetbook.runtime import spread
 
 PIECE_BYTES = 1 << 20
+# How far a place to cut is looked for. If there is none, two pieces stay one.
+_SEARCHED_BYTES = 16 << 10
 
 STREET_FIELDS = ("code", "obj_name", "socr", "postcode", "gninmb", "ocatd")
 
 
 def _pieces(dumps: DataFrame, piece_bytes: int) -> DataFrame:
     """Cut dumps at about every ``piece_bytes``, always at a line end that rejoining is sure to leave in place."""
-    window = f"decode(substring(dump, start, {piece_bytes}), 'ISO-8859-1')"
+    window = f"decode(substring(dump, start, {min(piece_bytes, _SEARCHED_BYTES)}), 'ISO-8859-1')"
     line_end = rf"start + nullif(regexp_instr({window}, r'[^\r\t\n]\n'), 0)"
     starts = f"filter(sequence(0, length(dump), {piece_bytes}), start -> start > 0)"
     cuts = f"concat(array(0), array_compact(transform({starts}, start -> {line_end})), array(length(dump) + 1))"
@@ -67,10 +69,8 @@ def split_fields(lines: DataFrame, columns: Sequence[str] = STREET_FIELDS) -> tu
 
 def transcode(dumps: DataFrame) -> DataFrame:
     """Each dump as ``cp1251_bytes`` and ``utf8_bytes``, with the number of characters ``lost`` in the former."""
+    texts = f"{decode('file_bytes', DOS)} AS text"
     with code_pages(dumps.sparkSession):
-        return dumps.selectExpr("dump_id", f"{decode('file_bytes', DOS)} AS text").selectExpr(
-            "dump_id",
-            f"{encode('text', WINDOWS)} AS cp1251_bytes",
-            "binary(text) AS utf8_bytes",
-            f"bigint(length(text) - length({replace_missing('text', WINDOWS, '')})) AS lost",
-        )
+        converted = dumps.selectExpr("*", texts).selectExpr("*", f"{encode('text', WINDOWS)} AS cp1251_bytes")
+    lost = f"{question_marks('cp1251_bytes')} - {question_marks('file_bytes')}"
+    return converted.selectExpr("dump_id", "cp1251_bytes", "binary(text) AS utf8_bytes", f"{lost} AS lost")

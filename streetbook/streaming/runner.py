@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from streetbook.runtime import session_setting, staged
+from streetbook.runtime import session_setting, staged, task_count
 from streetbook.sinks.store import Draft, Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -38,5 +38,8 @@ def run_into_store(
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    with session_setting(spark, _STATE_PROVIDER, spark.conf.get(_STATE_PROVIDER, None) or _ROCKSDB):
+    with (
+        session_setting(spark, _STATE_PROVIDER, spark.conf.get(_STATE_PROVIDER, None) or _ROCKSDB),
+        session_setting(spark, "spark.sql.shuffle.partitions", str(task_count(spark))),
+    ):
         return writer.start()

@@ -242,7 +242,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "raw_replacements": releases(150, lambda: (broken(street() + status()), broken(street() + status()))),
         "downloads": downloads,
         "archive_files": archive_files,
-        "text_dumps": [(n, dump()) for n in range(12)] + [(12, bytes(range(256))), (13, b"")],
+        "text_dumps": [(n, dump()) for n in range(12)] + [(12, bytes(range(256))), (13, b""), (14, "Ё?р?░?".encode("cp866"))],
         "fetches": twice_at_times([(n, pick("a", "a", "A", "b", ""), pick("h1", "h2"), instant(), response()) for n in range(150)]),
         "load_log": [(5, "a", "B", "h1"), (9, "a", "A", "h2"), (7, "b", "B ", "h1"), (-1, "idle", "", "h1")],
         "address_entries": twice_at_times(
