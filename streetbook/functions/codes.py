@@ -15,14 +15,24 @@ IS_PLACE = f"length(code) < {STREET_LENGTH}"
 _UNUSED_LEVELS = "|".join(f"0{{{STREET_LENGTH - length}}}" for length in LEVEL_LENGTHS[:-1])
 
 
-def split_status(raw_code: str) -> tuple[str, str]:
-    """The body of a raw place or street code, and its two-character status."""
-    return f"substring({raw_code}, 1, length({raw_code}) - 2)", f"substring({raw_code}, -2)"
+def status(raw_code: str) -> str:
+    """The two characters that end a raw place or street code."""
+    return f"substring({raw_code}, -2)"
 
 
-def split_house_code(raw_code: str) -> tuple[str, str]:
-    """The street part of a raw house code, and its block number."""
-    return f"substring({raw_code}, 1, {STREET_LENGTH})", f"substring({raw_code}, {STREET_LENGTH + 1}, 4)"
+def without_status(raw_code: str) -> str:
+    """All of a raw place or street code before its status."""
+    return f"substring({raw_code}, 1, length({raw_code}) - 2)"
+
+
+def street_part(raw_house_code: str) -> str:
+    """The part of a raw house code that names the street or place."""
+    return f"substring({raw_house_code}, 1, {STREET_LENGTH})"
+
+
+def block_number(raw_house_code: str) -> str:
+    """The part of a raw house code that numbers the block."""
+    return f"substring({raw_house_code}, {STREET_LENGTH + 1}, 4)"
 
 
 def canonical(code: str, pad: bool = True) -> str:
@@ -33,8 +43,7 @@ def canonical(code: str, pad: bool = True) -> str:
 
 def object_code(raw_code: str) -> str:
     """The canonical code behind a raw code; null if that is too short to hold a status."""
-    body, _ = split_status(raw_code)
-    return f"CASE WHEN length({raw_code}) >= 2 THEN {canonical(body)} END"
+    return f"CASE WHEN length({raw_code}) >= 2 THEN {canonical(without_status(raw_code))} END"
 
 
 def region(code: str) -> str:

@@ -2,34 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from streetbook.functions import codes
 from streetbook.functions.text import blank_to_null, to_smallint
-from streetbook.operators.relational import aggregate, nulls_last, one_per_key, union_all
+from streetbook.operators.relational import aggregate, one_per_key, union_all
 from streetbook.schema import ABBREVIATIONS, HOUSE_BLOCKS, OBJECTS, REPLACEMENTS, Table
 
-_POSTAL_COLUMNS = {"idx": blank_to_null("postcode"), "ifns": blank_to_null("gninmb"), "ocato": blank_to_null("ocatd")}
+_POSTAL = {"idx": blank_to_null("postcode"), "ifns": blank_to_null("gninmb"), "ocato": blank_to_null("ocatd")}
+
+# How each master column comes from the raw ones. A column that isn't listed is taken as it is.
+_CONVERSIONS = {
+    OBJECTS: {
+        "code": codes.canonical(codes.without_status("code")),
+        "status": codes.status("code"),
+        "abbr": "socr",
+        "lvl": to_smallint("centre"),
+        **_POSTAL,
+    },
+    ABBREVIATIONS: {"code": "scname", "lvl": to_smallint("kod_t_st"), "type_name": "socrname"},
+    REPLACEMENTS: {"old_code": codes.object_code("oldcode"), "new_code": codes.object_code("newcode")},
+    HOUSE_BLOCKS: {
+        "code": codes.canonical(codes.street_part("code"), pad=False),
+        "code_ext": codes.block_number("code"),
+        **_POSTAL,
+    },
+}
+
+# What a raw row must satisfy, by the reason it is rejected with if it doesn't.
+_REQUIREMENTS = {
+    OBJECTS: {"bad_code": "length(code) >= 2", "bad_centre": f"NOT is_place OR {to_smallint('centre')} IS NOT NULL"},
+    ABBREVIATIONS: {"no_short_type": "scname IS NOT NULL", "bad_type_number": f"{to_smallint('kod_t_st')} IS NOT NULL"},
+    REPLACEMENTS: {"bad_old_code": "length(oldcode) >= 2", "bad_new_code": "length(newcode) >= 2"},
+    HOUSE_BLOCKS: {"no_code": "code IS NOT NULL"},
+}
+
+
+def converted(table: Table, column: str) -> str:
+    """The expression that makes a master column from a raw row."""
+    value = _CONVERSIONS[table].get(column, column)
+    # Usable rows have no null keys. Saying so keeps joins from pushing null checks down that compute the keys again.
+    return f"coalesce({value}, {table.types[column]}(0))" if column in table.keys else value
+
+
+def defect(table: Table) -> str:
+    """The expression that says why a raw row can't go into a master table; null if it can."""
+    cases = (f"WHEN ({condition}) IS NOT TRUE THEN '{reason}'" for reason, condition in _REQUIREMENTS[table].items())
+    return f"CASE {' '.join(cases)} END"
+
+
+def object_sources(places: DataFrame, streets: DataFrame) -> DataFrame:
+    """The raw rows of the objects: places and streets, told apart by ``is_place``. Streets have no ``centre``."""
+    return union_all([places.selectExpr("*", "true AS is_place"), streets.selectExpr("*", "false AS is_place")])
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Raw rows on their way into a master table.
+    """The ``raw`` rows on their way into a master ``table``.
 
-    ``rows`` has the table's columns, the whole input row as the struct ``raw``, and a ``defect`` that is null for
-    a usable row. Where a method takes ``by``, it treats each value of those raw columns as a snapshot of its own,
-    so that many releases or downloads go through in one pass.
+    Where a method takes ``by``, it treats each value of those raw columns as a snapshot of its own, so that many
+    releases go through in one pass.
     """
 
     table: Table
-    rows: DataFrame
+    raw: DataFrame
 
     def accepted(self, *by: str) -> DataFrame:
-        """The usable rows, repeated keys included."""
-        return self.rows.where("defect IS NULL").selectExpr(*(f"raw.{column}" for column in by), *self.table.columns)
+        """The usable rows in the table's columns, repeated keys included."""
+        return self.raw.where(f"{defect(self.table)} IS NULL").selectExpr(*by, *self._columns())
 
     def unique(self, *by: str) -> DataFrame:
         """The master table: one row per key."""
@@ -37,22 +80,17 @@ class Intake:
 
     def malformed(self) -> DataFrame:
         """The unusable rows as ``(reason, record)``, the record being the raw row in JSON."""
-        return self.rows.where("defect IS NOT NULL").selectExpr("defect AS reason", "to_json(raw) AS record")
+        judged = self.raw.selectExpr(f"{defect(self.table)} AS reason", "to_json(struct(*)) AS record")
+        return judged.where("reason IS NOT NULL")
 
     def beaten(self, kept: DataFrame) -> DataFrame:
         """The usable rows that differ from the row ``kept`` under their key, as ``(reason, record)``."""
         losers = self.accepted().subtract(kept.selectExpr(*self.table.columns))
         return losers.selectExpr("'conflicting_key' AS reason", "to_json(struct(*)) AS record")
 
-    def conflicting_keys(self, *by: str) -> DataFrame:
-        """The keys that have differing rows."""
-        row = nulls_last(self.table.payload)
-        spans = aggregate(self.accepted(*by), [*by, *self.table.keys], differs=f"min({row}) != max({row})")
-        return spans.where("differs").drop("differs")
-
     def reconcile(self, *by: str) -> DataFrame:
         """Account for every raw row as malformed, a repeat, beaten in a conflict, or loaded."""
-        rows = self.rows.selectExpr(*(f"raw.{column}" for column in by), "isnull(defect) AS usable", *self.table.columns)
+        rows = self.raw.selectExpr(*by, f"{defect(self.table)} IS NULL AS usable", *self._columns())
         variants = aggregate(rows, rows.columns, copies="count(*)")
         keyed = aggregate(variants, [*by, "usable", *self.table.keys], copies="sum(copies)", variants="count(*)")
         return aggregate(
@@ -65,67 +103,8 @@ class Intake:
             loaded="count_if(usable)",
         )
 
-
-def _intake(table: Table, raw: DataFrame, columns: Mapping[str, str], defects: Mapping[str, str]) -> Intake:
-    defect = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in defects.items())
-    values = {column: columns.get(column, column) for column in table.columns}
-    # Usable rows have no null keys. Saying so keeps joins from adding null checks that would stop them sharing a scan.
-    values |= {key: f"coalesce({values[key]}, {table.types[key]}(0))" for key in table.keys}
-    converted = (f"{value} AS {column}" for column, value in values.items())
-    return Intake(table, raw.selectExpr(*converted, "struct(*) AS raw", f"CASE {defect} END AS defect"))
-
-
-def _too_short(raw_code: str) -> str:
-    return f"{raw_code} IS NULL OR length({raw_code}) < 2"
-
-
-def object_sources(places: DataFrame, streets: DataFrame) -> DataFrame:
-    """Raw places and streets as one table, told apart by ``is_place``. Streets have no ``centre``."""
-    return union_all([places.selectExpr("*", "true AS is_place"), streets.selectExpr("*", "false AS is_place")])
-
-
-def object_intake(sources: DataFrame) -> Intake:
-    """The places and streets of :func:`object_sources`, keyed by canonical code and status."""
-    body, status = codes.split_status("code")
-    rank = to_smallint("centre")
-    return _intake(
-        OBJECTS,
-        sources,
-        {"code": codes.canonical(body), "status": status, "abbr": "socr", "lvl": rank, **_POSTAL_COLUMNS},
-        {"bad_code": _too_short("code"), "bad_centre": f"is_place AND {rank} IS NULL"},
-    )
-
-
-def abbreviation_intake(raw: DataFrame) -> Intake:
-    """Object types, keyed by short type and type number."""
-    number = to_smallint("kod_t_st")
-    return _intake(
-        ABBREVIATIONS,
-        raw,
-        {"code": "scname", "lvl": number, "type_name": "socrname"},
-        {"no_short_type": "scname IS NULL", "bad_type_number": f"{number} IS NULL"},
-    )
-
-
-def replacement_intake(raw: DataFrame) -> Intake:
-    """Pairs of canonical codes; their statuses are dropped."""
-    return _intake(
-        REPLACEMENTS,
-        raw,
-        {"old_code": codes.object_code("oldcode"), "new_code": codes.object_code("newcode")},
-        {"bad_old_code": _too_short("oldcode"), "bad_new_code": _too_short("newcode")},
-    )
-
-
-def block_intake(raw: DataFrame) -> Intake:
-    """Blocks of houses, keyed by the code of their street or place and a block number."""
-    street, block_no = codes.split_house_code("code")
-    return _intake(
-        HOUSE_BLOCKS,
-        raw,
-        {"code": codes.canonical(street, pad=False), "code_ext": block_no, **_POSTAL_COLUMNS},
-        {"no_code": "code IS NULL"},
-    )
+    def _columns(self) -> list[str]:
+        return [f"{converted(self.table, column)} AS {column}" for column in self.table.columns]
 
 
 @dataclass(frozen=True)
@@ -139,13 +118,8 @@ class Snapshot:
 
     def intake(self, table: Table) -> Intake:
         if table == OBJECTS:
-            return object_intake(object_sources(self.raw("places"), self.raw("streets")))
-        convert, source = {
-            ABBREVIATIONS: (abbreviation_intake, "abbreviations"),
-            REPLACEMENTS: (replacement_intake, "replacements"),
-            HOUSE_BLOCKS: (block_intake, "houses"),
-        }[table]
-        return convert(self.raw(source))
+            return Intake(table, object_sources(self.raw("places"), self.raw("streets")))
+        return Intake(table, self.raw("houses" if table == HOUSE_BLOCKS else table.name))
 
     def master(self, table: Table) -> DataFrame:
         return self.intake(table).unique()

@@ -80,7 +80,7 @@ def places_and_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw object code split into its body and status."""
-    body, status = codes.split_status("code")
+    body, status = codes.without_status("code"), codes.status("code")
     usable = _raw_objects(spark, data_dir).where("length(code) >= 2")
     return usable.selectExpr("release_no", "code AS raw_code", f"{body} AS body", f"{status} AS status")
 
@@ -93,7 +93,7 @@ def canonical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_code_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw house code split into its street part and block number."""
-    street, block_no = codes.split_house_code("code")
+    street, block_no = codes.street_part("code"), codes.block_number("code")
     raw = InputTables(spark, data_dir).read("raw_houses")
     return raw.selectExpr("release_no", "code AS raw_code", f"{street} AS street_part", f"{block_no} AS code_ext")
 

@@ -9,7 +9,7 @@ from streetbook.jobs.ingest import ingest_archives
 from streetbook.jobs.masters import rejects_of
 from streetbook.operators.changes import touched_keys, upsert
 from streetbook.operators.houses import house_index_patch
-from streetbook.operators.masters import Intake, block_intake, object_intake, object_sources
+from streetbook.operators.masters import Intake, object_sources
 from streetbook.operators.relational import aggregate, having_key, nulls_last
 from streetbook.runtime import concurrently
 from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, OBJECTS
@@ -46,7 +46,7 @@ def stream_objects(places: DataFrame, streets: DataFrame, store: Store, every: s
     """Keep the objects table up to date from raw rows of any releases, in any order."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        _upsert_releases(draft, object_intake(rows))
+        _upsert_releases(draft, Intake(OBJECTS, rows))
 
     return run_into_store(object_sources(places, streets), store, "objects", apply, every)
 
@@ -62,7 +62,7 @@ def stream_house_index(houses: DataFrame, objects: DataFrame, store: Store, ever
     """Upsert arriving blocks, and rebuild the house index for just the codes that each batch touches."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        intake = block_intake(rows)
+        intake = Intake(HOUSE_BLOCKS, rows)
         _upsert_releases(draft, intake)
         blocks = draft.read(HOUSE_BLOCKS.name).selectExpr(*HOUSE_BLOCKS.columns)
         draft.patch(HOUSE_INDEX.name, house_index_patch(touched_keys(intake.accepted(), ["code"]), blocks, objects))

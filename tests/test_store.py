@@ -10,7 +10,7 @@ from streetbook.jobs.masters import ChangeCounts, publish_change_feed, rejects_o
 from streetbook.operators.changes import Patch
 from streetbook.operators.houses import build_house_index
 from streetbook.operators.keywords import build_keyword_index
-from streetbook.operators.masters import block_intake
+from streetbook.operators.masters import Intake
 from streetbook.plans import masters_sql
 from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, KEYWORD_INDEX, MASTERS, OBJECTS
 from streetbook.sinks.store import ConcurrentUpdate, Store
@@ -84,7 +84,7 @@ def test_rejected_rows_are_kept_with_reasons(spark, store):
     code = "5000100200000010001"
     raw = [(code, "2", "", "", "", 3), (code, "1-99999999999", "", "", "", 3), (None, "3", "", "", "", 3)]
     with store.update() as draft:
-        reload_master(draft, block_intake(frame(spark, "raw_houses", raw + raw[:2])))
+        reload_master(draft, Intake(HOUSE_BLOCKS, frame(spark, "raw_houses", raw + raw[:2])))
         indexes.rebuild_house_index(draft, draft.read(HOUSE_BLOCKS.name), frame(spark, OBJECTS.ddl, []))
     rejects = [(row.reason, json.loads(row.record)["house_list"]) for row in store.read(rejects_of(HOUSE_BLOCKS)).collect()]
     assert_same_rows(rejects, [("no_code", "3"), ("conflicting_key", "2")])
