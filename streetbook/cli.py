@@ -21,7 +21,7 @@ from streetbook.jobs.publishing import publish, synchronise
 from streetbook.jobs.refresh import LOADED_VERSION, Download, refresh
 from streetbook.operators import postal
 from streetbook.operators.hierarchy import full_addresses
-from streetbook.operators.houses import indexed_houses, resolve_houses
+from streetbook.operators.houses import indexed_sets, resolve_sets
 from streetbook.operators.rendering import join_lists
 from streetbook.runtime import open_session, write_measured
 from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, MASTERS, OBJECTS, PUBLISHED
@@ -81,8 +81,9 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the houses whose postcode in a store's house index has gone stale."""
     edition = Store(spark, options.store).edition()
-    fresh = resolve_houses(edition.read(HOUSE_BLOCKS.name), edition.read(OBJECTS.name))
-    stale = write_measured(postal.stale_houses(edition.read(HOUSE_INDEX.name), fresh), options.output)["rows"]
+    fresh = resolve_sets(edition.read(HOUSE_BLOCKS.name), edition.read(OBJECTS.name))
+    stored = indexed_sets(edition.read(HOUSE_INDEX.name))
+    stale = write_measured(postal.stale_houses(stored, fresh), options.output)["rows"]
     _report({"stale_houses": stale})
     return int(stale > 0)
 
@@ -99,7 +100,7 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write every house of a store with its full address, one folder per region."""
     edition = Store(spark, options.store).edition()
     addresses = full_addresses(edition.read(OBJECTS.name).where(IS_CURRENT))
-    register = postal.register(indexed_houses(edition.read(HOUSE_INDEX.name)), addresses)
+    register = postal.register(indexed_sets(edition.read(HOUSE_INDEX.name)), addresses)
     write_partitioned(register, f"{options.output}/register", "region_code")
     return 0
 
@@ -109,7 +110,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     edition, database = Store(spark, options.store).edition(), Database.from_settings(spark)
     if options.merge:
         merged = synchronise(database, {table: edition.read(table.name) for table in MASTERS})
-        _report({table.name: {**asdict(changes), "rows": rows} for table, (changes, rows) in merged.items()})
+        _report({table.name: asdict(changes) for table, changes in merged.items()})
     else:
         publish(database, {table: edition.read(table.name) for table in PUBLISHED})
     return 0
@@ -148,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--force", action="store_true", help="load any version and build all tables anew")
     refreshing.add_argument("--cascade", action="store_true", help="pass changed postcodes down to their houses")
     refreshing.add_argument(
-        "--max-shrinkage", type=float, default=1.0, help="give up if a table would lose more than this share of its rows"
+        "--max-shrinkage", type=float, default=1.0, help="give up if a table would shrink by more than this share"
     )
     command(_status, "store")
     command(_unused, "store").add_argument("--keep", type=int, default=10, help="editions that must stay readable")

@@ -66,11 +66,6 @@ def base_number(house: str) -> str:
     return rf"regexp_extract({house}, r'(?s)\A([0-9]+|.*)')"
 
 
-def plain_number(house: str) -> str:
-    """The number of a house that is nothing but up to nine digits without a leading zero, else null."""
-    return rf"CASE WHEN {house} RLIKE r'\A[1-9][0-9]{{0,8}}\z' THEN int({house}) END"
-
-
 def leading_number(house: str) -> str:
     """The number that a house starts with, if it has at most nine digits, else null."""
     return rf"int(regexp_substr({house}, r'\A[0-9]{{1,9}}(?![0-9])'))"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from streetbook.jobs.masters import changes_of, rejects_of
 from streetbook.operators import houses
 from streetbook.operators.changes import backward
+from streetbook.operators.hierarchy import codes_inheriting_anew
 from streetbook.operators.keywords import build_keyword_index, keyword_index_patch
 from streetbook.runtime import concurrently
 from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, KEYWORD_INDEX, OBJECTS
@@ -51,7 +52,7 @@ def refresh_house_index(draft: Draft, cascade: bool = False) -> None:
     heirs, after = [], objects
     for changes in reversed(object_changes):
         before = backward(changes, OBJECTS.keys).apply(after)
-        heirs.append(houses.codes_inheriting_anew(blocks, before, after))
+        heirs.append(codes_inheriting_anew(blocks, before, after))
         after = before
     if block_changes or heirs:
         affected = draft.replace(REBUILT_CODES, houses.rebuild_causes(block_changes, heirs))

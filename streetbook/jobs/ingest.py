@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from streetbook.functions.text import literal
 from streetbook.operators.relational import aggregate, lookup, union_all
-from streetbook.runtime import concurrently, map_concurrently, staged
+from streetbook.runtime import concurrently, local_frame, map_concurrently, staged
 from streetbook.sinks.store import Draft, Edition
 from streetbook.sources import dbase, delimited
 
@@ -74,29 +74,31 @@ def ingest_archives(draft: Draft, files: DataFrame, slice_bytes: int = dbase.SLI
 
 def raw_tables(edition: Edition) -> dict[str, DataFrame]:
     """The raw tables by their table name, such as ``STREETS.DBF``."""
-    return {name.removeprefix(RAW_PREFIX): edition.read(name) for name in edition.names() if name.startswith(RAW_PREFIX)}
+    return {
+        name.removeprefix(RAW_PREFIX): edition.read(name) for name in edition.names() if name.startswith(RAW_PREFIX)
+    }
+
+
+def _record_texts(table: DataFrame, files: DataFrame) -> DataFrame:
+    columns = [column for column in table.columns if column not in LINEAGE.values()]
+    names, cells = ", ".join(map(literal, columns)), ", ".join(f"`{column}`" for column in columns)
+    picks = f"transform(columns, name -> int(array_position(array({names}), name)))"
+    rows = table.selectExpr(*(f"{column} AS {name}" for name, column in LINEAGE.items()), f"array({cells}) AS cells")
+    text = r"array_join(transform(picks, pick -> element_at(cells, pick)), '\t')"
+    return lookup(rows, files.selectExpr("file_id", "table_name", f"{picks} AS picks"), ["file_id"]).selectExpr(
+        "file_id", "record_no", "download_id", "table_name", f"{text} AS record_text"
+    )
 
 
 def raw_records(edition: Edition) -> DataFrame:
     """Every row of every raw table, with its file's fields in header order joined by tabs in ``record_text``."""
     files = edition.read(INGESTED_FILES)
-    texts = [files.limit(0).selectExpr("file_id", "0L AS record_no", "download_id", "table_name", "'' AS record_text")]
-    for table_name, table in raw_tables(edition).items():
-        columns = [column for column in table.columns if column not in LINEAGE.values()]
-        order = files.where(f"table_name = {literal(table_name)}").selectExpr(
-            "file_id AS source_file_id",
-            "table_name",
-            f"transform(columns, name -> int(array_position(array({', '.join(map(literal, columns))}), name))) AS picks",
-        )
-        values = table.selectExpr(*LINEAGE.values(), f"array({', '.join(f'`{column}`' for column in columns)}) AS cells")
-        texts.append(
-            lookup(values, order, ["source_file_id"]).selectExpr(
-                *(f"{column} AS {name}" for name, column in LINEAGE.items()),
-                "table_name",
-                r"array_join(transform(picks, pick -> element_at(cells, pick)), '\t') AS record_text",
-            )
-        )
-    return union_all(texts)
+    texts = [
+        _record_texts(table, files.where(f"table_name = {literal(table_name)}"))
+        for table_name, table in raw_tables(edition).items()
+    ]
+    columns = "file_id bigint, record_no bigint, download_id bigint, table_name string, record_text string"
+    return union_all(texts) if texts else local_frame(edition.spark, columns, [])
 
 
 def ingest_summary(edition: Edition) -> DataFrame:

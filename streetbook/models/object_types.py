@@ -51,7 +51,9 @@ class TypeModel:
         # Wilson's lower bound at two standard deviations, which keeps a clue seen twice from outranking a common one.
         reliability = "(hits + 2 - 2 * sqrt(hits * (1 - hits / seen) + 1)) / (seen + 4)"
         tier = "CASE WHEN clue = 'any object' THEN 0 WHEN clue RLIKE '^[0-9]+ any name' THEN 1 ELSE 2 END"
-        return cls(rules.selectExpr("clue", "abbr", f"{tier} + {reliability} AS priority", "(hits + 1) / (seen + 2) AS score"))
+        return cls(
+            rules.selectExpr("clue", "abbr", f"{tier} + {reliability} AS priority", "(hits + 1) / (seen + 2) AS score")
+        )
 
     def save(self, path: str) -> None:
         self.rules.write.parquet(path)

@@ -37,7 +37,9 @@ def _fingerprinted(blocks: DataFrame, objects: DataFrame) -> DataFrame:
 
 def _majorities(known: DataFrame, key: str) -> DataFrame:
     votes = aggregate(known, [key, "idx"], votes="count(*)")
-    return aggregate(votes, [key], usual_idx="min(struct(-votes, idx)).idx", usual_share="bround(max(votes) / sum(votes), 1)")
+    return aggregate(
+        votes, [key], usual_idx="min(struct(-votes, idx)).idx", usual_share="bround(max(votes) / sum(votes), 1)"
+    )
 
 
 def _with_neighbours(blocks: DataFrame) -> DataFrame:
@@ -85,12 +87,14 @@ class PostcodeModel:
         return cls(spark.read.parquet(f"{path}/known"), spark.read.parquet(f"{path}/places"), ranker)
 
     def predict(self, blocks: DataFrame, objects: DataFrame) -> DataFrame:
-        """``code, code_ext, predicted_idx, score`` for those blocks that the model doesn't know. Their idx is unused."""
+        """``code, code_ext, predicted_idx, score`` for the blocks that aren't known. Their idx isn't used."""
         keys = list(HOUSE_BLOCKS.keys)
         unknown = blocks.selectExpr(*keys, "house_list", "string(NULL) AS idx").join(self.known, keys, "left_anti")
         asked = materialize(_fingerprinted(unknown, objects))
         streets = union_all([asked, having_key(self.known, asked.selectExpr("code").distinct(), ["code"])])
-        twins = _majorities(having_key(self.known, asked.selectExpr("fingerprint").distinct(), ["fingerprint"]), "fingerprint")
+        twins = _majorities(
+            having_key(self.known, asked.selectExpr("fingerprint").distinct(), ["fingerprint"]), "fingerprint"
+        )
         # On a street without known blocks, the same block under an earlier code stands in for both neighbours.
         alone = "coalesce(value_before, value_after) IS NULL"
         surrounded = lookup(_with_neighbours(streets).where("idx IS NULL"), twins, ["fingerprint"]).selectExpr(

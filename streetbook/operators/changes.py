@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from streetbook.operators.relational import aggregate, lacking_key
+from streetbook.operators.relational import lacking_key
 from streetbook.schema import Table
 
 ACTION_COUNTS = {

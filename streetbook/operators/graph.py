@@ -101,7 +101,9 @@ def _relax(links: DataFrame) -> DataFrame:
             best="min(struct(hops, final_code))",
             several="any(several) OR min(final_code) != max(final_code)",
             earlier="min(IF(known, struct(hops, final_code, several), NULL))",
-        ).selectExpr("code", "best.*", "several", "NOT earlier <=> struct(best.hops, best.final_code, several) AS changed")
+        )
+        changed = "NOT earlier <=> struct(best.hops, best.final_code, several)"
+        merged = merged.selectExpr("code", "best.*", "several", f"{changed} AS changed")
         ends, found = materialize_measured(merged, changed="count_if(changed)")
         if not found["changed"]:
             return ends.drop("changed")

@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from streetbook.functions import codes
+from streetbook.functions.pages import HOUSE_COUNT
 from streetbook.functions.text import blank_to_null
 from streetbook.operators.relational import aggregate, lookup, union_all
 
+# An object with its ancestors, from the region down.
+PATH = "concat(ancestors, array(struct(code, abbr, obj_name)))"
+
+
+def labels(path: str) -> str:
+    """The expression for the type and name of each step of a path; null where it has neither."""
+    label = blank_to_null(f"concat_ws(' ', {blank_to_null('step.abbr')}, {blank_to_null('step.obj_name')})")
+    return f"transform({path}, step -> {label})"
+
 
 def along_path(wanted: DataFrame, key: str, tree: DataFrame, **measures: str) -> DataFrame:
     """For each distinct code in the column ``key``, aggregate the rows of ``tree`` at or above it.
@@ -18,18 +28,27 @@ def along_path(wanted: DataFrame, key: str, tree: DataFrame, **measures: str) ->
     return aggregate(lookup(steps, tree, ["code"], "inner"), [key], **measures)
 
 
+def _donors(objects: DataFrame, name: str) -> DataFrame:
+    """The objects that have a postcode to pass down, as structs of which the least is the nearest."""
+    return objects.where("idx IS NOT NULL").selectExpr("code", f"struct(-length(code), status, code, idx) AS {name}")
+
+
 def nearest_postcode(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """For the codes in ``rows``, the deepest object at or above each that has a postcode, least status first.
 
     Gives ``(code, from_code, from_status, idx)`` for the codes that have such an object.
     """
-    donors = objects.where("idx IS NOT NULL").selectExpr("code", "status", "idx")
-    nearest = along_path(
-        rows.selectExpr("code AS heir"), "heir", donors, donor="min(struct(-length(code), status, code, idx))"
-    )
+    nearest = along_path(rows.selectExpr("code AS heir"), "heir", _donors(objects, "donor"), donor="min(donor)")
     return nearest.selectExpr("heir AS code", "donor.code AS from_code", "donor.status AS from_status", "donor.idx")
 
 
+def codes_inheriting_anew(rows: DataFrame, objects_before: DataFrame, objects_after: DataFrame) -> DataFrame:
+    """The distinct codes in ``rows`` whose :func:`nearest_postcode` differs between two tables of objects."""
+    donors = union_all([_donors(objects_before, "old"), _donors(objects_after, "new")])
+    compared = along_path(rows.selectExpr("code AS heir"), "heir", donors, same="min(old).idx <=> min(new).idx")
+    return compared.where("NOT same").selectExpr("heir AS code")
+
+
 def with_ancestors(current: DataFrame) -> DataFrame:
     """Add ``ancestors``: the ``(code, abbr, obj_name)`` of the other objects above each, from the region down.
 
@@ -49,19 +68,17 @@ def with_ancestors(current: DataFrame) -> DataFrame:
 
 def full_addresses(current: DataFrame) -> DataFrame:
     """Spell out each current object's address: ``(code, depth, levels, above_code, address)``."""
-    label = blank_to_null(f"concat_ws(' ', {blank_to_null('step.abbr')}, {blank_to_null('step.obj_name')})")
-    path = "concat(ancestors, array(struct(code, abbr, obj_name)))"
     return with_ancestors(current).selectExpr(
         "code",
         f"{codes.depth('code')} AS depth",
         "size(ancestors) + 1 AS levels",
         "try_element_at(ancestors, -1).code AS above_code",
-        f"array_join(transform({path}, step -> {label}), ', ') AS address",
+        f"array_join({labels(PATH)}, ', ') AS address",
     )
 
 
-def rollup(current: DataFrame, houses: DataFrame) -> DataFrame:
-    """Count the places, streets, houses and postcodes under each current place.
+def rollup(current: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Count the places, streets, and the houses and postcodes of ``resolved`` sets under each current place.
 
     Everything is first summed per place, so only those sums are copied to the levels above.
     """
@@ -73,7 +90,7 @@ def rollup(current: DataFrame, houses: DataFrame) -> DataFrame:
         places=f"count_if({codes.IS_PLACE})",
         streets=f"count_if({codes.IS_STREET})",
     )
-    served = aggregate(houses.selectExpr(place, "idx"), ["place", "idx"], houses="count(*)")
+    served = aggregate(resolved.selectExpr(place, "idx", "bits"), ["place", "idx"], houses=f"sum({HOUSE_COUNT})")
     served_above = aggregate(served.selectExpr(above, "idx", "houses"), ["code", "idx"], houses="sum(houses)")
     totals = aggregate(
         union_all([objects.selectExpr(above, "*"), served_above]),

@@ -1,32 +1,29 @@
-"""From blocks of house lists to single houses with one postcode each, and on to the house index.
+"""From blocks of house lists to houses with one postcode each, and on to the house index.
 
 A token as short as ``Н`` stands for 500 houses, a range can stand for two billion, and a street can have thousands
-of blocks. So the unit of work is neither the token nor the street but the *page*: a stretch of ``PAGE_SIZE``
-numbers on one street. Ranges are cut into *spans* at page borders and shuffled while they are still compact. They
-are expanded only where they land, beside everything else that bears on their houses: overlapping ranges, houses
-listed by name, and annexes such as ``5А`` that may need the postcode of ``5``.
+of blocks. So houses aren't shuffled one by one, nor streets as a whole. Tokens become sets of houses on the pages of
+their street (see :mod:`streetbook.functions.pages`), and sets with the same postal values are merged before they
+are shuffled. Overlaps are then settled page by page with bit operations, and houses are spelled out last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from streetbook.functions import houses as notation
+from streetbook.functions import pages
+from streetbook.functions.pages import PAGE, PAGE_SIZE
 from streetbook.operators.changes import Patch
 from streetbook.operators.hierarchy import nearest_postcode
-from streetbook.operators.relational import aggregate, collect_sorted, having_key, lookup, pick_first, union_all
+from streetbook.operators.relational import aggregate, having_key, lookup, union_all, with_key_hash
 from streetbook.runtime import spread
 from streetbook.schema import HOUSE_INDEX
 
-PAGE_SIZE = 256
-
 # Which of two listings of the same kind gives a house its postcode, tax office and territory.
 PREFERENCE = "idx DESC NULLS LAST, ifns NULLS LAST, ocato NULLS LAST"
 
-_SPAN = ("literal", "first_no", "last_no", "step")
-
 
 def _besides(df: DataFrame, *columns: str) -> list[str]:
     return [column for column in df.columns if column not in columns]
@@ -54,133 +51,143 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _spans(blocks: DataFrame) -> DataFrame:
-    """One row per token and ``page`` that it reaches into. A named house lies on the page of its base number."""
-    tokens = read_tokens(blocks)
-    kept = _besides(tokens, "token", "kind", *_SPAN)
-    based = tokens.selectExpr(*kept, *_SPAN, f"{notation.base_number('literal')} AS base")
-    number = "IF(base >= '0' AND base < ':', try_cast(base AS int), NULL)"
-    pages = f"""CASE
-        WHEN literal IS NOT NULL THEN array(coalesce(int({number} div {PAGE_SIZE}), hash(base)))
-        WHEN first_no <= last_no THEN sequence(int(first_no div {PAGE_SIZE}), int(last_no div {PAGE_SIZE})) END"""
-    page_start = f"bigint(page) * {PAGE_SIZE}"
-    return based.selectExpr(*kept, *_SPAN, f"explode({pages}) AS page").selectExpr(
-        *kept,
-        "page",
-        "literal",
-        f"IF(literal IS NULL, greatest(first_no, {page_start} + first_no % step), NULL) AS first_no",
-        f"IF(literal IS NULL, least(last_no, {page_start} + {PAGE_SIZE - 1}), NULL) AS last_no",
-        "step",
+def token_sets(blocks: DataFrame) -> DataFrame:
+    """Replace ``house_list`` by one set per token and page, with ``token_no`` and ``is_literal``."""
+    kept = [*_besides(blocks, "house_list"), "token_no"]
+    reach = f"sequence(int(first_no div {PAGE_SIZE}), int(last_no div {PAGE_SIZE}))"
+    return (
+        read_tokens(blocks)
+        .selectExpr("*", f"{pages.leading_digits('literal')} AS digits")
+        .selectExpr("*", f"{pages.stem('literal', 'digits')} AS stem", f"{pages.number('digits')} AS number")
+        .selectExpr(
+            *kept,
+            "literal IS NOT NULL AS is_literal",
+            "stem",
+            f"coalesce({pages.suffix('literal', 'digits', 'stem')}, '') AS suffix",
+            "coalesce(number, first_no) AS first_no",
+            "coalesce(number, last_no - pmod(last_no - first_no, step)) AS last_no",
+            "step",
+        )
+        .selectExpr("*", f"explode(IF(first_no <= last_no, {reach}, NULL)) AS page")
+        .selectExpr("* EXCEPT (first_no, last_no, step)", f"{pages.range_bits('first_no', 'last_no', 'step')} AS bits")
     )
 
 
-def _expand(spans: DataFrame) -> DataFrame:
-    kept = _besides(spans, *_SPAN)
-    numbers = """CASE WHEN literal IS NOT NULL THEN array(0L)
-        WHEN first_no <= last_no THEN sequence(first_no, last_no, bigint(step)) END"""
-    return spans.selectExpr(*kept, "literal", f"explode({numbers}) AS number").selectExpr(
-        *kept, "coalesce(literal, string(number)) AS house", "literal IS NOT NULL AS is_literal"
+def merge_sets(sets: DataFrame, *by: str) -> DataFrame:
+    """The union of the sets on each page, per value of the columns ``by``."""
+    return aggregate(sets, [*PAGE, *by], bits="bit_or(bits)")
+
+
+def single_houses(sets: DataFrame) -> DataFrame:
+    """Replace each set by one row per ``house``."""
+    members = sets.selectExpr("*", f"explode({pages.positions('bits')}) AS n").where("getbit(bits, n) = 1")
+    return members.selectExpr("code", f"{pages.house('n')} AS house", *_besides(sets, *PAGE, "bits"))
+
+
+def as_sets(houses: DataFrame) -> DataFrame:
+    """Add to each row the set that holds just its ``house``."""
+    return (
+        houses.selectExpr("*", f"{pages.leading_digits('house')} AS digits")
+        .selectExpr("*", f"{pages.stem('house', 'digits')} AS stem", f"{pages.number('digits')} AS number")
+        .selectExpr(
+            "* EXCEPT (digits, number)",
+            f"int(number div {PAGE_SIZE}) AS page",
+            f"{pages.suffix('house', 'digits', 'stem')} AS suffix",
+            f"shiftleft(1L, int(number % {PAGE_SIZE})) AS bits",
+        )
     )
 
 
 def list_houses(blocks: DataFrame) -> DataFrame:
     """One row per block, token and house, with ``token_no``, ``house`` and ``is_literal``. Overlaps stay.
 
-    Blocks are expanded where they are. Only those that may hold a range of a thousand numbers or more are cut
-    into spans and spread over the cluster first.
+    Blocks are expanded where they are. Only those that may hold a range of a thousand numbers or more have their
+    pages spread over the cluster first.
     """
-    columns = [*_besides(blocks, "house_list"), "token_no", "house", "is_literal"]
     wide = notation.may_be_wide("house_list")
-    in_place = _expand(read_tokens(blocks.where(f"NOT {wide}")))
-    moved = _expand(spread(_spans(blocks.where(wide)), "code", "code_ext", "token_no", "page"))
-    return in_place.selectExpr(*columns).unionByName(moved.selectExpr(*columns))
-
-
-def _condense(blocks: DataFrame) -> DataFrame:
-    """Keep a street's thousands of blocks from all repeating the same houses in one task.
-
-    The blocks numbered below 100 pass as they are, since a street can't have more than a hundred of them. All
-    others are reduced, before they meet, to the best listing of each distinct token.
-    """
-    few = r"code_ext RLIKE r'\A00[0-9]{2}\z'"
-    columns = ["code", "idx", "ifns", "ocato"]
-    tokens = split_lists(blocks.where(f"NOT {few}")).selectExpr(*columns, "token AS house_list")
-    best = pick_first(tokens, ["code", "house_list"], PREFERENCE)
-    return blocks.where(few).selectExpr(*columns, "house_list").unionByName(best)
-
-
-def _listings_by_page(lists: DataFrame) -> DataFrame:
-    """Expand house lists after partitioning their spans by ``page_key``, the hash of code and page."""
-    spans = _spans(lists).selectExpr("xxhash64(code, page) AS page_key", "* EXCEPT (page, token_no)")
-    return _expand(spread(spans, "page_key"))
-
-
-def distinct_houses(blocks: DataFrame) -> DataFrame:
-    """The distinct ``(code, house)`` that the blocks list."""
-    return _listings_by_page(_condense(blocks)).selectExpr("page_key", "code", "house").distinct().drop("page_key")
-
-
-def _settle(lists: DataFrame) -> DataFrame:
-    listings = _listings_by_page(lists).selectExpr("*", f"IF(is_literal, {notation.base_number('house')}, house) AS base")
-    # A base is a prefix of its annexes and so sorts first: one sort finds both a house's best listing and its base's.
-    family = f"PARTITION BY page_key, code, base ORDER BY house, is_literal DESC, {PREFERENCE}"
-    ranked = listings.selectExpr(
-        "*",
-        f"NOT lag(house) OVER ({family}) <=> house AS is_best",
-        f"first(IF(house = base, idx, NULL)) OVER ({family} ROWS UNBOUNDED PRECEDING) AS base_idx",
-    )
-    return ranked.where("is_best").drop("is_best", "base")
+    moved = spread(token_sets(blocks.where(wide)), "code", "code_ext", "token_no", "page")
+    return single_houses(token_sets(blocks.where(f"NOT {wide}"))).unionByName(single_houses(moved))
 
 
 def settle_overlaps(blocks: DataFrame) -> DataFrame:
-    """One row per code and house, from its best listing: one by name before one in a range, then by preference.
+    """Sets that hold each house once, with the values of its best listing.
 
-    ``base_idx`` is the listed postcode of the house that its leading digits name.
+    A house listed by name beats one in a range; after that the preference decides. Annexes such as ``5А`` that are
+    listed without a postcode get that of their base house in ``base_idx``.
     """
-    return _settle(_condense(blocks)).drop("page_key")
+    values = [*_besides(blocks, "code", "code_ext", "house_list"), "is_literal"]
+    family = ["code", "stem", "page"]
+    listed = spread(with_key_hash(merge_sets(token_sets(blocks), *values), family), "key_hash")
+    same_page = f"PARTITION BY key_hash, {', '.join(family)}"
+    better = f"""{same_page}, suffix ORDER BY is_literal DESC, {PREFERENCE}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    kept = listed.selectExpr("* EXCEPT (bits)", f"bits & ~coalesce(bit_or(bits) OVER ({better}), 0) AS bits")
+
+    # The kept sets of a page don't overlap, so a page has no more lenders than bits.
+    lends = "suffix = '' AND idx IS NOT NULL"
+    shares = """IF(suffix != '' AND idx IS NULL,
+        array_append(lenders, struct(~lent AS share, string(NULL) AS base_idx)),
+        array(struct(bits AS share, string(NULL) AS base_idx)))"""
+    return (
+        kept.where("bits != 0")
+        .selectExpr(
+            "*",
+            f"collect_list(IF({lends}, struct(bits AS share, idx AS base_idx), NULL)) OVER ({same_page}) AS lenders",
+            f"bit_or(IF({lends}, bits, 0)) OVER ({same_page}) AS lent",
+        )
+        .selectExpr("*", f"inline({shares})")
+        .selectExpr(*PAGE, "bits & share AS bits", *values, "base_idx")
+        .where("bits != 0")
+    )
 
 
-def resolve_houses(blocks: DataFrame, objects: DataFrame) -> DataFrame:
+def resolve_sets(blocks: DataFrame, objects: DataFrame) -> DataFrame:
     """Give every house one postcode: its own, else its base house's, else its nearest ancestor's, else ``''``.
 
-    ``origin`` says which. Tax office and territory are never filled. The result is partitioned by ``page_key``,
-    so a later step that groups by it needs no shuffle.
+    The result is sets of houses with ``is_literal, idx, origin, ifns, ocato``. The last two are never filled.
     """
-    inherited = nearest_postcode(blocks, objects).selectExpr("code", "idx AS ancestor_idx")
+    inherited = nearest_postcode(blocks.where("idx IS NULL"), objects).selectExpr("code", "idx AS ancestor_idx")
     origin = """CASE WHEN idx IS NOT NULL THEN 'own' WHEN base_idx IS NOT NULL THEN 'base'
         WHEN ancestor_idx IS NOT NULL THEN 'ancestor' ELSE 'none' END"""
-    return _settle(lookup(_condense(blocks), inherited, ["code"])).selectExpr(
-        "code",
-        "house",
+    return settle_overlaps(lookup(blocks, inherited, ["code"])).selectExpr(
+        *PAGE,
+        "bits",
         "is_literal",
         "coalesce(idx, base_idx, ancestor_idx, '') AS idx",
         f"{origin} AS origin",
         "ifns",
         "ocato",
-        "page_key",
     )
 
 
+def resolve_houses(blocks: DataFrame, objects: DataFrame) -> DataFrame:
+    """The result of :func:`resolve_sets` with one row per house."""
+    return single_houses(resolve_sets(blocks, objects))
+
+
+def collect_houses(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with the ``houses`` of its disjoint sets in text order. They meet while they are still sets."""
+    gathered = aggregate(
+        with_key_hash(sets, keys), ["key_hash", *keys], sets="collect_list(struct(stem, page, suffix, bits))"
+    )
+    return gathered.selectExpr(*keys, f"sort_array({pages.houses('sets')}) AS houses")
+
+
 def build_house_index(blocks: DataFrame, objects: DataFrame) -> DataFrame:
-    """List each street's houses, in text order, by postcode, tax office and territory."""
-    return collect_sorted(resolve_houses(blocks, objects), HOUSE_INDEX.keys, "house", "houses")
+    """List each street's houses by postcode, tax office and territory."""
+    return collect_houses(resolve_sets(blocks, objects), HOUSE_INDEX.keys)
 
 
-def indexed_houses(index: DataFrame) -> DataFrame:
-    """A house index as one row per house."""
-    return index.selectExpr("code", "explode(houses) AS house", "idx", "ifns", "ocato")
+def indexed_sets(index: DataFrame) -> DataFrame:
+    """A house index as sets of houses with ``idx, ifns, ocato``, for whatever takes resolved sets."""
+    return merge_sets(as_sets(index.selectExpr("*", "explode(houses) AS house")), "idx", "ifns", "ocato")
 
 
 def house_index_patch(touched: DataFrame, blocks: DataFrame, objects: DataFrame) -> Patch:
     """Rebuild the index rows of the distinct ``touched`` codes from all their blocks, unchanged ones included."""
-    return Patch(["code"], touched.selectExpr("code"), build_house_index(having_key(blocks, touched, ["code"]), objects))
-
-
-def codes_inheriting_anew(blocks: DataFrame, objects_before: DataFrame, objects_after: DataFrame) -> DataFrame:
-    """The distinct codes of ``blocks`` whose nearest ancestor's postcode differs between two sets of objects."""
-    before = nearest_postcode(blocks, objects_before).selectExpr("code", "idx AS old_idx")
-    after = nearest_postcode(blocks, objects_after).selectExpr("code", "idx AS new_idx")
-    return before.join(after, "code", "full").where("NOT old_idx <=> new_idx").selectExpr("code")
+    return Patch(
+        ["code"], touched.selectExpr("code"), build_house_index(having_key(blocks, touched, ["code"]), objects)
+    )
 
 
 def rebuild_causes(block_changes: Iterable[DataFrame], inheriting_anew: Iterable[DataFrame]) -> DataFrame:

@@ -16,7 +16,9 @@ IS_FORMER_NAME = r"status RLIKE r'\A[0-9]{2}\z' AND status BETWEEN '01' AND '50'
 
 def former_names(objects: DataFrame) -> DataFrame:
     """Each former name beside the object's current one, if it still has one."""
-    former = objects.where(IS_FORMER_NAME).selectExpr("code", "status", "obj_name AS former_name", "abbr AS former_abbr")
+    former = objects.where(IS_FORMER_NAME).selectExpr(
+        "code", "status", "obj_name AS former_name", "abbr AS former_abbr"
+    )
     current = objects.where(codes.IS_CURRENT).selectExpr("code", "struct(obj_name, abbr) AS now")
     return former.join(current, "code", "left").selectExpr(
         *former.columns, "now IS NOT NULL AS has_current", "now.obj_name AS current_name", "now.abbr AS current_abbr"

@@ -1,59 +1,66 @@
-"""Reports and audits over resolved houses, for those who sort and send mail."""
+"""Reports and audits for those who sort and send mail.
+
+``resolved`` is always a table of house sets as :func:`streetbook.operators.houses.resolve_sets` gives them. Houses
+are counted and compared as bits, and only those that appear in a result are spelled out.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.functions import codes
-from streetbook.functions.houses import plain_number
-from streetbook.operators.houses import PAGE_SIZE, indexed_houses, list_houses
-from streetbook.operators.relational import aggregate, having_key, lookup
+from streetbook.functions import codes, pages
+from streetbook.functions.pages import HOUSE_COUNT, PAGE, PAGE_SIZE, PLAIN_NUMBERS
+from streetbook.operators.houses import merge_sets, single_houses, token_sets
+from streetbook.operators.relational import aggregate, having_key, lookup, union_all
+from streetbook.runtime import materialize, spread
 
 
 def conflicts(blocks: DataFrame) -> DataFrame:
-    """The houses to which blocks give different postcodes. Only streets that have several are expanded."""
+    """The houses to which blocks give different postcodes, with the postcode that wins."""
     mixed = aggregate(blocks, ["code"], mixed="min(idx) != max(idx)").where("mixed")
-    listings = list_houses(having_key(blocks.drop("ifns", "ocato"), mixed, ["code"]))
-    house = ["house_key", "code", "house"]
+    listed = materialize(token_sets(having_key(blocks.drop("ifns", "ocato"), mixed, ["code"])).drop("token_no"))
+    lesser = f"PARTITION BY {', '.join(PAGE)} ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    clashes = merge_sets(listed.where("idx IS NOT NULL"), "idx").selectExpr(
+        *PAGE, f"bits & bit_or(bits) OVER ({lesser}) AS clash"
+    )
+    contested = aggregate(clashes.where("clash != 0"), PAGE, contested="bit_or(clash)")
+    disputed = lookup(listed, contested, PAGE, "inner").selectExpr("* EXCEPT (bits)", "bits & contested AS bits")
     by_postcode = aggregate(
-        listings.selectExpr("xxhash64(code, house) AS house_key", "*"),
-        [*house, "idx"],
+        single_houses(spread(disputed.where("bits != 0"), "code", "code_ext", "page")),
+        ["code", "house", "idx"],
         listings="count(*)",
         blocks="count(DISTINCT code_ext)",
         named="any(is_literal)",
     )
-    by_house = aggregate(
+    return aggregate(
         by_postcode,
-        house,
+        ["code", "house"],
         listings="sum(listings)",
         blocks="sum(blocks)",
-        postcodes="sort_array(collect_list(idx))",
+        postcodes="array_join(sort_array(collect_list(idx)), ',')",
         kept_idx="max(struct(named, idx)).idx",
     )
-    return by_house.where("size(postcodes) > 1").selectExpr(
-        "code", "house", "listings", "blocks", "array_join(postcodes, ',') AS postcodes", "kept_idx"
-    )
 
 
-def coverage(houses: DataFrame) -> DataFrame:
+def coverage(resolved: DataFrame) -> DataFrame:
     """Per region, how many houses have a postcode of their own, an inherited one or none."""
-    return aggregate(
-        houses.selectExpr(f"{codes.region('code')} AS region_code", "origin"),
+    origins = {"own": "own", "from_base": "base", "from_ancestor": "ancestor", "missing": "none"}
+    counted = aggregate(
+        resolved.selectExpr(f"{codes.region('code')} AS region_code", "origin", "bits"),
         ["region_code"],
-        houses="count(*)",
-        own="count_if(origin = 'own')",
-        from_base="count_if(origin = 'base')",
-        from_ancestor="count_if(origin = 'ancestor')",
-        missing="count_if(origin = 'none')",
-    ).selectExpr("*", "(from_base + from_ancestor) / houses AS inherited_share")
+        houses=f"sum({HOUSE_COUNT})",
+        **{column: f"sum(IF(origin = '{origin}', {HOUSE_COUNT}, 0))" for column, origin in origins.items()},
+    )
+    return counted.selectExpr("*", "(from_base + from_ancestor) / houses AS inherited_share")
 
 
-def directory(houses: DataFrame) -> DataFrame:
+def directory(resolved: DataFrame) -> DataFrame:
     """What each postcode serves. Houses are summed per street, then per place, so a large postcode stays spread."""
-    cells = aggregate(houses.where("idx != ''"), ["idx", "code", "ifns"], houses="count(*)")
-    streets_and_offices = cells.groupingSets([["idx", "code"], ["idx", "ifns"]], "idx", "code", "ifns").agg(
-        F.expr("sum(houses) AS houses")
+    streets_and_offices = (
+        resolved.where("idx != ''")
+        .groupingSets([["idx", "code"], ["idx", "ifns"]], "idx", "code", "ifns")
+        .agg(F.expr(f"sum({HOUSE_COUNT}) AS houses"))
     )
     places = aggregate(
         streets_and_offices.selectExpr("*", f"{codes.canonical(codes.place_prefix('code'))} AS place"),
@@ -74,10 +81,10 @@ def directory(houses: DataFrame) -> DataFrame:
     )
 
 
-def register(houses: DataFrame, addresses: DataFrame) -> DataFrame:
+def register(resolved: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every house under a current object, with its region and its address written out."""
-    listed = lookup(houses.where("house != ''"), addresses.selectExpr("code", "address"), ["code"], "inner")
-    return listed.selectExpr(
+    addressed = lookup(resolved, addresses.selectExpr("code", "address"), ["code"], "inner")
+    return single_houses(spread(addressed.where(f"NOT {pages.IS_BLANK}"), "code", "page")).selectExpr(
         "code",
         "house",
         f"{codes.region('code')} AS region_code",
@@ -88,53 +95,60 @@ def register(houses: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Join runs that continue each other. Those that do start equally far ahead of the numbers used before them."""
-    used = f"sum(high - low + 2) OVER (PARTITION BY {', '.join(keys)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
-    grouped = runs.selectExpr("*", f"high - {used} AS gaps")
-    return aggregate(grouped, [*keys, "gaps"], low="min(low)", high="max(high)").drop("gaps")
+def _runs_on_pages(resolved: DataFrame) -> DataFrame:
+    """One row per run of plain numbers on a page, from ``low`` to ``high``, and one per ``other`` house."""
+    merged = merge_sets(resolved, "idx").selectExpr("*", f"{PLAIN_NUMBERS} AS numbers")
+    openings = merged.selectExpr("*", "bits & ~(numbers & shiftleft(numbers, 2)) AS openers")
+    low = f"{PAGE_SIZE}L * page + n"
+    return (
+        openings.selectExpr("*", f"explode({pages.positions('openers')}) AS n")
+        .where("getbit(openers, n) = 1")
+        .selectExpr(
+            "code",
+            "idx",
+            "page",
+            f"IF(getbit(numbers, n) = 0, {pages.house('n')}, NULL) AS other",
+            "CASE WHEN getbit(numbers, n) = 0 THEN 'other' WHEN n % 2 = 1 THEN 'odd' ELSE 'even' END AS side",
+            f"{low} AS low",
+            f"{low} + 2 * greatest({pages.run_length('numbers', 'n')} - 1, 0) AS high",
+        )
+    )
 
 
-def compact_ranges(houses: DataFrame) -> DataFrame:
-    """Pack resolved houses back into the longest odd and even ranges per street and postcode.
+def compact_ranges(resolved: DataFrame) -> DataFrame:
+    """Pack houses back into the longest odd and even ranges per street and postcode.
 
-    Runs are found on each page, where the houses are already. Only those that touch a page's border go on to meet
-    those of other pages.
+    Runs are read off each page's bits. Only those that touch a page's border go on to meet those of other pages.
     """
-    keys = ["code", "idx", "side", "other"]
-    singles = houses.selectExpr("*", f"bigint({plain_number('house')}) AS low").selectExpr(
-        "page_key",
-        "code",
-        "idx",
-        "CASE low % 2 WHEN 1 THEN 'odd' WHEN 0 THEN 'even' ELSE 'other' END AS side",
-        "IF(low IS NULL, house, NULL) AS other",
-        "low",
-        "low AS high",
-    )
     at_border = f"low % {PAGE_SIZE} < 2 OR high % {PAGE_SIZE} >= {PAGE_SIZE - 2}"
-    on_pages = _join_runs(singles, ["page_key", *keys]).selectExpr(
-        f"IF({at_border}, xxhash64(code), page_key) AS meeting", *keys, "low", "high"
-    )
-    return _join_runs(on_pages, ["meeting", *keys]).selectExpr(
+    runs = _runs_on_pages(resolved).selectExpr("*", f"xxhash64(code, IF({at_border}, NULL, page)) AS meeting")
+    keys = ["meeting", "code", "idx", "side", "other"]
+    # Runs that continue each other have the same total of gaps before them.
+    covered = f"sum(high - low + 2) OVER (PARTITION BY {', '.join(keys)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
+    spaced = runs.selectExpr("*", f"high - {covered} AS gaps")
+    return aggregate(spaced, [*keys, "gaps"], low="min(low)", high="max(high)").selectExpr(
         "code",
         "coalesce(other, string(low)) AS first_house",
         "coalesce(other, string(high)) AS last_house",
         "idx",
         "side",
-        "coalesce((high - low) div 2 + 1, 1) AS houses",
+        "(high - low) div 2 + 1 AS houses",
     )
 
 
 def postcode_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The houses that were added, removed or given another postcode between two tables of houses."""
-    old = before.selectExpr("code", "house", "idx AS old_idx")
-    new = after.selectExpr("code", "house", "idx AS new_idx")
+    """The houses that were added, removed or given another postcode between two tables of resolved sets."""
+    sides = [before.selectExpr(*PAGE, "idx", "bits AS old"), after.selectExpr(*PAGE, "idx", "bits AS new")]
+    both = aggregate(union_all(sides), [*PAGE, "idx"], old="coalesce(bit_or(old), 0)", new="coalesce(bit_or(new), 0)")
+    moves = both.selectExpr(*PAGE, "stack(2, old & ~new, idx, NULL, new & ~old, NULL, idx) AS (bits, old_idx, new_idx)")
+    moved = single_houses(moves.where("bits != 0"))
     change = "CASE WHEN old_idx IS NULL THEN 'added' WHEN new_idx IS NULL THEN 'removed' ELSE 'changed' END"
-    differing = lookup(old, new, ["code", "house"], "full").where("NOT old_idx <=> new_idx")
-    return differing.selectExpr("code", "house", f"{change} AS change", "old_idx", "new_idx")
+    return aggregate(moved, ["code", "house"], old_idx="max(old_idx)", new_idx="max(new_idx)").selectExpr(
+        "code", "house", f"{change} AS change", "old_idx", "new_idx"
+    )
 
 
 def stale_houses(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The houses to which a stored house index gives another postcode than freshly resolved houses have."""
-    changed = postcode_changes(indexed_houses(stored), fresh).where("change = 'changed'")
+    """The houses whose postcode in the ``stored`` sets isn't the one that ``fresh`` ones give them."""
+    changed = postcode_changes(stored, fresh).where("change = 'changed'")
     return changed.selectExpr("code", "house", "old_idx AS stored_idx", "new_idx AS fresh_idx")

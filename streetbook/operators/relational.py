@@ -56,13 +56,15 @@ def pick_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return top_per_key(df, keys, order, 1).drop("rank_no")
 
 
-def collect_sorted(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """One row per key with its values as a sorted list. Meant for results whose very shape is such a list.
+def with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``key_hash``. Codes share long beginnings, so sorting by them is much faster with their hash in front."""
+    return df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash")
 
-    Spark collects lists by sorting on the keys, which is much faster with their hash in front.
-    """
-    hashed = df.selectExpr(f"xxhash64({', '.join(keys)}) AS key_hash", *keys, value)
-    return aggregate(hashed, ["key_hash", *keys], **{name: f"sort_array(collect_list({value}))"}).drop("key_hash")
+
+def collect_sorted(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per key with its values as a sorted list. Only for keys whose number of rows has a known bound."""
+    listed = aggregate(with_key_hash(df, keys), ["key_hash", *keys], **{name: f"sort_array(collect_list({value}))"})
+    return listed.drop("key_hash")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -73,9 +75,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     join's partitioning. A table just grouped by ``keys`` would defeat that, as would grouping by them afterwards.
     Joining on the keys' hash as well gives the join a partitioning of its own, and a cheap first sort key.
     """
-    hashed = f"xxhash64({', '.join(keys)}) AS key_hash"
-    joined = rows.selectExpr("*", hashed).join(table.selectExpr("*", hashed), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    return with_key_hash(rows, keys).join(with_key_hash(table, keys), ["key_hash", *keys], how).drop("key_hash")
+
+
+def lookup_where(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """A left :func:`lookup` in which a key's rows of ``table`` match only if they also meet a ``condition``."""
+    theirs = {key: f"table_{key}" for key in ("key_hash", *keys)}
+    matches = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({condition})"])
+    renamed = with_key_hash(table, keys).withColumnsRenamed(theirs)
+    return with_key_hash(rows, keys).join(renamed, F.expr(matches), "left").drop("key_hash", *theirs.values())
 
 
 def having_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

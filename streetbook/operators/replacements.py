@@ -29,7 +29,9 @@ def audit_pairs(pairs: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_removals(current_before: DataFrame, objects_after: DataFrame, pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def unmapped_removals(
+    current_before: DataFrame, objects_after: DataFrame, pairs: DataFrame, entries: DataFrame
+) -> DataFrame:
     """The codes that a release retires without a replacement, and how many normalised entries use each."""
     retired = (
         current_before.selectExpr("code", "obj_name")

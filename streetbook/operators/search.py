@@ -30,7 +30,9 @@ def _stage_requests(requests: DataFrame) -> tuple[DataFrame, str]:
 def search_names(searches: DataFrame, index: DataFrame) -> DataFrame:
     """For each search, the number of current objects in its scope that have all its words, and the best of them."""
     phrases = searches.selectExpr("search_id", _SCOPE, f"{keywords('phrase')} AS needle_words")
-    requests, scopes = _stage_requests(phrases.selectExpr("*", "unhex(sha2(array_join(needle_words, ' '), 256)) AS wording"))
+    requests, scopes = _stage_requests(
+        phrases.selectExpr("*", "unhex(sha2(array_join(needle_words, ' '), 256)) AS wording")
+    )
     named = aggregate(index.where(codes.IS_CURRENT), ["code"], haystack_words="sort_array(collect_list(keyword))")
     names = aggregate(
         having_key(named.selectExpr("*", scopes), requests.selectExpr("scope").distinct(), ["scope"]),
@@ -66,7 +68,9 @@ def complete_words(searches: DataFrame, index: DataFrame, limit: int = 5) -> Dat
     )
     fitting = lookup(stems, asked, ["scope", "stem"], "inner").where("startswith(keyword, beginning)")
     best = top_per_key(fitting, ["scope", "beginning"], "objects DESC, keyword", limit)
-    return lookup(requests, best, ["scope", "beginning"], "inner").selectExpr("search_id", "rank_no", "keyword", "objects")
+    return lookup(requests, best, ["scope", "beginning"], "inner").selectExpr(
+        "search_id", "rank_no", "keyword", "objects"
+    )
 
 
 def suggest_spellings(searches: DataFrame, index: DataFrame) -> DataFrame:
@@ -74,10 +78,14 @@ def suggest_spellings(searches: DataFrame, index: DataFrame) -> DataFrame:
     vocabulary = materialize(aggregate(index, ["keyword"], uses="count(*)"))
     typed = searches.selectExpr(f"explode(array_distinct({words('phrase')})) AS word")
     unknown = materialize(
-        aggregate(typed, ["word"], searches="count(*)").join(vocabulary.selectExpr("keyword AS word"), "word", "left_anti")
+        aggregate(typed, ["word"], searches="count(*)").join(
+            vocabulary.selectExpr("keyword AS word"), "word", "left_anti"
+        )
     )
     suggestions = aggregate(
-        within_one_edit(unknown, vocabulary), ["word"], found="count(*)", suggestion="min(struct(-uses, keyword)).keyword"
+        within_one_edit(
+            unknown, vocabulary
+        ), ["word"], found="count(*)", suggestion="min(struct(-uses, keyword)).keyword"
     )
     return unknown.join(suggestions, "word", "left").selectExpr(
         "word", "searches", "coalesce(found, 0) AS candidates", "suggestion"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetbook.functions import codes
-from streetbook.operators.houses import distinct_houses, list_houses
+from streetbook.functions.pages import HOUSE_COUNT
+from streetbook.operators.houses import list_houses, merge_sets, token_sets
 from streetbook.operators.relational import aggregate
 
 # 2^14 registers give a standard error of 0.8%, in 8 kB per summary.
@@ -19,7 +20,9 @@ _QUANTILE_ACCURACY = 1000
 
 def house_summaries(blocks: DataFrame, *by: str) -> DataFrame:
     """A mergeable HyperLogLog ``sketch`` of the distinct houses per region and value of ``by``."""
-    listed = list_houses(blocks).selectExpr(*by, f"{codes.region('code')} AS region_code", "xxhash64(code, house) AS house")
+    listed = list_houses(blocks).selectExpr(
+        *by, f"{codes.region('code')} AS region_code", "xxhash64(code, house) AS house"
+    )
     return aggregate(listed, [*by, "region_code"], sketch=f"hll_sketch_agg(house, {_REGISTER_BITS})")
 
 
@@ -31,7 +34,7 @@ def estimate_houses(summaries: DataFrame) -> DataFrame:
 
 def street_size_quantiles(blocks: DataFrame) -> DataFrame:
     """Per region, the number of streets with houses, the largest, and estimated quantiles of their sizes."""
-    sizes = aggregate(distinct_houses(blocks.where(codes.IS_STREET)), ["code"], size="count(*)")
+    sizes = aggregate(merge_sets(token_sets(blocks.where(codes.IS_STREET))), ["code"], size=f"sum({HOUSE_COUNT})")
     return aggregate(
         sizes.selectExpr(f"{codes.region('code')} AS region_code", "size"),
         ["region_code"],

@@ -11,7 +11,8 @@ NEAREST_HOUSE_POSTCODE = statement(
     QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY abs(n - house_no), n) = 1""",
     unlisted="""
         SELECT entry_id, code, try_cast(regexp_extract(house, '^[0-9]+') AS INTEGER) AS house_no
-        FROM checked_entries WHERE verdict = 'unknown_house' AND length(regexp_extract(house, '^[0-9]+')) BETWEEN 1 AND 9""",
+        FROM checked_entries WHERE verdict = 'unknown_house'
+            AND length(regexp_extract(house, '^[0-9]+')) BETWEEN 1 AND 9""",
     numbered="""
         SELECT code, try_cast(house AS INTEGER) AS n, idx
         FROM latest_houses WHERE idx <> '' AND regexp_full_match(house, '[1-9][0-9]{0,8}')""",
@@ -23,7 +24,8 @@ ENTRIES_AS_OF = statement(
         CASE WHEN t.status IS NULL THEN 'unknown_then' WHEN n.status IS NULL THEN 'gone'
             WHEN t.obj_name IS DISTINCT FROM n.obj_name THEN 'renamed'
             WHEN t.idx IS DISTINCT FROM n.idx THEN 'new_postcode' ELSE 'same' END AS fate
-    FROM dated LEFT JOIN (FROM all_objects WHERE status = '00') t USING (code, release_no) LEFT JOIN in_force n USING (code)""",
+    FROM dated LEFT JOIN (FROM all_objects WHERE status = '00') t USING (code, release_no)
+    LEFT JOIN in_force n USING (code)""",
     dated="""
         SELECT entry_id, code, CASE WHEN entered_at < TIMESTAMPTZ '2024-04-01 00:00:00+00' THEN 1
             WHEN entered_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' THEN 2 ELSE 3 END AS release_no

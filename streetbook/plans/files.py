@@ -48,7 +48,9 @@ def delimited_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcode_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each dump as CP1251 and as UTF-8, and return checksums of both with the characters that were lost."""
     with Store.scratch(spark).update() as draft:
-        converted = draft.replace("converted_dumps", delimited.transcode(InputTables(spark, data_dir).read("text_dumps")))
+        converted = draft.replace(
+            "converted_dumps", delimited.transcode(InputTables(spark, data_dir).read("text_dumps"))
+        )
     return converted.selectExpr(
         "dump_id",
         "bigint(length(cp1251_bytes)) AS characters",

@@ -11,7 +11,8 @@ KEYWORD_INDEX_REFRESH = statement("""
 HOUSE_EXPAND = statement("FROM latest_listings")
 
 ANCESTOR_POSTCODE = statement("""
-    FROM (SELECT code FROM latest_objects UNION SELECT code FROM latest_blocks) LEFT JOIN latest_inherited USING (code)""")
+    FROM (SELECT code FROM latest_objects UNION SELECT code FROM latest_blocks)
+    LEFT JOIN latest_inherited USING (code)""")
 
 HOUSE_POSTCODES = statement("FROM latest_houses")
 

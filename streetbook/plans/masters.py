@@ -94,7 +94,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of every release as loaded, malformed, repeated or beaten by another."""
     snapshot = InputTables(spark, data_dir).every_release()
     return union_all(
-        snapshot.intake(table).reconcile("release_no").selectExpr(f"'{table.name}' AS table_name", "*") for table in MASTERS
+        snapshot.intake(table).reconcile("release_no").selectExpr(f"'{table.name}' AS table_name", "*")
+        for table in MASTERS
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from streetbook.operators import postal, replacements
 from streetbook.operators.changes import diff
 from streetbook.operators.entries import normalise_entries
-from streetbook.operators.houses import build_house_index, codes_inheriting_anew, rebuild_causes, resolve_houses
+from streetbook.operators.hierarchy import codes_inheriting_anew
+from streetbook.operators.houses import rebuild_causes, resolve_sets
 from streetbook.operators.relational import having_key
 from streetbook.runtime import materialize, materialize_all
 from streetbook.schema import HOUSE_BLOCKS, REPLACEMENTS
@@ -29,13 +30,16 @@ def _affected(tables: InputTables, causes: str) -> tuple[_Inputs, _Inputs]:
         [diff(old_blocks, new_blocks, HOUSE_BLOCKS.keys)], [codes_inheriting_anew(new_blocks, old_objects, new_objects)]
     )
     wanted = materialize(found.where(causes))
-    return (having_key(old_blocks, wanted, ["code"]), old_objects), (having_key(new_blocks, wanted, ["code"]), new_objects)
+    return (having_key(old_blocks, wanted, ["code"]), old_objects), (
+        having_key(new_blocks, wanted, ["code"]),
+        new_objects,
+    )
 
 
 def house_postcode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell mailers which houses appeared, vanished or got another postcode."""
     before, after = _affected(InputTables(spark, data_dir), "cause IN ('blocks', 'ancestor')")
-    return postal.postcode_changes(resolve_houses(*before), resolve_houses(*after))
+    return postal.postcode_changes(resolve_sets(*before), resolve_sets(*after))
 
 
 def stale_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def stale_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a patch rebuilds the codes whose blocks changed, so only rows that it carries over can be stale.
     """
     before, after = _affected(InputTables(spark, data_dir), "cause = 'ancestor'")
-    return postal.stale_houses(build_house_index(*before), resolve_houses(*after))
+    return postal.stale_houses(resolve_sets(*before), resolve_sets(*after))
 
 
 def unmapped_removals(spark: SparkSession, data_dir: str) -> DataFrame:

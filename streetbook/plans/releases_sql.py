@@ -3,7 +3,8 @@
 from streetbook.plans.shared_sql import statement
 
 HOUSE_POSTCODE_CHANGES = statement("""
-    SELECT code, house, CASE WHEN o.idx IS NULL THEN 'added' WHEN n.idx IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    SELECT code, house,
+        CASE WHEN o.idx IS NULL THEN 'added' WHEN n.idx IS NULL THEN 'removed' ELSE 'changed' END AS change,
         o.idx AS old_idx, n.idx AS new_idx
     FROM (FROM all_houses WHERE release_no = 2) o FULL JOIN latest_houses n USING (code, house)
     WHERE o.idx IS DISTINCT FROM n.idx""")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetbook.operators import hierarchy, names, postal
-from streetbook.operators.houses import resolve_houses
+from streetbook.operators.houses import resolve_sets
 from streetbook.sources.tables import InputTables
 
 
-def _houses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = InputTables(spark, data_dir).latest()
-    return resolve_houses(snapshot.blocks(), snapshot.objects())
+    return resolve_sets(snapshot.blocks(), snapshot.objects())
 
 
 def full_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,22 +21,22 @@ def full_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the places, streets, houses and postcodes under every current place."""
-    return hierarchy.rollup(InputTables(spark, data_dir).latest().current_objects(), _houses(spark, data_dir))
+    return hierarchy.rollup(InputTables(spark, data_dir).latest().current_objects(), _resolved(spark, data_dir))
 
 
 def postcode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per region how many houses have a postcode of their own, an inherited one or none."""
-    return postal.coverage(_houses(spark, data_dir))
+    return postal.coverage(_resolved(spark, data_dir))
 
 
 def postcode_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what each postcode serves and which place it mainly belongs to."""
-    return postal.directory(_houses(spark, data_dir))
+    return postal.directory(_resolved(spark, data_dir))
 
 
 def house_range_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the resolved houses back into odd and even ranges per postcode, as a table for sorting mail."""
-    return postal.compact_ranges(_houses(spark, data_dir))
+    return postal.compact_ranges(_resolved(spark, data_dir))
 
 
 def former_names(spark: SparkSession, data_dir: str) -> DataFrame:

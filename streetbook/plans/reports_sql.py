@@ -10,7 +10,8 @@ HIERARCHY_ROLLUP = statement(
         count(*) FILTER (t.idx IS NULL AND length(t.code) < 15 AND t.code <> p.code) AS places,
         count(*) FILTER (t.idx IS NULL AND length(t.code) = 15) AS streets,
         count(t.idx) AS houses, count(DISTINCT nullif(t.idx, '')) AS postcodes
-    FROM things t, unnest([2, 5, 8, 11]) cuts(cut) JOIN in_force p ON p.code = left(t.code, cut) AND length(p.code) = cut
+    FROM things t, unnest([2, 5, 8, 11]) cuts(cut)
+    JOIN in_force p ON p.code = left(t.code, cut) AND length(p.code) = cut
     GROUP BY p.code""",
     things="SELECT code, idx FROM latest_houses UNION ALL SELECT code, NULL FROM in_force",
 )
@@ -35,10 +36,13 @@ HOUSE_RANGE_COMPACTION = statement(
     """
     SELECT code, min(n)::VARCHAR AS first_house, max(n)::VARCHAR AS last_house, idx,
         IF(min(n) % 2 = 1, 'odd', 'even') AS side, count(*) AS houses
-    FROM (SELECT *, n - 2 * row_number() OVER (PARTITION BY code, idx, n % 2 ORDER BY n) AS run FROM numbered WHERE n NOTNULL)
+    FROM (SELECT *, n - 2 * row_number() OVER (PARTITION BY code, idx, n % 2 ORDER BY n) AS run
+        FROM numbered WHERE n NOTNULL)
     GROUP BY code, idx, run
     UNION ALL SELECT code, house, house, idx, 'other', 1 FROM numbered WHERE n IS NULL""",
-    numbered="SELECT *, CASE WHEN regexp_full_match(house, '[1-9][0-9]{0,8}') THEN house::BIGINT END AS n FROM latest_houses",
+    numbered="""
+        SELECT *,
+            CASE WHEN regexp_full_match(house, '[1-9][0-9]{0,8}') THEN house::BIGINT END AS n FROM latest_houses""",
 )
 
 FORMER_NAMES = statement("""
@@ -48,9 +52,11 @@ FORMER_NAMES = statement("""
     WHERE f.status IN (SELECT printf('%02d', n) FROM range(1, 51) statuses(n))""")
 
 POPULAR_STREET_NAMES = statement(f"""
-    SELECT region_code, row_number() OVER (PARTITION BY region_code ORDER BY count(*) DESC, name_key)::INTEGER AS rank_no,
+    SELECT region_code,
+        row_number() OVER (PARTITION BY region_code ORDER BY count(*) DESC, name_key)::INTEGER AS rank_no,
         name_key, count(*) AS streets
     FROM (
-        SELECT left(code, 2) AS region_code, array_to_string(list_sort(list_distinct({words('obj_name')})), ' ') AS name_key
+        SELECT left(code, 2) AS region_code,
+            array_to_string(list_sort(list_distinct({words('obj_name')})), ' ') AS name_key
         FROM in_force WHERE length(code) = 15)
     WHERE name_key <> '' GROUP BY region_code, name_key QUALIFY rank_no <= 10""")

@@ -93,7 +93,8 @@ def house_subqueries(prefix: str, blocks: str) -> dict[str, str]:
                     WHEN a.idx NOTNULL THEN 'ancestor' ELSE 'none' END AS origin, k.ifns, k.ocato
             FROM {prefix}_kept k
             LEFT JOIN {prefix}_kept b
-                ON b.release_no = k.release_no AND b.code = k.code AND b.house = nullif(regexp_extract(k.house, '^\d+'), '')
+                ON b.release_no = k.release_no AND b.code = k.code
+                    AND b.house = nullif(regexp_extract(k.house, '^\d+'), '')
             LEFT JOIN all_inherited a ON a.release_no = k.release_no AND a.code = k.code""",
         f"{prefix}_house_index": f"""
             SELECT release_no, code, idx, ifns, ocato, string_agg(house, ',' ORDER BY house) AS houses
@@ -118,17 +119,20 @@ _SUBQUERIES = {
         SELECT release_no, {from_raw('oldcode')} AS old_code, {from_raw('newcode')} AS new_code
         FROM raw_replacements WHERE old_code NOTNULL AND new_code NOTNULL""",
     "block_rows": f"""
-        SELECT release_no, {trimmed('left(r.code, 15)')} AS code, substr(r.code, 16, 4) AS code_ext, house_list, {_POSTAL}
+        SELECT release_no, {trimmed('left(r.code, 15)')} AS code, substr(r.code, 16, 4) AS code_ext,
+            house_list, {_POSTAL}
         FROM raw_houses r WHERE r.code NOTNULL""",
     "all_objects": """
         FROM object_rows QUALIFY row_number() OVER (
             PARTITION BY release_no, code, status ORDER BY obj_name, abbr, idx, ifns, ocato, lvl) = 1""",
-    "all_abbreviations": "SELECT release_no, code, lvl, min(type_name) AS type_name FROM abbreviation_rows GROUP BY ALL",
+    "all_abbreviations": """
+        SELECT release_no, code, lvl, min(type_name) AS type_name FROM abbreviation_rows GROUP BY ALL""",
     "all_replacements": "SELECT DISTINCT * FROM replacement_rows",
     "all_blocks": """
         FROM block_rows QUALIFY row_number() OVER (
             PARTITION BY release_no, code, code_ext ORDER BY house_list, idx, ifns, ocato) = 1""",
-    "all_keywords": f"SELECT DISTINCT release_no, code, status, unnest({words('obj_name')}) AS keyword FROM all_objects",
+    "all_keywords": f"""
+        SELECT DISTINCT release_no, code, status, unnest({words('obj_name')}) AS keyword FROM all_objects""",
     "all_inherited": """
         SELECT o.release_no, c.code, o.code AS from_code, o.status AS from_status, o.idx
         FROM (SELECT code FROM object_rows UNION SELECT code FROM block_rows) c, unnest([2, 5, 8, 11, 15]) cuts(cut)
@@ -139,7 +143,9 @@ _SUBQUERIES = {
     "latest_houses": "SELECT * EXCLUDE (release_no) FROM all_houses WHERE release_no = 3",
     "latest_house_index": "SELECT * EXCLUDE (release_no) FROM all_house_index WHERE release_no = 3",
     "in_force": "FROM latest_objects WHERE status = '00'",
-    "compared_objects": _compared("all_objects", ["code", "status"], ["obj_name", "abbr", "idx", "ifns", "ocato", "lvl"]),
+    "compared_objects": _compared(
+        "all_objects", ["code", "status"], ["obj_name", "abbr", "idx", "ifns", "ocato", "lvl"]
+    ),
     "compared_abbreviations": _compared("all_abbreviations", ["code", "lvl"], ["type_name"]),
     "compared_replacements": _compared("all_replacements", ["old_code", "new_code"], []),
     "compared_blocks": _compared("all_blocks", ["code", "code_ext"], ["house_list", "idx", "ifns", "ocato"]),
@@ -158,14 +164,16 @@ _SUBQUERIES = {
         FROM address_entries""",
     "checked_entries": """
         SELECT e.*, h.idx, h.ifns, h.ocato,
-            CASE WHEN e.code IS NULL THEN 'no_code' WHEN e.code NOT IN (SELECT code FROM latest_houses) THEN 'unknown_code'
+            CASE WHEN e.code IS NULL THEN 'no_code'
+                WHEN e.code NOT IN (SELECT code FROM latest_houses) THEN 'unknown_code'
                 WHEN h.idx IS NULL THEN 'unknown_house' WHEN h.idx = '' THEN 'no_postcode'
                 WHEN e.postcode IS NULL OR e.postcode = '' THEN 'filled'
                 WHEN e.postcode = h.idx THEN 'confirmed' ELSE 'corrected' END AS verdict
         FROM typed_entries e LEFT JOIN latest_houses h ON h.code = e.code AND h.house = nullif(e.house, '')""",
     "read_fetches": r"""
         SELECT DISTINCT fetch_id, feed, hostname, fetched_at,
-            [line[10:12] FOR line IN lines IF regexp_matches(line, '^HTTP/\d\.\d \d{3}') AND line[10:12] <> '301'][1]::INTEGER
+            [line[10:12] FOR line IN lines
+                IF regexp_matches(line, '^HTTP/\d\.\d \d{3}') AND line[10:12] <> '301'][1]::INTEGER
                 AS http_status,
             nullif([ltrim(line[15:], ' ') FOR line IN lines IF starts_with(line, 'Last-Modified:')][1], '') AS version,
             coalesce(http_status = 200 AND version NOTNULL, false) AS good

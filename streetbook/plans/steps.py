@@ -9,11 +9,11 @@ from streetbook.functions import houses as notation
 from streetbook.functions.codepages import DOS, code_pages, decode
 from streetbook.jobs.publishing import publish
 from streetbook.operators import changes, houses
-from streetbook.operators.deliveries import FIELDS
+from streetbook.operators.deliveries import USED_FIELDS
 from streetbook.operators.hierarchy import nearest_postcode
 from streetbook.operators.keywords import build_keyword_index
 from streetbook.operators.masters import object_sources
-from streetbook.operators.relational import collect_sorted, conform, having_key, lacking_key, one_per_key, pick_first
+from streetbook.operators.relational import conform, having_key, lacking_key, one_per_key, pick_first
 from streetbook.operators.rendering import join_lists
 from streetbook.runtime import materialize
 from streetbook.schema import ABBREVIATIONS, HOUSE_BLOCKS, OBJECTS, REPLACEMENTS, Table
@@ -53,16 +53,18 @@ def discovered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("file_id", "download_id", "folder", "table_name")
 
 
-def delivered_house_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live records of all delivered house files, in named columns."""
-    files = InputTables(spark, data_dir).read("archive_files").where("upper(file_name) = 'HOUSES.DBF'")
-    return dbase.decode_slices(dbase.slice_files(files), FIELDS["houses"]).drop("table_name")
+def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live records of all intact files, with a column for each field that a load uses."""
+    slices = dbase.slice_files(InputTables(spark, data_dir).read("archive_files"))
+    return dbase.decode_slices(slices, {field.lower(): field for field in USED_FIELDS})
 
 
 def decoded_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump as Unicode text."""
     with code_pages(spark):
-        return InputTables(spark, data_dir).read("text_dumps").selectExpr("dump_id", f"{decode('file_bytes', DOS)} AS text")
+        return InputTables(spark, data_dir).read("text_dumps").selectExpr(
+            "dump_id", f"{decode('file_bytes', DOS)} AS text"
+        )
 
 
 def rejoined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,9 @@ def code_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw object code's canonical form, depth and parent."""
-    coded = _raw_objects(spark, data_dir).selectExpr("release_no", "code AS raw_code", f"{codes.object_code('code')} AS code")
+    coded = _raw_objects(spark, data_dir).selectExpr(
+        "release_no", "code AS raw_code", f"{codes.object_code('code')} AS code"
+    )
     return coded.selectExpr("*", f"{codes.depth('code')} AS depth", f"{codes.parent('code')} AS parent_code")
 
 
@@ -261,7 +265,7 @@ def range_houses(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing that wins for each house, before any postcode is filled."""
     settled = houses.settle_overlaps(_latest(spark, data_dir, HOUSE_BLOCKS))
-    return settled.selectExpr("code", "house", "is_literal", "idx", "ifns", "ocato")
+    return houses.single_houses(settled).selectExpr("code", "house", "is_literal", "idx", "ifns", "ocato")
 
 
 def preferred_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,9 +274,9 @@ def preferred_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def base_house_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each annex, such as ``5А``, with its own postcode and that of its base house."""
+    """Each annex, such as ``5А``, that is listed without a postcode, with that of its base house."""
     settled = houses.settle_overlaps(_latest(spark, data_dir, HOUSE_BLOCKS))
-    return settled.where(f"house != {notation.base_number('house')}").selectExpr("code", "house", "idx", "base_idx")
+    return houses.single_houses(settled.where("suffix != '' AND idx IS NULL")).selectExpr("code", "house", "base_idx")
 
 
 def inheritable_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,13 +293,15 @@ def filled_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def houses_by_street(spark: SparkSession, data_dir: str) -> DataFrame:
     """All houses of each code in text order, whatever their postcodes."""
-    listed = houses.distinct_houses(_latest(spark, data_dir, HOUSE_BLOCKS))
-    return join_lists(collect_sorted(listed, ["code"], "house", "houses"))
+    listed = houses.merge_sets(houses.token_sets(_latest(spark, data_dir, HOUSE_BLOCKS)))
+    return join_lists(houses.collect_houses(listed, ["code"]))
 
 
 def unstored_house_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The house index, computed without a store."""
-    return join_lists(houses.build_house_index(_latest(spark, data_dir, HOUSE_BLOCKS), _latest(spark, data_dir, OBJECTS)))
+    return join_lists(
+        houses.build_house_index(_latest(spark, data_dir, HOUSE_BLOCKS), _latest(spark, data_dir, OBJECTS))
+    )
 
 
 # Writing

@@ -7,7 +7,9 @@ _PAYLOAD = ("obj_name", "abbr", "idx", "ifns", "ocato", "lvl")
 
 def _object_images(action: str, side: str) -> str:
     values = ", ".join(f"{side}_{column} AS {column}" for column in _PAYLOAD)
-    return statement(f"SELECT code, status, {values} FROM compared_objects WHERE release_no = 3 AND action = '{action}'")
+    return statement(
+        f"SELECT code, status, {values} FROM compared_objects WHERE release_no = 3 AND action = '{action}'"
+    )
 
 
 DISCOVERED_FILES = """
@@ -24,7 +26,8 @@ CANONICAL_CODES = statement(f"""
     SELECT *, {depth('code')} AS depth, {parent('code')} AS parent_code
     FROM (SELECT release_no, r.code AS raw_code, {from_raw('r.code')} AS code FROM raw_objects r)""")
 
-HOUSE_CODE_PARTS = "SELECT release_no, code AS raw_code, code[1:15] AS street_part, code[16:19] AS code_ext FROM raw_houses"
+HOUSE_CODE_PARTS = """
+    SELECT release_no, code AS raw_code, code[1:15] AS street_part, code[16:19] AS code_ext FROM raw_houses"""
 
 POSTAL_VALUES = """
     SELECT release_no, code, nullif(postcode, '') AS postcode, nullif(gninmb, '') AS gninmb, nullif(ocatd, '') AS ocatd
@@ -55,7 +58,8 @@ BLOCK_IMAGES = statement(
 )
 
 NET_OBJECT_CHANGES = statement(f"""
-    SELECT code, status, CASE WHEN o.code IS NULL THEN 'insert' WHEN n.code IS NULL THEN 'delete' ELSE 'update' END AS action,
+    SELECT code, status,
+        CASE WHEN o.code IS NULL THEN 'insert' WHEN n.code IS NULL THEN 'delete' ELSE 'update' END AS action,
         {', '.join(f'{side[0]}.{name} AS {side}_{name}' for side in ('old', 'new') for name in _PAYLOAD)}
     FROM (FROM all_objects WHERE release_no = 1) o FULL JOIN latest_objects n USING (code, status)
     WHERE {' OR '.join(f'o.{name} IS DISTINCT FROM n.{name}' for name in ('code', *_PAYLOAD))}""")
@@ -84,7 +88,9 @@ CLASSIFIED_TOKENS = statement("""
         IF(kind = 'even_side', 998, bounds[2])::BIGINT AS last_no
     FROM latest_tokens""")
 
-NAMED_HOUSES = statement("SELECT code, code_ext, token_no, token, names[1] AS house FROM latest_tokens WHERE bounds IS NULL")
+NAMED_HOUSES = statement(
+    "SELECT code, code_ext, token_no, token, names[1] AS house FROM latest_tokens WHERE bounds IS NULL"
+)
 
 BASE_NUMBERS = statement("""
     SELECT code, code_ext, token_no, house, coalesce(nullif(regexp_extract(house, '^[0-9]+'), ''), house) AS base
@@ -94,16 +100,21 @@ RANGE_HOUSES = statement("SELECT code, code_ext, token_no, house FROM latest_lis
 BEST_LISTINGS = statement("SELECT code, house, is_literal, idx, ifns, ocato FROM latest_kept")
 
 PREFERRED_BLOCKS = statement("""
-    FROM latest_blocks QUALIFY row_number() OVER (PARTITION BY code ORDER BY idx DESC NULLS LAST, ifns, ocato, code_ext) = 1""")
+    FROM latest_blocks
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY idx DESC NULLS LAST, ifns, ocato, code_ext) = 1""")
 
 BASE_HOUSE_POSTCODES = statement("""
-    SELECT k.code, k.house, k.idx, b.idx AS base_idx
+    SELECT k.code, k.house, b.idx AS base_idx
     FROM latest_kept k LEFT JOIN latest_kept b ON b.code = k.code AND b.house = regexp_extract(k.house, '^[0-9]+')
-    WHERE regexp_matches(k.house, '^[0-9]+[^0-9]')""")
+    WHERE k.idx IS NULL AND regexp_matches(k.house, '^[0-9]+[^0-9]')""")
 
-INHERITABLE_POSTCODES = statement("FROM latest_inherited WHERE code IN (SELECT code FROM latest_blocks WHERE idx IS NULL)")
+INHERITABLE_POSTCODES = statement(
+    "FROM latest_inherited WHERE code IN (SELECT code FROM latest_blocks WHERE idx IS NULL)"
+)
 FILLED_POSTCODES = statement("SELECT code, house, idx, origin FROM latest_houses WHERE origin <> 'own'")
-HOUSES_BY_STREET = statement("SELECT code, string_agg(house, ',' ORDER BY house) AS houses FROM latest_kept GROUP BY code")
+HOUSES_BY_STREET = statement(
+    "SELECT code, string_agg(house, ',' ORDER BY house) AS houses FROM latest_kept GROUP BY code"
+)
 UNSTORED_HOUSE_INDEX = statement("FROM latest_house_index")
 
 OVERWRITTEN_OBJECTS = statement("FROM latest_objects")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streetbook.jobs.ingest import ingest_summary
-from streetbook.operators.houses import resolve_houses
+from streetbook.operators.houses import resolve_sets
 from streetbook.operators.rendering import join_lists
 from streetbook.runtime import materialize
 from streetbook.schema import HOUSE_INDEX
@@ -53,7 +53,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check typed addresses as they arrive, and count the verdicts per day and region."""
     tables, store = InputTables(spark, data_dir), Store.scratch(spark)
-    houses = resolve_houses(tables.latest().blocks(), tables.latest().objects())
-    listed = materialize(houses.selectExpr("code", "house", "idx", "ifns", "ocato"))
-    traffic.stream_entry_checks(tables.stream("address_entries"), listed, store).awaitTermination()
+    resolved = materialize(resolve_sets(tables.latest().blocks(), tables.latest().objects()))
+    traffic.stream_entry_checks(tables.stream("address_entries"), resolved, store).awaitTermination()
     return store.read(traffic.VERDICT_COUNTS)

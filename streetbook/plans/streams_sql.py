@@ -5,7 +5,8 @@ from streetbook.plans.shared_sql import house_subqueries, statement
 STREAM_OBJECTS_SYNC = statement("""
     SELECT * EXCLUDE (release_no), min(release_no) OVER same_key AS first_release, release_no AS last_release,
         release_no = max(release_no) OVER () AS live
-    FROM all_objects WINDOW same_key AS (PARTITION BY code, status) QUALIFY release_no = max(release_no) OVER same_key""")
+    FROM all_objects WINDOW same_key AS (PARTITION BY code, status)
+    QUALIFY release_no = max(release_no) OVER same_key""")
 
 STREAM_HOUSE_INDEX = statement(
     "SELECT * EXCLUDE (release_no) FROM upserted_house_index",

@@ -23,9 +23,6 @@ R = TypeVar("R")
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Estimates know nothing of exploded lists or of compression, so only a side of measured size is broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # A load generates more classes than the default cache holds, and the next load or batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -88,11 +88,17 @@ class Database:
         ranges = [f"{start} AND {end}" for start, end in zip(lower, upper)]
         return conform(self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self._options()), table)
 
-    def even_cuts(self, table: Table, like: DataFrame) -> list[str]:
-        """Cuts for :meth:`read` that divide the codes of ``like`` evenly. Digits sort alike in every collation."""
-        numbers = like.selectExpr(f"abs(try_cast(rpad({table.keys[0]}, {STREET_LENGTH}, '0') AS bigint)) AS number")
-        quantiles = numbers.approxQuantile("number", [n / self.connections for n in range(1, self.connections)], 0.001)
-        return sorted({f"{int(quantile):0{STREET_LENGTH}d}" for quantile in quantiles})
+    def even_cuts(self, table: Table) -> str:
+        """The aggregate that gives cuts for :meth:`read` from rows like the table's. Digits sort alike everywhere."""
+        number = f"abs(try_cast(rpad({table.keys[0]}, {STREET_LENGTH}, '0') AS bigint))"
+        shares = ", ".join(f"{n / self.connections}D" for n in range(self.connections))
+        quantiles = f"slice(percentile_approx({number}, array({shares}), 1000), 2, {self.connections})"
+        return f"coalesce(array_distinct(transform({quantiles}, n -> lpad(string(n), {STREET_LENGTH}, '0'))), array())"
+
+    def count(self, name: str) -> int:
+        """How many rows a table holds, by the database's own count."""
+        counted = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {name}) t", properties=self._options())
+        return counted.first()[0]
 
     @contextmanager
     def staging(self) -> Iterator[Callable[[DataFrame, Table, int], str]]:
@@ -108,8 +114,7 @@ class Database:
             names.append(name)
             for _ in range(_UPLOAD_ATTEMPTS):
                 self._write(rows, table, name, "overwrite")
-                counted = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {name}) t", properties=self._options())
-                if counted.first()[0] == count:
+                if self.count(name) == count:
                     return name
             raise RuntimeError(f"couldn't upload exactly {count} rows for {table.name}")
 

@@ -8,6 +8,7 @@ Nothing is changed in place or deleted, and earlier editions stay readable.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -61,6 +62,9 @@ class Edition:
         return {folder for stored in self._tables.values() for folder in (*stored.parts, stored.overlay) if folder}
 
     def read(self, name: str) -> DataFrame:
+        """A table with its patches applied."""
+        if name not in self:
+            raise KeyError(f"edition {self.number} of {self.store.root} has no table {name}")
         stored = self._tables[name]
         table = self._scan(stored, stored.parts)
         if stored.overlay is None:
@@ -92,7 +96,7 @@ class Draft(Edition):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folder, measures = self._write(rows)
+        folder, measures = self._write(name, rows)
         self._tables[name] = _Stored(rows.schema.jsonValue(), [folder], measures["rows"])
         return self.read(name)
 
@@ -105,7 +109,7 @@ class Draft(Edition):
         stored = self._tables.get(name, _Stored(StructType().jsonValue(), [], 0))
         if stored.overlay is not None:
             raise ValueError(f"{name} is a patched table and can't be appended to")
-        folder, measures = self._write(rows, **aggregates)
+        folder, measures = self._write(name, rows, **aggregates)
         known = StructType.fromJson(stored.schema)
         schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
         self._tables[name] = _Stored(schema.jsonValue(), [*stored.parts, folder], stored.rows + measures["rows"])
@@ -128,7 +132,7 @@ class Draft(Edition):
         layers = [patch.rows.selectExpr("*", "false AS evicts"), patch.touched.selectExpr("*", "true AS evicts")]
         if stored.overlay is not None:
             layers.append(lacking_key(self._overlay(stored), patch.touched, patch.keys))
-        folder, measures = self._write(union_all(layers))
+        folder, measures = self._write(name, union_all(layers))
         self._tables[name] = replace(
             stored,
             overlay=folder,
@@ -156,8 +160,8 @@ class Draft(Edition):
         except FileExistsError as error:
             raise ConcurrentUpdate(f"edition {self.number} of {self.store.root} exists already") from error
 
-    def _write(self, rows: DataFrame, **aggregates: str) -> tuple[str, dict[str, Any]]:
-        folder = f"data/{self.number:08d}-{uuid.uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, **aggregates: str) -> tuple[str, dict[str, Any]]:
+        folder = f"data/{self.number:08d}-{re.sub('[^A-Za-z0-9]', '_', name)[:64]}-{uuid.uuid4().hex}"
         return folder, write_measured(rows, f"{self.store.root}/{folder}", **aggregates)
 
 

@@ -28,13 +28,19 @@ def _upsert_releases(draft: Draft, intake: Intake) -> None:
     Stored and arriving rows go through one aggregation that neither order nor repeats can affect.
     """
     table = intake.table
-    rows = intake.accepted("release_no").selectExpr(*table.columns, "release_no AS first_release", "release_no AS last_release")
+    rows = intake.accepted("release_no").selectExpr(
+        *table.columns, "release_no AS first_release", "release_no AS last_release"
+    )
     touched = touched_keys(rows, table.keys)
     if table.name in draft:
         rows = rows.unionByName(having_key(draft.read(table.name), touched, table.keys))
     newest = f"min(struct(-bigint(last_release), {nulls_last(table.payload)} AS payload)).payload"
-    merged = aggregate(rows, table.keys, newest=newest, first_release="min(first_release)", last_release="max(last_release)")
-    merged = merged.selectExpr(*table.keys, *(f"newest.{column}" for column in table.payload), "first_release", "last_release")
+    merged = aggregate(
+        rows, table.keys, newest=newest, first_release="min(first_release)", last_release="max(last_release)"
+    )
+    merged = merged.selectExpr(
+        *table.keys, *(f"newest.{column}" for column in table.payload), "first_release", "last_release"
+    )
     concurrently(
         draft.spark,
         lambda: draft.patch(table.name, upsert(merged, table.keys)),

@@ -31,7 +31,9 @@ def _accumulate(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], *
     return aggregate(rows, keys, **measures)
 
 
-def stream_feed_states(fetches: DataFrame, load_log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_feed_states(
+    fetches: DataFrame, load_log: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Record each fetch once, and keep per feed the version on offer and whether it is due to be loaded."""
 
     def apply(draft: Draft, checks: DataFrame) -> None:
@@ -42,13 +44,17 @@ def stream_feed_states(fetches: DataFrame, load_log: DataFrame, store: Store, ev
             f"IF({OFFERS_SNAPSHOT}, struct(fetched_at, fetch_id, version), NULL) AS offer",
         )
         feeds = _accumulate(
-            draft, FEED_STATES, rows, ["feed"], checks="sum(checks)", last_checked_at="max(last_checked_at)", offer="max(offer)"
+            draft, FEED_STATES, rows, [
+                "feed"
+            ], checks="sum(checks)", last_checked_at="max(last_checked_at)", offer="max(offer)"
         )
         states = with_stored_version(feeds, load_log).selectExpr(
             *feeds.columns, "offer IS NOT NULL AND NOT offer.version <=> stored_version AS load_due"
         )
         concurrently(
-            draft.spark, lambda: draft.append(CHECKS, checks), lambda: draft.patch(FEED_STATES, upsert(states, ["feed"]))
+            draft.spark, lambda: draft.append(CHECKS, checks), lambda: draft.patch(
+                FEED_STATES, upsert(states, ["feed"])
+            )
         )
 
     return run_into_store(read_responses(fetches).dropDuplicates(["fetch_id"]), store, FEED_STATES, apply, every)
@@ -66,15 +72,17 @@ def stream_fetch_health(fetches: DataFrame, store: Store, every: str | None = No
     return run_into_store(read_responses(fetches).dropDuplicates(["fetch_id"]), store, FETCH_HEALTH, apply, every)
 
 
-def stream_entry_checks(entries: DataFrame, houses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_entry_checks(
+    entries: DataFrame, resolved: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append each entry with its verdict, and count the verdicts per day and region.
 
-    ``houses`` is a stored table of resolved houses. Each batch shuffles only those of the streets that it names.
+    ``resolved`` is a stored table of house sets. Each batch shuffles only those of the streets that it names.
     """
     keys = ["entry_day", "region_code", "verdict"]
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        named = having_key(houses, rows.selectExpr("code").distinct(), ["code"])
+        named = having_key(resolved, rows.selectExpr("code").distinct(), ["code"])
         checked = draft.append(CHECKED_ENTRIES, check_entries(rows, named))
         ones = checked.selectExpr(f"{utc_date('entered_at')} AS entry_day", "region_code", "verdict", "1L AS entries")
         # The region may be null, which no join matches, so whole days are recounted and replaced.

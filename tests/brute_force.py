@@ -42,7 +42,9 @@ def _parse(content: bytes) -> tuple:
         fields.append((rest[:11].split(b"\0")[0].decode("cp866"), rest[11:12].decode("cp866"), rest[16]))
         rest = rest[32:]
     widths = [width for _, _, width in fields]
-    if version != 3 or len(content) < header_length or not fields or rest[:1] != b"\r" or record_length != 1 + sum(widths):
+    if version != 3 or len(
+        content
+    ) < header_length or not fields or rest[:1] != b"\r" or record_length != 1 + sum(widths):
         return ("bad_header",)
     if len(content) < header_length + declared * record_length:
         return "truncated", fields, declared
@@ -57,7 +59,9 @@ def _parse(content: bytes) -> tuple:
 
 def dbase_files(archive: list[dict]) -> list[DbaseFile]:
     return [
-        DbaseFile(row["file_id"], row["download_id"], row["folder"], name, len(row["file_bytes"]), *_parse(row["file_bytes"]))
+        DbaseFile(
+            row["file_id"], row["download_id"], row["folder"], name, len(row["file_bytes"]), *_parse(row["file_bytes"])
+        )
         for row in archive
         if (name := row["file_name"].upper()).endswith(".DBF") and "/" not in name
     ]
@@ -88,7 +92,9 @@ def raw_tables(files: list[DbaseFile]) -> dict[str, list[tuple]]:
         intact = [file for file in files if file.table_name == name and file.state == "ok"]
         if intact and all(set(wanted) <= set(file.names) for file in intact):
             tables[name] = [
-                tuple(values[file.names.index(field)] for field in wanted) for file in intact for values in file.records.values()
+                tuple(values[file.names.index(field)] for field in wanted)
+                for file in intact
+                for values in file.records.values()
             ]
     return tables
 
@@ -122,8 +128,12 @@ def converted_rows(raw: dict[str, list[tuple]]) -> dict[str, list[tuple | None]]
     places = [None if _smallint(row[6]) is None else address_object(row, int(row[6])) for row in raw["PLACES.DBF"]]
     return {
         "objects": places + [address_object(row, None) for row in raw["STREETS.DBF"]],
-        "abbreviations": [None if _smallint(n) is None else (short, int(n), full) for short, n, full in raw["ABBREVIATIONS.DBF"]],
-        "replacements": [tuple(map(canonical, pair)) if min(map(len, pair)) >= 2 else None for pair in raw["REPLACEMENTS.DBF"]],
+        "abbreviations": [
+            None if _smallint(n) is None else (short, int(n), full) for short, n, full in raw["ABBREVIATIONS.DBF"]
+        ],
+        "replacements": [
+            tuple(map(canonical, pair)) if min(map(len, pair)) >= 2 else None for pair in raw["REPLACEMENTS.DBF"]
+        ],
         "house_blocks": [(_trimmed(row[0][:15]), row[0][15:19], row[1], *postal(row[2:])) for row in raw["HOUSES.DBF"]],
     }
 
@@ -146,7 +156,9 @@ def validation(files: list[DbaseFile]) -> tuple:
     for name in ("house_blocks", "abbreviations"):
         for row in filter(None, rows[name]):
             variants[name, row[:KEY_LENGTH]].add(row)
-    faults = (sum(file.state != "ok" for file in files), 5 - len(raw), bad, sum(len(found) > 1 for found in variants.values()))
+    faults = (
+        sum(file.state != "ok" for file in files), 5 - len(raw), bad, sum(len(found) > 1 for found in variants.values())
+    )
     return len(files), *faults, not any(faults)
 
 
@@ -196,7 +208,10 @@ def as_text(tables: dict[str, set[tuple]]) -> list[tuple[str, str]]:
         "house_index": "code idx ifns ocato houses",
     }
     return [
-        (name, "\t".join(r"\N" if value is None else str(value) for _, value in sorted(zip(columns[name].split(), row))))
+        (
+            name,
+            "\t".join(r"\N" if value is None else str(value) for _, value in sorted(zip(columns[name].split(), row))),
+        )
         for name, rows in tables.items()
         for row in rows
     ]

@@ -50,7 +50,9 @@ def dbase_file(names, records, deleted=(), padding=0, end=b"\x1a") -> bytes:
     """A dBASE III file whose fields are a little wider than their values. ``deleted`` has record numbers from 1."""
     widths = [max((len(record[n]) for record in records), default=0) + 2 for n in range(len(names))]
     head = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(names) + padding, 1 + sum(widths))
-    descriptors = b"".join(struct.pack("<11sc4xB15x", name.encode("cp866"), b"C", width) for name, width in zip(names, widths))
+    descriptors = b"".join(
+        struct.pack("<11sc4xB15x", name.encode("cp866"), b"C", width) for name, width in zip(names, widths)
+    )
     body = "".join(
         ("*" if number in deleted else " ") + "".join(value.ljust(width) for value, width in zip(record, widths))
         for number, record in enumerate(records, start=1)
@@ -112,7 +114,20 @@ def archive_rows(files: dict[str, bytes], download_id: int = 1, folder: str = "a
 
 
 def _awkward_files() -> dict[str, bytes]:
-    values = ["a\r\nb", " \t x ", "\r\r\n\n\n", "a\t\n\tb", "~\\", "", "*", "Ёё№░", "\0x\0", "\r", "a\nb\r", "\xa0y\xa0"]
+    values = [
+        "a\r\nb",
+        " \t x ",
+        "\r\r\n\n\n",
+        "a\t\n\tb",
+        "~\\",
+        "",
+        "*",
+        "Ёё№░",
+        "\0x\0",
+        "\r",
+        "a\nb\r",
+        "\xa0y\xa0",
+    ]
     sound = dbase_file(["A", "B"], [(value, str(n)) for n, value in enumerate(values)], deleted={2 * 3}, padding=5)
     return {
         "odd.dbf": sound,
@@ -136,7 +151,9 @@ def _awkward_files() -> dict[str, bytes]:
 
 def _awkward_downloads(start: datetime) -> tuple[list[tuple], list[tuple]]:
     faulty = first_snapshot()
-    faulty["PLACES.DBF"] += [("5", "Коротко", "г", "", "", "", "x")] * 2 + [("5100000000000", "", "", "", "", "", "1.5")]
+    faulty["PLACES.DBF"] += [("5", "Коротко", "г", "", "", "", "x")] * 2 + [
+        ("5100000000000", "", "", "", "", "", "1.5")
+    ]
     faulty["STREETS.DBF"] += [("", "Без кода", "ул", "", "", ""), ("60000000000000100", "Повтор", "ул", "", "", "")]
     faulty["HOUSES.DBF"] += [
         faulty["HOUSES.DBF"][0],
@@ -156,7 +173,9 @@ def _awkward_downloads(start: datetime) -> tuple[list[tuple], list[tuple]]:
         7: (headers(None), {}),
     }
     files = [row for number, (_, files) in deliveries.items() for row in archive_rows(files, number)]
-    files += archive_rows({"houses.dbf": dbase_file(DBASE_FIELDS["HOUSES.DBF"][::-1], [("", "", "1", "2", "77")])}, 6, "b")
+    files += archive_rows(
+        {"houses.dbf": dbase_file(DBASE_FIELDS["HOUSES.DBF"][::-1], [("", "", "1", "2", "77")])}, 6, "b"
+    )
     files += archive_rows(misnamed, download_id=99)
     downloads = [(n, start + timedelta(days=n // 2), f"host-{n}", response) for n, (response, _) in deliveries.items()]
     return downloads[::-1], files
@@ -176,13 +195,29 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return place() + pick("0001", "0010", "1000", "0002", "0000")
 
     def broken(code):
-        return code if rng.random() < 0.9 else pick(None, "", "4", "42", "ab😀", code[:7], code + "07", " " + code, "0" * 13)
+        return code if rng.random() < 0.9 else pick(
+            None, "", "4", "42", "ab😀", code[:7], code + "07", " " + code, "0" * 13
+        )
 
     def status():
         return pick(*["00"] * 7, "01", "50", "51", "99", "1a")
 
     def name():
-        vocabulary = ["Мира", "мира", "Ёлкина", "Елкина", "8", "Марта", "Km_12", "-", "Лесная", "Леснаяя", "İß", "ab", "ba"]
+        vocabulary = [
+            "Мира",
+            "мира",
+            "Ёлкина",
+            "Елкина",
+            "8",
+            "Марта",
+            "Km_12",
+            "-",
+            "Лесная",
+            "Леснаяя",
+            "İß",
+            "ab",
+            "ba",
+        ]
         if rng.random() < 0.12:
             return pick(None, "", "...", "a\tb\\c\r\nd😀", "длинное" * 9, "длинное" * 9 + "x", " Мира ", "\\N")
         return pick(" ", ". ", "\xa0").join(rng.choices(vocabulary, k=pick(1, 1, 1, 2, 2, 3, 6)))
@@ -191,12 +226,28 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return pick("", "", None, "005000", "842000", "9", " "), pick("", None, "4200", "0500"), pick("", "1", "2")
 
     def house():
-        return pick("1", "2", "5", "5а", "5А/1", "05", "05а", "7_9", "1_2_3", "влд3", "", " 2", "0", "256б", "257", "ß", "1\n")
+        return pick(
+            "1", "2", "5", "5а", "5А/1", "05", "05а", "7_9", "1_2_3", "влд3", "", " 2", "0", "256б", "257", "ß", "1\n"
+        )
 
     def house_list():
-        ranges = ["1-4", "Н(2-9)", "ч(1-8)", "Ч(3-3)", "5-3", "H(1-3)", "250-260", "1-2147483648", "01-02", "0-1", "1-2\n"]
+        ranges = [
+            "1-4",
+            "Н(2-9)",
+            "ч(1-8)",
+            "Ч(3-3)",
+            "5-3",
+            "H(1-3)",
+            "250-260",
+            "1-2147483648",
+            "01-02",
+            "0-1",
+            "1-2\n",
+        ]
         rare = ["Н", "ч", "2147483645-2147483647", "Ч(2147483647-2147483647)", "999999997-1000000001", "1-1100", "٣-٥"]
-        tokens = [pick(house(), house(), pick(*ranges)) if rng.random() < 0.98 else pick(*rare) for _ in range(pick(1, 2, 5))]
+        tokens = [
+            pick(house(), house(), pick(*ranges)) if rng.random() < 0.98 else pick(*rare) for _ in range(pick(1, 2, 5))
+        ]
         return ",".join(tokens) if rng.random() < 0.95 else None
 
     def releases(count, make):
@@ -219,12 +270,29 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return pick("ул", "ул", "г", "УЛ", "ул ", "", None)
 
     def response():
-        odd = [None, "", "HTTP/2 200\nLast-Modified: A", "HTTP/1.0 200\r\nLast-Modified: A\r\n", "x\rHTTP/1.1 500\nHTTP/1.1 2000"]
+        odd = [
+            None,
+            "",
+            "HTTP/2 200\nLast-Modified: A",
+            "HTTP/1.0 200\r\nLast-Modified: A\r\n",
+            "x\rHTTP/1.1 500\nHTTP/1.1 2000",
+        ]
         odd += ["HTTP/1.1 200\nLast-Modified:  \nLast-Modified: B", "\tHTTP/1.1 200\n last-modified: A", "HTTP/1.1 301"]
-        return pick(*odd) if rng.random() < 0.25 else headers(pick("A", "A", "B", "B ", None), *pick([200], [301, 200], [302, 200]))
+        return pick(*odd) if rng.random() < 0.25 else headers(
+            pick("A", "A", "B", "B ", None), *pick([200], [301, 200], [302, 200])
+        )
 
     def dump():
-        lines = ["1~a~b~c~d~e~", "1~a\r\nb~,~~c~d~e~", "", "a~b", "~~~~~", "\r\r\n\n", "░Ё№\t\n~\"~\\~ ~\t~~", "1~a~b~c~d~e~\r"]
+        lines = [
+            "1~a~b~c~d~e~",
+            "1~a\r\nb~,~~c~d~e~",
+            "",
+            "a~b",
+            "~~~~~",
+            "\r\r\n\n",
+            "░Ё№\t\n~\"~\\~ ~\t~~",
+            "1~a~b~c~d~e~\r",
+        ]
         return ("\n".join(rng.choices(lines, k=pick(0, 1, 5, 40))) + pick("", "\n")).encode("cp866")
 
     numbers = ["0", "1", "1", "2", " +3 ", "-32768", "32768", "1.5", "", None, "\t1", "٣"]
@@ -237,13 +305,23 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             420, lambda: (broken(street() + pick("0001", "0002", "0003", "0100", "9999", "x")), house_list(), *postal())
         ),
         "raw_abbreviations": releases(
-            30, lambda: (kind(), pick("501", "0501", "599", "300", "-150", "x", "", None), pick("Улица", "улица", "", None))
+            30, lambda: (
+                kind(),
+                pick("501", "0501", "599", "300", "-150", "x", "", None),
+                pick("Улица", "улица", "", None),
+            )
         ),
         "raw_replacements": releases(150, lambda: (broken(street() + status()), broken(street() + status()))),
         "downloads": downloads,
         "archive_files": archive_files,
-        "text_dumps": [(n, dump()) for n in range(12)] + [(12, bytes(range(256))), (13, b""), (14, "Ё?р?░?".encode("cp866"))],
-        "fetches": twice_at_times([(n, pick("a", "a", "A", "b", ""), pick("h1", "h2"), instant(), response()) for n in range(150)]),
+        "text_dumps": [(n, dump()) for n in range(12)] + [
+            (12, bytes(range(256))),
+            (13, b""),
+            (14, "Ё?р?░?".encode("cp866")),
+        ],
+        "fetches": twice_at_times(
+            [(n, pick("a", "a", "A", "b", ""), pick("h1", "h2"), instant(), response()) for n in range(150)]
+        ),
         "load_log": [(5, "a", "B", "h1"), (9, "a", "A", "h2"), (7, "b", "B ", "h1"), (-1, "idle", "", "h1")],
         "address_entries": twice_at_times(
             [
@@ -265,7 +343,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
                     n,
                     instant(),
                     pick(None, None, street()[: pick(0, 1, 2, 2, 3, 5, 8, 11, 15)], street() + "0"),
-                    pick(name(), name(), (name() or "")[:3], "мриа", "лкина", "b", "длинное" * 4 + "лдинное" + "длинное" * 4),
+                    pick(
+                        name(),
+                        name(),
+                        (name() or "")[:3],
+                        "мриа",
+                        "лкина",
+                        "b",
+                        "длинное" * 4 + "лдинное" + "длинное" * 4,
+                    ),
                 )
                 for n in range(250)
             ]

@@ -31,7 +31,8 @@ def unpack(folder, snapshot, version):
 
 def test_a_stores_life(spark, run, tmp_path):
     store = "--store", tmp_path / "store"
-    first, second = unpack(tmp_path / "a", made_up.first_snapshot(), "A"), unpack(tmp_path / "b", made_up.second_snapshot(), "B")
+    first = unpack(tmp_path / "a", made_up.first_snapshot(), "A")
+    second = unpack(tmp_path / "b", made_up.second_snapshot(), "B")
     assert [run("refresh", *store, *first)[1]["outcome"] for _ in range(2)] == ["loaded", "unchanged"]
     with pytest.raises(SystemExit, match="house_blocks would shrink"):
         run("refresh", *store, *second, "--max-shrinkage", 0.1)
@@ -40,7 +41,7 @@ def test_a_stores_life(spark, run, tmp_path):
     with configured_database(spark) as database, session_setting(spark, SETTINGS_PREFIX + "url", database.url):
         run("publish", *store)
         run("refresh", *store, *second)
-        assert run("publish", *store, "--merge")[1]["objects"] == {"inserted": 1, "updated": 2, "deleted": 1, "rows": 9}
+        assert run("publish", *store, "--merge")[1]["objects"] == {"inserted": 1, "updated": 2, "deleted": 1}
         assert database.read(OBJECTS).where("obj_name = 'Победы'").count() == 1
 
     assert run("audit", *store, "--output", tmp_path / "stale") == (1, {"stale_houses": 2})

@@ -26,7 +26,9 @@ def test_street_sizes(spark, data_dir):
         assert (row.streets, row.largest) == (len(sizes), sizes[-1])
         assert row.p50 <= row.p90 <= row.p99
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            near = [size for n, size in enumerate(sizes, start=1) if abs(n - share * len(sizes)) <= 0.01 * len(sizes) + 1]
+            near = [
+                size for n, size in enumerate(sizes, start=1) if abs(n - share * len(sizes)) <= 0.01 * len(sizes) + 1
+            ]
             assert estimate in near
 
 
@@ -36,7 +38,9 @@ def test_top_keywords(spark, data_dir):
 
 
 def test_top_keywords_among_far_more_words_than_counters(spark):
-    word = "CASE WHEN id % 500 = 0 THEN 'edge' WHEN id % 1001 = 1 THEN 'below' WHEN id % 3 = 2 THEN 'hot' ELSE string(id) END"
+    word = """
+        CASE WHEN id % 500 = 0 THEN 'edge' WHEN id % 1001 = 1 THEN 'below' WHEN id % 3 = 2 THEN 'hot'
+            ELSE string(id) END"""
     index = spark.range(300_000, numPartitions=6).selectExpr(f"{word} AS keyword")
     assert_frequent(frequent_keywords(index).collect(), dict(bag(index.groupBy("keyword").count()).keys()))
 

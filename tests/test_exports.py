@@ -9,6 +9,7 @@ from streetbook.runtime import session_setting
 from streetbook.schema import ABBREVIATIONS, HOUSE_INDEX, REPLACEMENTS
 from streetbook.sinks.database import SETTINGS_PREFIX, Database, configured_database
 from streetbook.sinks.exports import read_bulk_text, write_bulk_text, write_partitioned
+from streetbook.sinks.store import ConcurrentUpdate
 from tests.helpers import assert_same_rows
 from tests.made_up import frame
 
@@ -48,10 +49,11 @@ def test_an_existing_table_keeps_its_definition_and_unchanged_rows_are_not_writt
     with database.transaction() as execute:
         execute("CREATE TABLE writes (kind VARCHAR(9))")
         for kind in ("INSERT", "UPDATE", "DELETE"):
-            execute(f"CREATE TRIGGER on_{kind} AFTER {kind} ON abbreviations FOR EACH ROW INSERT INTO writes VALUES '{kind}'")
+            note = f"INSERT INTO writes VALUES '{kind}'"
+            execute(f"CREATE TRIGGER on_{kind} AFTER {kind} ON abbreviations FOR EACH ROW {note}")
     changed = [TYPES[0], ("", 1, None), TYPES[3], ("г", 301, "Город")]
-    assert synchronise(database, types(spark, changed)) == {ABBREVIATIONS: (ChangeCounts(1, 1, 1), 4)}
-    assert synchronise(database, types(spark, changed)) == {ABBREVIATIONS: (ChangeCounts(), 4)}
+    assert synchronise(database, types(spark, changed)) == {ABBREVIATIONS: ChangeCounts(1, 1, 1)}
+    assert synchronise(database, types(spark, changed)) == {ABBREVIATIONS: ChangeCounts()}
     assert_same_rows(query(database, "SELECT code, lvl, type_name FROM abbreviations WHERE note = 7"), changed)
     assert_same_rows(query(database, "SELECT kind FROM writes"), [("INSERT",), ("UPDATE",), ("DELETE",)])
 
@@ -62,11 +64,28 @@ def test_a_refused_row_undoes_the_changes_to_all_tables(spark, database, deliver
     with database.transaction() as execute:
         execute('ALTER TABLE abbreviations ADD CHECK ("lvl" < 600)')
     with pytest.raises(Py4JJavaError):
-        deliver(database, {REPLACEMENTS: frame(spark, REPLACEMENTS.ddl, [("03", "04")])} | types(spark, [("x", 600, "")]))
+        deliver(
+            database, {REPLACEMENTS: frame(spark, REPLACEMENTS.ddl, [("03", "04")])} | types(spark, [("x", 600, "")])
+        )
     assert_same_rows(database.read(REPLACEMENTS), [("01", "02")])
     assert_same_rows(database.read(ABBREVIATIONS, ["0", "5"]), TYPES)
 
 
+def test_a_merge_is_undone_if_the_table_changed_meanwhile(spark, database, monkeypatch):
+    publish(database, types(spark, TYPES))
+    count = Database.count
+
+    def count_after_another_users_delete(self, name):
+        with self.transaction() as execute:
+            execute('DELETE FROM abbreviations WHERE "lvl" = 1')
+        return count(self, name)
+
+    monkeypatch.setattr(Database, "count", count_after_another_users_delete)
+    with pytest.raises(ConcurrentUpdate):
+        synchronise(database, types(spark, [("", 1, "changed")]))
+    assert_same_rows(database.read(ABBREVIATIONS), [row for row in TYPES if row[1] != 1])
+
+
 def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, database, monkeypatch):
     publish(database, types(spark, []))
     write, attempts = Database._write, []
@@ -87,7 +106,10 @@ def test_the_callers_settings_are_used_and_not_shown(spark):
         session_setting(spark, SETTINGS_PREFIX + "password", "made-up"),
         configured_database(spark) as database,
     ):
-        assert (database.url, database.properties) == ("jdbc:postgresql://db.example/addresses", {"password": "made-up"})
+        assert (database.url, database.properties) == (
+            "jdbc:postgresql://db.example/addresses",
+            {"password": "made-up"},
+        )
         assert "made-up" not in repr(database)
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from streetbook.jobs import ingest
+from streetbook.operators.deliveries import USED_FIELDS
 from streetbook.plans import files, steps, streams
 from streetbook.sources import dbase, delimited
 from streetbook.sources.directory import list_files
@@ -26,20 +27,26 @@ def test_catalog(spark, data_dir, delivered):
 
 
 def test_schema(spark, data_dir, delivered):
-    expected = [(file.file_id, n, file.table_name, *field) for file in delivered for n, field in enumerate(file.fields, 1)]
+    expected = [
+        (file.file_id, n, file.table_name, *field) for file in delivered for n, field in enumerate(file.fields, 1)
+    ]
     assert_same_rows(files.dbf_schema(spark, data_dir), expected)
 
 
 def test_schema_drift(spark, data_dir, delivered):
     last, expected = {}, []
-    for download in sorted(read_rows(data_dir, "downloads"), key=lambda row: (row["downloaded_at"], row["download_id"])):
+    for download in sorted(
+        read_rows(data_dir, "downloads"), key=lambda row: (row["downloaded_at"], row["download_id"])
+    ):
         number, schemas = download["download_id"], defaultdict(set)
         for file in delivered:
             if file.download_id == number and file.state == "ok":
                 schemas[file.folder, file.table_name].update(file.names)
         for place, names in schemas.items():
             earlier, old = last.get(place, (None, names))
-            expected += [(number, *place, name, "added" if name in names else "removed", earlier) for name in names ^ old]
+            expected += [
+                (number, *place, name, "added" if name in names else "removed", earlier) for name in names ^ old
+            ]
             last[place] = number, names
     assert expected
     assert_same_rows(files.dbf_schema_drift(spark, data_dir), expected)
@@ -53,14 +60,13 @@ def test_streamed_ingest(spark, data_dir, delivered):
     assert_same_rows(streams.stream_archive_ingest(spark, data_dir), brute_force.ingest_summary(delivered))
 
 
-def test_house_records_follow_each_files_own_field_order(spark, data_dir, delivered):
+def test_records_follow_each_files_own_field_order(spark, data_dir, delivered):
     expected = [
-        (file.file_id, file.download_id, number, *map(dict(zip(file.names, values)).get, made_up.DBASE_FIELDS["HOUSES.DBF"]))
+        (*file[:2], file.table_name, number, *map(dict(zip(file.names, values)).get, USED_FIELDS))
         for file in delivered
         for number, values in file.records.items()
-        if file.table_name == "HOUSES.DBF"
     ]
-    assert_same_rows(steps.delivered_house_records(spark, data_dir), expected)
+    assert_same_rows(steps.delivered_records(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("slice_bytes", [1, 100])

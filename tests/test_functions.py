@@ -42,7 +42,10 @@ def test_house_codes_are_not_padded(check):
 
 
 def test_parent_skips_unused_levels(check):
-    check(codes.parent("x"), {"77": None, "50010": "50", "50000001": "50", "770000000000001": "77", "50001002003": "50001002"})
+    check(
+        codes.parent("x"),
+        {"77": None, "50010": "50", "50000001": "50", "770000000000001": "77", "50001002003": "50001002"},
+    )
 
 
 def test_smallint_is_strict(check):
@@ -94,15 +97,25 @@ def test_base_number(check):
 
 
 def test_overflowing_ranges(check):
-    cases = {"1-2147483647": [], "5,н(1-2147483648)": ["Н(1-2147483648)"], "99999999999": [], "00000000001-2": [], None: []}
+    cases = {
+        "1-2147483647": [],
+        "5,н(1-2147483648)": ["Н(1-2147483648)"],
+        "99999999999": [],
+        "00000000001-2": [],
+        None: [],
+    }
     check(houses.overflowing_ranges("x"), cases)
 
 
 def test_status_and_version(check):
     # These responses are made up.
     redirected = "  HTTP/1.1 301 Moved\n  Last-Modified:  A \n  HTTP/1.1 200 OK\n  Last-Modified: B"
-    check(responses.http_status("x"), {redirected: 200, "HTTP/1.1 302\nHTTP/1.1 200": 302, "HTTP/2 200": None, None: None})
-    check(responses.version("x"), {redirected: "A ", "Last-Modified:\nLast-Modified: B": None, "last-modified: A": None})
+    check(
+        responses.http_status("x"), {redirected: 200, "HTTP/1.1 302\nHTTP/1.1 200": 302, "HTTP/2 200": None, None: None}
+    )
+    check(
+        responses.version("x"), {redirected: "A ", "Last-Modified:\nLast-Modified: B": None, "last-modified: A": None}
+    )
 
 
 def test_typed_house_flat_and_postcode(check):

@@ -13,7 +13,9 @@ STREET = "500010020000001"
 
 
 def blocks_of(spark, *lists_and_postcodes):
-    rows = [(STREET, f"{n:04d}", house_list, idx, None, None) for n, (house_list, idx) in enumerate(lists_and_postcodes)]
+    rows = [
+        (STREET, f"{n:04d}", house_list, idx, None, None) for n, (house_list, idx) in enumerate(lists_and_postcodes)
+    ]
     return frame(spark, HOUSE_BLOCKS.ddl, rows)
 
 
@@ -48,7 +50,9 @@ def test_notation(spark):
 
 def test_each_origin_of_a_postcode(spark):
     blocks = blocks_of(spark, ("1-3", "111"), ("2-3", "222"), ("3,1а,3а,01а", None))
-    objects = objects_of(spark, ("50", "00", "500"), ("50001002", "51", "551"), ("50001002", "99", "599"), (STREET, "00", None))
+    objects = objects_of(
+        spark, ("50", "00", "500"), ("50001002", "51", "551"), ("50001002", "99", "599"), (STREET, "00", None)
+    )
     assert_same_rows(
         houses.resolve_houses(blocks, objects).select("house", "idx", "origin"),
         [
@@ -66,7 +70,14 @@ def test_a_street_of_thousands_of_blocks(spark):
     rng = random.Random(1)
     tokens = ["Н", "1-600", "ч(250-520)", *(f"{n}{annex}" for n in range(250, 262) for annex in ("", "а"))]
     rows = [
-        (STREET, f"{n:04d}", f"{rng.choice(tokens)},{n}б", rng.choice([None, str(rng.randrange(999))]), str(n % 7), None)
+        (
+            STREET,
+            f"{n:04d}",
+            f"{rng.choice(tokens)},{n}б",
+            rng.choice([None, str(rng.randrange(999))]),
+            str(n % 7),
+            None,
+        )
         for n in range(3000)
     ]
     index = houses.build_house_index(frame(spark, HOUSE_BLOCKS.ddl, rows), objects_of(spark))
@@ -76,13 +87,15 @@ def test_a_street_of_thousands_of_blocks(spark):
 def test_one_wide_range_is_shared_by_all_tasks(spark):
     blocks = blocks_of(spark, ("1-400000", "111"))
     for listed in (houses.list_houses(blocks), houses.resolve_houses(blocks, objects_of(spark))):
-        shares = [row["count"] for row in listed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+        shares = [
+            row["count"] for row in listed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        ]
         assert sum(shares) == 400_000
         assert max(shares) < 0.3 * sum(shares)
 
 
 def test_runs_continue_across_pages_and_break_at_other_postcodes(spark):
-    resolved = houses.resolve_houses(blocks_of(spark, ("1-2000", "111"), ("700,5а", "222")), objects_of(spark))
+    resolved = houses.resolve_sets(blocks_of(spark, ("1-2000", "111"), ("700,5а", "222")), objects_of(spark))
     assert_same_rows(
         postal.compact_ranges(resolved).drop("code"),
         [

@@ -13,7 +13,9 @@ from tests.helpers import final_plan
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(200_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS value")
+    return spark.range(200_000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS value"
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

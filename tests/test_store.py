@@ -86,7 +86,9 @@ def test_rejected_rows_are_kept_with_reasons(spark, store):
     with store.update() as draft:
         reload_master(draft, Intake(HOUSE_BLOCKS, frame(spark, "raw_houses", raw + raw[:2])))
         indexes.rebuild_house_index(draft, draft.read(HOUSE_BLOCKS.name), frame(spark, OBJECTS.ddl, []))
-    rejects = [(row.reason, json.loads(row.record)["house_list"]) for row in store.read(rejects_of(HOUSE_BLOCKS)).collect()]
+    rejects = [
+        (row.reason, json.loads(row.record)["house_list"]) for row in store.read(rejects_of(HOUSE_BLOCKS)).collect()
+    ]
     assert_same_rows(rejects, [("no_code", "3"), ("conflicting_key", "2")])
     assert_same_rows(store.read(rejects_of(HOUSE_INDEX)), [(code[:15], "0001", "1-99999999999")])
 

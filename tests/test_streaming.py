@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streetbook.jobs import ingest
-from streetbook.operators.houses import resolve_houses
+from streetbook.operators.houses import resolve_sets
 from streetbook.operators.rendering import join_lists
 from streetbook.plans import streams_sql
 from streetbook.runtime import materialize
@@ -63,7 +63,9 @@ def test_archives(deliver, store, awkward_dir):
 
 def test_objects(deliver, store, static):
     deliver(lambda places, streets: classifier.stream_objects(places, streets, store), "raw_places", "raw_streets")
-    assert_same_rows(classifier.streamed_objects(store.edition()), run_sql(static.folder, streams_sql.STREAM_OBJECTS_SYNC))
+    assert_same_rows(
+        classifier.streamed_objects(store.edition()), run_sql(static.folder, streams_sql.STREAM_OBJECTS_SYNC)
+    )
     assert_same_rows(store.read("objects_rejects"), static.every_release().intake(OBJECTS).malformed())
 
 
@@ -77,7 +79,9 @@ def test_feed_states(deliver, store, static):
     deliver(lambda fetches: traffic.stream_feed_states(fetches, static.read("load_log"), store), "fetches")
     states = store.read(traffic.FEED_STATES).select("feed", "checks", "last_checked_at", "offer.version", "load_due")
     assert_same_rows(states, run_sql(static.folder, streams_sql.STREAM_VERSION_GATE))
-    assert_same_rows(store.read(traffic.CHECKS).select("fetch_id"), static.read("fetches").select("fetch_id").distinct())
+    assert_same_rows(
+        store.read(traffic.CHECKS).select("fetch_id"), static.read("fetches").select("fetch_id").distinct()
+    )
 
 
 def test_fetch_health(deliver, store, static):
@@ -86,7 +90,7 @@ def test_fetch_health(deliver, store, static):
 
 
 def test_entry_checks(deliver, store, static):
-    houses = materialize(resolve_houses(static.latest().blocks(), static.latest().objects()))
+    houses = materialize(resolve_sets(static.latest().blocks(), static.latest().objects()))
     deliver(lambda entries: traffic.stream_entry_checks(entries, houses, store), "address_entries")
     assert_same_rows(store.read(traffic.VERDICT_COUNTS), run_sql(static.folder, streams_sql.STREAM_ENTRY_CHECK))
     assert_same_rows(store.read(traffic.CHECKED_ENTRIES).select("entry_id"), static.entries())
