@@ -71,3 +71,8 @@ def parent(code: str) -> str:
 def prefixes(code: str, lengths: Sequence[int] = LEVEL_LENGTHS) -> str:
     """The distinct prefixes of at most the given lengths: by default the code and all its possible ancestors."""
     return f"array_distinct(array({', '.join(f'substring({code}, 1, {length})' for length in lengths)}))"
+
+
+def is_postcode(text: str) -> str:
+    """Whether a text has the form of a postcode."""
+    return rf"{text} RLIKE r'\A[0-9]{{6}}\z'"

@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from streetbook.functions import codes
 from streetbook.models.ranking import Ranker
 from streetbook.operators.hierarchy import nearest_postcode
+from streetbook.operators.postal import with_neighbour_postcodes
 from streetbook.operators.relational import aggregate, having_key, lookup, union_all
-from streetbook.operators.scans import scan_in_order
 from streetbook.runtime import concurrently, materialize
 from streetbook.schema import HOUSE_BLOCKS
 
 # Who proposes a postcode for a block: the nearest blocks on either side that have one, the nearest object above it
 # that has one, and the majority of its place's blocks.
-_WITNESSES = ("value_before", "value_after", "ancestor_idx", "usual_idx")
+_WITNESSES = ("idx_before", "idx_after", "ancestor_idx", "usual_idx")
 
 _FEATURES = (
     *(f"{witness} = candidate" for witness in _WITNESSES),
     *(f"{witness} != candidate" for witness in _WITNESSES),
     "ancestor_idx = candidate AND from_code = code",
-    "ancestor_idx = candidate AND from_code = code AND coalesce(value_before, value_after) IS NULL",
+    "ancestor_idx = candidate AND from_code = code AND coalesce(idx_before, idx_after) IS NULL",
     "IF(usual_idx = candidate, usual_share, 0)",
 )
 
@@ -42,10 +42,6 @@ def _majorities(known: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _with_neighbours(blocks: DataFrame) -> DataFrame:
-    return scan_in_order(blocks.selectExpr("*", "left(code_ext, 2) AS slice_no"), ["code"], ["code_ext"], "idx")
-
-
 def _candidates(blocks: DataFrame, places: DataFrame, objects: DataFrame, listed: DataFrame) -> DataFrame:
     inherited = nearest_postcode(listed, objects).selectExpr("code", "from_code", "idx AS ancestor_idx")
     placed = lookup(blocks, inherited, ["code"]).selectExpr("*", f"{codes.place_prefix('code')} AS place")
@@ -70,7 +66,7 @@ class PostcodeModel:
     def fit(cls, blocks: DataFrame, objects: DataFrame) -> PostcodeModel:
         known = materialize(_fingerprinted(blocks.where("idx IS NOT NULL"), objects))
         places = _majorities(known.selectExpr(f"{codes.place_prefix('code')} AS place", "idx"), "place")
-        candidates = _candidates(_with_neighbours(known), places, objects, known)
+        candidates = _candidates(with_neighbour_postcodes(known), places, objects, known)
         return cls(known, places, Ranker.fit(candidates, _FEATURES, "candidate = idx"))
 
     def save(self, path: str) -> None:
@@ -96,11 +92,11 @@ class PostcodeModel:
             having_key(self.known, asked.selectExpr("fingerprint").distinct(), ["fingerprint"]), "fingerprint"
         )
         # On a street without known blocks, the same block under an earlier code stands in for both neighbours.
-        alone = "coalesce(value_before, value_after) IS NULL"
-        surrounded = lookup(_with_neighbours(streets).where("idx IS NULL"), twins, ["fingerprint"]).selectExpr(
+        alone = "coalesce(idx_before, idx_after) IS NULL"
+        surrounded = lookup(with_neighbour_postcodes(streets).where("idx IS NULL"), twins, ["fingerprint"]).selectExpr(
             *keys,
-            f"IF({alone}, usual_idx, value_before) AS value_before",
-            f"IF({alone}, usual_idx, value_after) AS value_after",
+            f"IF({alone}, usual_idx, idx_before) AS idx_before",
+            f"IF({alone}, usual_idx, idx_after) AS idx_after",
         )
         best = self.ranker.best(_candidates(surrounded, self.places, objects, asked), keys, "candidate")
         return asked.join(best, keys, "left").selectExpr(*keys, "candidate AS predicted_idx", "score")

@@ -24,6 +24,9 @@ from streetbook.schema import HOUSE_INDEX
 # Which of two listings of the same kind gives a house its postcode, tax office and territory.
 PREFERENCE = "idx DESC NULLS LAST, ifns NULLS LAST, ocato NULLS LAST"
 
+_PAGE_WITH_ANNEXES = ("code", "stem", "page")
+_SAME_PAGE = f"PARTITION BY key_hash, {', '.join(_PAGE_WITH_ANNEXES)}"
+
 
 def _besides(df: DataFrame, *columns: str) -> list[str]:
     return [column for column in df.columns if column not in columns]
@@ -109,36 +112,37 @@ def list_houses(blocks: DataFrame) -> DataFrame:
     return single_houses(token_sets(blocks.where(f"NOT {wide}"))).unionByName(single_houses(moved))
 
 
-def settle_overlaps(blocks: DataFrame) -> DataFrame:
-    """Sets that hold each house once, with the values of its best listing.
+def _lend_to_annexes(kept: DataFrame) -> DataFrame:
+    """Divide each set of annexes without a postcode by the ``base_idx`` that their base houses have.
 
-    A house listed by name beats one in a range; after that the preference decides. Annexes such as ``5А`` that are
-    listed without a postcode get that of their base house in ``base_idx``.
+    The kept sets of a page don't overlap, so a page has no more lenders than bits.
     """
-    values = [*_besides(blocks, "code", "code_ext", "house_list"), "is_literal"]
-    family = ["code", "stem", "page"]
-    listed = spread(with_key_hash(merge_sets(token_sets(blocks), *values), family), "key_hash")
-    same_page = f"PARTITION BY key_hash, {', '.join(family)}"
-    better = f"""{same_page}, suffix ORDER BY is_literal DESC, {PREFERENCE}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    kept = listed.selectExpr("* EXCEPT (bits)", f"bits & ~coalesce(bit_or(bits) OVER ({better}), 0) AS bits")
-
-    # The kept sets of a page don't overlap, so a page has no more lenders than bits.
     lends = "suffix = '' AND idx IS NOT NULL"
     shares = """IF(suffix != '' AND idx IS NULL,
         array_append(lenders, struct(~lent AS share, string(NULL) AS base_idx)),
         array(struct(bits AS share, string(NULL) AS base_idx)))"""
-    return (
-        kept.where("bits != 0")
-        .selectExpr(
-            "*",
-            f"collect_list(IF({lends}, struct(bits AS share, idx AS base_idx), NULL)) OVER ({same_page}) AS lenders",
-            f"bit_or(IF({lends}, bits, 0)) OVER ({same_page}) AS lent",
-        )
-        .selectExpr("*", f"inline({shares})")
-        .selectExpr(*PAGE, "bits & share AS bits", *values, "base_idx")
-        .where("bits != 0")
+    offered = kept.selectExpr(
+        "*",
+        f"collect_list(IF({lends}, struct(bits AS share, idx AS base_idx), NULL)) OVER ({_SAME_PAGE}) AS lenders",
+        f"bit_or(IF({lends}, bits, 0)) OVER ({_SAME_PAGE}) AS lent",
     )
+    divided = offered.selectExpr("*", f"inline({shares})")
+    return divided.selectExpr(*_besides(kept, "bits"), "bits & share AS bits", "base_idx").where("bits != 0")
+
+
+def settle_overlaps(blocks: DataFrame) -> DataFrame:
+    """Sets that hold each house once, with the values of its best listing.
+
+    A house listed by name beats one in a range; after that the preference decides. Annexes such as ``5А`` that are
+    listed without a postcode get that of their base house in ``base_idx``. However many blocks list a page, it
+    arrives as one row per suffix and distinct postal values.
+    """
+    merged = merge_sets(token_sets(blocks), *_besides(blocks, "code", "code_ext", "house_list"), "is_literal")
+    listed = spread(with_key_hash(merged, _PAGE_WITH_ANNEXES), "key_hash")
+    taken = f"""bit_or(bits) OVER ({_SAME_PAGE}, suffix ORDER BY is_literal DESC, {PREFERENCE}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    kept = listed.selectExpr("* EXCEPT (bits)", f"bits & ~coalesce({taken}, 0) AS bits")
+    return _lend_to_annexes(kept.where("bits != 0")).drop("key_hash")
 
 
 def resolve_sets(blocks: DataFrame, objects: DataFrame) -> DataFrame:
@@ -185,9 +189,8 @@ def indexed_sets(index: DataFrame) -> DataFrame:
 
 def house_index_patch(touched: DataFrame, blocks: DataFrame, objects: DataFrame) -> Patch:
     """Rebuild the index rows of the distinct ``touched`` codes from all their blocks, unchanged ones included."""
-    return Patch(
-        ["code"], touched.selectExpr("code"), build_house_index(having_key(blocks, touched, ["code"]), objects)
-    )
+    rebuilt = build_house_index(having_key(blocks, touched, ["code"]), objects)
+    return Patch(["code"], touched.selectExpr("code"), rebuilt)
 
 
 def rebuild_causes(block_changes: Iterable[DataFrame], inheriting_anew: Iterable[DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from streetbook.functions import codes, pages
 from streetbook.functions.pages import HOUSE_COUNT, PAGE, PAGE_SIZE, PLAIN_NUMBERS
 from streetbook.operators.houses import merge_sets, single_houses, token_sets
 from streetbook.operators.relational import aggregate, having_key, lookup, union_all
+from streetbook.operators.scans import scan_in_order
 from streetbook.runtime import materialize, spread
 
 
@@ -43,6 +44,21 @@ def conflicts(blocks: DataFrame) -> DataFrame:
     )
 
 
+def with_neighbour_postcodes(blocks: DataFrame) -> DataFrame:
+    """Add ``idx_before`` and ``idx_after``: those of the nearest blocks of the same code that have a postcode."""
+    scanned = scan_in_order(blocks.selectExpr("*", "left(code_ext, 2) AS slice_no"), ["code"], ["code_ext"], "idx")
+    return scanned.selectExpr(*blocks.columns, "value_before AS idx_before", "value_after AS idx_after")
+
+
+def suspect_postcodes(blocks: DataFrame) -> DataFrame:
+    """The blocks whose postcode is ``malformed``, or is an ``island`` between two neighbours that agree on another."""
+    surrounded = with_neighbour_postcodes(blocks.where("idx IS NOT NULL").selectExpr("code", "code_ext", "idx"))
+    agreed = f"IF(idx_before = idx_after AND {codes.is_postcode('idx_before')}, idx_before, NULL)"
+    reason = f"CASE WHEN NOT {codes.is_postcode('idx')} THEN 'malformed' WHEN idx != {agreed} THEN 'island' END"
+    judged = surrounded.selectExpr("code", "code_ext", "idx", f"{reason} AS reason", f"{agreed} AS suggested_idx")
+    return judged.where("reason IS NOT NULL")
+
+
 def coverage(resolved: DataFrame) -> DataFrame:
     """Per region, how many houses have a postcode of their own, an inherited one or none."""
     origins = {"own": "own", "from_base": "base", "from_ancestor": "ancestor", "missing": "none"}

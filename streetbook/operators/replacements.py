@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from streetbook.functions import codes
+from streetbook.operators.changes import diff
 from streetbook.operators.hierarchy import code_states
 from streetbook.operators.relational import aggregate, lookup
 
@@ -42,3 +44,29 @@ def unmapped_removals(
     return retired.join(aggregate(entries, ["code"], uses="count(*)"), "code", "left").selectExpr(
         "code", "obj_name", "is_current IS NOT NULL AS still_listed", "coalesce(uses, 0) AS entries"
     )
+
+
+def infer_recodings(current_before: DataFrame, current_after: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pair a retired code with a new one if they alone share a depth, name, type and territory in their region.
+
+    ``published`` says whether the replacement ``pairs`` have it already.
+    """
+    moves = diff(current_before, current_after, ["code"]).where("action != 'update'")
+    described = moves.selectExpr("*", "coalesce(before, after) AS image").selectExpr(
+        f"{codes.region('code')} AS region_code",
+        "length(code) AS code_length",
+        "image.obj_name",
+        "image.abbr",
+        "image.ocato",
+        "before.code AS old_code",
+        "after.code AS new_code",
+    )
+    matched = aggregate(
+        described.where("obj_name != '' AND ocato IS NOT NULL"),
+        ["region_code", "code_length", "obj_name", "abbr", "ocato"],
+        old_code="min(old_code)",
+        new_code="min(new_code)",
+        unique="count(old_code) = 1 AND count(new_code) = 1",
+    )
+    checked = matched.where("unique").join(pairs.selectExpr("*", "true AS listed"), ["old_code", "new_code"], "left")
+    return checked.selectExpr("old_code", "new_code", "obj_name", "listed IS NOT NULL AS published")

@@ -18,6 +18,17 @@ NEAREST_HOUSE_POSTCODE = statement(
         FROM latest_houses WHERE idx <> '' AND regexp_full_match(house, '[1-9][0-9]{0,8}')""",
 )
 
+MISSING_HOUSES = statement(
+    """
+    SELECT code, house, count(*) AS entries, first(typed ORDER BY votes DESC, typed) AS typed_idx,
+        max(votes) AS agreeing
+    FROM (SELECT *, count(typed) OVER (PARTITION BY code, house, typed) AS votes FROM unlisted) GROUP BY code, house""",
+    unlisted="""
+        SELECT code, house, IF(regexp_full_match(postcode, '[0-9]{6}'), postcode, NULL) AS typed
+        FROM checked_entries WHERE verdict = 'unknown_house' AND house <> ''
+    """,
+)
+
 ENTRIES_AS_OF = statement(
     """
     SELECT entry_id, code, release_no, t.obj_name AS name_then, t.idx AS idx_then,

@@ -22,6 +22,11 @@ def house_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return postal.conflicts(InputTables(spark, data_dir).latest().blocks())
 
 
+def suspect_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find blocks whose postcode is malformed or at odds with both its neighbours, and suggest theirs."""
+    return postal.suspect_postcodes(InputTables(spark, data_dir).latest().blocks())
+
+
 def house_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each release's house notation and how many houses each kind of token stands for."""
     blocks = InputTables(spark, data_dir).every_release().intake(HOUSE_BLOCKS).unique("release_no")

@@ -15,6 +15,14 @@ HOUSE_CONFLICTS = statement("""
         IF(bool_or(is_literal), max(idx) FILTER (is_literal), max(idx)) AS kept_idx
     FROM latest_listings GROUP BY code, house HAVING count(DISTINCT idx) > 1""")
 
+SUSPECT_POSTCODES = statement("""
+    SELECT code, code_ext, idx, IF(regexp_full_match(idx, '[0-9]{6}'), 'island', 'malformed') AS reason,
+        IF(earlier = later AND regexp_full_match(later, '[0-9]{6}'), later, NULL) AS suggested_idx
+    FROM (
+        SELECT *, lag(idx) OVER street AS earlier, lead(idx) OVER street AS later
+        FROM latest_blocks WHERE idx NOTNULL WINDOW street AS (PARTITION BY code ORDER BY code_ext))
+    WHERE reason = 'malformed' OR idx <> suggested_idx""")
+
 HOUSE_TOKEN_PROFILE = statement("""
     SELECT release_no, kind, count(*) AS tokens, sum(len(names))::BIGINT AS houses, max(len(names)) AS widest,
         count(*) FILTER (len(names) = 0) AS barren

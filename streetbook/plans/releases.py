@@ -61,3 +61,10 @@ def unmapped_removals(spark: SparkSession, data_dir: str) -> DataFrame:
         latest.master(REPLACEMENTS),
         normalise_entries(tables.entries("code")),
     )
+
+
+def inferred_recodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognise places and streets that came back under a new code, whether or not the publisher says so."""
+    tables = InputTables(spark, data_dir)
+    before, latest = tables.previous().current_objects(), tables.latest()
+    return replacements.infer_recodings(before, latest.current_objects(), latest.master(REPLACEMENTS))

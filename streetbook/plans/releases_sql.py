@@ -20,3 +20,15 @@ UNMAPPED_REMOVALS = statement("""
     FROM all_objects o
     WHERE release_no = 2 AND status = '00' AND code NOT IN (SELECT code FROM in_force)
         AND code NOT IN (SELECT old_code FROM real_replacements)""")
+
+INFERRED_RECODINGS = statement(
+    """
+    SELECT o.code AS old_code, n.code AS new_code, o.obj_name,
+        EXISTS (FROM latest_replacements r WHERE r.old_code = o.code AND r.new_code = n.code) AS published
+    FROM (FROM in_force_before ANTI JOIN in_force USING (code)) o
+    JOIN (FROM in_force ANTI JOIN in_force_before USING (code)) n
+        ON left(o.code, 2) = left(n.code, 2) AND length(o.code) = length(n.code) AND o.ocato = n.ocato
+        AND o.obj_name = nullif(n.obj_name, '') AND o.abbr IS NOT DISTINCT FROM n.abbr
+    QUALIFY count(*) OVER (PARTITION BY o.code) = 1 AND count(*) OVER (PARTITION BY n.code) = 1""",
+    in_force_before="FROM all_objects WHERE release_no = 2 AND status = '00'",
+)

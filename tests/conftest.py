@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -42,11 +43,35 @@ def awkward_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Start the queries of a module's selected tests a few at a time, as each is too small to keep the cores busy."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        started = {}
+        for item in request.session.items:
+            if item.module is request.module:
+                query, folder = item.callspec.params["query"], request.getfixturevalue(item.callspec.params["data_dir"])
+                started[item.nodeid] = pool.submit(lambda run, tables: run(spark, tables).toArrow(), query, folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries, query, data_dir):
+    """What the test's ``query`` gives on its ``data_dir``, as an Arrow table."""
+    return started_queries[request.node.nodeid].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -297,10 +297,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     numbers = ["0", "1", "1", "2", " +3 ", "-32768", "32768", "1.5", "", None, "\t1", "٣"]
     downloads, archive_files = _awkward_downloads(start)
+    scattered = releases(220, lambda: (broken(street() + status()), name(), kind(), *postal()))
     crowded_town = releases(120, lambda: (f"42001100000{rng.randrange(400):04d}00", name(), kind(), *postal()))
+    recoded = [
+        (f"05001100000{release}00{n}00", f"Новая {n // 2}", "ул", "", "", "1", release)
+        for release in (2, 3)
+        for n in range(3)
+    ]
     return {
         "raw_places": releases(90, lambda: (broken(place() + status()), name(), kind(), *postal(), pick(*numbers))),
-        "raw_streets": crowded_town + releases(220, lambda: (broken(street() + status()), name(), kind(), *postal())),
+        "raw_streets": scattered + crowded_town + recoded,
         "raw_houses": releases(
             420, lambda: (broken(street() + pick("0001", "0002", "0003", "0100", "9999", "x")), house_list(), *postal())
         ),

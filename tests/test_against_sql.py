@@ -18,8 +18,8 @@ def _stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    actual, expected = query(spark, data_dir), run_sql(data_dir, sql)
-    assert sorted(actual.columns) == sorted(expected.column_names)
+def test_query_equals_its_sql(result, data_dir, sql):
+    expected = run_sql(data_dir, sql)
+    assert sorted(result.column_names) == sorted(expected.column_names)
     assert expected.num_rows > 0
-    assert_same_rows(actual, expected.select(actual.columns))
+    assert_same_rows(result, expected.select(result.column_names))
