@@ -72,9 +72,7 @@ def publish_change_feed(draft: Draft, intake: Intake, releases: Sequence[int]) -
     published = draft.marks.get(mark, [])
     pending = [release for release in releases if release not in published]
     if pending:
-        compared = ", ".join(f"{release - 1}, {release}" for release in pending)
-        rows = intake.unique("release_no").where(f"release_no IN ({compared})")
-        changes = compare_releases(rows, table, pending).where("action != 'keep'")
+        changes = compare_releases(intake.accepted("release_no"), table, pending).where("action != 'keep'")
         draft.append(feed, flatten_images(changes, table, "release_no"))
         draft.marks[mark] = published + pending
     return draft.read(feed)

@@ -11,9 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from streetbook.operators.relational import lacking_key
+from streetbook.operators.relational import aggregate, lacking_key, nulls_last, with_key_hash
 from streetbook.schema import Table
 
+_ACTION = """CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete'
+    WHEN before = after THEN 'keep' ELSE 'update' END"""
+
 ACTION_COUNTS = {
     "inserted": "count_if(action = 'insert')",
     "updated": "count_if(action = 'update')",
@@ -38,19 +41,12 @@ def upsert(rows: DataFrame, keys: Sequence[str]) -> Patch:
     return Patch(keys, rows.selectExpr(*keys), rows)
 
 
-def compare(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One change per key on either side, with the action ``keep`` for equal rows. Null equals null."""
-    image = f"struct({', '.join(stored.columns)})"
-    before = stored.selectExpr(*keys, f"{image} AS before")
-    after = snapshot.selectExpr(*keys, f"{image} AS after")
-    action = """CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete'
-        WHEN before = after THEN 'keep' ELSE 'update' END"""
-    return before.join(after, list(keys), "full").selectExpr(*keys, f"{action} AS action", "before", "after")
-
-
 def diff(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes that turn ``stored`` into ``snapshot``."""
-    return compare(stored, snapshot, keys).where("action != 'keep'")
+    """The inserts, updates and deletes that turn ``stored`` into ``snapshot``. Null equals null."""
+    image = f"struct({', '.join(stored.columns)})"
+    before, after = stored.selectExpr(*keys, f"{image} AS before"), snapshot.selectExpr(*keys, f"{image} AS after")
+    changed = before.join(after, list(keys), "full").where("NOT before <=> after")
+    return changed.selectExpr(*keys, f"{_ACTION} AS action", "before", "after")
 
 
 def images(changes: DataFrame, side: str) -> DataFrame:
@@ -90,31 +86,50 @@ def label_merged(merged: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return upsert(changed, keys).apply(merged.selectExpr("*", "'keep' AS action"))
 
 
+def side_by_side(rows: DataFrame, table: Table, releases: Sequence[int]) -> DataFrame:
+    """One row per key with a struct ``release_<n>`` for each release: the key's row in it, or null.
+
+    ``rows`` has the table's columns and ``release_no``. Of several rows under a key and release, the least counts.
+    """
+    payload = nulls_last(table.payload)
+    least = {f"least_{n}": f"min(IF(release_no = {n}, {payload}, NULL))" for n in releases}
+
+    def image(n: int) -> str:
+        columns = (column if column in table.keys else f"least_{n}.{column}" for column in table.columns)
+        return f"IF(least_{n} IS NULL, NULL, struct({', '.join(columns)})) AS release_{n}"
+
+    wanted = with_key_hash(rows.where(f"release_no IN ({', '.join(map(str, releases))})"), table.keys)
+    return aggregate(wanted, ["key_hash", *table.keys], **least).selectExpr(*table.keys, *map(image, releases))
+
+
 def compare_releases(rows: DataFrame, table: Table, releases: Sequence[int]) -> DataFrame:
-    """Compare each of ``releases`` with the one before it, all in one pass.
+    """Compare each of ``releases`` with the one before it, all in one shuffle.
 
-    ``rows`` holds every release's master table, told apart by ``release_no``, so a key has one row per release at
-    most. The result is that of :func:`compare` with ``release_no`` in front.
+    ``rows`` is as for :func:`side_by_side`. The result is changes with their ``release_no``, and has the action
+    ``keep`` for equal rows.
     """
-    timeline = f"OVER (PARTITION BY {', '.join(table.keys)} ORDER BY release_no)"
-    imaged = rows.selectExpr("release_no", *table.keys, f"struct({', '.join(table.columns)}) AS image")
-    linked = imaged.selectExpr(
-        "*",
-        f"IF(lag(release_no) {timeline} = release_no - 1, lag(image) {timeline}, NULL) AS earlier",
-        f"lead(release_no) {timeline} <=> release_no + 1 AS stays",
+    compared = sorted({release - back for release in releases for back in (0, 1)})
+    pairs = ", ".join(f"struct({n} AS release_no, release_{n - 1} AS before, release_{n} AS after)" for n in releases)
+    return (
+        side_by_side(rows, table, compared)
+        .selectExpr(*table.keys, f"inline(array({pairs}))")
+        .where("coalesce(before, after) IS NOT NULL")
+        .selectExpr("release_no", *table.keys, f"{_ACTION} AS action", "before", "after")
     )
-    arrival = """struct(release_no,
-        CASE WHEN earlier IS NULL THEN 'insert' WHEN earlier = image THEN 'keep' ELSE 'update' END AS action,
-        earlier AS before, image AS after)"""
-    departure = "struct(release_no + 1 AS release_no, 'delete' AS action, image AS before, NULL AS after)"
-    events = linked.selectExpr(f"inline(IF(stays, array({arrival}), array({arrival}, {departure})))", *table.keys)
-    wanted = events.where(f"release_no IN ({', '.join(map(str, releases))})")
-    return wanted.selectExpr("release_no", *table.keys, "action", "before", "after")
 
 
 def history(rows: DataFrame, table: Table, releases: Sequence[int]) -> DataFrame:
-    """One row per version of each key, valid from ``from_release`` up to but not including ``until_release``."""
-    changes = compare_releases(rows, table, releases).where("action != 'keep'")
-    following = f"lead(release_no) OVER (PARTITION BY {', '.join(table.keys)} ORDER BY release_no)"
-    spans = changes.selectExpr("after", "release_no AS from_release", f"{following} AS until_release")
-    return spans.where("after IS NOT NULL").selectExpr("after.*", "from_release", "until_release")
+    """One row per version of each key, valid from ``from_release`` up to but not including ``until_release``.
+
+    ``rows`` is as for :func:`side_by_side`, and ``releases`` are in ascending order.
+    """
+
+    def version(position: int, n: int) -> str:
+        earlier = f"release_{releases[position - 1]}" if position else "NULL"
+        ends = "".join(f"IF(release_{m} <=> release_{n}, NULL, {m}), " for m in releases[position + 1 :])
+        image = f"IF(release_{n} <=> {earlier}, NULL, release_{n})"
+        return f"struct({image} AS image, {n} AS from_release, coalesce({ends}int(NULL)) AS until_release)"
+
+    versions = ", ".join(version(position, n) for position, n in enumerate(releases))
+    spans = side_by_side(rows, table, releases).selectExpr(f"inline(array({versions}))")
+    return spans.where("image IS NOT NULL").selectExpr("image.*", "from_release", "until_release")

@@ -53,32 +53,30 @@ def _nearest_ends(links: DataFrame) -> DataFrame:
 
 
 def _advance(links: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Move each link's target on along its pointer, if it has one."""
-    beyond = pointers.selectExpr("code AS target", "struct(target, hops, at_end) AS beyond")
-    return lookup(links, beyond, ["target"]).selectExpr(
+    """Move each link's target on along its pointer, if it has one, adding up the distances that both carry."""
+    distances = [column for column in links.columns if column not in ("code", "target", "at_end")]
+    return lookup(links, pointers.selectExpr("code AS target", "struct(*) AS beyond"), ["target"]).selectExpr(
         "code",
         "IF(beyond IS NULL, target, beyond.target) AS target",
-        "hops + coalesce(beyond.hops, 0) AS hops",
         "coalesce(beyond.at_end, at_end) AS at_end",
+        *(f"{distance} + coalesce(beyond.{distance}, 0) AS {distance}" for distance in distances),
     )
 
 
 def _skip_ahead(pointers: DataFrame) -> DataFrame:
     """Point each code at the first end or fork on its only way, or at null if that way runs in a circle.
 
-    A pointer that is still on its way has another one at every smaller distance in front of it. So once a pass
-    brings no pointer home, those that are left will never arrive.
+    A pointer has arrived if it crossed fewer links than it could have. One that is yet to arrive has another at
+    every smaller distance in front of it. So if none arrived only just, those that are left never will.
     """
-    arrived = -1
+    pointers, reach = pointers.selectExpr("*", "1L AS crossed"), 1
     while True:
-        moved = pointers
+        moved, reach = pointers, reach * _STRIDE
         for _ in range(_STRIDE - 1):
             moved = _advance(moved, pointers)
-        flagged = lookup(moved, pointers.selectExpr("code AS target", "true AS on_its_way"), ["target"])
-        pointers, found = materialize_measured(flagged, arrived="count_if(on_its_way IS NULL)")
-        if found["arrived"] in (arrived, found["rows"]):
-            return pointers.selectExpr("code", "IF(on_its_way, NULL, target) AS target", "hops", "at_end")
-        arrived = found["arrived"]
+        pointers, found = materialize_measured(moved, go_on=f"any(crossed = {reach}) AND any(crossed = {reach - 1})")
+        if not found["go_on"]:
+            return pointers.selectExpr("code", f"IF(crossed < {reach}, target, NULL) AS target", "hops", "at_end")
 
 
 def _direct_ends(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from streetbook.functions.pages import HOUSE_COUNT, PAGE, PAGE_SIZE, PLAIN_NUMBE
 from streetbook.operators.houses import merge_sets, single_houses, token_sets
 from streetbook.operators.relational import aggregate, having_key, lookup, union_all
 from streetbook.operators.scans import scan_in_order
-from streetbook.runtime import materialize, spread
+from streetbook.runtime import materialize, spread, task_count
 
 
 def conflicts(blocks: DataFrame) -> DataFrame:
@@ -98,16 +98,16 @@ def directory(resolved: DataFrame) -> DataFrame:
 
 
 def register(resolved: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Every house under a current object, with its region and its address written out."""
-    addressed = lookup(resolved, addresses.selectExpr("code", "address"), ["code"], "inner")
-    return single_houses(spread(addressed.where(f"NOT {pages.IS_BLANK}"), "code", "page")).selectExpr(
-        "code",
-        "house",
-        f"{codes.region('code')} AS region_code",
-        "idx",
-        "ifns",
-        "ocato",
-        "IF(address = '', house, address || ', ' || house) AS address",
+    """Every house under a current object, with its region and its address written out.
+
+    The rows are laid out for writing by region: each task has an equal stretch of codes, so it writes few files and
+    a large region is shared. That is arranged while the houses are still sets.
+    """
+    named = resolved.where(f"NOT {pages.IS_BLANK}").selectExpr("*", f"{codes.region('code')} AS region_code")
+    addressed = lookup(named, addresses.selectExpr("code", "address"), ["code"], "inner")
+    address = "IF(address = '', house, address || ', ' || house)"
+    return single_houses(addressed.repartitionByRange(task_count(resolved.sparkSession), "code", "page")).selectExpr(
+        "code", "house", "region_code", "idx", "ifns", "ocato", f"{address} AS address"
     )
 
 

@@ -30,9 +30,8 @@ def _stage_requests(requests: DataFrame) -> tuple[DataFrame, str]:
 def search_names(searches: DataFrame, index: DataFrame) -> DataFrame:
     """For each search, the number of current objects in its scope that have all its words, and the best of them."""
     phrases = searches.selectExpr("search_id", _SCOPE, f"{keywords('phrase')} AS needle_words")
-    requests, scopes = _stage_requests(
-        phrases.selectExpr("*", "unhex(sha2(array_join(needle_words, ' '), 256)) AS wording")
-    )
+    wording = "unhex(sha2(array_join(needle_words, ' '), 256))"
+    requests, scopes = _stage_requests(phrases.selectExpr("*", f"{wording} AS wording"))
     named = aggregate(index.where(codes.IS_CURRENT), ["code"], haystack_words="sort_array(collect_list(keyword))")
     names = aggregate(
         having_key(named.selectExpr("*", scopes), requests.selectExpr("scope").distinct(), ["scope"]),
@@ -77,11 +76,8 @@ def suggest_spellings(searches: DataFrame, index: DataFrame) -> DataFrame:
     """For each searched word that the index lacks, the most used keyword that is one edit away."""
     vocabulary = materialize(aggregate(index, ["keyword"], uses="count(*)"))
     typed = searches.selectExpr(f"explode(array_distinct({words('phrase')})) AS word")
-    unknown = materialize(
-        aggregate(typed, ["word"], searches="count(*)").join(
-            vocabulary.selectExpr("keyword AS word"), "word", "left_anti"
-        )
-    )
+    searched = aggregate(typed, ["word"], searches="count(*)")
+    unknown = materialize(searched.join(vocabulary.selectExpr("keyword AS word"), "word", "left_anti"))
     suggestions = aggregate(
         within_one_edit(
             unknown, vocabulary

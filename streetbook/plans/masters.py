@@ -69,8 +69,9 @@ def house_blocks_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _change_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    intake = InputTables(spark, data_dir).every_release().intake(table)
     with Store.scratch(spark).update() as draft:
-        return publish_change_feed(draft, InputTables(spark, data_dir).release(*RELEASES).intake(table), RELEASES[1:])
+        return publish_change_feed(draft, intake, RELEASES[1:])
 
 
 def object_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def block_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every object with the releases in which it held."""
-    objects = InputTables(spark, data_dir).release(*RELEASES).intake(OBJECTS).unique("release_no")
+    objects = InputTables(spark, data_dir).every_release().intake(OBJECTS).accepted("release_no")
     with Store.scratch(spark).update() as draft:
         return draft.replace("object_history", history(objects, OBJECTS, RELEASES))
 
@@ -101,9 +102,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per region what each release changes, which shows up a faulty snapshot before it is applied."""
-    snapshot = InputTables(spark, data_dir).release(*RELEASES)
+    snapshot = InputTables(spark, data_dir).every_release()
     actions = union_all(
-        compare_releases(snapshot.intake(table).unique("release_no"), table, RELEASES[1:]).selectExpr(
+        compare_releases(snapshot.intake(table).accepted("release_no"), table, RELEASES[1:]).selectExpr(
             f"'{table.name}' AS table_name", "release_no", f"{codes.region('code')} AS region_code", "action"
         )
         for table in (OBJECTS, HOUSE_BLOCKS)

@@ -14,32 +14,28 @@ from streetbook.runtime import materialize, materialize_all
 from streetbook.schema import HOUSE_BLOCKS, REPLACEMENTS
 from streetbook.sources.tables import InputTables
 
-_Inputs = tuple[DataFrame, DataFrame]
 
+def _affected_houses(tables: InputTables, only_inherited: bool) -> tuple[DataFrame, DataFrame]:
+    """The previous and the latest release's house sets, for the codes where they can differ.
 
-def _affected(tables: InputTables, causes: str) -> tuple[_Inputs, _Inputs]:
-    """The previous and the latest release's blocks and objects, the blocks narrowed to codes with these causes.
-
-    A code whose blocks and inherited postcode are both unchanged has the same houses, and needn't be expanded.
+    Those are the codes whose blocks or inherited postcode changed; ``only_inherited`` leaves out the former.
     """
     previous, latest = tables.previous(), tables.latest()
     old_blocks, old_objects, new_blocks, new_objects = materialize_all(
         previous.blocks(), previous.objects(), latest.blocks(), latest.objects()
     )
-    found = rebuild_causes(
+    causes = rebuild_causes(
         [diff(old_blocks, new_blocks, HOUSE_BLOCKS.keys)], [codes_inheriting_anew(new_blocks, old_objects, new_objects)]
     )
-    wanted = materialize(found.where(causes))
-    return (having_key(old_blocks, wanted, ["code"]), old_objects), (
-        having_key(new_blocks, wanted, ["code"]),
-        new_objects,
-    )
+    affected = materialize(causes.where("cause = 'ancestor'") if only_inherited else causes)
+    before = resolve_sets(having_key(old_blocks, affected, ["code"]), old_objects)
+    after = resolve_sets(having_key(new_blocks, affected, ["code"]), new_objects)
+    return before, after
 
 
 def house_postcode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell mailers which houses appeared, vanished or got another postcode."""
-    before, after = _affected(InputTables(spark, data_dir), "cause IN ('blocks', 'ancestor')")
-    return postal.postcode_changes(resolve_sets(*before), resolve_sets(*after))
+    return postal.postcode_changes(*_affected_houses(InputTables(spark, data_dir), only_inherited=False))
 
 
 def stale_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +43,7 @@ def stale_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such a patch rebuilds the codes whose blocks changed, so only rows that it carries over can be stale.
     """
-    before, after = _affected(InputTables(spark, data_dir), "cause = 'ancestor'")
-    return postal.stale_houses(resolve_sets(*before), resolve_sets(*after))
+    return postal.stale_houses(*_affected_houses(InputTables(spark, data_dir), only_inherited=True))
 
 
 def unmapped_removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,9 @@ def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump as Unicode text."""
+    dumps = InputTables(spark, data_dir).read("text_dumps")
     with code_pages(spark):
-        return InputTables(spark, data_dir).read("text_dumps").selectExpr(
-            "dump_id", f"{decode('file_bytes', DOS)} AS text"
-        )
+        return dumps.selectExpr("dump_id", f"{decode('file_bytes', DOS)} AS text")
 
 
 def rejoined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from streetbook.schema import Table
 # Session settings that name a database: ``url``, ``connections`` and any JDBC property, such as ``user``.
 SETTINGS_PREFIX = "spark.streetbook.jdbc."
 
-_KEY_TYPE = "VARCHAR(1024)"
+_KEY_TYPE = "VARCHAR(32000)"
 _UPLOAD_ATTEMPTS = 3
 # Filters stay in Spark, since a database may ignore case or trailing spaces, or refuse to compare long text.
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "pushDownPredicate": "false"}
@@ -67,26 +68,33 @@ class Database:
         finally:
             connection.close()
 
-    def prepare(self, table: Table) -> dict[str, str]:
-        """Create a table and an index on its code unless it exists. Returns each column's quoted name in it."""
+    def ensure(self, table: Table) -> None:
+        """Create a table and an index on its key, unless a table of that name can be read."""
         try:
-            present = self.spark.read.jdbc(self.url, table.name, properties=dict(self.properties)).columns
+            self.columns(table)
         except Py4JJavaError:
-            empty = self.spark.sql(f"SELECT {', '.join(f'NULL AS {column}' for column in table.columns)} LIMIT 0")
-            self._write(conform(empty, table), table, table.name, "error")
+            self._create(table)
             with self.transaction() as execute:
                 execute(f"CREATE INDEX {table.name}_by_key ON {table.name} ({', '.join(map(quoted, _indexed(table)))})")
-            present = table.columns
+
+    def columns(self, table: Table) -> dict[str, str]:
+        """Each column's quoted name in the database, where it may be in another case."""
+        present = self.spark.read.jdbc(self.url, table.name, properties=self._options()).columns
         spelled = {name.lower(): quoted(name) for name in present}
         return {column: spelled[column] for column in table.columns}
 
     def read(self, table: Table, cuts: Sequence[str] = ()) -> DataFrame:
         """Read a table in parallel, one task for each range between the ``cuts`` of its first key column."""
-        code = self.prepare(table)[table.keys[0]]
-        lower = ["1 = 1", *(f"{code} >= '{cut}'" for cut in cuts)]
-        upper = [*(f"{code} < '{cut}'" for cut in cuts), f"1 = 1 OR {code} IS NULL"]
-        ranges = [f"{start} AND {end}" for start, end in zip(lower, upper)]
-        return conform(self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self._options()), table)
+        ranges = None
+        if cuts:
+            code = self.columns(table)[table.keys[0]]
+            ranges = [
+                f"{code} < '{cuts[0]}' OR {code} IS NULL",
+                *(f"{code} >= '{start}' AND {code} < '{end}'" for start, end in pairwise(cuts)),
+                f"{code} >= '{cuts[-1]}'",
+            ]
+        rows = self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=self._options())
+        return conform(rows, _flat(table))
 
     def even_cuts(self, table: Table) -> str:
         """The aggregate that gives cuts for :meth:`read` from rows like the table's. Digits sort alike everywhere."""
@@ -101,42 +109,51 @@ class Database:
         return counted.first()[0]
 
     @contextmanager
-    def staging(self) -> Iterator[Callable[[DataFrame, Table, int], str]]:
-        """Yield ``upload(rows, table, count)``, which fills a new table and names it. All are dropped afterwards.
+    def staging_table(self, like: Table) -> Iterator[str]:
+        """Yield the name of a new, empty table with the columns of ``like``, and drop it afterwards."""
+        staged = replace(like, name=f"stage_{uuid.uuid4().hex[:20]}")
+        self._create(staged)
+        try:
+            yield staged.name
+        finally:
+            with self.transaction() as execute:
+                execute(f"DROP TABLE {staged.name}")
+
+    def upload(self, rows: DataFrame, count: int, staged: str) -> None:
+        """Fill a :meth:`staging_table` with ``rows``, of which there are ``count``.
 
         Each task commits its own rows, so one that is lost just after its commit and run again leaves them twice.
-        An upload is therefore counted, and done over if it doesn't hold exactly ``count`` rows.
+        An upload is therefore counted, and done over if the number is wrong.
         """
-        names: list[str] = []
-
-        def upload(rows: DataFrame, table: Table, count: int) -> str:
-            name = f"stage_{uuid.uuid4().hex[:20]}"
-            names.append(name)
-            for _ in range(_UPLOAD_ATTEMPTS):
-                self._write(rows, table, name, "overwrite")
-                if self.count(name) == count:
-                    return name
-            raise RuntimeError(f"couldn't upload exactly {count} rows for {table.name}")
-
-        try:
-            yield upload
-        finally:
-            for name in names:
-                with suppress(Py4JJavaError), self.transaction() as execute:
-                    execute(f"DROP TABLE {name}")
+        for _ in range(_UPLOAD_ATTEMPTS):
+            rows.write.jdbc(self.url, staged, "append", self._options())
+            if self.count(staged) == count:
+                return
+            with self.transaction() as execute:
+                execute(f"DELETE FROM {staged}")
+        raise RuntimeError(f"couldn't upload exactly {count} rows to {staged}")
 
     def _options(self) -> dict[str, str]:
         return {**_TRANSFER_OPTIONS, "numPartitions": str(self.connections), **self.properties}
 
-    def _write(self, rows: DataFrame, table: Table, name: str, mode: str) -> None:
+    def _create(self, table: Table) -> None:
+        """Have Spark create a table, as it knows each database's name for text without a limit."""
+        empty = self.spark.sql(f"SELECT {', '.join(f'NULL AS {column}' for column in table.columns)} LIMIT 0")
         key_types = ", ".join(f"{key} {_KEY_TYPE}" for key in _indexed(table) if table.types[key] == "string")
-        rows.write.option("createTableColumnTypes", key_types).jdbc(self.url, name, mode, self._options())
+        writer = conform(empty, _flat(table)).write.option("createTableColumnTypes", key_types)
+        writer.jdbc(self.url, table.name, "error", self._options())
 
 
 def quoted(column: str) -> str:
+    """A column's name as an identifier whose case counts."""
     return f'"{column}"'
 
 
+def _flat(table: Table) -> Table:
+    """A table as a database holds it, with its lists joined to text."""
+    return replace(table, ddl=table.ddl.replace("array<string>", "string"))
+
+
 def _indexed(table: Table) -> list[str]:
     """The key columns that are short and never null. The others keep the database's type for unlimited text."""
     return [key for key in table.keys if key in ("code", "code_ext", "status", "lvl", "old_code", "new_code")]

@@ -25,10 +25,6 @@ def read_bulk_text(spark: SparkSession, path: str, code_page: str = WINDOWS) ->
 
 
 def write_partitioned(table: DataFrame, path: str, column: str) -> DataFrame:
-    """Write Parquet with one folder per value of ``column``, and return the rows as read back.
-
-    Rebalancing gives a small value one file and splits a large one over as many tasks as it needs.
-    """
-    writer = table.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    """Write Parquet with one folder per value of ``column``, and return the rows as read back."""
+    table.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=column)
     return table.sparkSession.read.schema(table.schema).parquet(path).selectExpr(*table.columns)

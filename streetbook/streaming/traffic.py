@@ -44,17 +44,21 @@ def stream_feed_states(
             f"IF({OFFERS_SNAPSHOT}, struct(fetched_at, fetch_id, version), NULL) AS offer",
         )
         feeds = _accumulate(
-            draft, FEED_STATES, rows, [
-                "feed"
-            ], checks="sum(checks)", last_checked_at="max(last_checked_at)", offer="max(offer)"
+            draft,
+            FEED_STATES,
+            rows,
+            ["feed"],
+            checks="sum(checks)",
+            last_checked_at="max(last_checked_at)",
+            offer="max(offer)",
         )
         states = with_stored_version(feeds, load_log).selectExpr(
             *feeds.columns, "offer IS NOT NULL AND NOT offer.version <=> stored_version AS load_due"
         )
         concurrently(
-            draft.spark, lambda: draft.append(CHECKS, checks), lambda: draft.patch(
-                FEED_STATES, upsert(states, ["feed"])
-            )
+            draft.spark,
+            lambda: draft.append(CHECKS, checks),
+            lambda: draft.patch(FEED_STATES, upsert(states, ["feed"])),
         )
 
     return run_into_store(read_responses(fetches).dropDuplicates(["fetch_id"]), store, FEED_STATES, apply, every)

@@ -278,9 +278,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             "x\rHTTP/1.1 500\nHTTP/1.1 2000",
         ]
         odd += ["HTTP/1.1 200\nLast-Modified:  \nLast-Modified: B", "\tHTTP/1.1 200\n last-modified: A", "HTTP/1.1 301"]
-        return pick(*odd) if rng.random() < 0.25 else headers(
-            pick("A", "A", "B", "B ", None), *pick([200], [301, 200], [302, 200])
-        )
+        if rng.random() < 0.25:
+            return pick(*odd)
+        return headers(pick("A", "A", "B", "B ", None), *pick([200], [301, 200], [302, 200]))
+
+    def abbreviation():
+        return kind(), pick("501", "0501", "599", "300", "-150", "x", "", None), pick("Улица", "улица", "", None)
 
     def dump():
         lines = [
@@ -310,13 +313,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "raw_houses": releases(
             420, lambda: (broken(street() + pick("0001", "0002", "0003", "0100", "9999", "x")), house_list(), *postal())
         ),
-        "raw_abbreviations": releases(
-            30, lambda: (
-                kind(),
-                pick("501", "0501", "599", "300", "-150", "x", "", None),
-                pick("Улица", "улица", "", None),
-            )
-        ),
+        "raw_abbreviations": releases(30, abbreviation),
         "raw_replacements": releases(150, lambda: (broken(street() + status()), broken(street() + status()))),
         "downloads": downloads,
         "archive_files": archive_files,

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from streetbook.jobs.masters import ChangeCounts
 from streetbook.jobs.publishing import publish, synchronise
@@ -32,11 +33,13 @@ def query(database, sql):
 
 def test_values_come_back_unchanged_and_once(spark, database):
     long_street = [str(number) for number in range(30_000)]
-    tables = types(spark, TYPES) | {HOUSE_INDEX: frame(spark, HOUSE_INDEX.ddl, [("05", "", None, None, long_street)])}
+    with_long_key = [*TYPES, ("ё" * 3000, 2, "")]
+    tables = types(spark, with_long_key)
+    tables |= {HOUSE_INDEX: frame(spark, HOUSE_INDEX.ddl, [("05", "", None, None, long_street)])}
     publish(database, types(spark, [("old", 1, "old")]))
     for _ in range(2):
         stored = publish(database, tables)
-    assert_same_rows(stored[ABBREVIATIONS], TYPES)
+    assert_same_rows(stored[ABBREVIATIONS], with_long_key)
     assert_same_rows(stored[HOUSE_INDEX], [("05", "", None, None, ",".join(long_street))])
     names = query(database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     assert_same_rows(names, [("ABBREVIATIONS",), ("HOUSE_INDEX",)])
@@ -87,16 +90,17 @@ def test_a_merge_is_undone_if_the_table_changed_meanwhile(spark, database, monke
 
 
 def test_rows_doubled_by_a_retried_task_never_reach_the_table(spark, database, monkeypatch):
-    publish(database, types(spark, []))
-    write, attempts = Database._write, []
+    write, uploads = DataFrameWriter.jdbc, []
 
-    def write_twice_at_first(self, rows, *arguments):
-        attempts.append(rows)
-        write(self, rows.union(rows) if len(attempts) == 1 else rows, *arguments)
+    def upload_twice_at_first(writer, url, name, mode, properties):
+        if mode == "append":
+            uploads.append(name)
+        for _ in range(2 if len(uploads) == 1 else 1):
+            write(writer, url, name, mode, properties)
 
-    monkeypatch.setattr(Database, "_write", write_twice_at_first)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", upload_twice_at_first)
     assert_same_rows(publish(database, types(spark, TYPES))[ABBREVIATIONS], TYPES)
-    assert len(attempts) == 2
+    assert len(uploads) == 2
 
 
 def test_the_callers_settings_are_used_and_not_shown(spark):

@@ -23,6 +23,7 @@ GRAPHS = {
     "rings with tails and exits": [(n, (n + 1) % 16) for n in range(16)]
     + [(20, 0), (21, 20), (30, 31), (31, 32), (32, 30), (32, 33), (40, 0), (40, 41), (50, 0), (50, 5)],
     "diamonds": [pair for n in range(0, 180, 3) for pair in [(n, n + 1), (n, n + 2), (n + 1, n + 3), (n + 2, n + 3)]],
+    **{f"chain of {size}": [(n, n + 1) for n in range(size)] + [(-1, -2), (-2, -1)] for size in (3, 4, 16)},
     "hubs": [(n, 0) for n in range(1, 500)] + [(0, 1000)] + [(1000, n) for n in range(1001, 1500)],
     "random": _random_graph(),
 }
