@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from streetbook import plans
 from streetbook.filesystem import FileSystem
 from streetbook.functions.codes import IS_CURRENT
-from streetbook.jobs.masters import ChangeCounts
+from streetbook.jobs.masters import ChangeCounts, rejects_of
 from streetbook.jobs.publishing import publish, synchronise
-from streetbook.jobs.refresh import LOADED_VERSION, Download, refresh
+from streetbook.jobs.refresh import LOADED_VERSION, Download, load_snapshot, refresh
 from streetbook.operators import postal
 from streetbook.operators.hierarchy import full_addresses
 from streetbook.operators.houses import indexed_sets, resolve_sets
@@ -29,6 +29,8 @@ from streetbook.sinks.database import Database
 from streetbook.sinks.exports import write_bulk_text, write_partitioned
 from streetbook.sinks.store import Store
 from streetbook.sources.directory import list_files
+from streetbook.sources.tables import InputTables
+from streetbook.streaming.watch import WATCHES
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -64,6 +66,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(report.outcome == "failed")
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load one release of the decoded raw tables into a store."""
+    snapshot = InputTables(spark, options.data).release(options.release)
+    if snapshot.raw("places").isEmpty():
+        raise SystemExit(f"there is no release {options.release} in {options.data}")
+    with Store(spark, options.store).update() as draft:
+        version = f"release {options.release}"
+        changes = load_snapshot(draft, snapshot, version, force=options.force, cascade=options.cascade)
+        for table in MASTERS:
+            draft.replace(rejects_of(table), snapshot.intake(table).malformed())
+    _report({name: asdict(counts) for name, counts in changes.items()})
+    return 0
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a streaming job into a store, resuming where it stopped."""
+    start = WATCHES[options.job]
+    start(InputTables(spark, options.data), Store(spark, options.store), options.every).awaitTermination()
+    return 0
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show the version that a store holds and the sizes of its tables."""
     edition = Store(spark, options.store).edition()
@@ -146,11 +169,17 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command(_refresh, "store", "snapshot", "headers")
     refreshing.add_argument("--volumes", action="store_true", help="the files lie in subfolders of the snapshot")
-    refreshing.add_argument("--force", action="store_true", help="load any version and build all tables anew")
-    refreshing.add_argument("--cascade", action="store_true", help="pass changed postcodes down to their houses")
     refreshing.add_argument(
         "--max-shrinkage", type=float, default=1.0, help="give up if a table would shrink by more than this share"
     )
+    loading = command(_load, "store", "data")
+    loading.add_argument("--release", type=int, required=True, help="number of the release")
+    for either in (refreshing, loading):
+        either.add_argument("--force", action="store_true", help="load any version and build all tables anew")
+        either.add_argument("--cascade", action="store_true", help="pass changed postcodes down to their houses")
+    watching = command(_watch, "store", "data")
+    watching.add_argument("job", choices=WATCHES)
+    watching.add_argument("--every", help="keep looking for new files at this interval, such as '5 minutes'")
     command(_status, "store")
     command(_unused, "store").add_argument("--keep", type=int, default=10, help="editions that must stay readable")
     for run in (_audit, _export, _register):

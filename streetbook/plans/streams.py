@@ -2,57 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from streetbook.jobs.ingest import ingest_summary
-from streetbook.operators.houses import resolve_sets
 from streetbook.operators.rendering import join_lists
-from streetbook.runtime import materialize
 from streetbook.schema import HOUSE_INDEX
-from streetbook.sinks.store import Store
+from streetbook.sinks.store import Edition, Store
 from streetbook.sources.tables import InputTables
-from streetbook.streaming import classifier, traffic
+from streetbook.streaming import classifier, traffic, watch
+
+
+def _caught_up(spark: SparkSession, data_dir: str, start: Callable[[InputTables, Store], StreamingQuery]) -> Edition:
+    store = Store.scratch(spark)
+    start(InputTables(spark, data_dir), store).awaitTermination()
+    return store.edition()
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest dBASE files as they arrive, then count files and stored records per download and table."""
-    store = Store.scratch(spark)
-    classifier.stream_archives(InputTables(spark, data_dir).stream("archive_files"), store).awaitTermination()
-    return ingest_summary(store.edition())
+    return ingest_summary(_caught_up(spark, data_dir, watch.archives))
 
 
 def stream_objects_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the objects up to date while the rows of all releases stream in."""
-    tables, store = InputTables(spark, data_dir), Store.scratch(spark)
-    classifier.stream_objects(tables.stream("raw_places"), tables.stream("raw_streets"), store).awaitTermination()
-    return classifier.streamed_objects(store.edition())
+    return classifier.streamed_objects(_caught_up(spark, data_dir, watch.objects))
 
 
 def stream_house_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the house index up to date from a stream of block upserts."""
-    tables, store = InputTables(spark, data_dir), Store.scratch(spark)
-    objects = materialize(tables.latest().objects())
-    classifier.stream_house_index(tables.stream("raw_houses"), objects, store).awaitTermination()
-    return join_lists(store.read(HOUSE_INDEX.name))
+    return join_lists(_caught_up(spark, data_dir, watch.house_index).read(HOUSE_INDEX.name))
 
 
 def stream_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving fetches and keep, per feed, the version on offer and whether a load is due."""
-    tables, store = InputTables(spark, data_dir), Store.scratch(spark)
-    traffic.stream_feed_states(tables.stream("fetches"), tables.read("load_log"), store).awaitTermination()
-    return store.read(traffic.FEED_STATES).selectExpr("feed", "checks", "last_checked_at", "offer.version", "load_due")
+    states = _caught_up(spark, data_dir, watch.feed_states).read(traffic.FEED_STATES)
+    return states.selectExpr("feed", "checks", "last_checked_at", "offer.version", "load_due")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each loader's checks per day, and why they failed, as they arrive."""
-    store = Store.scratch(spark)
-    traffic.stream_fetch_health(InputTables(spark, data_dir).stream("fetches"), store).awaitTermination()
-    return store.read(traffic.FETCH_HEALTH)
+    return _caught_up(spark, data_dir, watch.fetch_health).read(traffic.FETCH_HEALTH)
 
 
 def stream_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check typed addresses as they arrive, and count the verdicts per day and region."""
-    tables, store = InputTables(spark, data_dir), Store.scratch(spark)
-    resolved = materialize(resolve_sets(tables.latest().blocks(), tables.latest().objects()))
-    traffic.stream_entry_checks(tables.stream("address_entries"), resolved, store).awaitTermination()
-    return store.read(traffic.VERDICT_COUNTS)
+    return _caught_up(spark, data_dir, watch.entry_checks).read(traffic.VERDICT_COUNTS)

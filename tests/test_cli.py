@@ -5,10 +5,13 @@ import json
 import pytest
 
 from streetbook.cli import main
+from streetbook.operators.rendering import join_lists
+from streetbook.plans import indexes_sql
 from streetbook.runtime import session_setting
 from streetbook.schema import OBJECTS
 from streetbook.sinks.database import SETTINGS_PREFIX, configured_database
 from tests import made_up
+from tests.helpers import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -62,3 +65,18 @@ def test_a_damaged_snapshot_gives_a_failing_exit_status(run, tmp_path):
 def test_a_query_is_written_as_parquet(spark, run, small_sample_dir, tmp_path):
     assert run("query", "latest_version", "--data", small_sample_dir, "--output", tmp_path / "result")[0] == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+
+
+def test_releases_loaded_in_turn_give_the_latest_ones_index(run, store, awkward_dir):
+    load = "load", "--store", store.root, "--data", awkward_dir, "--cascade", "--release"
+    for release in (2, 3):
+        assert run(*load, release)[0] == 0
+    with pytest.raises(SystemExit, match="no release 4"):
+        run(*load, 4)
+    assert_same_rows(join_lists(store.read("house_index")), run_sql(awkward_dir, indexes_sql.HOUSE_INDEX_BUILD))
+
+
+def test_a_watch_that_has_caught_up_adds_nothing(run, store, awkward_dir):
+    for _ in range(2):
+        assert run("watch", "fetch_health", "--store", store.root, "--data", awkward_dir)[0] == 0
+    assert store.edition().number == 1
