@@ -88,10 +88,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Show the version that a store holds and the sizes of its tables."""
+    """Show a store's version, the sizes of its tables and where its exports are."""
     edition = Store(spark, options.store).edition()
     rows = {name: edition.count(name) for name in edition.names()}
-    _report({"edition": edition.number, "version": edition.marks.get(LOADED_VERSION), "rows": rows})
+    version = edition.marks.get(LOADED_VERSION)
+    _report({"edition": edition.number, "version": version, "rows": rows, "exports": edition.exports()})
     return 0
 
 
@@ -112,19 +113,21 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Write a store's six tables as CP1251 text for a database's bulk loader."""
-    edition = Store(spark, options.store).edition()
-    for table in PUBLISHED:
-        write_bulk_text(join_lists(edition.read(table.name)), f"{options.output}/{table.name}")
+    """Export a store's six tables as CP1251 text for a database's bulk loader, and name the folders."""
+    with Store(spark, options.store).update() as draft:
+        for table in PUBLISHED:
+            write_bulk_text(draft, table.name, join_lists(draft.read(table.name)))
+    _report({table.name: draft.exports()[table.name] for table in PUBLISHED})
     return 0
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Write every house of a store with its full address, one folder per region."""
-    edition = Store(spark, options.store).edition()
-    addresses = full_addresses(edition.read(OBJECTS.name).where(IS_CURRENT))
-    register = postal.register(indexed_sets(edition.read(HOUSE_INDEX.name)), addresses)
-    write_partitioned(register, f"{options.output}/register", "region_code")
+    """Export every house of a store with its full address, one folder per region, and name the register's folder."""
+    with Store(spark, options.store).update() as draft:
+        addresses = full_addresses(draft.read(OBJECTS.name).where(IS_CURRENT))
+        register = postal.register(indexed_sets(draft.read(HOUSE_INDEX.name)), addresses)
+        write_partitioned(draft, "register", register, "region_code")
+    _report({"register": draft.exports()["register"]})
     return 0
 
 
@@ -182,8 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", help="keep looking for new files at this interval, such as '5 minutes'")
     command(_status, "store")
     command(_unused, "store").add_argument("--keep", type=int, default=10, help="editions that must stay readable")
-    for run in (_audit, _export, _register):
-        command(run, "store", "output")
+    command(_audit, "store", "output")
+    command(_export, "store")
+    command(_register, "store")
     command(_publish, "store").add_argument("--merge", action="store_true", help="send only the master tables' changes")
     querying = command(_query, "data")
     querying.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")

@@ -63,12 +63,12 @@ def scrub_value(text: str) -> str:
 def scrub_text(text: str) -> str:
     """What :func:`scrub_value` does, in time that grows only linearly with the number of lines.
 
-    One replacement nearly always does. Where it could bring new pairs together, the text is cut at the line ends
-    that are sure to stay, and each stretch between them is rejoined on its own.
+    One replacement nearly always does. Where it could bring new pairs together, the text is cut before each run of
+    these three characters, and each stretch is rejoined on its own.
     """
     once = rf"regexp_replace({text}, r'[\r\t]\n', '')"
-    stretches = rf"split({text}, r'(?<![\r\t\n])\n')"
-    nested = rf"array_join(transform({stretches}, stretch -> {_fold_lines('stretch')}), '\n')"
+    stretches = rf"split({text}, r'(?<![\r\t\n])(?=[\r\t\n])')"
+    nested = rf"array_join(transform({stretches}, stretch -> {_fold_lines('stretch')}), '')"
     return rf"replace(IF(contains({text}, '\r\n\n') OR contains({text}, '\t\n\n'), {nested}, {once}), '\t')"
 
 

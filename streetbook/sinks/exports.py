@@ -1,30 +1,35 @@
-"""Files for consumers outside Spark. Writing an export replaces the earlier one at its path."""
+"""Files for consumers outside Spark.
+
+An export is written to a new folder of a store and takes the place of the earlier one of its name when the draft is
+published. So a consumer never meets half an export, or files that are left from an older one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from streetbook.functions.codepages import WINDOWS, code_pages, decode, encode
 from streetbook.functions.text import escape_for_bulk_load, tab_separated
+from streetbook.sinks.store import Draft, Edition
 
 
-def write_bulk_text(table: DataFrame, path: str, code_page: str = WINDOWS) -> None:
-    """Write a folder of tab-separated text in the form that ``COPY`` and ``LOAD DATA`` read."""
+def write_bulk_text(draft: Draft, name: str, table: DataFrame, code_page: str = WINDOWS) -> None:
+    """Export tab-separated text in the form that ``COPY`` and ``LOAD DATA`` read."""
     line = tab_separated(escape_for_bulk_load(f"string({column})") for column in table.columns)
     # The text writer passes a string's bytes through as they are, whatever their encoding.
     with code_pages(table.sparkSession):
         lines = table.selectExpr(f"string({encode(line, code_page)}) AS value")
-    lines.write.mode("overwrite").text(path, lineSep="\n")
+    draft.replace_export(name, lambda path: lines.write.text(path, lineSep="\n"))
 
 
-def read_bulk_text(spark: SparkSession, path: str, code_page: str = WINDOWS) -> DataFrame:
+def read_bulk_text(edition: Edition, name: str, code_page: str = WINDOWS) -> DataFrame:
     """The lines of :func:`write_bulk_text`, decoded but still escaped, in the column ``line``."""
-    lines = spark.read.text(path, lineSep="\n")
-    with code_pages(spark):
+    lines = edition.spark.read.text(edition.exports()[name], lineSep="\n")
+    with code_pages(edition.spark):
         return lines.selectExpr(f"{decode('binary(value)', code_page)} AS line")
 
 
-def write_partitioned(table: DataFrame, path: str, column: str) -> DataFrame:
-    """Write Parquet with one folder per value of ``column``, and return the rows as read back."""
-    table.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=column)
-    return table.sparkSession.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
+def write_partitioned(draft: Draft, name: str, table: DataFrame, column: str) -> DataFrame:
+    """Export Parquet with one folder per value of ``column``, and return the rows as read back."""
+    draft.replace_export(name, lambda path: table.write.parquet(path, partitionBy=column))
+    return draft.spark.read.schema(table.schema).parquet(draft.exports()[name]).selectExpr(*table.columns)

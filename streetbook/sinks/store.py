@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -50,16 +50,23 @@ class Edition:
         self.number = number
         self.marks: dict[str, Any] = manifest["marks"]
         self._tables = {name: _Stored(**entry) for name, entry in manifest["tables"].items()}
+        self._exports: dict[str, str] = manifest["exports"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def exports(self) -> dict[str, str]:
+        """The folder of each export, by its name."""
+        return {name: f"{self.store.root}/{folder}" for name, folder in self._exports.items()}
+
     def names(self) -> list[str]:
+        """The names of the tables."""
         return sorted(self._tables)
 
     def folders(self) -> set[str]:
         """The folders, relative to the store, that this edition needs."""
-        return {folder for stored in self._tables.values() for folder in (*stored.parts, stored.overlay) if folder}
+        tables = {folder for stored in self._tables.values() for folder in (*stored.parts, stored.overlay) if folder}
+        return tables | set(self._exports.values())
 
     def read(self, name: str) -> DataFrame:
         """A table with its patches applied."""
@@ -141,6 +148,12 @@ class Draft(Edition):
             patched_rows=None if growth is None else self.count(name) + growth,
         )
 
+    def replace_export(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder, which takes the place of the earlier export of that name."""
+        folder = self._new_folder(name)
+        write(f"{self.store.root}/{folder}")
+        self._exports[name] = folder
+
     def consume(self, name: str, reader: str) -> list[DataFrame]:
         """The appends to a table that ``reader`` hasn't had yet, oldest first. They count as read once published."""
         stored = self._tables.get(name)
@@ -154,14 +167,17 @@ class Draft(Edition):
     def publish(self) -> None:
         """Make everything written to this draft visible at once."""
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
+        manifest = json.dumps({"marks": self.marks, "tables": tables, "exports": self._exports})
         try:
-            manifest = json.dumps({"marks": self.marks, "tables": tables})
             self.store.files.create_text(self.store.manifest_path(self.number), manifest)
         except FileExistsError as error:
             raise ConcurrentUpdate(f"edition {self.number} of {self.store.root} exists already") from error
 
+    def _new_folder(self, name: str) -> str:
+        return f"data/{self.number:08d}-{re.sub('[^A-Za-z0-9]', '_', name)[:64]}-{uuid.uuid4().hex}"
+
     def _write(self, name: str, rows: DataFrame, **aggregates: str) -> tuple[str, dict[str, Any]]:
-        folder = f"data/{self.number:08d}-{re.sub('[^A-Za-z0-9]', '_', name)[:64]}-{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         return folder, write_measured(rows, f"{self.store.root}/{folder}", **aggregates)
 
 
@@ -192,6 +208,7 @@ class Store:
         return self.edition().read(name)
 
     def draft(self) -> Draft:
+        """Begin the next edition as a copy of the newest."""
         newest = self._newest()
         return Draft(self, newest + 1, self._manifest(newest))
 
@@ -211,7 +228,9 @@ class Store:
         return [f"{self.root}/data/{name}" for name in finished if f"data/{name}" not in needed]
 
     def _manifest(self, number: int) -> dict[str, Any]:
-        return json.loads(self.files.read_text(self.manifest_path(number))) if number else {"marks": {}, "tables": {}}
+        if not number:
+            return {"marks": {}, "tables": {}, "exports": {}}
+        return json.loads(self.files.read_text(self.manifest_path(number)))
 
     def _newest(self) -> int:
         """Numbers have no gaps, so widening and narrowing steps find the last without listing them all."""

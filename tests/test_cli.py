@@ -48,11 +48,12 @@ def test_a_stores_life(spark, run, tmp_path):
         assert database.read(OBJECTS).where("obj_name = 'Победы'").count() == 1
 
     assert run("audit", *store, "--output", tmp_path / "stale") == (1, {"stale_houses": 2})
-    for command in ("export", "register"):
-        assert run(command, *store, "--output", tmp_path / "out")[0] == 0
-    assert spark.read.text(str(tmp_path / "out" / "house_index")).count() == 4
-    assert spark.read.parquet(str(tmp_path / "out" / "register")).count() == 9
-    assert run("unused", *store, "--keep", 1)[1]
+    exports = run("export", *store)[1] | run("register", *store)[1]
+    assert spark.read.text(exports["house_index"]).count() == 4
+    assert spark.read.parquet(exports["register"]).count() == 9
+    assert run("status", *store)[1]["exports"] == exports
+    unused = set(run("unused", *store, "--keep", 1)[1])
+    assert unused and not unused & set(exports.values())
 
 
 def test_a_damaged_snapshot_gives_a_failing_exit_status(run, tmp_path):

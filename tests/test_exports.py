@@ -1,5 +1,7 @@
 """Databases and exported files."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
@@ -117,19 +119,20 @@ def test_the_callers_settings_are_used_and_not_shown(spark):
         assert "made-up" not in repr(database)
 
 
-def test_bulk_text_has_the_exact_bytes_and_replaces_an_earlier_export(spark, tmp_path):
-    folder = tmp_path / "export"
-    write_bulk_text(frame(spark, ABBREVIATIONS.ddl, TYPES), str(folder))
-    write_bulk_text(frame(spark, ABBREVIATIONS.ddl, [("Ё\\N\t\r\n😀№", None, "")]), str(folder))
-    line = "Ё\\\\N\\t\\r\\n?№\t\\N\t"
+def test_bulk_text_has_the_exact_bytes_and_replaces_an_earlier_export(spark, store):
+    for rows in (TYPES, [("Ё\\N\t\r\n😀№", None, "")]):
+        with store.update() as draft:
+            write_bulk_text(draft, "types", frame(spark, ABBREVIATIONS.ddl, rows))
+    folder, line = Path(store.edition().exports()["types"]), "Ё\\\\N\\t\\r\\n?№\t\\N\t"
     assert b"".join(part.read_bytes() for part in folder.glob("part-*")) == f"{line}\n".encode("cp1251")
-    assert_same_rows(read_bulk_text(spark, str(folder)), [(line,)])
+    assert_same_rows(read_bulk_text(store.edition(), "types"), [(line,)])
 
 
-def test_a_partitioned_export_leaves_no_old_folder_behind(spark, tmp_path):
-    folder, columns = tmp_path / "register", "region_code string, house string"
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        write_partitioned(frame(spark, columns, [("42", "1")]), str(folder), "region_code")
-        stored = write_partitioned(frame(spark, columns, [("05", "2")]), str(folder), "region_code")
+def test_a_partitioned_export_has_no_folder_of_an_earlier_one(spark, store):
+    for row in (("42", "1"), ("05", "2")):
+        with store.update() as draft:
+            houses = frame(spark, "region_code string, house string", [row])
+            stored = write_partitioned(draft, "register", houses, "region_code")
     assert_same_rows(stored, [("05", "2")])
+    folder = Path(store.edition().exports()["register"])
     assert [path.name for path in folder.glob("region_code=*")] == ["region_code=05"]

@@ -117,6 +117,11 @@ def test_cutting_dumps_changes_nothing(spark, awkward_dir, store, piece_bytes):
     assert draft.count(ingest.DUMP_REJECTS) == len(lines) - draft.count(ingest.DUMP_ROWS) > 0
 
 
+def test_a_dump_in_which_every_line_is_torn_twice(spark):
+    dumps = made_up.frame(spark, "text_dumps", [(1, b"a\r\t\n\n" * 300_000)])
+    assert_same_rows(delimited.read_lines(dumps), [(1, 1, "a" * 300_000)])
+
+
 def test_transcoding(spark, data_dir):
     texts = {row["dump_id"]: row["file_bytes"].decode("cp866") for row in read_rows(data_dir, "text_dumps")}
     expected = [
