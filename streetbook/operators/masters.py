@@ -117,11 +117,13 @@ class Snapshot:
     raw: Callable[[str], DataFrame]
 
     def intake(self, table: Table) -> Intake:
+        """The raw rows from which a master table is made."""
         if table == OBJECTS:
             return Intake(table, object_sources(self.raw("places"), self.raw("streets")))
         return Intake(table, self.raw("houses" if table == HOUSE_BLOCKS else table.name))
 
     def master(self, table: Table) -> DataFrame:
+        """A master table as this snapshot has it."""
         return self.intake(table).unique()
 
     def objects(self) -> DataFrame:

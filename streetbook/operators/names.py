@@ -67,7 +67,7 @@ def similar_street_names(current: DataFrame, threshold: float = 0.5) -> DataFram
     """All pairs of streets of one place whose names' trigrams are at least ``threshold`` similar.
 
     Each distinct name of a place is compared once. Only the pairs of names that pass are turned into pairs of
-    streets, from batches of the up to hundred codes that differ in their last two characters.
+    streets, from batches of codes that differ only in their last two characters.
     """
     streets = current.where(codes.IS_STREET).selectExpr(
         "code", f"{codes.place_prefix('code')} AS place", f"array_join({words('obj_name')}, ' ') AS text"

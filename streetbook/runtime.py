@@ -85,7 +85,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def local_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
-    """A few rows of bookkeeping as a DataFrame. They go to the JVM through Arrow, so no Python worker is needed."""
+    """A few bookkeeping rows of strings and bigints. They go through Arrow, so no Python worker is needed."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(",")))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 

@@ -25,7 +25,7 @@ from streetbook.runtime import scratch_dir, write_measured
 
 
 class ConcurrentUpdate(RuntimeError):
-    """Another writer published an edition after this draft was begun."""
+    """Another writer changed what this one had read, so nothing was published."""
 
 
 @dataclass(frozen=True)

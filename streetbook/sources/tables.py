@@ -55,12 +55,15 @@ class InputTables:
         return Snapshot(lambda name: self.read(f"raw_{name}").where(wanted))
 
     def latest(self) -> Snapshot:
+        """The newest release."""
         return self.release(RELEASES[-1])
 
     def previous(self) -> Snapshot:
+        """The release before the newest."""
         return self.release(RELEASES[-2])
 
     def every_release(self) -> Snapshot:
+        """All raw rows, told apart by ``release_no``."""
         return Snapshot(lambda name: self.read(f"raw_{name}"))
 
     def entries(self, *columns: str) -> DataFrame:
