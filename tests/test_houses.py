@@ -3,6 +3,7 @@
 import random
 
 from streetbook.operators import houses, postal
+from streetbook.operators.entries import check_entries, normalise_entries
 from streetbook.operators.rendering import join_lists
 from streetbook.schema import HOUSE_BLOCKS, OBJECTS
 from tests import brute_force
@@ -106,3 +107,29 @@ def test_runs_continue_across_pages_and_break_at_other_postcodes(spark):
             ("5А", "5А", "222", "other", 1),
         ],
     )
+
+
+def test_millions_of_houses_are_counted_without_being_spelled_out(spark):
+    blocks = blocks_of(spark, ("1-12000000", None), ("Ч(1-6000000)", "111"), ("4а,5а", None))
+    counts = postal.coverage(houses.resolve_sets(blocks, objects_of(spark))).drop("inherited_share")
+    assert_same_rows(counts, [("50", 12_000_002, 3_000_000, 1, 0, 9_000_001)])
+
+
+def test_entries_are_checked_against_a_stored_index(spark):
+    index = houses.build_house_index(blocks_of(spark, ("58-61,60а,05,влд3,", "111")), objects_of(spark))
+    verdicts = {
+        ("59", "111"): "confirmed",
+        (" 60а", None): "filled",
+        ("Влд3", "222"): "corrected",
+        ("05", "111"): "confirmed",
+        ("5", "111"): "unknown_house",
+        ("59а", "111"): "unknown_house",
+        ("", "111"): "unknown_house",
+    }
+    typed = frame(
+        spark,
+        "code string, house string, postcode string, expected string",
+        [(f"{STREET}00", *entry, verdict) for entry, verdict in verdicts.items()],
+    )
+    checked = check_entries(normalise_entries(typed), houses.indexed_sets(index))
+    assert_same_rows(checked.select("expected", "verdict"), [(verdict, verdict) for verdict in verdicts.values()])

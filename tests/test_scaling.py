@@ -5,7 +5,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from streetbook.operators.relational import aggregate, lookup, one_per_key, top_per_key
+from streetbook.operators.relational import aggregate, lookup, lookup_where, one_per_key, top_per_key
 from streetbook.plans import steps
 from streetbook.runtime import materialize, session_setting
 from tests.helpers import final_plan
@@ -18,19 +18,29 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_hot_join_key_is_split_even_between_groupings_by_it(spark, skewed, how):
-    like_a_large_job = {
+@pytest.fixture
+def like_a_large_job(spark):
+    """Thresholds by which the test's rows are too many to broadcast and its hot partition too large."""
+    thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with ExitStack() as settings:
-        for key, value in like_a_large_job.items():
+        for key, value in thresholds.items():
             settings.enter_context(session_setting(spark, key, value))
-        table = aggregate(skewed.where("key % 2 = 0"), ["key"], size="count(*)")
-        assert "skew=true" in final_plan(aggregate(lookup(skewed, table, ["key"], how), ["key"], last="max(hash(*))"))
+        yield
+
+
+@pytest.mark.usefixtures("like_a_large_job")
+@pytest.mark.parametrize(
+    ("join", "argument"),
+    [*((lookup, how) for how in ("left", "inner", "left_semi", "left_anti")), (lookup_where, "size > length(value)")],
+)
+def test_a_hot_join_key_is_split_even_between_groupings_by_it(skewed, join, argument):
+    table = aggregate(skewed.where("key % 2 = 0"), ["key"], size="count(*)")
+    assert "skew=true" in final_plan(aggregate(join(skewed, table, ["key"], argument), ["key"], last="max(hash(*))"))
 
 
 @pytest.mark.parametrize(
