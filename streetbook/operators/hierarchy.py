@@ -92,6 +92,7 @@ def rollup(current: DataFrame, resolved: DataFrame) -> DataFrame:
     )
     served = aggregate(resolved.selectExpr(place, "idx", "bits"), ["place", "idx"], houses=f"sum({HOUSE_COUNT})")
     served_above = aggregate(served.selectExpr(above, "idx", "houses"), ["code", "idx"], houses="sum(houses)")
+    # Every prefix gets a total. It is a place's own if that place is among what was summed, and then counts one less.
     totals = aggregate(
         union_all([objects.selectExpr(above, "*"), served_above]),
         ["code"],
@@ -106,9 +107,9 @@ def rollup(current: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def code_states(objects: DataFrame, key: str = "code", state: str = "is_current") -> DataFrame:
-    """One row per code, under the name ``key``, with ``state`` saying whether it is in force or only retired."""
-    return aggregate(objects.selectExpr(f"code AS {key}", "status"), [key], **{state: f"any({codes.IS_CURRENT})"})
+def code_states(objects: DataFrame, key: str = "code") -> DataFrame:
+    """One row per code, under the name ``key``, with ``is_current`` saying whether it is in force or only retired."""
+    return aggregate(objects.selectExpr(f"code AS {key}", "status"), [key], is_current=f"any({codes.IS_CURRENT})")
 
 
 def orphans(objects: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -55,7 +55,10 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
 
 
 def token_sets(blocks: DataFrame) -> DataFrame:
-    """Replace ``house_list`` by one set per token and page, with ``token_no`` and ``is_literal``."""
+    """Replace ``house_list`` by one set per token and page, with ``token_no`` and ``is_literal``.
+
+    A house listed by name is treated as a range of one number.
+    """
     kept = [*_besides(blocks, "house_list"), "token_no"]
     reach = f"sequence(int(first_no div {PAGE_SIZE}), int(last_no div {PAGE_SIZE}))"
     return (

@@ -58,6 +58,7 @@ def popular_street_names(current: DataFrame, limit: int = 10) -> DataFrame:
     named = current.where(codes.IS_STREET).selectExpr(
         f"{codes.region('code')} AS region_code", f"{name_key('obj_name')} AS name_key"
     )
+    # Nameless streets are dropped after counting, as a filter before it would split every name a second time.
     counted = aggregate(named, ["region_code", "name_key"], streets="count_if(name_key != '')").where("streets > 0")
     ranked = top_per_key(counted, ["region_code"], "streets DESC, name_key", limit)
     return ranked.selectExpr("region_code", "rank_no", "name_key", "streets")

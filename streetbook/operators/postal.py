@@ -21,6 +21,7 @@ def conflicts(blocks: DataFrame) -> DataFrame:
     """The houses to which blocks give different postcodes, with the postcode that wins."""
     mixed = aggregate(blocks, ["code"], mixed="min(idx) != max(idx)").where("mixed")
     listed = materialize(token_sets(having_key(blocks.drop("ifns", "ocato"), mixed, ["code"])).drop("token_no"))
+    # A house is contested if the set of one postcode shares its bit with that of a lesser one.
     lesser = f"PARTITION BY {', '.join(PAGE)} ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     clashes = merge_sets(listed.where("idx IS NOT NULL"), "idx").selectExpr(
         *PAGE, f"bits & bit_or(bits) OVER ({lesser}) AS clash"

@@ -11,9 +11,13 @@ from tests.helpers import assert_same_rows
 from tests.made_up import frame
 
 
-def _random_graph():
+def _random_graphs():
+    """One sparse graph, and beside it hundreds of small ones of every density."""
     rng = random.Random(2)
-    return {(rng.randrange(120), rng.randrange(120)) for _ in range(150)}
+    pairs = {(rng.randrange(120), rng.randrange(120)) for _ in range(150)}
+    for first in range(1000, 5000, 10):
+        pairs |= {(first + rng.randrange(10), first + rng.randrange(10)) for _ in range(rng.randrange(20))}
+    return pairs
 
 
 GRAPHS = {
@@ -25,7 +29,7 @@ GRAPHS = {
     "diamonds": [pair for n in range(0, 180, 3) for pair in [(n, n + 1), (n, n + 2), (n + 1, n + 3), (n + 2, n + 3)]],
     **{f"chain of {size}": [(n, n + 1) for n in range(size)] + [(-1, -2), (-2, -1)] for size in (3, 4, 16)},
     "hubs": [(n, 0) for n in range(1, 500)] + [(0, 1000)] + [(1000, n) for n in range(1001, 1500)],
-    "random": _random_graph(),
+    "random": _random_graphs(),
 }
 
 
