@@ -1,4 +1,4 @@
-"""Small text files on whatever file system Spark is configured for."""
+"""Small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -33,13 +33,17 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` instead of replacing one."""
         unfinished = self.path(f"{path}.{uuid.uuid4().hex}.tmp")
         stream = self.hadoop.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self.hadoop.rename(unfinished, self.path(path)):
             raise FileExistsError(path)
+
+    def delete(self, path: str) -> None:
+        """Remove a folder that this run made, with all that is in it."""
+        self.hadoop.delete(self.path(path), True)

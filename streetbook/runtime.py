@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -62,10 +63,9 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="streetbook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -128,8 +128,7 @@ def staged(spark: SparkSession, df: DataFrame, partition_by: str | None = None)
         df.write.parquet(path, partitionBy=partition_by)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        files = FileSystem(spark, path)
-        files.hadoop.delete(files.path(path), True)
+        FileSystem(spark, path).delete(path)
 
 
 def task_count(spark: SparkSession) -> int:

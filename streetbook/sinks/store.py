@@ -169,7 +169,7 @@ class Draft(Edition):
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         manifest = json.dumps({"marks": self.marks, "tables": tables, "exports": self._exports})
         try:
-            self.store.files.create_text(self.store.manifest_path(self.number), manifest)
+            self.store.files.create(self.store.manifest_path(self.number), manifest.encode())
         except FileExistsError as error:
             raise ConcurrentUpdate(f"edition {self.number} of {self.store.root} exists already") from error
 
