@@ -69,10 +69,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Consecutive slices of a few megabytes and a few thousand rows at most. No text is ever cut."""
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and offsets of Arrow strings without nulls."""
+    joined = flat_bytes(texts)[0].tobytes().decode()
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
+def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive slices of about ``slice_bytes``, and of a few thousand rows at most. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    slice_numbers = offsets_of(np.maximum(sizes, _SLICE_BYTES // _SLICE_ROWS))[:-1] // _SLICE_BYTES
+    slice_numbers = offsets_of(np.maximum(sizes, slice_bytes // _SLICE_ROWS))[:-1] // slice_bytes
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 

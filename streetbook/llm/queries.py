@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetbook.llm import bpe, extraction, line_rules, packing
+from streetbook.llm import bpe, extraction, languages, line_rules, minhash, neighbours, packing, passages, site_quality
 from streetbook.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# A fifth of the documents teach the language model nothing, so that its accuracy can be measured on them.
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the folder's tables."""
@@ -55,3 +58,32 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its text without the failed lines, and whether it is kept."""
     return line_rules.assess(read_table(spark, data_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest embeddings, by inner product, of each embedding whose id is divisible by twenty."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of fifty words or more that an earlier one has, and what was cut."""
+    return passages.find_repeats(read_table(spark, data_dir, "documents"))
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of each document, learned from those that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = languages.identify(docs, languages.train(docs.where(f"NOT {_HELD_OUT}")))
+    return identified.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score", "mixture")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. The documents have no URL, so a source is the host and its language edition the path."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return site_quality.score_quality(docs, labels, host="source", path="lang")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return minhash.find_groups(read_table(spark, data_dir, "documents"))

@@ -11,10 +11,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from streetbook.llm.arrays import flat_bytes, flat_lists, list_array, offsets_of, ranges, row_sums
+from streetbook.llm.arrays import code_points, flat_lists, list_array, offsets_of, ranges, row_sums
 from streetbook.llm.merges import MergeTable
 from streetbook.llm.words import split_words
 
@@ -112,7 +111,7 @@ class WordEncoder(Encoder):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        points, offsets = _code_points(words.vocabulary)
+        points, offsets = code_points(words.vocabulary)
         for point in np.unique(points[self._kinds[points] == _UNSEEN]).tolist():
             self._kinds[point], self._normalized[point] = self._probe(chr(point))
         plain = (row_sums(self._kinds[points] == _CONTEXTUAL, offsets) == 0) & (np.diff(offsets) <= _LONGEST_PLAIN_WORD)
@@ -123,7 +122,7 @@ class WordEncoder(Encoder):
         return list_array(ids.to_numpy()[ranges(offsets[entries], lengths)], offsets_of(lengths)[words.offsets])
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
-        points, offsets = _code_points(words)
+        points, offsets = code_points(words)
         kinds = self._kinds[points]
         opens_piece = np.append((kinds == _DIGIT) | (kinds != np.roll(kinds, 1)), True)
         opens_piece[offsets] = True
@@ -147,11 +146,6 @@ class WordEncoder(Encoder):
         return kind, ord(normal)
 
 
-def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    joined = flat_bytes(words)[0].tobytes().decode()
-    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(words).to_numpy())
-
-
 @lru_cache(maxsize=1)
 def _shared_encoder(definition: str) -> Encoder:
     return (WordEncoder if _is_word_level(json.loads(definition)) else Encoder)(definition)

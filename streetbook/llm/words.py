@@ -56,3 +56,14 @@ def shingle_hashes(tokens: np.ndarray, offsets: np.ndarray, width: int) -> tuple
     """The rolling hashes of each row of a ragged array, and their offsets. A row shorter than ``width`` has none."""
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
     return rolling_hashes(tokens, width)[ranges(offsets[:-1], counts)], offsets_of(counts)
+
+
+def is_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted, non-empty sets have a Jaccard similarity of at least ``percent``."""
+    shared = int(members(one, other).sum())
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def members(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
+    """Which values a sorted, non-empty set holds."""
+    return sorted_set.take(sorted_set.searchsorted(values), mode="clip") == values
