@@ -110,15 +110,21 @@ def _bridges(sets: DataFrame, settings: MinHash, workspace: Workspace) -> DataFr
     spanning = aggregate(held, ["shingle"], holders="count(*)", spans="min(component_id) < max(component_id)")
     rest = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, shingle DESC)) AS rest"
     ranked = lookup(held, spanning.where("spans"), ["shingle"], "inner").selectExpr(*held.columns, rest)
-    prefixes = workspace.save(ranked.where(f"100 * rest >= {percent} * size"))
-    # The smaller set of a pair needs more of itself in common than the larger one does.
-    smaller = prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size")
-    larger = prefixes.selectExpr("shingle", "component_id AS other", "doc_id AS b", "size AS b_size", "rest AS b_rest")
+    # With only `rest` shingles in common, a partner can't be larger than `room`.
+    roomed = ranked.selectExpr("* EXCEPT (rest)", f"{100 + percent} * rest DIV {percent} - size AS room")
+    prefixes = workspace.save(roomed.where(f"100 * room >= {percent} * size"))
+    smaller = prefixes.where("size <= room")
+    extremes = aggregate(smaller, ["shingle"], least_size="min(size)", most_room="max(room)")
+    larger = (
+        lookup(prefixes, extremes, ["shingle"], "inner")
+        .where("least_size <= least(size, room) AND size <= most_room")
+        .selectExpr("shingle", "component_id AS other", "doc_id AS b", "size AS b_size", "room AS b_room")
+    )
     # Going through the components first keeps the members of one large component from meeting each other.
     foreign = lookup(smaller, larger.select("shingle", "other").distinct(), ["shingle"], "inner")
     return (
         lookup(foreign.where("other != component_id"), larger, ["shingle", "other"], "inner")
-        .where(f"size <= b_size AND {100 + percent} * least(rest, b_rest) >= {percent} * (size + b_size)")
+        .where("size <= least(b_size, b_room) AND b_size <= room")
         .selectExpr("least(doc_id, b) AS a", "greatest(doc_id, b) AS b")
     )
 
