@@ -29,7 +29,7 @@ BOILERPLATE_PHRASES = (
 
 _SYMBOLS = "[#*$%&|<>]+"
 _SYMBOL_RUNS = "[#*$%&<>!?=~^]{2,}"
-_SEPARATORS = "[|»›·•]| [>/] "
+_SEPARATORS = "[|]| [»›·•>/] "
 _SENTENCE_END = r"[.!?…:][\x22\x27”’»)\]]*+(\s|$)|[。！？।؟]"
 
 
