@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
@@ -22,6 +28,15 @@ class FileSystem:
         statuses = self.hadoop.listStatus(self.path(folder)) if self.exists(folder) else []
         return sorted(status.getPath().getName() for status in statuses)
 
+    def last_name(self, folder: str, suffix: str) -> str | None:
+        """The greatest name in a folder that ends with ``suffix``. The other names aren't fetched from the JVM."""
+        ordered = self.hadoop.globStatus(self.path(f"{escape_glob(folder)}/*{suffix}"))
+        return ordered[-1].getPath().getName() if ordered else None
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self.hadoop.getContentSummary(self.path(folder)).getLength()
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded form in which Spark lists files under ``path``."""
         return self.hadoop.makeQualified(self.path(path)).toUri().toString()
@@ -45,5 +60,5 @@ class FileSystem:
             raise FileExistsError(path)
 
     def delete(self, path: str) -> None:
-        """Remove a folder that this run made, with all that is in it."""
+        """Remove a file or a whole folder that this run made."""
         self.hadoop.delete(self.path(path), True)

@@ -15,11 +15,11 @@ WINDOWS = "cp1251"
 
 @contextmanager
 def code_pages(spark: SparkSession) -> Iterator[None]:
-    """Let DataFrames built inside the block use the expressions of this module. They can run at any later time."""
-    with (
-        session_setting(spark, "spark.sql.legacy.javaCharsets", "true"),
-        session_setting(spark, "spark.sql.legacy.codingErrorAction", "true"),
-    ):
+    """Let DataFrames built inside the block use the expressions of this module. They can run at any later time.
+
+    The setting only admits more names of character sets, so it changes no result of another thread's queries.
+    """
+    with session_setting(spark, "spark.sql.legacy.javaCharsets", "true"):
         yield
 
 
@@ -30,7 +30,8 @@ def decode(binary: str, code_page: str) -> str:
 
 def encode(text: str, code_page: str) -> str:
     """Text as bytes, with ``?`` for each character that the code page lacks."""
-    return f"encode({text}, '{code_page}')"
+    beyond_ascii = bytes(range(0x80, 0x100)).decode(code_page, errors="ignore")
+    return rf"encode(regexp_replace({text}, r'[^\x00-\x7F{beyond_ascii}]', '?'), '{code_page}')"
 
 
 def question_marks(binary: str) -> str:

@@ -32,7 +32,8 @@ SESSION_DEFAULTS = {
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64()}
 
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_held_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
 _scratch_lock = threading.Lock()
 _scratch_roots: dict[str, str] = {}
 
@@ -45,17 +46,22 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a setting that Spark reads while it analyses or starts a query, then put the earlier value back."""
+    """Hold a setting for a block. The session's own value is back once the last thread that holds it has left."""
     with _settings_lock:
-        earlier = spark.conf.get(key, None)
+        values = _held_settings.setdefault((spark, key), [spark.conf.get(key, None)])
+        values.insert(0, value)
         spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if earlier is None:
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            values.remove(value)
+            if values[0] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, earlier)
+                spark.conf.set(key, values[0])
+            if len(values) == 1:
+                del _held_settings[spark, key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -90,11 +96,12 @@ def local_frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence[Any]]) ->
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
-def write_measured(df: DataFrame, path: str, **aggregates: str) -> dict[str, Any]:
-    """Write a new Parquet folder and return ``rows`` and the named aggregates, all taken during the write."""
+def write_measured(df: DataFrame, path: str, mode: str = "error", **aggregates: str) -> dict[str, Any]:
+    """Write a Parquet folder and return ``rows`` and the named aggregates, all taken during the write."""
     observation = Observation()
     measures = {"rows": "count(*)", **aggregates}
-    df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())).write.parquet(path)
+    observed = df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
+    observed.write.parquet(path, mode)
     return observation.get
 
 
@@ -120,15 +127,22 @@ def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, d
     return df.sparkSession.read.schema(df.schema).parquet(path), measures
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`scratch_dir` for the length of a block."""
+    path = scratch_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        FileSystem(spark, path).delete(path)
+
+
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Materialize ``df`` for the length of a block, so that a job that runs for months doesn't fill its scratch."""
-    path = scratch_dir(spark, "staged")
-    try:
+    with passing_dir(spark, "staged") as path:
         df.write.parquet(path, partitionBy=partition_by)
         yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        FileSystem(spark, path).delete(path)
 
 
 def task_count(spark: SparkSession) -> int:
