@@ -7,10 +7,12 @@ are ever collected, so a code that absorbed a third of all others is an ordinary
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from streetbook.operators.relational import aggregate, having_key, lookup, union_all
-from streetbook.runtime import materialize, materialize_measured
+from streetbook.runtime import materialize, materialize_measured, passing_dir, write_measured
 
 # How many times as far a pointer reaches after each pass.
 _STRIDE = 4
@@ -90,23 +92,32 @@ def _ends_through(links: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def _relax(links: DataFrame) -> DataFrame:
-    """Pass ends backwards along the links, each time only those that changed, until none does."""
-    offers = _direct_ends(links).selectExpr("*", "false AS known")
-    while True:
-        merged = aggregate(
-            offers,
-            ["code"],
-            best="min(struct(hops, final_code))",
-            several="any(several) OR min(final_code) != max(final_code)",
-            earlier="min(IF(known, struct(hops, final_code, several), NULL))",
-        )
-        changed = "NOT earlier <=> struct(best.hops, best.final_code, several)"
-        merged = merged.selectExpr("code", "best.*", "several", f"{changed} AS changed")
-        ends, found = materialize_measured(merged, changed="count_if(changed)")
-        if not found["changed"]:
-            return ends.drop("changed")
-        news = _ends_through(links, ends.where("changed"))
-        offers = union_all([ends.drop("changed").selectExpr("*", "true AS known"), news])
+    """Pass ends backwards along the links until none changes. Each pass adds only what it changed to a journal."""
+    spark = links.sparkSession
+    with passing_dir(spark, "journal") as path:
+        offers = _direct_ends(links).selectExpr("*", "int(NULL) AS pass_no")
+        for pass_no in count():
+            changed = _improved_ends(offers).selectExpr("*", f"{pass_no} AS pass_no")
+            written = write_measured(changed, path, "append")["rows"]
+            journal = spark.read.schema(changed.schema).parquet(path)
+            if not written:
+                latest = aggregate(journal, ["code"], state="max_by(struct(hops, final_code, several), pass_no)")
+                return materialize(latest.selectExpr("code", "state.*"))
+            news = _ends_through(links, journal.where(f"pass_no = {pass_no}"))
+            offers = union_all([news, having_key(journal, news, ["code"])])
+
+
+def _improved_ends(offers: DataFrame) -> DataFrame:
+    """Merge each code's offers, and keep the result if it differs from the newest of them that has a ``pass_no``."""
+    merged = aggregate(
+        offers,
+        ["code"],
+        best="min(struct(hops, final_code))",
+        several="any(several) OR min(final_code) != max(final_code)",
+        earlier="max_by(struct(hops, final_code, several), pass_no)",
+    )
+    changed = merged.where("NOT earlier <=> struct(best.hops, best.final_code, several)")
+    return changed.selectExpr("code", "best.*", "several")
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:

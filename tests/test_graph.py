@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from streetbook.filesystem import FileSystem
 from streetbook.operators import graph
 from streetbook.schema import REPLACEMENTS
 from tests import brute_force
@@ -56,6 +57,16 @@ def test_graph_is_solved_in_few_passes(spark, passes, shape, operator, expected)
     assert len(passes) <= 20
 
 
-def test_a_ladder_of_nothing_but_forks_is_followed_fork_by_fork(spark):
+def test_a_ladder_of_nothing_but_forks_writes_each_code_a_few_times_and_frees_its_journal(spark, monkeypatch):
+    written, write = [], graph.write_measured
+
+    def recording(df, path, mode):
+        measures = write(df, path, mode)
+        written.append((path, measures["rows"]))
+        return measures
+
+    monkeypatch.setattr(graph, "write_measured", recording)
     pairs = [(str(n), str(n + step)) for n in range(16) for step in (1, 2)]
     assert_same_rows(graph.follow_chains(frame(spark, REPLACEMENTS.ddl, pairs)), brute_force.chains(pairs))
+    assert len(written) > 4 and sum(rows for _, rows in written) <= 2 * 16
+    assert not any(FileSystem(spark, path).exists(path) for path, _ in written)
