@@ -1,20 +1,31 @@
-"""Building the two indexes of a store, and patching them from its recorded changes."""
+"""Building the two indexes of a store, patching them from its recorded changes, and draining those changes."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from streetbook.jobs.masters import changes_of, rejects_of
 from streetbook.operators import houses
-from streetbook.operators.changes import backward
+from streetbook.operators.branches import Branches
+from streetbook.operators.changes import Patch, images, net_changes
 from streetbook.operators.hierarchy import codes_inheriting_anew
 from streetbook.operators.keywords import build_keyword_index, keyword_index_patch
-from streetbook.runtime import concurrently
-from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, KEYWORD_INDEX, OBJECTS
-from streetbook.sinks.store import Draft
+from streetbook.operators.relational import having_key
+from streetbook.runtime import concurrently, staged
+from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, KEYWORD_INDEX, MASTERS, OBJECTS
+from streetbook.sinks.store import BATCH_NO, Draft
+
+log = logging.getLogger(__name__)
 
 # The codes that the last patch of the house index rebuilt, each with its cause.
 REBUILT_CODES = "house_index_rebuilt"
+# Ranges that are indexed like any other, but are so wide that they are likely to be mistakes.
+ENORMOUS_RANGES = "house_index_enormous_ranges"
+
+# The indexes that consume each master table's changes.
+_READERS = {OBJECTS: (KEYWORD_INDEX, HOUSE_INDEX), HOUSE_BLOCKS: (HOUSE_INDEX,)}
 
 
 def rebuild_keyword_index(draft: Draft, objects: DataFrame) -> None:
@@ -25,18 +36,29 @@ def rebuild_keyword_index(draft: Draft, objects: DataFrame) -> None:
 
 def refresh_keyword_index(draft: Draft) -> None:
     """Patch the keyword index from the object changes that it hasn't seen."""
-    for changes in draft.consume(changes_of(OBJECTS), KEYWORD_INDEX.name):
-        draft.patch(KEYWORD_INDEX.name, keyword_index_patch(changes))
+    unseen = draft.consume(changes_of(OBJECTS), KEYWORD_INDEX.name)
+    if unseen is not None:
+        changes = net_changes(unseen, OBJECTS.keys, BATCH_NO)
+        draft.patch(KEYWORD_INDEX.name, keyword_index_patch(changes), build_keyword_index(images(changes, "before")))
 
 
 def rebuild_house_index(draft: Draft, blocks: DataFrame, objects: DataFrame) -> None:
-    """Replace the house index and write ranges with overflowing bounds aside. Recorded changes count as consumed."""
+    """Replace the house index and the lists of overflowing and enormous ranges. Recorded changes count as consumed.
+
+    ``blocks`` are read several times, so they should be stored.
+    """
     for table in (HOUSE_BLOCKS, OBJECTS):
         draft.consume(changes_of(table), HOUSE_INDEX.name)
+
+    def report_enormous() -> None:
+        draft.replace(ENORMOUS_RANGES, houses.enormous_ranges(blocks))
+        _warn_of_enormous_ranges(draft)
+
     concurrently(
         draft.spark,
         lambda: draft.replace(HOUSE_INDEX.name, houses.build_house_index(blocks, objects)),
         lambda: draft.replace(rejects_of(HOUSE_INDEX), houses.overflowing_ranges(blocks)),
+        report_enormous,
     )
 
 
@@ -48,12 +70,43 @@ def refresh_house_index(draft: Draft, cascade: bool = False) -> None:
     """
     blocks, objects = draft.read(HOUSE_BLOCKS.name), draft.read(OBJECTS.name)
     block_changes = draft.consume(changes_of(HOUSE_BLOCKS), HOUSE_INDEX.name)
-    object_changes = draft.consume(changes_of(OBJECTS), HOUSE_INDEX.name) if cascade else []
-    heirs, after = [], objects
-    for changes in reversed(object_changes):
-        before = backward(changes, OBJECTS.keys).apply(after)
-        heirs.append(codes_inheriting_anew(blocks, before, after))
-        after = before
-    if block_changes or heirs:
-        affected = draft.replace(REBUILT_CODES, houses.rebuild_causes(block_changes, heirs))
-        draft.patch(HOUSE_INDEX.name, houses.house_index_patch(affected, blocks, objects))
+    object_changes = draft.consume(changes_of(OBJECTS), HOUSE_INDEX.name) if cascade else None
+    if block_changes is not None or object_changes is not None:
+        heirs = None if object_changes is None else codes_inheriting_anew(blocks, objects, object_changes, BATCH_NO)
+        patch_house_index(draft, draft.replace(REBUILT_CODES, houses.rebuild_causes(block_changes, heirs)), objects)
+
+
+def patch_house_index(draft: Draft, touched: DataFrame, objects: DataFrame) -> None:
+    """Index the stored blocks of the distinct ``touched`` codes anew, reading only their branches of each table."""
+    touched, branches = touched.selectExpr("code"), Branches.around(touched)
+
+    def under_touched(name: str) -> DataFrame:
+        return having_key(branches.within(draft.read(name)), touched, ["code"])
+
+    def patch(name: str, rows: DataFrame, evicted: DataFrame | None = None) -> None:
+        draft.patch(name, Patch(["code"], touched, rows), evicted)
+
+    def report_enormous() -> None:
+        patch(ENORMOUS_RANGES, houses.enormous_ranges(blocks))
+        _warn_of_enormous_ranges(draft)
+
+    outdated = under_touched(HOUSE_INDEX.name) if HOUSE_INDEX.name in draft else None
+    with staged(draft.spark, under_touched(HOUSE_BLOCKS.name).selectExpr(*HOUSE_BLOCKS.columns)) as blocks:
+        donors = branches.within_or_above(objects)
+        concurrently(
+            draft.spark,
+            lambda: patch(HOUSE_INDEX.name, houses.build_house_index(blocks, donors), outdated),
+            lambda: patch(rejects_of(HOUSE_INDEX), houses.overflowing_ranges(blocks)),
+            report_enormous,
+        )
+
+
+def drain_changes(draft: Draft) -> None:
+    """Drop the recorded changes that every index which reads them has consumed."""
+    for table in MASTERS:
+        draft.drain(changes_of(table), [index.name for index in _READERS.get(table, ())])
+
+
+def _warn_of_enormous_ranges(draft: Draft) -> None:
+    if count := draft.count(ENORMOUS_RANGES):
+        log.warning("%d ranges have %d houses or more; see %s", count, houses.ENORMOUS_HOUSES, ENORMOUS_RANGES)

@@ -35,18 +35,22 @@ def rejects_of(table: Table) -> str:
     return f"{table.name}_rejects"
 
 
-def reload_master(draft: Draft, intake: Intake) -> None:
-    """Replace a master table, and write the rows that didn't make it aside with their reasons."""
-    table = intake.table
+def record_rejects(draft: Draft, intake: Intake) -> None:
+    """Write aside, with their reasons, the rows that didn't make it into the draft's master table."""
+    table, rejects = intake.table, intake.malformed()
     if table in STRICTLY_KEYED:
-        kept = draft.replace(table.name, intake.unique())
-        draft.replace(rejects_of(table), intake.malformed().unionByName(intake.beaten(kept)))
+        rejects = rejects.unionByName(intake.beaten(draft.read(table.name)))
+    draft.replace(rejects_of(table), rejects)
+
+
+def reload_master(draft: Draft, intake: Intake) -> None:
+    """Replace a master table and its rejects."""
+    steps = (lambda: draft.replace(intake.table.name, intake.unique()), lambda: record_rejects(draft, intake))
+    if intake.table in STRICTLY_KEYED:
+        for step in steps:
+            step()
     else:
-        concurrently(
-            draft.spark,
-            lambda: draft.replace(table.name, intake.unique()),
-            lambda: draft.replace(rejects_of(table), intake.malformed()),
-        )
+        concurrently(draft.spark, *steps)
 
 
 def sync_master(draft: Draft, table: Table, snapshot: DataFrame) -> ChangeCounts:
@@ -58,7 +62,7 @@ def sync_master(draft: Draft, table: Table, snapshot: DataFrame) -> ChangeCounts
     numbered = found.selectExpr("*", f"{draft.number} AS edition")
     changes, counts = draft.append_measured(changes_of(table), numbered, **ACTION_COUNTS)
     if counts.pop("rows"):
-        draft.patch(table.name, forward(changes, table.keys), growth=counts["inserted"] - counts["deleted"])
+        draft.patch(table.name, forward(changes, table.keys), evicted=counts["updated"] + counts["deleted"])
     return ChangeCounts(**counts)
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from streetbook.operators.relational import aggregate, lacking_key, nulls_last, with_key_hash
+from streetbook.operators.relational import aggregate, having_key, lacking_key, nulls_last, with_key_hash
 from streetbook.schema import Table
 
 _ACTION = """CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete'
@@ -49,6 +49,19 @@ def diff(stored: DataFrame, snapshot: DataFrame, keys: Sequence[str]) -> DataFra
     return changed.selectExpr(*keys, f"{_ACTION} AS action", "before", "after")
 
 
+def net_changes(changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Sum up each key's changes, which follow each other in ``order``. A key that changed back has none."""
+    ends = aggregate(changes, keys, before=f"min_by(before, {order})", after=f"max_by(after, {order})")
+    return ends.where("NOT before <=> after").selectExpr(*keys, f"{_ACTION} AS action", "before", "after")
+
+
+def patch_between(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Patch:
+    """The patch that turns ``stored`` into ``wanted``, for tables with any number of rows under a key."""
+    sides = stored.selectExpr("*", "-1 AS side").unionByName(wanted.selectExpr("*", "1 AS side"))
+    touched = touched_keys(aggregate(sides, stored.columns, surplus="sum(side)").where("surplus != 0"), keys)
+    return Patch(keys, touched, having_key(wanted, touched, keys))
+
+
 def images(changes: DataFrame, side: str) -> DataFrame:
     """The rows as they were ``before`` or are ``after``, for the changes that have that image."""
     return changes.where(f"{side} IS NOT NULL").selectExpr(f"{side}.*")

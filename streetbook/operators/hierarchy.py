@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from streetbook.functions import codes
 from streetbook.functions.pages import HOUSE_COUNT
 from streetbook.functions.text import blank_to_null
+from streetbook.operators.branches import Branches
+from streetbook.operators.changes import backward
 from streetbook.operators.relational import aggregate, lookup, union_all
+from streetbook.schema import OBJECTS
 
 # An object with its ancestors, from the region down.
 PATH = "concat(ancestors, array(struct(code, abbr, obj_name)))"
@@ -42,11 +45,20 @@ def nearest_postcode(rows: DataFrame, objects: DataFrame) -> DataFrame:
     return nearest.selectExpr("heir AS code", "donor.code AS from_code", "donor.status AS from_status", "donor.idx")
 
 
-def codes_inheriting_anew(rows: DataFrame, objects_before: DataFrame, objects_after: DataFrame) -> DataFrame:
-    """The distinct codes in ``rows`` whose :func:`nearest_postcode` differs between two tables of objects."""
-    donors = union_all([_donors(objects_before, "old"), _donors(objects_after, "new")])
-    compared = along_path(rows.selectExpr("code AS heir"), "heir", donors, same="min(old).idx <=> min(new).idx")
-    return compared.where("NOT same").selectExpr("heir AS code")
+def codes_inheriting_anew(rows: DataFrame, objects: DataFrame, changes: DataFrame, merge_no: str) -> DataFrame:
+    """The distinct codes in ``rows`` whose :func:`nearest_postcode` the ``changes`` that led to ``objects`` altered.
+
+    Only the codes under objects whose postcode changed are looked at. The column ``merge_no`` tells the merges apart.
+    A code whose path changed in several of them always counts, as it may have inherited a postcode in between.
+    """
+    moved = changes.where("NOT before.idx <=> after.idx")
+    branches = Branches.around(moved)
+    heirs = branches.within(rows).selectExpr("code AS heir")
+    under = along_path(heirs, "heir", moved, repeatedly=f"min({merge_no}) < max({merge_no})")
+    after = branches.within_or_above(objects)
+    donors = union_all([_donors(backward(moved, OBJECTS.keys).apply(after), "old"), _donors(after, "new")])
+    compared = along_path(under.where("NOT repeatedly"), "heir", donors, same="min(old).idx <=> min(new).idx")
+    return union_all([compared.where("NOT same"), under.where("repeatedly")]).selectExpr("heir AS code")
 
 
 def with_ancestors(current: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ are shuffled. Overlaps are then settled page by page with bit operations, and ho
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,12 @@ from streetbook.schema import HOUSE_INDEX
 # Which of two listings of the same kind gives a house its postcode, tax office and territory.
 PREFERENCE = "idx DESC NULLS LAST, ifns NULLS LAST, ocato NULLS LAST"
 
+# No street has this many houses, so a range that does is worth a warning.
+ENORMOUS_HOUSES = 100_000
+
+# The pages of a range are made this many at a time, so that no row holds the millions of a very wide one.
+_PAGES_AT_ONCE = 4096
+
 _PAGE_WITH_ANNEXES = ("code", "stem", "page")
 _SAME_PAGE = f"PARTITION BY key_hash, {', '.join(_PAGE_WITH_ANNEXES)}"
 
@@ -60,7 +66,8 @@ def token_sets(blocks: DataFrame) -> DataFrame:
     A house listed by name is treated as a range of one number.
     """
     kept = [*_besides(blocks, "house_list"), "token_no"]
-    reach = f"sequence(int(first_no div {PAGE_SIZE}), int(last_no div {PAGE_SIZE}))"
+    last_page = f"int(last_no div {PAGE_SIZE})"
+    reach = f"sequence(int(first_no div {PAGE_SIZE}), {last_page}, {_PAGES_AT_ONCE})"
     return (
         read_tokens(blocks)
         .selectExpr("*", f"{pages.leading_digits('literal')} AS digits")
@@ -74,8 +81,10 @@ def token_sets(blocks: DataFrame) -> DataFrame:
             "coalesce(number, last_no - pmod(last_no - first_no, step)) AS last_no",
             "step",
         )
-        .selectExpr("*", f"explode(IF(first_no <= last_no, {reach}, NULL)) AS page")
-        .selectExpr("* EXCEPT (first_no, last_no, step)", f"{pages.range_bits('first_no', 'last_no', 'step')} AS bits")
+        .selectExpr("*", f"explode(IF(first_no <= last_no, {reach}, NULL)) AS from_page")
+        .selectExpr("*", f"explode(sequence(from_page, least(from_page + {_PAGES_AT_ONCE - 1}, {last_page}))) AS page")
+        .selectExpr("*", f"{pages.range_bits('first_no', 'last_no', 'step')} AS bits")
+        .drop("first_no", "last_no", "step", "from_page")
     )
 
 
@@ -133,6 +142,15 @@ def _lend_to_annexes(kept: DataFrame) -> DataFrame:
     return divided.selectExpr(*_besides(kept, "bits"), "bits & share AS bits", "base_idx").where("bits != 0")
 
 
+def first_listings(blocks: DataFrame, order: str) -> DataFrame:
+    """Sets that hold each house once, with the values of its first listing in ``order`` and a ``key_hash``."""
+    merged = merge_sets(token_sets(blocks), *_besides(blocks, "code", "code_ext", "house_list"), "is_literal")
+    listed = spread(with_key_hash(merged, _PAGE_WITH_ANNEXES), "key_hash")
+    taken = f"""bit_or(bits) OVER ({_SAME_PAGE}, suffix ORDER BY {order}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return listed.selectExpr("* EXCEPT (bits)", f"bits & ~coalesce({taken}, 0) AS bits").where("bits != 0")
+
+
 def settle_overlaps(blocks: DataFrame) -> DataFrame:
     """Sets that hold each house once, with the values of its best listing.
 
@@ -140,12 +158,7 @@ def settle_overlaps(blocks: DataFrame) -> DataFrame:
     listed without a postcode get that of their base house in ``base_idx``. However many blocks list a page, it
     arrives as one row per suffix and distinct postal values.
     """
-    merged = merge_sets(token_sets(blocks), *_besides(blocks, "code", "code_ext", "house_list"), "is_literal")
-    listed = spread(with_key_hash(merged, _PAGE_WITH_ANNEXES), "key_hash")
-    taken = f"""bit_or(bits) OVER ({_SAME_PAGE}, suffix ORDER BY is_literal DESC, {PREFERENCE}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    kept = listed.selectExpr("* EXCEPT (bits)", f"bits & ~coalesce({taken}, 0) AS bits")
-    return _lend_to_annexes(kept.where("bits != 0")).drop("key_hash")
+    return _lend_to_annexes(first_listings(blocks, f"is_literal DESC, {PREFERENCE}")).drop("key_hash")
 
 
 def resolve_sets(blocks: DataFrame, objects: DataFrame) -> DataFrame:
@@ -196,13 +209,20 @@ def house_index_patch(touched: DataFrame, blocks: DataFrame, objects: DataFrame)
     return Patch(["code"], touched.selectExpr("code"), rebuilt)
 
 
-def rebuild_causes(block_changes: Iterable[DataFrame], inheriting_anew: Iterable[DataFrame]) -> DataFrame:
-    """One row per ``code`` in any of the frames, with the ``cause`` to rebuild it: ``blocks``, else ``ancestor``."""
-    reasons = [changes.selectExpr("code", "true AS by_blocks") for changes in block_changes]
-    reasons += [heirs.selectExpr("code", "false AS by_blocks") for heirs in inheriting_anew]
+def rebuild_causes(block_changes: DataFrame | None, inheriting_anew: DataFrame | None) -> DataFrame:
+    """One row per ``code`` in either frame, with the ``cause`` to rebuild it: ``blocks``, else ``ancestor``."""
+    given = ((block_changes, True), (inheriting_anew, False))
+    reasons = (rows.selectExpr("code", f"{by_blocks} AS by_blocks") for rows, by_blocks in given if rows is not None)
     return aggregate(union_all(reasons), ["code"], cause="IF(any(by_blocks), 'blocks', 'ancestor')")
 
 
+def enormous_ranges(blocks: DataFrame) -> DataFrame:
+    """The valid ranges of ``ENORMOUS_HOUSES`` houses or more: ``(code, code_ext, token, houses)``."""
+    tokens = read_tokens(blocks.where(f"house_list RLIKE '-[0-9]{{{len(str(ENORMOUS_HOUSES - 1))}}}'"))
+    sized = tokens.selectExpr("code", "code_ext", "token", "(last_no - first_no) div step + 1 AS houses")
+    return sized.where(f"houses >= {ENORMOUS_HOUSES}")
+
+
 def overflowing_ranges(blocks: DataFrame) -> DataFrame:
     """The ranges that give no houses because a bound is beyond 32 bits: ``(code, code_ext, token)``."""
     return blocks.selectExpr("code", "code_ext", f"explode({notation.overflowing_ranges('house_list')}) AS token")

@@ -26,9 +26,14 @@ def last_loads(load_log: DataFrame) -> DataFrame:
     return last.selectExpr("feed", "last.*", "loads")
 
 
+def stored_versions(load_log: DataFrame) -> DataFrame:
+    """The ``stored_version`` that each ``feed`` loaded last."""
+    return last_loads(load_log).selectExpr("feed", "lm AS stored_version")
+
+
 def with_stored_version(rows: DataFrame, load_log: DataFrame) -> DataFrame:
     """Add the ``stored_version`` that each row's feed loaded last, if it ever loaded one."""
-    return lookup(rows, last_loads(load_log).selectExpr("feed", "lm AS stored_version"), ["feed"])
+    return lookup(rows, stored_versions(load_log), ["feed"])
 
 
 def gate(checks: DataFrame, load_log: DataFrame) -> DataFrame:

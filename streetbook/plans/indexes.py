@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streetbook.jobs import indexes
 from streetbook.jobs.masters import changes_of, sync_master
 from streetbook.operators.hierarchy import nearest_postcode
 from streetbook.operators.houses import list_houses, resolve_houses
+from streetbook.operators.masters import Snapshot
 from streetbook.operators.relational import lookup
 from streetbook.operators.rendering import join_lists
-from streetbook.runtime import concurrently
+from streetbook.runtime import concurrently, local_frame, map_concurrently, staged
 from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, KEYWORD_INDEX, OBJECTS
-from streetbook.sinks.store import Store
-from streetbook.sources.tables import InputTables
+from streetbook.sinks.store import Draft, Store
+from streetbook.sources.tables import RELEASES, InputTables
+
+_INDEXED = (HOUSE_BLOCKS, OBJECTS)
+_DRAIN_REPORT = {
+    "object_changes": changes_of(OBJECTS),
+    "block_changes": changes_of(HOUSE_BLOCKS),
+    "keyword_index": KEYWORD_INDEX.name,
+    "house_index": HOUSE_INDEX.name,
+}
 
 
 def keyword_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,27 +72,26 @@ def house_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the index of each street's houses by postcode, tax office and territory."""
     snapshot = InputTables(spark, data_dir).latest()
-    with Store.scratch(spark).update() as draft:
-        indexes.rebuild_house_index(draft, snapshot.blocks(), snapshot.objects())
+    with staged(spark, snapshot.blocks()) as blocks, Store.scratch(spark).update() as draft:
+        indexes.rebuild_house_index(draft, blocks, snapshot.objects())
     return join_lists(draft.read(HOUSE_INDEX.name))
 
 
+def _store_masters(draft: Draft, snapshot: Snapshot) -> list[DataFrame]:
+    return map_concurrently(draft.spark, lambda table: draft.replace(table.name, snapshot.master(table)), _INDEXED)
+
+
+def _merge_masters(draft: Draft, snapshot: Snapshot) -> None:
+    map_concurrently(draft.spark, lambda table: sync_master(draft, table, snapshot.master(table)), _INDEXED)
+
+
 def _patched_house_index(spark: SparkSession, data_dir: str, cascade: bool) -> DataFrame:
     """Index the previous release, merge the latest, patch the index, and add the ``cause`` of each rebuilt row."""
     tables, store = InputTables(spark, data_dir), Store.scratch(spark)
     with store.update() as draft:
-        blocks, objects = concurrently(
-            spark,
-            lambda: draft.replace(HOUSE_BLOCKS.name, tables.previous().blocks()),
-            lambda: draft.replace(OBJECTS.name, tables.previous().objects()),
-        )
-        indexes.rebuild_house_index(draft, blocks, objects)
+        indexes.rebuild_house_index(draft, *_store_masters(draft, tables.previous()))
     with store.update() as draft:
-        concurrently(
-            spark,
-            lambda: sync_master(draft, HOUSE_BLOCKS, tables.latest().blocks()),
-            lambda: sync_master(draft, OBJECTS, tables.latest().objects()),
-        )
+        _merge_masters(draft, tables.latest())
         indexes.refresh_house_index(draft, cascade)
     return lookup(join_lists(draft.read(HOUSE_INDEX.name)), draft.read(indexes.REBUILT_CODES), ["code"])
 
@@ -96,3 +106,30 @@ def house_index_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the previous release's house index, also passing changed postcodes down to the houses that inherit."""
     index = _patched_house_index(spark, data_dir, cascade=True)
     return index.selectExpr(*HOUSE_INDEX.columns, "coalesce(cause, 'none') AS cause")
+
+
+def change_log_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the two indexes fall behind in turn, and count the rows of both change logs and indexes around each drain.
+
+    The second release is merged while only the keyword index follows, the third while only the house index does, and
+    then the keyword index catches up. A change stays until both have had it. Superseded folders are freed at once.
+    """
+    tables, store, lines = InputTables(spark, data_dir), Store.scratch(spark, keep=1), []
+    with store.update() as draft:
+        blocks, objects = _store_masters(draft, tables.release(RELEASES[0]))
+        concurrently(
+            spark,
+            lambda: indexes.rebuild_keyword_index(draft, objects),
+            lambda: indexes.rebuild_house_index(draft, blocks, objects),
+        )
+    keywords, houses = indexes.refresh_keyword_index, partial(indexes.refresh_house_index, cascade=True)
+    for stage, (release, catch_up) in enumerate([(RELEASES[1], keywords), (RELEASES[2], houses), (None, keywords)], 1):
+        with store.update() as before:
+            if release:
+                _merge_masters(before, tables.release(release))
+            catch_up(before)
+        with store.update() as after:
+            indexes.drain_changes(after)
+        lines += [(stage, label, before.count(name), after.count(name)) for label, name in _DRAIN_REPORT.items()]
+    report = local_frame(spark, "stage bigint, table_name string, rows_before bigint, rows_after bigint", lines)
+    return report.selectExpr("int(stage) AS stage", "* EXCEPT (stage)")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from streetbook.jobs.ingest import ingest_summary
 from streetbook.operators.rendering import join_lists
 from streetbook.schema import HOUSE_INDEX
 from streetbook.sinks.store import Edition, Store
-from streetbook.sources.tables import InputTables
+from streetbook.sources.tables import RELEASES, InputTables
 from streetbook.streaming import classifier, traffic, watch
 
 
@@ -33,7 +34,8 @@ def stream_objects_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_house_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the house index up to date from a stream of block upserts."""
-    return join_lists(_caught_up(spark, data_dir, watch.house_index).read(HOUSE_INDEX.name))
+    edition = _caught_up(spark, data_dir, partial(watch.house_index, release=RELEASES[-1]))
+    return join_lists(edition.read(HOUSE_INDEX.name))
 
 
 def stream_version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +51,4 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check typed addresses as they arrive, and count the verdicts per day and region."""
-    return _caught_up(spark, data_dir, watch.entry_checks).read(traffic.VERDICT_COUNTS)
+    return _caught_up(spark, data_dir, partial(watch.entry_checks, release=RELEASES[-1])).read(traffic.VERDICT_COUNTS)

@@ -2,7 +2,7 @@
 
 Spark writes every table into a new folder, and one small manifest, written last, names the folders that make up
 an *edition*. Readers follow the newest manifest, so they never see a load that is under way or that was given up.
-Nothing is changed in place or deleted, and earlier editions stay readable.
+Nothing is changed in place, and earlier editions stay readable until their folders are freed.
 """
 
 from __future__ import annotations
@@ -13,33 +13,56 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from streetbook.filesystem import FileSystem
+from streetbook.operators.branches import in_code_order
 from streetbook.operators.changes import Patch
 from streetbook.operators.relational import lacking_key, union_all
-from streetbook.runtime import scratch_dir, write_measured
+from streetbook.runtime import concurrently, scratch_dir, write_measured
+
+# Appended rows are stored with the number of their append, counted from 1 in each table.
+BATCH_NO = "store_batch_no"
+
+_MOST_PARTS = 16
 
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer changed what this one had read, so nothing was published."""
 
 
+class _Part(NamedTuple):
+    """A folder of rows, which holds the appends from ``first_batch`` to ``last_batch``."""
+
+    folder: str
+    rows: int
+    first_batch: int = 0
+    last_batch: int = 0
+
+
 @dataclass(frozen=True)
 class _Stored:
-    """Where a table lies: the folders of its ``parts``, and at most one ``overlay`` of patches made since."""
+    """Where a table lies: its ``parts``, and at most one ``overlay`` of patches made since."""
 
     schema: dict[str, Any]
-    parts: Sequence[str]
-    rows: int
+    parts: Sequence[_Part]
+    batches: int = 0
     overlay: str | None = None
     overlay_keys: Sequence[str] = ()
     overlay_rows_written: int = 0
     patched_rows: int | None = None
 
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> _Stored:
+        return cls(**entry | {"parts": [_Part(*part) for part in entry["parts"]]})
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
+
 
 class Edition:
     """The tables of a store at one moment, with the ``marks`` in which jobs note how far they have come."""
@@ -49,7 +72,7 @@ class Edition:
         self.spark = store.spark
         self.number = number
         self.marks: dict[str, Any] = manifest["marks"]
-        self._tables = {name: _Stored(**entry) for name, entry in manifest["tables"].items()}
+        self._tables = {name: _Stored.from_json(entry) for name, entry in manifest["tables"].items()}
         self._exports: dict[str, str] = manifest["exports"]
 
     def __contains__(self, name: str) -> bool:
@@ -65,8 +88,9 @@ class Edition:
 
     def folders(self) -> set[str]:
         """The folders, relative to the store, that this edition needs."""
-        tables = {folder for stored in self._tables.values() for folder in (*stored.parts, stored.overlay) if folder}
-        return tables | set(self._exports.values())
+        parts = {part.folder for stored in self._tables.values() for part in stored.parts}
+        overlays = {stored.overlay for stored in self._tables.values() if stored.overlay}
+        return parts | overlays | set(self._exports.values())
 
     def read(self, name: str) -> DataFrame:
         """A table with its patches applied."""
@@ -89,9 +113,10 @@ class Edition:
             self._tables[name] = stored = replace(stored, patched_rows=self.read(name).count())
         return stored.patched_rows
 
-    def _scan(self, stored: _Stored, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.store.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(stored.schema)).parquet(*paths)
+    def _scan(self, stored: _Stored, parts: Sequence[_Part], numbered: bool = False) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        reader = self.spark.read.schema(schema.add(BATCH_NO, "long") if numbered else schema)
+        return reader.parquet(*(f"{self.store.root}/{part.folder}" for part in parts))
 
     def _overlay(self, stored: _Stored) -> DataFrame:
         schema = StructType.fromJson(stored.schema).add("evicts", "boolean")
@@ -102,32 +127,44 @@ class Draft(Edition):
     """The next edition while it is being written. Threads may write different tables at the same time."""
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """Make ``rows`` the whole table, and return them as stored.
+
+        A table with a ``code`` that turns out to need several files is laid out by ranges of codes.
+        """
         folder, measures = self._write(name, rows)
-        self._tables[name] = _Stored(rows.schema.jsonValue(), [folder], measures["rows"])
+        self._tables[name] = _Stored(rows.schema.jsonValue(), [_Part(folder, measures["rows"])])
+        files = 1 + self.store.files.size(f"{self.store.root}/{folder}") // self.store.file_bytes
+        if files > 1 and "code" in rows.columns:
+            ordered, _ = self._write(name, in_code_order(self.read(name), files))
+            self._tables[name] = _Stored(rows.schema.jsonValue(), [_Part(ordered, measures["rows"])])
+            self.store.free([f"{self.store.root}/{folder}"])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table that is never patched, and return them as stored. New columns widen the table."""
+        """Add ``rows`` to a table that is never patched, and return them as stored. New columns widen the table.
+
+        Small earlier appends are merged now and then, so a table never lies in more than a few folders.
+        """
         return self.append_measured(name, rows)[0]
 
     def append_measured(self, name: str, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
         """Like :meth:`append`, also returning the number of ``rows`` and aggregates taken during the write."""
-        stored = self._tables.get(name, _Stored(StructType().jsonValue(), [], 0))
+        stored = self._tables.get(name, _Stored(StructType().jsonValue(), []))
         if stored.overlay is not None:
             raise ValueError(f"{name} is a patched table and can't be appended to")
-        folder, measures = self._write(name, rows, **aggregates)
-        known = StructType.fromJson(stored.schema)
+        parts, batch = self._compacted(name, stored), stored.batches + 1
+        folder, measures = self._write(name, rows.selectExpr("*", f"{batch}L AS {BATCH_NO}"), **aggregates)
+        known, added = StructType.fromJson(stored.schema), _Part(folder, measures["rows"], batch, batch)
         schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-        self._tables[name] = _Stored(schema.jsonValue(), [*stored.parts, folder], stored.rows + measures["rows"])
-        return self._scan(self._tables[name], [folder]), measures
+        self._tables[name] = _Stored(schema.jsonValue(), [*parts, added], batch)
+        return self._scan(self._tables[name], [added]), measures
 
-    def patch(self, name: str, patch: Patch, growth: int | None = None) -> None:
+    def patch(self, name: str, patch: Patch, evicted: int | DataFrame | None = None) -> None:
         """Replace the rows under some keys without writing the others again.
 
         Patches gather in the overlay. Once writing overlays has cost as many rows as the table has, the table
-        itself is rewritten instead, which keeps both the writes and the readers' anti join small. A caller who
-        knows by how many rows the table grows can say so, which saves counting them later.
+        itself is rewritten instead, which keeps both the writes and the readers' anti join small. A caller who has
+        the ``evicted`` rows or their number at hand can pass them, which saves counting the whole table later.
         """
         stored = self._tables.get(name)
         if stored is None:
@@ -136,16 +173,23 @@ class Draft(Edition):
         if stored.overlay_rows_written >= stored.rows or list(stored.overlay_keys) not in ([], list(patch.keys)):
             self.replace(name, patch.apply(self.read(name)))
             return
-        layers = [patch.rows.selectExpr("*", "false AS evicts"), patch.touched.selectExpr("*", "true AS evicts")]
+        layers = [
+            patch.rows.selectExpr("*", "false AS evicts", "true AS is_added"),
+            patch.touched.selectExpr("*", "true AS evicts"),
+        ]
         if stored.overlay is not None:
             layers.append(lacking_key(self._overlay(stored), patch.touched, patch.keys))
-        folder, measures = self._write(name, union_all(layers))
+        (folder, measures), evicted = concurrently(
+            self.spark,
+            lambda: self._write(name, union_all(layers), added="count(is_added)"),
+            lambda: evicted.count() if isinstance(evicted, DataFrame) else evicted,
+        )
         self._tables[name] = replace(
             stored,
             overlay=folder,
             overlay_keys=patch.keys,
             overlay_rows_written=stored.overlay_rows_written + measures["rows"],
-            patched_rows=None if growth is None else self.count(name) + growth,
+            patched_rows=None if evicted is None else self.count(name) + measures["added"] - evicted,
         )
 
     def replace_export(self, name: str, write: Callable[[str], None]) -> None:
@@ -154,27 +198,49 @@ class Draft(Edition):
         write(f"{self.store.root}/{folder}")
         self._exports[name] = folder
 
-    def consume(self, name: str, reader: str) -> list[DataFrame]:
-        """The appends to a table that ``reader`` hasn't had yet, oldest first. They count as read once published."""
+    def consume(self, name: str, reader: str) -> DataFrame | None:
+        """The appends that ``reader`` hasn't had yet, if any, with ``BATCH_NO``. They count as read once published."""
+        stored, read = self._tables.get(name), self._batches_read(name, reader)
+        if stored is None or stored.batches == read:
+            return None
+        self.marks[f"{name} read by {reader}"] = stored.batches
+        unread = [part for part in stored.parts if part.last_batch > read]
+        return self._scan(stored, unread, numbered=True).where(f"{BATCH_NO} > {read}")
+
+    def drain(self, name: str, readers: Sequence[str]) -> None:
+        """Drop the appends to a table that all its ``readers`` have consumed."""
         stored = self._tables.get(name)
         if stored is None:
-            return []
-        mark = f"{name} read by {reader}"
-        unread = stored.parts[self.marks.get(mark, 0) :]
-        self.marks[mark] = len(stored.parts)
-        return [self._scan(stored, [folder]) for folder in unread]
+            return
+        read = min((self._batches_read(name, reader) for reader in readers), default=stored.batches)
+        parts = [part for part in stored.parts if part.last_batch > read]
+        if parts and parts[0].first_batch <= read:
+            unread = self._scan(stored, parts[:1], numbered=True).where(f"{BATCH_NO} > {read}")
+            folder, measures = self._write(name, unread)
+            parts[0] = _Part(folder, measures["rows"], read + 1, parts[0].last_batch)
+        self._tables[name] = replace(stored, parts=parts)
 
     def publish(self) -> None:
         """Make everything written to this draft visible at once."""
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         manifest = json.dumps({"marks": self.marks, "tables": tables, "exports": self._exports})
-        try:
-            self.store.files.create(self.store.manifest_path(self.number), manifest.encode())
-        except FileExistsError as error:
-            raise ConcurrentUpdate(f"edition {self.number} of {self.store.root} exists already") from error
+        self.store.add_edition(self.number, manifest)
+
+    def _batches_read(self, name: str, reader: str) -> int:
+        return self.marks.get(f"{name} read by {reader}", 0)
+
+    def _compacted(self, name: str, stored: _Stored) -> Sequence[_Part]:
+        """Make room for a part by merging the newest ones, up to one that is much larger than all of them."""
+        if len(stored.parts) < _MOST_PARTS:
+            return stored.parts
+        kept, merged = list(stored.parts[:-2]), list(stored.parts[-2:])
+        while kept and kept[-1].rows <= 2 * sum(part.rows for part in merged):
+            merged.insert(0, kept.pop())
+        folder, measures = self._write(name, self._scan(stored, merged, numbered=True).hint("rebalance"))
+        return [*kept, _Part(folder, measures["rows"], merged[0].first_batch, merged[-1].last_batch)]
 
     def _new_folder(self, name: str) -> str:
-        return f"data/{self.number:08d}-{re.sub('[^A-Za-z0-9]', '_', name)[:64]}-{uuid.uuid4().hex}"
+        return self.store.new_folder(f"{self.number:08d}-{re.sub('[^A-Za-z0-9]', '_', name)[:64]}")
 
     def _write(self, name: str, rows: DataFrame, **aggregates: str) -> tuple[str, dict[str, Any]]:
         folder = self._new_folder(name)
@@ -182,21 +248,24 @@ class Draft(Edition):
 
 
 class Store:
-    """A folder of editions, numbered from 1. It is made by the first write and takes one writer at a time."""
+    """A folder of editions, numbered from 1. It is made by the first write and takes one writer at a time.
+
+    With ``keep``, each new edition frees what this object wrote and that many newest editions don't need.
+    ``file_bytes`` is the size of the files into which a large table is laid out.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None, file_bytes: int = 128 << 20) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
-        self._newest_seen = 0
+        self.keep = keep
+        self.file_bytes = file_bytes
+        self._made: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
+    def scratch(cls, spark: SparkSession, keep: int | None = None) -> Store:
         """An empty store that lasts as long as the application."""
-        return cls(spark, scratch_dir(spark, "store"))
-
-    def manifest_path(self, number: int) -> str:
-        return f"{self.root}/editions/{number:08d}.json"
+        return cls(spark, scratch_dir(spark, "store"), keep)
 
     def edition(self, number: int | None = None) -> Edition:
         """The edition of that number, by default the newest. Edition 0 is the empty store."""
@@ -227,18 +296,37 @@ class Store:
         finished = [name for name in self.files.list_names(f"{self.root}/data") if int(name.split("-")[0]) <= newest]
         return [f"{self.root}/data/{name}" for name in finished if f"data/{name}" not in needed]
 
+    def new_folder(self, label: str) -> str:
+        """Name a folder for a draft to write, relative to the store."""
+        folder = f"data/{label}-{uuid.uuid4().hex}"
+        self._made.add(f"{self.root}/{folder}")
+        return folder
+
+    def add_edition(self, number: int, manifest: str) -> None:
+        """Publish a draft's manifest, unless another writer has come first."""
+        try:
+            if self._newest() >= number:
+                raise FileExistsError(number)
+            self.files.create(self._manifest_path(number), manifest.encode())
+        except FileExistsError as error:
+            raise ConcurrentUpdate(f"edition {number} of {self.root} exists already") from error
+        self._made.add(self._manifest_path(number))
+        if self.keep:
+            self.free([self._manifest_path(number - self.keep), *self.unused_folders(self.keep)])
+
+    def free(self, paths: Sequence[str]) -> None:
+        """Delete those of the paths that this object made. What earlier runs wrote is left to housekeeping."""
+        for path in self._made.intersection(paths):
+            self.files.delete(path)
+            self._made.remove(path)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/editions/{number:08d}.json"
+
     def _manifest(self, number: int) -> dict[str, Any]:
         if not number:
             return {"marks": {}, "tables": {}, "exports": {}}
-        return json.loads(self.files.read_text(self.manifest_path(number)))
+        return json.loads(self.files.read_text(self._manifest_path(number)))
 
     def _newest(self) -> int:
-        """Numbers have no gaps, so widening and narrowing steps find the last without listing them all."""
-        newest, step = self._newest_seen, 1
-        while step:
-            if self.files.exists(self.manifest_path(newest + step)):
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        self._newest_seen = newest
-        return newest
+        return int((self.files.last_name(f"{self.root}/editions", ".json") or "0").removesuffix(".json"))

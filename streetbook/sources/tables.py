@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetbook.filesystem import escape_glob
 from streetbook.operators.masters import Snapshot
 
 # The releases in the raw tables, with the day on which each came into force.
@@ -46,7 +46,7 @@ class InputTables:
     def stream(self, table: str, batch_bytes: int = 64 << 30) -> DataFrame:
         """The table as a stream of its files, about ``batch_bytes`` at a time."""
         # A stream takes a plain path for a folder; a pattern also lets the table be a single file.
-        pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(self.folder)) + f"/{{{table}}}.parquet"
+        pattern = f"{escape_glob(str(self.folder))}/{{{table}}}.parquet"
         return self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     def release(self, *numbers: int) -> Snapshot:
@@ -54,12 +54,17 @@ class InputTables:
         wanted = f"release_no IN ({', '.join(map(str, numbers))})"
         return Snapshot(lambda name: self.read(f"raw_{name}").where(wanted))
 
+    def newest_release(self, *raw_tables: str) -> int:
+        """The number of the newest release that has reached each of the raw tables that has rows; 0 if none has."""
+        arrived = (self.read(f"raw_{name}").selectExpr("max(release_no)").first()[0] for name in raw_tables)
+        return min((number for number in arrived if number is not None), default=0)
+
     def latest(self) -> Snapshot:
-        """The newest release."""
+        """The last of ``RELEASES``, which the queries are about."""
         return self.release(RELEASES[-1])
 
     def previous(self) -> Snapshot:
-        """The release before the newest."""
+        """The release before :meth:`latest`."""
         return self.release(RELEASES[-2])
 
     def every_release(self) -> Snapshot:

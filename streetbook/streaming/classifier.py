@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from streetbook.jobs.indexes import patch_house_index
 from streetbook.jobs.ingest import ingest_archives
 from streetbook.jobs.masters import rejects_of
+from streetbook.operators.branches import Branches
 from streetbook.operators.changes import touched_keys, upsert
-from streetbook.operators.houses import house_index_patch
 from streetbook.operators.masters import Intake, object_sources
 from streetbook.operators.relational import aggregate, having_key, nulls_last
-from streetbook.runtime import concurrently
-from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, OBJECTS
+from streetbook.runtime import concurrently, staged
+from streetbook.schema import HOUSE_BLOCKS, OBJECTS
 from streetbook.sinks.store import Draft, Edition, Store
 from streetbook.streaming.runner import run_into_store
 
@@ -33,7 +36,8 @@ def _upsert_releases(draft: Draft, intake: Intake) -> None:
     )
     touched = touched_keys(rows, table.keys)
     if table.name in draft:
-        rows = rows.unionByName(having_key(draft.read(table.name), touched, table.keys))
+        stored = Branches.around(touched).within(draft.read(table.name))
+        rows = rows.unionByName(having_key(stored, touched, table.keys))
     newest = f"min(struct(-bigint(last_release), {nulls_last(table.payload)} AS payload)).payload"
     merged = aggregate(
         rows, table.keys, newest=newest, first_release="min(first_release)", last_release="max(last_release)"
@@ -64,13 +68,18 @@ def streamed_objects(edition: Edition) -> DataFrame:
     return objects.withColumn("live", objects.last_release == newest)
 
 
-def stream_house_index(houses: DataFrame, objects: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert arriving blocks, and rebuild the house index for just the codes that each batch touches."""
+def stream_house_index(
+    houses: DataFrame, objects: Callable[[], DataFrame], store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Upsert arriving blocks, and rebuild the house index for just the codes that each batch touches.
+
+    ``objects`` gives each batch the stored table from which postcodes are inherited.
+    """
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         intake = Intake(HOUSE_BLOCKS, rows)
         _upsert_releases(draft, intake)
-        blocks = draft.read(HOUSE_BLOCKS.name).selectExpr(*HOUSE_BLOCKS.columns)
-        draft.patch(HOUSE_INDEX.name, house_index_patch(touched_keys(intake.accepted(), ["code"]), blocks, objects))
+        with staged(draft.spark, touched_keys(intake.accepted(), ["code"])) as touched:
+            patch_house_index(draft, touched, objects())
 
     return run_into_store(houses, store, "house_index", apply, every)

@@ -5,18 +5,19 @@ Rows that were delivered twice are dropped by Spark's own state, which is keyed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from streetbook.functions.responses import OFFERS_SNAPSHOT
 from streetbook.functions.times import utc_date
+from streetbook.operators.branches import Branches
 from streetbook.operators.changes import Patch, upsert
 from streetbook.operators.entries import check_entries, normalise_entries
-from streetbook.operators.polling import daily_health, read_responses, with_stored_version
-from streetbook.operators.relational import aggregate, having_key
-from streetbook.runtime import concurrently
+from streetbook.operators.polling import daily_health, read_responses, stored_versions
+from streetbook.operators.relational import aggregate, having_key, lookup
+from streetbook.runtime import concurrently, materialize
 from streetbook.sinks.store import Draft, Store
 from streetbook.streaming.runner import run_into_store
 
@@ -35,6 +36,7 @@ def stream_feed_states(
     fetches: DataFrame, load_log: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Record each fetch once, and keep per feed the version on offer and whether it is due to be loaded."""
+    loaded = materialize(stored_versions(load_log))
 
     def apply(draft: Draft, checks: DataFrame) -> None:
         rows = checks.selectExpr(
@@ -52,7 +54,7 @@ def stream_feed_states(
             last_checked_at="max(last_checked_at)",
             offer="max(offer)",
         )
-        states = with_stored_version(feeds, load_log).selectExpr(
+        states = lookup(feeds, loaded, ["feed"]).selectExpr(
             *feeds.columns, "offer IS NOT NULL AND NOT offer.version <=> stored_version AS load_due"
         )
         concurrently(
@@ -77,16 +79,16 @@ def stream_fetch_health(fetches: DataFrame, store: Store, every: str | None = No
 
 
 def stream_entry_checks(
-    entries: DataFrame, resolved: DataFrame, store: Store, every: str | None = None
+    entries: DataFrame, resolved: Callable[[], DataFrame], store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append each entry with its verdict, and count the verdicts per day and region.
 
-    ``resolved`` is a stored table of house sets. Each batch shuffles only those of the streets that it names.
+    ``resolved`` gives each batch a stored table of house sets, of which it reads the branches that it names.
     """
     keys = ["entry_day", "region_code", "verdict"]
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        named = having_key(resolved, rows.selectExpr("code").distinct(), ["code"])
+        named = having_key(Branches.around(rows).within(resolved()), rows.selectExpr("code").distinct(), ["code"])
         checked = draft.append(CHECKED_ENTRIES, check_entries(rows, named))
         ones = checked.selectExpr(f"{utc_date('entered_at')} AS entry_day", "region_code", "verdict", "1L AS entries")
         # The region may be null, which no join matches, so whole days are recounted and replaced.

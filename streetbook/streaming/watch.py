@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from streetbook.operators.branches import in_code_order
 from streetbook.operators.houses import resolve_sets
-from streetbook.runtime import materialize
+from streetbook.operators.masters import Snapshot
+from streetbook.runtime import scratch_dir, task_count
 from streetbook.sinks.store import Store
 from streetbook.sources.tables import InputTables
 from streetbook.streaming import classifier, traffic
 
 
+def _following(
+    tables: InputTables, release: int | None, derive: Callable[[Snapshot], DataFrame], *raw_tables: str
+) -> Callable[[], DataFrame]:
+    """A source of a table derived from a release, by default the newest. It is made anew when raw files arrive."""
+    path, stored, seen = scratch_dir(tables.spark, "release"), None, None
+
+    def current() -> DataFrame:
+        nonlocal stored, seen
+        files = {path for name in raw_tables for path in tables.read(f"raw_{name}").inputFiles()}
+        if files != seen:
+            derived = derive(tables.release(release or tables.newest_release(*raw_tables)))
+            in_code_order(derived, task_count(tables.spark)).write.parquet(path, "overwrite")
+            stored, seen = tables.spark.read.schema(derived.schema).parquet(path), files
+        return stored
+
+    return current
+
+
 def archives(tables: InputTables, store: Store, every: str | None = None) -> StreamingQuery:
     """Ingest delivered dBASE files."""
     return classifier.stream_archives(tables.stream("archive_files"), store, every)
@@ -21,10 +44,12 @@ def objects(tables: InputTables, store: Store, every: str | None = None) -> Stre
     return classifier.stream_objects(tables.stream("raw_places"), tables.stream("raw_streets"), store, every)
 
 
-def house_index(tables: InputTables, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert raw blocks and index them with the latest release's objects."""
-    latest_objects = materialize(tables.latest().objects())
-    return classifier.stream_house_index(tables.stream("raw_houses"), latest_objects, store, every)
+def house_index(
+    tables: InputTables, store: Store, every: str | None = None, release: int | None = None
+) -> StreamingQuery:
+    """Upsert raw blocks, and index each batch's with the objects of ``release``, by default the newest at that time."""
+    donors = _following(tables, release, Snapshot.objects, "places", "streets")
+    return classifier.stream_house_index(tables.stream("raw_houses"), donors, store, every)
 
 
 def feed_states(tables: InputTables, store: Store, every: str | None = None) -> StreamingQuery:
@@ -37,9 +62,15 @@ def fetch_health(tables: InputTables, store: Store, every: str | None = None) ->
     return traffic.stream_fetch_health(tables.stream("fetches"), store, every)
 
 
-def entry_checks(tables: InputTables, store: Store, every: str | None = None) -> StreamingQuery:
-    """Check typed addresses against the latest release's houses."""
-    resolved = materialize(resolve_sets(tables.latest().blocks(), tables.latest().objects()))
+def entry_checks(
+    tables: InputTables, store: Store, every: str | None = None, release: int | None = None
+) -> StreamingQuery:
+    """Check typed addresses against the houses of ``release``, by default the newest when they arrive."""
+
+    def houses(snapshot: Snapshot) -> DataFrame:
+        return resolve_sets(snapshot.blocks(), snapshot.objects())
+
+    resolved = _following(tables, release, houses, "places", "streets", "houses")
     return traffic.stream_entry_checks(tables.stream("address_entries"), resolved, store, every)
 
 

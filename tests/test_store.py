@@ -73,13 +73,49 @@ def test_patches_pile_up_and_are_folded_in_without_changing_the_table(spark, sto
 def test_appends_widen_the_table_and_reach_each_reader_once(spark, store):
     with store.update() as draft:
         draft.append("log", frame(spark, "key int", [(1,)]))
-        assert len(draft.consume("log", "early")) == 1
+        assert_same_rows(draft.consume("log", "early"), [(1, 1)])
     with store.update() as draft:
         draft.append("log", frame(spark, PAIRS, [(2, 2)]))
-        assert [len(draft.consume("log", reader)) for reader in ("early", "early", "late")] == [1, 0, 2]
+        assert_same_rows(draft.consume("log", "early"), [(2, 2, 2)])
+        assert draft.consume("log", "early") is None
+        assert_same_rows(draft.consume("log", "late"), [(1, None, 1), (2, 2, 2)])
     assert_same_rows(store.read("log"), [(1, None), (2, 2)])
 
 
+def test_a_long_log_stays_in_few_files_and_a_late_reader_misses_nothing(spark, tmp_path):
+    store, files = Store(spark, str(tmp_path), keep=1), []
+    for batch in range(1, 41):
+        with store.update() as draft:
+            draft.append("log", frame(spark, "key int", [(batch,)]))
+            draft.consume("log", "prompt")
+            if batch == 5:
+                draft.consume("log", "late")
+        files.append(sum(path.is_file() for path in tmp_path.rglob("*")))
+    assert len(draft.folders()) <= 16 and max(files[20:]) <= max(files[:20])
+    assert_same_rows(store.read("log"), zip(range(1, 41)))
+
+    with pytest.raises(ZeroDivisionError), store.update() as draft:
+        draft.drain("log", ["prompt"])
+        draft.marks["done"] = 1 / 0
+    with store.update() as draft:
+        draft.drain("log", ["prompt", "late"])
+    assert store.edition().count("log") == 35
+    with store.update() as draft:
+        assert_same_rows(draft.consume("log", "late").select("key"), zip(range(6, 41)))
+        draft.drain("log", ["prompt", "late"])
+    assert store.read("log").isEmpty() and not list((tmp_path / "data").iterdir())
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_not_deleted(spark, store):
+    later = Store(spark, store.root, keep=1)
+    for writer in (store, later, later, later):
+        with writer.update() as draft:
+            draft.replace("pairs", frame(spark, PAIRS, [(draft.number, 0)]))
+    assert_same_rows(store.edition(1).read("pairs"), [(1, 0)])
+    assert_same_rows(store.read("pairs"), [(4, 0)])
+    assert len(store.unused_folders(1)) == 1
+
+
 def test_rejected_rows_are_kept_with_reasons(spark, store):
     code = "5000100200000010001"
     raw = [(code, "2", "", "", "", 3), (code, "1-99999999999", "", "", "", 3), (None, "3", "", "", "", 3)]
@@ -131,3 +167,32 @@ def test_a_release_enters_the_change_feed_once(store, tables):
         with store.update() as draft:
             feed = publish_change_feed(draft, tables.every_release().intake(OBJECTS), releases)
     assert_same_rows(feed, run_sql(tables.folder, masters_sql.OBJECT_CHANGE_FEED))
+
+
+def test_a_patch_keeps_the_lists_of_overflowing_and_enormous_ranges_up_to_date(spark, store, caplog):
+    def blocks(*lists):
+        return frame(spark, HOUSE_BLOCKS.ddl, [(f"5{n}", "1", text, None, None, None) for n, text in enumerate(lists)])
+
+    with store.update() as draft:
+        objects = draft.replace(OBJECTS.name, frame(spark, OBJECTS.ddl, []))
+        indexes.rebuild_house_index(draft, draft.replace(HOUSE_BLOCKS.name, blocks("1-9999999999", "2")), objects)
+        sync_master(draft, HOUSE_BLOCKS, blocks("1", "2-9999999999,1-100000"))
+        indexes.refresh_house_index(draft)
+    assert_same_rows(store.read(rejects_of(HOUSE_INDEX)), [("51", "1", "2-9999999999")])
+    assert_same_rows(store.read(indexes.ENORMOUS_RANGES), [("51", "1", "1-100000", 100_000)])
+    assert_same_rows(store.read(HOUSE_INDEX.name).selectExpr("code", "size(houses)"), [("50", 1), ("51", 100_000)])
+    assert "1 ranges have 100000 houses or more" in caplog.text
+
+
+def test_a_late_cascade_mends_a_postcode_that_was_inherited_in_between(spark, store):
+    def merge(draft, postcode, houses):
+        sync_master(draft, OBJECTS, frame(spark, OBJECTS.ddl, [("50", "00", "", "", postcode, None, None, 0)]))
+        sync_master(draft, HOUSE_BLOCKS, frame(spark, HOUSE_BLOCKS.ddl, [("50001", "1", houses, None, None, None)]))
+
+    with store.update() as draft:
+        for table in (OBJECTS, HOUSE_BLOCKS):
+            draft.replace(table.name, frame(spark, table.ddl, []))
+        for postcode, houses, cascade in (("140000", "1", True), ("140999", "2", False), ("140000", "2", True)):
+            merge(draft, postcode, houses)
+            indexes.refresh_house_index(draft, cascade)
+            assert_same_rows(draft.read(HOUSE_INDEX.name), [("50001", postcode, None, None, [houses])])

@@ -1,6 +1,7 @@
 """Streams give the same tables however their rows are ordered, batched, repeated or interrupted."""
 
 import random
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,10 @@ from streetbook.operators.rendering import join_lists
 from streetbook.plans import streams_sql
 from streetbook.runtime import materialize
 from streetbook.schema import OBJECTS
-from streetbook.sinks.store import Draft
-from streetbook.sources.tables import InputTables
-from streetbook.streaming import classifier, traffic
-from tests import brute_force
+from streetbook.sinks.store import Draft, Store
+from streetbook.sources.tables import SCHEMAS, InputTables
+from streetbook.streaming import classifier, traffic, watch
+from tests import brute_force, made_up
 from tests.helpers import assert_same_rows, read_rows, run_sql
 
 
@@ -71,7 +72,7 @@ def test_objects(deliver, store, static):
 
 def test_house_index(deliver, store, static):
     objects = materialize(static.latest().objects())
-    deliver(lambda houses: classifier.stream_house_index(houses, objects, store), "raw_houses")
+    deliver(lambda houses: classifier.stream_house_index(houses, lambda: objects, store), "raw_houses")
     assert_same_rows(join_lists(store.read("house_index")), run_sql(static.folder, streams_sql.STREAM_HOUSE_INDEX))
 
 
@@ -91,6 +92,36 @@ def test_fetch_health(deliver, store, static):
 
 def test_entry_checks(deliver, store, static):
     houses = materialize(resolve_sets(static.latest().blocks(), static.latest().objects()))
-    deliver(lambda entries: traffic.stream_entry_checks(entries, houses, store), "address_entries")
+    deliver(lambda entries: traffic.stream_entry_checks(entries, lambda: houses, store), "address_entries")
     assert_same_rows(store.read(traffic.VERDICT_COUNTS), run_sql(static.folder, streams_sql.STREAM_ENTRY_CHECK))
     assert_same_rows(store.read(traffic.CHECKED_ENTRIES).select("entry_id"), static.entries())
+
+
+def test_running_watches_pick_up_a_new_release(spark, tmp_path):
+    def arrive(release, postcode):
+        rows = {
+            "raw_places": [("5000000000000", "Северная", "обл", postcode, "", "", "0", release)],
+            "raw_streets": [],
+            "raw_houses": [("5000000000000000001", "1", "", "", "", release)],
+            "address_entries": [(release, datetime(2024, 1, 1, tzinfo=UTC), "50", "5000000000000", "1", "", "")],
+        }
+        for name, own in rows.items():
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(made_up.arrow_table(SCHEMAS[name], own), tmp_path / "unfinished")
+            (tmp_path / "unfinished").rename(tmp_path / f"{name}.parquet" / f"{release}.parquet")
+
+    tables = InputTables(spark, str(tmp_path))
+    index, checks = (Store(spark, str(tmp_path / name)) for name in ("index", "checks"))
+    arrive(3, "140003")
+    running = [watch.house_index(tables, index, "1 second"), watch.entry_checks(tables, checks, "1 second")]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        arrive(4, "140004")
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert_same_rows(index.read("house_index").select("idx"), [("140004",)])
+    assert_same_rows(checks.read(traffic.CHECKED_ENTRIES).select("entry_id", "idx"), [(3, "140003"), (4, "140004")])
