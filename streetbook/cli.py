@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from streetbook import plans
 from streetbook.filesystem import FileSystem
 from streetbook.functions.codes import IS_CURRENT
-from streetbook.jobs.masters import ChangeCounts, rejects_of
+from streetbook.jobs.database_refresh import refresh_database
+from streetbook.jobs.masters import ChangeCounts, record_rejects
 from streetbook.jobs.publishing import publish, synchronise
 from streetbook.jobs.refresh import LOADED_VERSION, Download, load_snapshot, refresh
 from streetbook.operators import postal
+from streetbook.operators.deliveries import FIELDS, FileNames
 from streetbook.operators.hierarchy import full_addresses
 from streetbook.operators.houses import indexed_sets, resolve_sets
 from streetbook.operators.rendering import join_lists
-from streetbook.runtime import open_session, write_measured
+from streetbook.runtime import map_concurrently, open_session, write_measured
 from streetbook.schema import HOUSE_BLOCKS, HOUSE_INDEX, MASTERS, OBJECTS, PUBLISHED
 from streetbook.sinks.database import Database
 from streetbook.sinks.exports import write_bulk_text, write_partitioned
@@ -49,6 +51,12 @@ def _report(content: object) -> None:
     print(json.dumps(content, indent=2, ensure_ascii=False))
 
 
+def _download(spark: SparkSession, options: argparse.Namespace) -> Download:
+    headers = FileSystem(spark, options.headers).read_text(options.headers)
+    names = FileNames(**{table: getattr(options, f"{table}_file") for table in FIELDS})
+    return Download(list_files(spark, options.snapshot, options.volumes), headers, socket.gethostname(), names=names)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load an unpacked snapshot into a store if its version is new."""
     store = Store(spark, options.store)
@@ -59,9 +67,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
             if counts.deleted - counts.inserted > options.max_shrinkage * stored.count(name):
                 raise SystemExit(f"{name} would shrink by {counts.deleted - counts.inserted} rows; nothing was loaded")
 
-    headers = FileSystem(spark, options.headers).read_text(options.headers)
-    download = Download(list_files(spark, options.snapshot, options.volumes), headers, socket.gethostname())
-    report = refresh(store, download, force=options.force, cascade=options.cascade, approve=guard)
+    report = refresh(store, _download(spark, options), force=options.force, cascade=options.cascade, approve=guard)
+    _report(asdict(report))
+    return int(report.outcome == "failed")
+
+
+def _refresh_database(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load an unpacked snapshot straight into the database that the spark.streetbook.jdbc.* settings name."""
+    report = refresh_database(Database.from_settings(spark), _download(spark, options), faults_path=options.faults)
     _report(asdict(report))
     return int(report.outcome == "failed")
 
@@ -74,16 +87,15 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     with Store(spark, options.store).update() as draft:
         version = f"release {options.release}"
         changes = load_snapshot(draft, snapshot, version, force=options.force, cascade=options.cascade)
-        for table in MASTERS:
-            draft.replace(rejects_of(table), snapshot.intake(table).malformed())
+        map_concurrently(spark, lambda table: record_rejects(draft, snapshot.intake(table)), MASTERS)
     _report({name: asdict(counts) for name, counts in changes.items()})
     return 0
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a streaming job into a store, resuming where it stopped."""
-    start = WATCHES[options.job]
-    start(InputTables(spark, options.data), Store(spark, options.store), options.every).awaitTermination()
+    start, store = WATCHES[options.job], Store(spark, options.store, options.keep)
+    start(InputTables(spark, options.data), store, options.every).awaitTermination()
     return 0
 
 
@@ -134,11 +146,11 @@ def _register(spark: SparkSession, options: argparse.Namespace) -> int:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Deliver a store to the database that the spark.streetbook.jdbc.* settings name."""
     edition, database = Store(spark, options.store).edition(), Database.from_settings(spark)
+    tables = {table: edition.read(table.name) for table in PUBLISHED}
     if options.merge:
-        merged = synchronise(database, {table: edition.read(table.name) for table in MASTERS})
-        _report({table.name: asdict(changes) for table, changes in merged.items()})
+        _report({table.name: asdict(changes) for table, changes in synchronise(database, tables).items()})
     else:
-        publish(database, {table: edition.read(table.name) for table in PUBLISHED})
+        publish(database, tables)
     return 0
 
 
@@ -161,17 +173,22 @@ def _parser() -> argparse.ArgumentParser:
         "headers": "file with the response headers that came with the snapshot",
         "data": "folder of the input tables",
         "output": "folder to write to",
+        "faults": "new folder for whatever keeps the snapshot from being loaded",
     }
 
     def command(run: Callable[[SparkSession, argparse.Namespace], int], *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(f"--{path}", required=True, help=folders[path])
         return added
 
     refreshing = command(_refresh, "store", "snapshot", "headers")
-    refreshing.add_argument("--volumes", action="store_true", help="the files lie in subfolders of the snapshot")
+    for either in (refreshing, command(_refresh_database, "snapshot", "headers", "faults")):
+        either.add_argument("--volumes", action="store_true", help="the files lie in subfolders of the snapshot")
+        for table, name in asdict(FileNames()).items():
+            either.add_argument(f"--{table}-file", default=name, help=f"what the {table} are called, if not {name}")
     refreshing.add_argument(
         "--max-shrinkage", type=float, default=1.0, help="give up if a table would shrink by more than this share"
     )
@@ -183,12 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     watching = command(_watch, "store", "data")
     watching.add_argument("job", choices=WATCHES)
     watching.add_argument("--every", help="keep looking for new files at this interval, such as '5 minutes'")
+    watching.add_argument("--keep", type=int, help="free what this run wrote once this many editions don't need it")
     command(_status, "store")
     command(_unused, "store").add_argument("--keep", type=int, default=10, help="editions that must stay readable")
     command(_audit, "store", "output")
     command(_export, "store")
     command(_register, "store")
-    command(_publish, "store").add_argument("--merge", action="store_true", help="send only the master tables' changes")
+    command(_publish, "store").add_argument("--merge", action="store_true", help="send only what differs")
     querying = command(_query, "data")
     querying.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")

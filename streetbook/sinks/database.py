@@ -6,11 +6,13 @@ The statements are standard SQL, including ``MERGE``. The database's JDBC jar mu
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streetbook.functions.codes import STREET_LENGTH
 from streetbook.operators.relational import conform
 from streetbook.schema import Table
+from streetbook.sinks.store import ConcurrentUpdate
 
 # Session settings that name a database: ``url``, ``connections`` and any JDBC property, such as ``user``.
 SETTINGS_PREFIX = "spark.streetbook.jdbc."
@@ -27,6 +30,13 @@ _UPLOAD_ATTEMPTS = 3
 # Filters stay in Spark, since a database may ignore case or trailing spaces, or refuse to compare long text.
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "pushDownPredicate": "false"}
 
+# The SQL states for a missing table in Derby, PostgreSQL, MySQL, Db2 and SQL Server, and the class for a taken key.
+_NO_SUCH_TABLE = ("42X05", "42P01", "42S02", "42704", "S0002")
+_CONSTRAINT_VIOLATED = "23"
+
+_LEASE = "refresh_lease"
+_LEASE_SECONDS = 12 * 3600
+
 
 @dataclass(frozen=True)
 class Database:
@@ -36,6 +46,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    lease: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
@@ -53,26 +64,52 @@ class Database:
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], int]]:
         """Yield a function that runs a statement and returns its row count. All are committed together or none."""
-        jvm = self.spark._jvm
-        settings = getattr(jvm, "java.util.Properties")()
-        for key, value in self.properties.items():
-            settings.setProperty(key, value)
-        connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, settings)
+        with self._statement() as statement:
+            yield statement.executeLargeUpdate
+
+    @contextmanager
+    def exclusively(self, seconds: int = _LEASE_SECONDS) -> Iterator[Database]:
+        """Yield this database with its only lease, or raise at once if another run holds that.
+
+        The lease of a run that died lapses after ``seconds``. One that is merely slow can then no longer commit.
+        """
+        holder, now = uuid.uuid4().hex, int(time.time())
+        if not self.has_table(_LEASE):
+            with self.transaction() as execute:
+                execute(f"CREATE TABLE {_LEASE} (id INT NOT NULL PRIMARY KEY, holder CHAR(32), ends_at NUMERIC(12))")
         try:
-            connection.setAutoCommit(False)
-            yield connection.createStatement().executeLargeUpdate
-            connection.commit()
-        except BaseException:
-            connection.rollback()
+            with self.transaction() as execute:
+                execute(f"DELETE FROM {_LEASE} WHERE ends_at < {now}")
+                execute(f"INSERT INTO {_LEASE} VALUES (1, '{holder}', {now + seconds})")
+        except Py4JJavaError as error:
+            if _sql_state(error).startswith(_CONSTRAINT_VIOLATED):
+                raise ConcurrentUpdate(f"another run holds the row in {_LEASE}") from error
             raise
+        try:
+            yield replace(self, lease=holder)
         finally:
-            connection.close()
+            with self.transaction() as execute:
+                execute(f"DELETE FROM {_LEASE} WHERE holder = '{holder}'")
 
-    def ensure(self, table: Table) -> None:
-        """Create a table and an index on its key, unless a table of that name can be read."""
+    def confirm_lease(self, execute: Callable[[str], int]) -> None:
+        """Make a transaction fail if this run had the lease and has lost it."""
+        if self.lease and not execute(f"UPDATE {_LEASE} SET ends_at = ends_at + 1 WHERE holder = '{self.lease}'"):
+            raise ConcurrentUpdate("the lease has lapsed and gone to another run")
+
+    def has_table(self, name: str) -> bool:
+        """Whether a table exists. Any other reason why it can't be read is raised."""
         try:
-            self.columns(table)
-        except Py4JJavaError:
+            with self._statement() as statement:
+                statement.executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if _sql_state(error) not in _NO_SUCH_TABLE:
+                raise
+            return False
+        return True
+
+    def ensure(self, table: Table) -> None:
+        """Create a table and an index on its key, unless there is a table of that name."""
+        if not self.has_table(table.name):
             self._create(table)
             with self.transaction() as execute:
                 execute(f"CREATE INDEX {table.name}_by_key ON {table.name} ({', '.join(map(quoted, _indexed(table)))})")
@@ -105,8 +142,10 @@ class Database:
 
     def count(self, name: str) -> int:
         """How many rows a table holds, by the database's own count."""
-        counted = self.spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {name}) t", properties=self._options())
-        return counted.first()[0]
+        with self._statement() as statement:
+            counted = statement.executeQuery(f"SELECT COUNT(*) FROM {name}")
+            counted.next()
+            return counted.getLong(1)
 
     @contextmanager
     def staging_table(self, like: Table) -> Iterator[str]:
@@ -133,6 +172,23 @@ class Database:
                 execute(f"DELETE FROM {staged}")
         raise RuntimeError(f"couldn't upload exactly {count} rows to {staged}")
 
+    @contextmanager
+    def _statement(self) -> Iterator[Any]:
+        jvm = self.spark._jvm
+        settings = getattr(jvm, "java.util.Properties")()
+        for key, value in self.properties.items():
+            settings.setProperty(key, value)
+        connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
     def _options(self) -> dict[str, str]:
         return {**_TRANSFER_OPTIONS, "numPartitions": str(self.connections), **self.properties}
 
@@ -140,8 +196,8 @@ class Database:
         """Have Spark create a table, as it knows each database's name for text without a limit."""
         empty = self.spark.sql(f"SELECT {', '.join(f'NULL AS {column}' for column in table.columns)} LIMIT 0")
         key_types = ", ".join(f"{key} {_KEY_TYPE}" for key in _indexed(table) if table.types[key] == "string")
-        writer = conform(empty, _flat(table)).write.option("createTableColumnTypes", key_types)
-        writer.jdbc(self.url, table.name, "error", self._options())
+        typed = {"createTableColumnTypes": key_types} if key_types else {}
+        conform(empty, _flat(table)).write.jdbc(self.url, table.name, "error", self._options() | typed)
 
 
 def quoted(column: str) -> str:
@@ -149,6 +205,10 @@ def quoted(column: str) -> str:
     return f'"{column}"'
 
 
+def _sql_state(error: Py4JJavaError) -> str:
+    return (error.java_exception.getSQLState() if "getSQLState" in dir(error.java_exception) else None) or ""
+
+
 def _flat(table: Table) -> Table:
     """A table as a database holds it, with its lists joined to text."""
     return replace(table, ddl=table.ddl.replace("array<string>", "string"))
@@ -156,7 +216,8 @@ def _flat(table: Table) -> Table:
 
 def _indexed(table: Table) -> list[str]:
     """The key columns that are short and never null. The others keep the database's type for unlimited text."""
-    return [key for key in table.keys if key in ("code", "code_ext", "status", "lvl", "old_code", "new_code")]
+    short = ("code", "code_ext", "status", "old_code", "new_code")
+    return [key for key in table.keys if key in short or table.types[key] != "string"]
 
 
 @contextmanager

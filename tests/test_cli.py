@@ -8,8 +8,10 @@ from streetbook.cli import main
 from streetbook.operators.rendering import join_lists
 from streetbook.plans import indexes_sql
 from streetbook.runtime import session_setting
-from streetbook.schema import OBJECTS
+from streetbook.schema import HOUSE_BLOCKS, OBJECTS, PUBLISHED
 from streetbook.sinks.database import SETTINGS_PREFIX, configured_database
+from streetbook.sinks.store import Store
+from streetbook.sources.tables import InputTables
 from tests import made_up
 from tests.helpers import assert_same_rows, run_sql
 
@@ -46,6 +48,9 @@ def test_a_stores_life(spark, run, tmp_path):
         run("refresh", *store, *second)
         assert run("publish", *store, "--merge")[1]["objects"] == {"inserted": 1, "updated": 2, "deleted": 1}
         assert database.read(OBJECTS).where("obj_name = 'Победы'").count() == 1
+        edition = Store(spark, str(tmp_path / "store")).edition()
+        for table in PUBLISHED:
+            assert_same_rows(database.read(table), join_lists(edition.read(table.name)))
 
     assert run("audit", *store, "--output", tmp_path / "stale") == (1, {"stale_houses": 2})
     exports = run("export", *store)[1] | run("register", *store)[1]
@@ -56,6 +61,18 @@ def test_a_stores_life(spark, run, tmp_path):
     assert unused and not unused & set(exports.values())
 
 
+def test_a_snapshot_loads_under_the_names_that_the_caller_gives(spark, run, tmp_path):
+    names = []
+    for number, (name, content) in enumerate(made_up.snapshot_files(made_up.first_snapshot()).items()):
+        (tmp_path / f"Part{number}.dbf").write_bytes(content)
+        names += [f"--{name.removesuffix('.DBF').lower()}-file", f"part{number}.DBF"]
+    (tmp_path / "headers").write_text(made_up.headers("A"))
+    snapshot = "--snapshot", tmp_path, "--headers", tmp_path / "headers", *names
+    with configured_database(spark) as database, session_setting(spark, SETTINGS_PREFIX + "url", database.url):
+        for command in (("refresh", "--store", tmp_path / "store"), ("refresh-database", "--faults", tmp_path / "bad")):
+            assert list(run(*command, *snapshot)[1]["rows"].values()) == [9, 3, 1, 5, 13, 5]
+
+
 def test_a_damaged_snapshot_gives_a_failing_exit_status(run, tmp_path):
     snapshot = unpack(tmp_path / "a", made_up.first_snapshot(), "A")
     (tmp_path / "a" / "flats.dbf").write_bytes(b"")
@@ -68,13 +85,16 @@ def test_a_query_is_written_as_parquet(spark, run, small_sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
-def test_releases_loaded_in_turn_give_the_latest_ones_index(run, store, awkward_dir):
+def test_releases_loaded_in_turn_give_the_latest_ones_index_and_rejects(spark, run, store, awkward_dir):
     load = "load", "--store", store.root, "--data", awkward_dir, "--cascade", "--release"
     for release in (2, 3):
         assert run(*load, release)[0] == 0
     with pytest.raises(SystemExit, match="no release 4"):
         run(*load, 4)
     assert_same_rows(join_lists(store.read("house_index")), run_sql(awkward_dir, indexes_sql.HOUSE_INDEX_BUILD))
+    conflicts = InputTables(spark, awkward_dir).latest().intake(HOUSE_BLOCKS).reconcile().first().conflicts
+    assert store.read("house_blocks_rejects").where("reason = 'conflicting_key'").count() == conflicts > 0
+    assert store.edition().count("house_blocks_changes") == store.edition().count("objects_changes") == 0
 
 
 def test_a_watch_that_has_caught_up_adds_nothing(run, store, awkward_dir):

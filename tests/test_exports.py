@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from streetbook.jobs.masters import ChangeCounts
 from streetbook.jobs.publishing import publish, synchronise
 from streetbook.runtime import session_setting
-from streetbook.schema import ABBREVIATIONS, HOUSE_INDEX, REPLACEMENTS
+from streetbook.schema import ABBREVIATIONS, HOUSE_INDEX, KEYWORD_INDEX, REPLACEMENTS
 from streetbook.sinks.database import SETTINGS_PREFIX, Database, configured_database
 from streetbook.sinks.exports import read_bulk_text, write_bulk_text, write_partitioned
 from streetbook.sinks.store import ConcurrentUpdate
@@ -63,6 +63,32 @@ def test_an_existing_table_keeps_its_definition_and_unchanged_rows_are_not_writt
     assert_same_rows(query(database, "SELECT kind FROM writes"), [("INSERT",), ("UPDATE",), ("DELETE",)])
 
 
+def test_indexes_are_rewritten_only_under_the_keys_that_differ(spark, database):
+    def indexes(houses, keywords):
+        given = {HOUSE_INDEX: houses, KEYWORD_INDEX: keywords}
+        return {table: frame(spark, table.ddl, rows) for table, rows in given.items()}
+
+    same_houses, same_keyword = ("01", "", None, None, ["1"]), ("02", "01", "старая")
+    houses = [same_houses, ("02", "140000", None, None, ["1", "2"]), ("02", "140001", None, None, ["3"])]
+    publish(database, indexes(houses, [same_keyword, ("02", "00", "улица"), ("02", "00", "мира")]))
+    wanted = indexes([same_houses, ("02", "140000", "", None, ["1", "2"])], [same_keyword, ("02", "00", "улица")])
+    assert set(synchronise(database, wanted).values()) == {ChangeCounts(inserted=1, deleted=2)}
+    assert set(synchronise(database, wanted).values()) == {ChangeCounts()}
+    assert_same_rows(database.read(HOUSE_INDEX), [("01", "", None, None, "1"), ("02", "140000", "", None, "1,2")])
+
+
+def test_only_a_missing_table_counts_as_missing(spark, database):
+    assert not database.has_table("abbreviations")
+    with pytest.raises(Py4JJavaError):
+        Database(spark, f"{database.url}-unknown").has_table("abbreviations")
+
+
+def test_a_run_whose_lease_has_gone_to_another_cannot_commit(spark, database):
+    with database.exclusively(seconds=-5) as slow, database.exclusively(), pytest.raises(ConcurrentUpdate):
+        publish(slow, types(spark, TYPES))
+    assert database.count("abbreviations") == 0
+
+
 @pytest.mark.parametrize("deliver", [publish, synchronise])
 def test_a_refused_row_undoes_the_changes_to_all_tables(spark, database, deliver):
     publish(database, {REPLACEMENTS: frame(spark, REPLACEMENTS.ddl, [("01", "02")])} | types(spark, TYPES))
