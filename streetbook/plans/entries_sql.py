@@ -1,5 +1,6 @@
 """The results of :mod:`streetbook.plans.entries` in DuckDB's SQL."""
 
+from streetbook.plans.replacements_sql import ENTRY_CODE_MIGRATION
 from streetbook.plans.shared_sql import statement, words
 
 POSTCODE_LOOKUP = statement("SELECT entry_id, code, house, verdict, idx, ifns, ocato FROM checked_entries")
@@ -59,3 +60,17 @@ ADDRESS_TEXT_MATCH = statement(
             USING (region_code, word)
         GROUP BY ALL HAVING count(*) = size""",
 )
+
+ADDRESS_CONSOLIDATION = statement(
+    """
+    SELECT entry_id, code, house, master_id, entries, idx FROM located LEFT JOIN master_records USING (code, house)""",
+    located=f"""
+        SELECT entry_id, entered_at, coalesce(matched_code, new_code) AS code, nullif(house, '') AS house
+        FROM typed_entries
+        LEFT JOIN ({ADDRESS_TEXT_MATCH}) USING (entry_id) LEFT JOIN ({ENTRY_CODE_MIGRATION}) USING (entry_id)""",
+    master_records="""
+        SELECT code, house, first(entry_id ORDER BY entered_at, entry_id) AS master_id, count(*) AS entries,
+            nullif(any_value(coalesce(h.idx, i.idx)), '') AS idx
+        FROM located LEFT JOIN latest_houses h USING (code, house) LEFT JOIN latest_inherited i USING (code)
+        WHERE code NOTNULL AND house NOTNULL GROUP BY code, house""",
+)
