@@ -51,11 +51,6 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: str, limit: int) -> D
     return df.selectExpr("*", f"{rank} AS rank_no").where(f"rank_no <= {limit}")
 
 
-def pick_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep each key's first row by a total ``order``."""
-    return top_per_key(df, keys, order, 1).drop("rank_no")
-
-
 def with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``key_hash``. Codes share long beginnings, so sorting by them is much faster with their hash in front."""
     return df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS key_hash")

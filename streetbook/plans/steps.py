@@ -13,10 +13,10 @@ from streetbook.operators.deliveries import USED_FIELDS
 from streetbook.operators.hierarchy import nearest_postcode
 from streetbook.operators.keywords import build_keyword_index
 from streetbook.operators.masters import object_sources
-from streetbook.operators.relational import conform, having_key, lacking_key, one_per_key, pick_first
+from streetbook.operators.relational import conform, having_key, lacking_key, one_per_key
 from streetbook.operators.rendering import join_lists
 from streetbook.runtime import materialize
-from streetbook.schema import ABBREVIATIONS, HOUSE_BLOCKS, OBJECTS, REPLACEMENTS, Table
+from streetbook.schema import ABBREVIATIONS, HOUSE_BLOCKS, HOUSE_INDEX, OBJECTS, REPLACEMENTS, Table
 from streetbook.sinks.database import configured_database
 from streetbook.sinks.store import Store
 from streetbook.sources import dbase, delimited
@@ -112,9 +112,11 @@ def converted_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputTables(spark, data_dir).every_release().intake(OBJECTS).accepted("release_no")
 
 
-def staged_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest release's usable raw blocks in the stored table's shape, repeats included."""
-    return conform(InputTables(spark, data_dir).latest().intake(HOUSE_BLOCKS).accepted(), HOUSE_BLOCKS)
+def staged_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-text raw places in the column order and types of the stored objects, their values not yet converted."""
+    places = InputTables(spark, data_dir).read("raw_places").where(f"{text.to_smallint('centre')} IS NOT NULL")
+    names = {"socr": "abbr", "postcode": "idx", "gninmb": "ifns", "ocatd": "ocato", "centre": "lvl"}
+    return conform(places.withColumnsRenamed(names).selectExpr("*", f"{codes.status('code')} AS status"), OBJECTS)
 
 
 def distinct_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,9 +269,10 @@ def best_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return houses.single_houses(settled).selectExpr("code", "house", "is_literal", "idx", "ifns", "ocato")
 
 
-def preferred_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each code, the block that wins wherever listings of the same kind overlap: greatest postcode first."""
-    return pick_first(_latest(spark, data_dir, HOUSE_BLOCKS), ["code"], f"{houses.PREFERENCE}, code_ext")
+def preferred_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each house's listing with the greatest postcode, nulls last, whether it names the house or is a range."""
+    preferred = houses.first_listings(_latest(spark, data_dir, HOUSE_BLOCKS), houses.PREFERENCE)
+    return houses.single_houses(preferred).selectExpr("code", "house", "idx", "ifns", "ocato")
 
 
 def base_house_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,10 +293,10 @@ def filled_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.where("origin != 'own'").selectExpr("code", "house", "idx", "origin")
 
 
-def houses_by_street(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All houses of each code in text order, whatever their postcodes."""
-    listed = houses.merge_sets(houses.token_sets(_latest(spark, data_dir, HOUSE_BLOCKS)))
-    return join_lists(houses.collect_houses(listed, ["code"]))
+def grouped_houses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The houses of each code, postcode, tax office and territory in text order, before any postcode is filled."""
+    settled = houses.settle_overlaps(_latest(spark, data_dir, HOUSE_BLOCKS))
+    return join_lists(houses.collect_houses(settled, HOUSE_INDEX.keys))
 
 
 def unstored_house_index(spark: SparkSession, data_dir: str) -> DataFrame:

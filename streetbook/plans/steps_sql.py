@@ -34,7 +34,10 @@ POSTAL_VALUES = """
     FROM raw_houses"""
 
 CONVERTED_OBJECTS = statement("FROM object_rows")
-STAGED_BLOCKS = statement("SELECT * EXCLUDE (release_no) FROM block_rows WHERE release_no = 3")
+STAGED_PLACES = """
+    SELECT code, right(code, 2) AS status, obj_name, socr AS abbr, postcode AS idx, gninmb AS ifns, ocatd AS ocato,
+        try_cast(centre AS SMALLINT) AS lvl
+    FROM raw_places WHERE regexp_full_match(centre, ' *[-+]?[0-9]+ *') AND lvl NOTNULL"""
 DISTINCT_REPLACEMENTS = statement("SELECT DISTINCT old_code, new_code FROM replacement_rows")
 LEADING_OBJECTS = statement("FROM latest_objects QUALIFY status = min(status) OVER (PARTITION BY code)")
 OBJECTS_BY_RELEASE = statement("FROM all_objects")
@@ -99,9 +102,9 @@ BASE_NUMBERS = statement("""
 RANGE_HOUSES = statement("SELECT code, code_ext, token_no, house FROM latest_listings WHERE NOT is_literal")
 BEST_LISTINGS = statement("SELECT code, house, is_literal, idx, ifns, ocato FROM latest_kept")
 
-PREFERRED_BLOCKS = statement("""
-    FROM latest_blocks
-    QUALIFY row_number() OVER (PARTITION BY code ORDER BY idx DESC NULLS LAST, ifns, ocato, code_ext) = 1""")
+PREFERRED_LISTINGS = statement("""
+    SELECT code, house, idx, ifns, ocato FROM latest_listings
+    QUALIFY row_number() OVER (PARTITION BY code, house ORDER BY idx DESC NULLS LAST, ifns, ocato) = 1""")
 
 BASE_HOUSE_POSTCODES = statement("""
     SELECT k.code, k.house, b.idx AS base_idx
@@ -112,8 +115,8 @@ INHERITABLE_POSTCODES = statement(
     "FROM latest_inherited WHERE code IN (SELECT code FROM latest_blocks WHERE idx IS NULL)"
 )
 FILLED_POSTCODES = statement("SELECT code, house, idx, origin FROM latest_houses WHERE origin <> 'own'")
-HOUSES_BY_STREET = statement(
-    "SELECT code, string_agg(house, ',' ORDER BY house) AS houses FROM latest_kept GROUP BY code"
+GROUPED_HOUSES = statement(
+    "SELECT code, idx, ifns, ocato, string_agg(house, ',' ORDER BY house) AS houses FROM latest_kept GROUP BY ALL"
 )
 UNSTORED_HOUSE_INDEX = statement("FROM latest_house_index")
 
