@@ -74,7 +74,8 @@ def _link_classes(classes: DataFrame, texts: DataFrame, settings: MinHash, works
         lookup(placed, crowds, ["bucket"], "inner").selectExpr("*", "sum(crowd) OVER (PARTITION BY doc_id) AS mates")
     )
     involved = having_key(texts, members.select("doc_id").distinct(), ["doc_id"])
-    sets = workspace.save(map_texts(involved, partial(_sets, settings=settings), "doc_id bigint, shingles array<bigint>"))
+    schema = "doc_id bigint, shingles array<bigint>"
+    sets = workspace.save(map_texts(involved, partial(_sets, settings=settings), schema))
 
     hubs = aggregate(members, ["bucket"], hub="min(struct(-mates, doc_id)).doc_id")
     stars = lookup(members, hubs, ["bucket"]).where("doc_id != hub").selectExpr("doc_id AS a", "hub AS b")
@@ -84,41 +85,62 @@ def _link_classes(classes: DataFrame, texts: DataFrame, settings: MinHash, works
     unsettled, unsettled_count = workspace.save_counted(sets.join(_unsettled(members, components), "doc_id"))
     if not unsettled_count:
         return components
-    bridges, bridge_count = workspace.save_counted(_confirm(_bridges(unsettled, settings, workspace), unsettled, settings))
+    candidates = _bridges(workspace.save(_prefixes(unsettled, settings.percent)))
+    bridges, bridge_count = workspace.save_counted(_confirm(candidates, unsettled, settings))
     if not bridge_count:
         return components
     return connected_components(links.union(bridges), link_count + bridge_count, workspace, settings.task_links)
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``doc_id, component_id`` of the members of buckets that may hide a link. A star of two hides none."""
+    """``doc_id, mates, component_id`` of the members of buckets that may hide a link. A star of two hides none."""
     labelled = lookup(members.where("crowd > 2"), components, ["doc_id"]).selectExpr(
-        "bucket", "doc_id", "coalesce(component_id, doc_id) AS component_id"
+        "bucket", "doc_id", "mates", "coalesce(component_id, doc_id) AS component_id"
     )
     divided = aggregate(labelled, ["bucket"], divided="min(component_id) < max(component_id)").where("divided")
-    return lookup(labelled, divided, ["bucket"], "inner").select("doc_id", "component_id").distinct()
+    return lookup(labelled, divided, ["bucket"], "inner").select("doc_id", "mates", "component_id").distinct()
 
 
-def _bridges(sets: DataFrame, settings: MinHash, workspace: Workspace) -> DataFrame:
-    """Pairs ``a, b`` from different components, among them all that are similar (prefix filtering; Xiao et al., 2008).
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles that may be the rarest one common to a set and a similar set of another component.
 
-    Shingles are ordered by rarity, and ``rest`` counts those of a set from one of them on. Two similar sets have enough
-    left from their rarest common shingle on, which rules out the frequent shingles of shared passages.
+    Only that shingle and the more frequent ones can be shared, so the partner's size is at most ``room``, and the
+    frequent shingles of common passages drop out (prefix filtering; Xiao et al., 2008). A holder is a ``stray`` unless
+    it is in the component of the shingle's best-connected holder.
     """
-    percent = settings.percent
-    held = sets.selectExpr("doc_id", "component_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    spanning = aggregate(held, ["shingle"], holders="count(*)", spans="min(component_id) < max(component_id)")
-    rest = "bigint(row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, shingle DESC)) AS rest"
-    ranked = lookup(held, spanning.where("spans"), ["shingle"], "inner").selectExpr(*held.columns, rest)
-    # With only `rest` shingles in common, a partner can't be larger than `room`.
-    roomed = ranked.selectExpr("* EXCEPT (rest)", f"{100 + percent} * rest DIV {percent} - size AS room")
-    prefixes = workspace.save(roomed.where(f"100 * room >= {percent} * size"))
-    smaller = prefixes.where("size <= room")
-    extremes = aggregate(smaller, ["shingle"], least_size="min(size)", most_room="max(room)")
-    larger = (
-        lookup(prefixes, extremes, ["shingle"], "inner")
-        .where("least_size <= least(size, room) AND size <= most_room")
-        .selectExpr("shingle", "component_id AS other", "doc_id AS b", "size AS b_size", "room AS b_room")
+    held = sets.selectExpr("* EXCEPT (shingles)", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    spanning = aggregate(
+        held,
+        ["shingle"],
+        holders="count(*)",
+        spans="min(component_id) < max(component_id)",
+        main="max(struct(mates, component_id)).component_id",
+    )
+    rest = "row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, shingle DESC)"
+    roomed = lookup(held.drop("mates"), spanning.where("spans"), ["shingle"], "inner").selectExpr(
+        *("shingle", "doc_id", "component_id", "size", "component_id != main AS stray"),
+        f"{100 + percent}L * {rest} DIV {percent} - size AS room",
+    )
+    return roomed.where(f"100 * room >= {percent} * size")
+
+
+def _bridges(prefixes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` from different components that share a prefix shingle and have room for each other.
+
+    Holders that could pair with nobody are ruled out first, by the extremes among their shingle's other holders.
+    """
+    extremes = aggregate(
+        prefixes,
+        ["shingle"],
+        least_size="min(IF(size <= room, size, NULL))",
+        most_room="max(IF(size <= room, room, NULL))",
+        stray_size="min(IF(stray, size, NULL))",
+        stray_room="max(IF(stray, least(size, room), NULL))",
+    ).where("least_size IS NOT NULL AND stray_size IS NOT NULL")
+    bounded = lookup(prefixes, extremes, ["shingle"], "inner")
+    smaller = bounded.where("size <= room AND (stray OR (size <= stray_room AND stray_size <= room))")
+    larger = bounded.where("least_size <= least(size, room) AND size <= most_room").selectExpr(
+        "shingle", "component_id AS other", "doc_id AS b", "size AS b_size", "room AS b_room"
     )
     # Going through the components first keeps the members of one large component from meeting each other.
     foreign = lookup(smaller, larger.select("shingle", "other").distinct(), ["shingle"], "inner")
