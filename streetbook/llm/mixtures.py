@@ -19,7 +19,7 @@ _TOLERANCE = 2e-3
 
 @dataclass(frozen=True)
 class Evidence:
-    """``likelihoods`` has a row per language and a column per word. Text ``i`` has ``counts[i]`` words, at least one."""
+    """``likelihoods`` has a row per language and a column per word. Text ``i`` has ``counts[i]`` words, never 0."""
 
     likelihoods: np.ndarray
     counts: np.ndarray

@@ -116,14 +116,17 @@ def _build_blocks(rows: DataFrame, count: int, tree: KdTree, projection: Project
     return grouped.applyInArrow(build, "cell bigint, block array<binary>")
 
 
-def _route(queries: DataFrame, wave: tuple[int, int], tree: KdTree, projection: Projection, search: Search) -> DataFrame:
+def _route(
+    queries: DataFrame, wave: tuple[int, int], tree: KdTree, projection: Projection, search: Search
+) -> DataFrame:
     """A row for each cell and batch of queries that rank it within ``wave`` and can't stop before it."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         boxes, step = tree.boxes(search.projections), search.block_queries
         for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
             vectors, bars = _matrix(batch["vector"], projection), batch["bar"].fill_null(-np.inf).to_numpy()
-            asking, (targets, highest) = Queries(batch["vec_id"].to_numpy(), vectors, bars), projection.of_queries(vectors)
+            asking = Queries(batch["vec_id"].to_numpy(), vectors, bars)
+            targets, highest = projection.of_queries(vectors)
             gaps = box_distances(targets, *boxes)
             ranks = gaps.argsort(axis=1, kind="stable").argsort(axis=1)
             due = (wave[0] <= ranks) & (ranks < wave[1]) & (gaps <= projection.reach(bars, highest)[:, None])
@@ -135,7 +138,7 @@ def _route(queries: DataFrame, wave: tuple[int, int], tree: KdTree, projection:
 
 def _visit(visits: DataFrame, blocks: DataFrame, projection: Projection, search: Search) -> DataFrame:
     def unpack(parts: pa.ListScalar, last_type: type) -> tuple[np.ndarray, ...]:
-        ids, vectors, last = (np.frombuffer(part, kind) for part, kind in zip(parts.as_py(), (np.int64, float, last_type)))
+        ids, vectors, last = map(np.frombuffer, parts.as_py(), (np.int64, float, last_type))
         return ids, vectors.reshape(len(ids), -1), last
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -153,8 +153,9 @@ def _exact_spans(suspects: DataFrame, near: DataFrame, settings: Passages, works
             cut = _covered(batch["spans"], offsets, settings.min_words - 1)
             starts = np.flatnonzero(_covered(batch["shared"], offsets) & ~cut)
             rows = offsets.searchsorted(starts, "right") - 1
-            found = batch.select(["doc_id", "digest"]).take(rows).append_column("start", pa.array(starts - offsets[rows]))
-            yield found.append_column("run", pa.array(rolling_hashes(words, settings.min_words)[starts].view(np.int64)))
+            hashes = rolling_hashes(words, settings.min_words)[starts].view(np.int64)
+            holders = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
+            yield pa.record_batch({**holders, "start": starts - offsets[rows], "run": hashes})
 
     judged = suspects.where("size(shared) > 0").drop("candidates").join(_gather(near), ["doc_id", "digest"], "left")
     runs = workspace.save(map_batches(judged, uncut_runs, "doc_id bigint, digest bigint, start bigint, run bigint"))

@@ -68,7 +68,8 @@ def score_quality(
         classifier = _fit_classifier(rows, training_rows)
         judged = rows.selectExpr("doc_id", "host", "path", "label", f"{classifier.log_odds('features')} AS odds")
         judged = judged.selectExpr("*", f"coalesce(label, {_chance('odds')}) AS vote")
-        paths = workspace.save(aggregate(judged, ["host", "path"], n="count(*)", votes="sum(vote)", squares="sum(vote * vote)"))
+        sums = aggregate(judged, ["host", "path"], n="count(*)", votes="sum(vote)", squares="sum(vote * vote)")
+        paths = workspace.save(sums)
         site_prior = "(strength * host_prior + votes - vote) / (strength + n - 1)"
         limited = f"least(greatest({site_prior}, {_PRIOR_LIMITS[0]}D), {_PRIOR_LIMITS[1]}D)"
         scored = lookup(judged, _path_priors(paths, estimate_hyperprior(paths)), ["host", "path"]).selectExpr(
@@ -109,8 +110,8 @@ def estimate_hyperprior(paths: DataFrame) -> Hyperprior:
     among_paths = _ratio(by_path - by_host - (path_count - host_count) * within, n - path_weight)
     explained = (host_count - 1) * within + (path_weight - path_sizes / n) * among_paths
     among_hosts = _ratio(by_host - votes * mean - explained, n - host_sizes / n)
-    strengths = (np.clip(within / among if among else np.inf, *_STRENGTH_LIMITS) for among in (among_hosts, among_paths))
-    return Hyperprior(mean, *map(float, strengths))
+    strengths = [within / among if among else np.inf for among in (among_hosts, among_paths)]
+    return Hyperprior(mean, *np.clip(strengths, *_STRENGTH_LIMITS).tolist())
 
 
 def _path_priors(paths: DataFrame, prior: Hyperprior) -> DataFrame:

@@ -26,7 +26,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """A row for each text: shares of kinds of characters, of short and of repeated words, and its lengths."""
     content, byte_offsets = flat_bytes(texts)
     marked = np.flatnonzero(_KIND_OF_BYTE[content])
-    cells = (byte_offsets.searchsorted(marked, "right") - 1) + (_KIND_OF_BYTE[content[marked]] - np.int64(1)) * len(texts)
+    rows = byte_offsets.searchsorted(marked, "right") - 1
+    cells = rows + (_KIND_OF_BYTE[content[marked]] - np.int64(1)) * len(texts)
     kinds = np.bincount(cells, minlength=len(_CHARACTER_KINDS) * len(texts)).reshape(-1, len(texts))
 
     words = split_words(texts)
@@ -61,7 +62,7 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> TextClassifier:
-        """Newton's method, halving steps that overshoot, until the loss stops falling. Without rows, all odds are even."""
+        """Newton's method, halving steps that overshoot, until the loss stops falling. No rows give even odds."""
         if not len(labels):
             return cls((0.0,) * features.shape[1], 0.0, 0.5)
         centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-2)
