@@ -8,6 +8,7 @@ siblings that continue it. What the markup itself declares to be furniture takes
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from enum import Enum, auto
 
 import pyarrow as pa
@@ -33,7 +34,10 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 # Class names such as `has-sidebar` or `tag-cookies` describe the page and not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_COMMENTS_HEADING = re.compile(r"(\d+ |reader )?(comments|replies|responses)( \(\d+\))?|leave a (comment|reply)", re.I)
+_SUBHEADINGS = HEADINGS - {"h1"}
+_COMMENTS_HEADING = re.compile(
+    r"(reader )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)|leave a (comment|reply)", re.IGNORECASE
+)
 
 _COMMAS = ",，、،"
 # A paragraph earns its base point in full from this length on, and up to three more for each hundred characters.
@@ -126,7 +130,7 @@ class _ScoredTree:
                 kept[at] = at == best or self._continues(at, best)
         return [block for block in self.blocks if kept[block.element]]
 
-    def _totals(self, amounts) -> list[int]:
+    def _totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
         """Add up ``(element, amount)`` pairs over each element's subtree."""
         totals = [0] * len(self.elements)
         for at, amount in amounts:
@@ -143,31 +147,41 @@ class _ScoredTree:
         return articles
 
     def _furniture(self, blocks: list[TextBlock]) -> list[bool]:
-        """Which elements are, or lie in, furniture. A form or layout box around the content itself is none."""
-        prose = self._totals((block.element, len(block.text) - block.linked_chars) for block in blocks)
-        landmarks = self._totals(
-            (at, 1)
-            for at, purpose in enumerate(self.purposes)
-            if purpose in (_Purpose.ARTICLE, _Purpose.CONTENT) or self.elements[at].tag == "h1"
-        )
-        discussions = {
-            block.element - 1
-            for block in blocks
-            if self.elements[block.element].tag in HEADINGS - {"h1"}
-            and self.parents[block.element] == block.element - 1
-            and _COMMENTS_HEADING.fullmatch(block.text)
-        }
+        """Which elements are, or lie in, furniture."""
+        wrappers, discussions = self._wrappers(blocks), self._discussions(blocks)
         furniture = [False] * len(self.elements)
         for at in range(1, len(furniture)):
-            purpose = self.purposes[at]
-            if furniture[self.parents[at]] or purpose is _Purpose.FURNITURE or at in discussions:
+            parent, purpose = self.parents[at], self.purposes[at]
+            if furniture[parent] or at >= discussions.get(parent, len(furniture)):
                 furniture[at] = True
-            elif purpose is _Purpose.LAYOUT:
-                furniture[at] = not (landmarks[at] and 2 * prose[at] > prose[0] and 2 * landmarks[at] > landmarks[0])
+            elif purpose in (_Purpose.FURNITURE, _Purpose.LAYOUT):
+                furniture[at] = not wrappers[at]
             elif purpose is _Purpose.HEADER:
-                furniture[at] = not self.articles[at]
+                furniture[at] = not (self.articles[at] or wrappers[at])
         return furniture
 
+    def _wrappers(self, blocks: list[TextBlock]) -> list[bool]:
+        """Which elements surround the content itself, whatever they are called, as a form around a whole page does."""
+        tags = [element.tag for element in self.elements]
+        titles, mains = ([at for at, tag in enumerate(tags) if tag == wanted] for wanted in ("h1", "main"))
+        titled_article = [self.articles[titles[0]]] if len(titles) == 1 else []
+        declared = self._totals((at, 1) for at in mains + titled_article)
+        hinted = [at for at, purpose in enumerate(self.purposes) if purpose in (_Purpose.ARTICLE, _Purpose.CONTENT)]
+        hints = self._totals((at, 1) for at in hinted + titles)
+        prose = self._totals((block.element, len(block.text) - block.linked_chars) for block in blocks)
+        return [
+            declared[at] > 0 or (purpose is _Purpose.LAYOUT and 2 * prose[at] > prose[0] and 2 * hints[at] > hints[0])
+            for at, purpose in enumerate(self.purposes)
+        ]
+
+    def _discussions(self, blocks: list[TextBlock]) -> dict[int, int]:
+        """For each element in which a heading announces readers' comments, the first such heading."""
+        return {
+            self.parents[at]: at
+            for at, text, _ in reversed(blocks)
+            if self.elements[at].tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text)
+        }
+
     def _is_paragraph(self, at: int) -> bool:
         lone_block = at > 0 and self.block_counts[at] == 1 and self.purposes[at] is _Purpose.UNKNOWN
         return lone_block or self.elements[at].tag in PARAGRAPHS

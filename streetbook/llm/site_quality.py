@@ -62,7 +62,8 @@ def score_quality(
         f"{TEXT} AS text",
     )
     described = map_texts(sited, _describe, "doc_id bigint, host string, path string, features array<float>")
-    known = aggregate(labels.where("quality IN (0, 1)"), ["doc_id"], label="avg(quality)")
+    given = labels.selectExpr("bigint(doc_id) AS doc_id", "double(quality) AS quality").where("quality IN (0, 1)")
+    known = aggregate(given, ["doc_id"], label="avg(quality)")
     with Workspace(docs.sparkSession) as workspace:
         rows = workspace.save(lookup(described, known, ["doc_id"]))
         classifier = _fit_classifier(rows, training_rows)

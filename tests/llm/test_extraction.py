@@ -30,6 +30,11 @@ PAGES = {
     "split by an advert": (f'<div>{STORY}</div><div class="adSlot">{ASIDE}</div><div>{STORY}</div>', f"{TEXT} {TEXT}"),
     "longer comments": (f'<div>{STORY}</div><div id="comments">{f"<article><p>{ASIDE}</article>" * 9}</div>', TEXT),
     "nameless comments": (f"<div>{STORY}</div><section><h2>9 comments</h2>{f'<p>{ASIDE}' * 9}</section>", TEXT),
+    "comments in the same box": (f"<div>{STORY}<h3>Comments</h3><div>{ASIDE}</div><p>{ASIDE}</div>", TEXT),
+    "misleading names": (
+        f'<div class="sidebar-left"><article class="comments-open"><h1>Flood</h1></article></div><footer>{ASIDE}',
+        "Flood",
+    ),
     "furniture inside": (f"<article><p>{ONE}<form>{ASIDE}</form><ul>{LINKS}</ul><p>{TWO}<p hidden>No</article>", TEXT),
     "in a form": (f'<form><div class="menu">Home</div><div class="content has-ads">{STORY}</div></form>', TEXT),
     "title beside the body": (f'<div><h1>Flood</h1><div class="body">{STORY}</div></div>', f"Flood {TEXT}"),
