@@ -31,8 +31,8 @@ _LAYOUT_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Class names such as `has-sidebar` or `tag-cookies` describe the page and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Class names such as `has-sidebar`, `tag-cookies` or `comments-open` describe the page and not the element.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)((category|has|no|tag|with|without)[-_]\S*|\S+-(closed|enabled|open))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SUBHEADINGS = HEADINGS - {"h1"}
 _COMMENTS_HEADING = re.compile(
