@@ -61,6 +61,7 @@ def nearest_neighbours(queries: DataFrame, rows: DataFrame, search: Search = Sea
         projection = Projection(matrix, radius, chi_square_quantile(search.projections, search.confidence))
         tree = _fit_tree(rows, count, projection, search)
         blocks = workspace.save(_build_blocks(rows, count, tree, projection, search))
+        queries = _with_cells(queries, tree, projection)
         for wave in rank_bands(1 << tree.depth, _WAVE_GROWTH):
             bars = found.where(f"rank = {search.k}").selectExpr("query_id AS vec_id", "score AS bar")
             visits = _route(queries.join(bars, "vec_id", "left"), wave, tree, projection, search)
@@ -99,10 +100,14 @@ def _fit_tree(rows: DataFrame, count: int, projection: Projection, search: Searc
     return KdTree.fit(points.combine_chunks().flatten().to_numpy().reshape(-1, search.projections), depth)
 
 
-def _build_blocks(rows: DataFrame, count: int, tree: KdTree, projection: Projection, search: Search) -> DataFrame:
+def _with_cells(vectors: DataFrame, tree: KdTree, projection: Projection) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("cell", pa.array(tree.leaves(_positions(batch, projection)))) for batch in batches)
 
+    return map_batches(vectors, place, "vec_id bigint, vector array<double>, cell bigint")
+
+
+def _build_blocks(rows: DataFrame, count: int, tree: KdTree, projection: Projection, search: Search) -> DataFrame:
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("vec_id")
         vectors = _matrix(members["vector"].combine_chunks(), projection)
@@ -111,8 +116,7 @@ def _build_blocks(rows: DataFrame, count: int, tree: KdTree, projection: Project
 
     # Where the sample can't make cells small enough, each cell has several blocks.
     blocks_per_cell = -(-count // (search.block_rows << tree.depth))
-    placed = map_batches(rows, place, "vec_id bigint, vector array<double>, cell bigint")
-    grouped = placed.groupBy("cell", F.expr(f"pmod(xxhash64(vec_id), {blocks_per_cell})"))
+    grouped = _with_cells(rows, tree, projection).groupBy("cell", F.expr(f"pmod(xxhash64(vec_id), {blocks_per_cell})"))
     return grouped.applyInArrow(build, "cell bigint, block array<binary>")
 
 
@@ -133,7 +137,9 @@ def _route(
             for cell in np.flatnonzero(due.any(axis=0)):
                 yield pa.record_batch({"cell": [cell], "queries": [[part[due[:, cell]].tobytes() for part in asking]]})
 
-    return map_batches(queries, route, "cell bigint, queries array<binary>")
+    # Queries of one cell go to the same cells, so batching them together spares reading a block for each query.
+    by_cell = queries.hint("rebalance", "cell").sortWithinPartitions("cell")
+    return map_batches(by_cell, route, "cell bigint, queries array<binary>")
 
 
 def _visit(visits: DataFrame, blocks: DataFrame, projection: Projection, search: Search) -> DataFrame:
