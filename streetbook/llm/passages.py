@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetbook.llm.arrays import binary_array, coverage, flat_bytes, flat_lists, list_array, owners, true_runs
+from streetbook.llm.cuts import cut_words
 from streetbook.llm.execution import TEXT, Workspace, map_batches, map_texts, small_batches, unused_name, with_text
 from streetbook.llm.windows import Windows, compact_windows, join_intervals, similar_stretches
 from streetbook.llm.words import rolling_hashes, shingle_hashes, split_words
@@ -31,7 +32,6 @@ _SUSPECTS = (
     "array<struct<source_id: bigint, start: bigint, end: bigint, source_start: bigint, source_end: bigint>>"
 )
 _SPANS = "doc_id bigint, digest bigint, start bigint, end bigint, source_id bigint"
-_CUT = "struct<text: string, removed_words: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def _with_cut(docs: DataFrame, settings: Passages) -> tuple[DataFrame, str]:
     name = unused_name(docs, "repeats")
     repeats = _repeated_spans(docs, settings).select(F.struct("*").alias(name))
     joined = docs.join(repeats, F.expr(f"doc_id = {name}.doc_id AND xxhash64({TEXT}) = {name}.digest"), "left")
-    cut = F.arrow_udf(_cut_texts, _CUT)(F.expr(f"IF({name} IS NULL, NULL, {TEXT})"), f"{name}.spans")
+    cut = cut_words(F.expr(f"IF({name} IS NULL, NULL, {TEXT})"), F.col(f"{name}.spans"))
     source_ids = F.expr(f"sort_array(array_distinct({name}.spans.source_id))")
     return joined.withColumn(name, F.struct(cut.alias("cut"), source_ids.alias("source_ids"))), name
 
@@ -121,6 +121,9 @@ def _shared_windows(texts: DataFrame, settings: Passages, workspace: Workspace)
 
 
 def _verified_spans(suspects: DataFrame, settings: Passages) -> DataFrame:
+    """Compare each candidate's excerpt with its source's, and give the similar stretches as spans of words."""
+    tail = settings.shingle_words - 1
+
     def excerpt(side: str) -> str:
         return f"substring(words, {side}start * {_WORD_BYTES} + 1, ({side}end - {side}start + {tail}) * {_WORD_BYTES})"
 
@@ -137,7 +140,6 @@ def _verified_spans(suspects: DataFrame, settings: Passages) -> DataFrame:
             columns = [passed["doc_id"], passed["digest"], starts + shift, ends + shift, passed["source_id"]]
             yield pa.record_batch(columns, ["doc_id", "digest", "start", "end", "source_id"])
 
-    tail = settings.shingle_words - 1
     candidates = suspects.selectExpr("doc_id", "digest", "words", "inline(candidates)")
     asked = candidates.selectExpr("* EXCEPT (words)", f"{excerpt('')} AS own")
     paired = lookup(asked, suspects.selectExpr("doc_id AS source_id", "words"), ["source_id"], "inner")
@@ -229,29 +231,3 @@ def _covered(spans: pa.ListArray, offsets: np.ndarray, shortened_by: int = 0) ->
     shift = offsets[owners(listed_offsets)]
     starts, ends = (pc.struct_field(listed, name).to_numpy() + shift for name in ("start", "end"))
     return coverage(starts, ends - shortened_by, offsets[-1]) > 0
-
-
-def _cut_texts(texts, spans):
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    kind = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "spans": pa.list_(span)})
-    return pa.array((_cut(text.as_py(), own.as_py()) if text.is_valid else {} for text, own in zip(texts, spans)), kind)
-
-
-def _cut(text: str, spans: list[dict]) -> dict:
-    """Remove spans of words with the white space after them, or before them at the end of the text."""
-    merged: list[list[int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    content = text.encode()
-    codes = np.frombuffer(content, np.uint8)
-    edges = np.append(true_runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))[:, 0], len(content))
-    bounds = [0, *edges[merged].ravel().tolist(), len(content)]
-    remains = b"".join(content[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
-    return {
-        "text": (remains.rstrip() if bounds[-2] == len(content) else remains).decode(),
-        "removed_words": sum(end - start for start, end in merged),
-        "spans": [tuple(span) for span in merged],
-    }

@@ -69,9 +69,13 @@ def test_planted_passages(spark):
         7: embedded(looped, looped),
         **{doc_id: embedded(exact) for doc_id in range(10, 300)},
     }
+    for doc_id in range(1000, 1100):
+        words = prose(rng, 55)
+        texts |= {doc_id: embedded(words), doc_id + 100: embedded([*words[:27], "replaced", *words[28:]])}
     result = find_repeats(documents(spark, texts.items())).collect()
     assert_deduplicated(texts, result)
     cuts = {row.doc_id: (list(map(tuple, row.spans)), row.source_ids) for row in result if row.spans}
+    assert sum(cuts.pop(doc_id + 100, None) == ([(30, 85)], [doc_id]) for doc_id in range(1000, 1100)) >= 95
     copies = dict.fromkeys([2, *range(10, 300)], ([(30, 80)], [1]))
     assert cuts == copies | {4: ([(30, 231)], [1]), 6: ([(30, 85)], [5])}
 
