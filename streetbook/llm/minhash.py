@@ -61,7 +61,8 @@ def find_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The rows of the documents that :func:`find_groups` keeps, with all their columns."""
-    dropped = find_groups(docs, settings).where("NOT kept")
+    # The list grows with the corpus, so it is never broadcast. Hashing it spares sorting the texts.
+    dropped = find_groups(docs, settings).where("NOT kept").hint("shuffle_hash")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 

@@ -85,7 +85,8 @@ def remove_repeats(docs: DataFrame, settings: Passages = Passages()) -> DataFram
 def _with_cut(docs: DataFrame, settings: Passages) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of ``cut`` and ``source_ids``, and that column's name."""
     name = unused_name(docs, "repeats")
-    repeats = _repeated_spans(docs, settings).select(F.struct("*").alias(name))
+    # The spans grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    repeats = _repeated_spans(docs, settings).select(F.struct("*").alias(name)).hint("shuffle_hash")
     joined = docs.join(repeats, F.expr(f"doc_id = {name}.doc_id AND xxhash64({TEXT}) = {name}.digest"), "left")
     cut = cut_words(F.expr(f"IF({name} IS NULL, NULL, {TEXT})"), F.col(f"{name}.spans"))
     source_ids = F.expr(f"sort_array(array_distinct({name}.spans.source_id))")
