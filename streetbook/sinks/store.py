@@ -291,7 +291,8 @@ class Store:
     def unused_folders(self, keep: int) -> list[str]:
         """The data folders that neither the ``keep`` newest editions nor a draft under way need, for housekeeping."""
         newest = self._newest()
-        kept = range(max(newest - max(keep, 1), 0) + 1, newest + 1)
+        recent = range(max(newest - max(keep, 1), 0) + 1, newest + 1)
+        kept = [number for number in recent if self.files.exists(self._manifest_path(number))]
         needed = set().union(*(self.edition(number).folders() for number in kept))
         finished = [name for name in self.files.list_names(f"{self.root}/data") if int(name.split("-")[0]) <= newest]
         return [f"{self.root}/data/{name}" for name in finished if f"data/{name}" not in needed]

@@ -113,7 +113,7 @@ def test_what_an_earlier_run_wrote_is_listed_but_not_deleted(spark, store):
             draft.replace("pairs", frame(spark, PAIRS, [(draft.number, 0)]))
     assert_same_rows(store.edition(1).read("pairs"), [(1, 0)])
     assert_same_rows(store.read("pairs"), [(4, 0)])
-    assert len(store.unused_folders(1)) == 1
+    assert [len(store.unused_folders(keep)) for keep in (1, 10)] == [1, 0]
 
 
 def test_rejected_rows_are_kept_with_reasons(spark, store):
