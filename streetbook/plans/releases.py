@@ -11,7 +11,7 @@ from streetbook.operators.hierarchy import codes_inheriting_anew
 from streetbook.operators.houses import rebuild_causes, resolve_sets
 from streetbook.operators.relational import having_key
 from streetbook.runtime import materialize, materialize_all
-from streetbook.schema import HOUSE_BLOCKS, REPLACEMENTS
+from streetbook.schema import HOUSE_BLOCKS, OBJECTS, REPLACEMENTS
 from streetbook.sources.tables import InputTables
 
 
@@ -24,9 +24,9 @@ def _affected_houses(tables: InputTables, only_inherited: bool) -> tuple[DataFra
     old_blocks, old_objects, new_blocks, new_objects = materialize_all(
         previous.blocks(), previous.objects(), latest.blocks(), latest.objects()
     )
-    causes = rebuild_causes(
-        [diff(old_blocks, new_blocks, HOUSE_BLOCKS.keys)], [codes_inheriting_anew(new_blocks, old_objects, new_objects)]
-    )
+    object_changes = materialize(diff(old_objects, new_objects, OBJECTS.keys).selectExpr("*", "1 AS merge_no"))
+    heirs = codes_inheriting_anew(new_blocks, new_objects, object_changes, "merge_no")
+    causes = rebuild_causes(diff(old_blocks, new_blocks, HOUSE_BLOCKS.keys), heirs)
     affected = materialize(causes.where("cause = 'ancestor'") if only_inherited else causes)
     before = resolve_sets(having_key(old_blocks, affected, ["code"]), old_objects)
     after = resolve_sets(having_key(new_blocks, affected, ["code"]), new_objects)
