@@ -2,8 +2,9 @@
 
 The tokens are word shingles. Each compact window is joined with the earliest window of the same min-hash, so a passage
 in a million documents makes a million links. Where the windows of enough hash functions overlap and point at one
-document, the two excerpts are compared. The earliest holder of a min-hash may have only a part of a passage, so what
-is shared under every function and still uncut is finally grouped by its exact words.
+document, the two excerpts are compared. That settles most copies, but in a large corpus a shingle often occurs first
+in an unrelated document. So two more steps look at what is left: every two overlapping windows are joined with the
+earliest holder of both their shingles, and what is shared under every function is grouped by its exact words.
 """
 
 from __future__ import annotations
@@ -21,15 +22,16 @@ from pyspark.sql import functions as F
 from streetbook.llm.arrays import binary_array, coverage, flat_bytes, flat_lists, list_array, owners, true_runs
 from streetbook.llm.cuts import cut_words
 from streetbook.llm.execution import TEXT, Workspace, map_batches, map_texts, small_batches, unused_name, with_text
-from streetbook.llm.windows import Windows, compact_windows, join_intervals, similar_stretches
+from streetbook.llm.windows import Windows, compact_windows, intersections, join_intervals, similar_stretches
 from streetbook.llm.words import rolling_hashes, shingle_hashes, split_words
-from streetbook.operators.relational import aggregate, lookup
+from streetbook.operators.relational import aggregate, lookup, union_all
 
 _WORD_BYTES = 4
 _WINDOWS = "minhash bigint, doc_id bigint, place bigint"
+_CANDIDATE = "source_id bigint, start bigint, end bigint, source_start bigint, source_end bigint"
 _SUSPECTS = (
-    "doc_id bigint, digest bigint, words binary, shared array<struct<start: bigint, end: bigint>>, candidates "
-    "array<struct<source_id: bigint, start: bigint, end: bigint, source_start: bigint, source_end: bigint>>"
+    "doc_id bigint, digest bigint, words binary, places array<bigint>, shared array<struct<start bigint, end bigint>>, "
+    f"candidates array<struct<{_CANDIDATE}>>"
 )
 _SPANS = "doc_id bigint, digest bigint, start bigint, end bigint, source_id bigint"
 
@@ -45,8 +47,10 @@ class Passages:
     enough_hashes: int = 2
 
     def __post_init__(self) -> None:
-        if not 1 <= self.width < 2**16:
-            raise ValueError("a passage must have between 1 and 65,535 shingles")
+        if not 1 <= self.width < 2**12:
+            raise ValueError("the shortest passage must have between 1 and 4,095 shingles")
+        if not 1 <= self.enough_hashes <= self.hashes <= 2**8:
+            raise ValueError("there can be at most 256 hash functions, and between one and all of them must agree")
 
     @property
     def width(self) -> int:
@@ -97,31 +101,37 @@ def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
     """``doc_id, digest, spans`` of the texts that have something to cut. Spans may overlap."""
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     with Workspace(docs.sparkSession) as workspace:
-        matched = texts.join(_shared_windows(texts, settings, workspace), "doc_id")
+        windows = map_texts(texts, partial(_windows, settings=settings), _WINDOWS)
+        matched = texts.join(_shared_windows(windows, settings.enough_hashes, workspace), "doc_id")
         examine = partial(_examine, settings=settings)
         suspects = workspace.save(map_texts(matched.withColumn("digest", F.xxhash64("text")), examine, _SUSPECTS))
-        near = workspace.save(_verified_spans(suspects, settings))
-        return workspace.keep(_gather(near.unionByName(_exact_spans(suspects, near, settings, workspace))))
+        candidates = suspects.selectExpr("doc_id", "digest", "words", "inline(candidates)")
+        near = workspace.save(_verified_spans(candidates, suspects, settings))
+        judged = suspects.drop("candidates").join(_gather(near), ["doc_id", "digest"], "left")
+        wholly_cut = f"exists(spans, span -> (span.end - span.start) * {_WORD_BYTES} = length(words))"
+        remaining = workspace.save(judged.where(f"{wholly_cut} IS NOT TRUE"))
+        further = [step(remaining, settings, workspace) for step in (_paired_spans, _exact_spans)]
+        return workspace.keep(_gather(union_all([near, *further])))
 
 
 def _gather(spans: DataFrame) -> DataFrame:
     return aggregate(spans, ["doc_id", "digest"], spans="collect_set(struct(start, end, source_id))")
 
 
-def _shared_windows(texts: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+def _shared_windows(windows: DataFrame, enough: int, workspace: Workspace) -> DataFrame:
     """For each document, the ``windows`` whose min-hash another one has too, each with its earliest holder."""
-    with Workspace(texts.sparkSession) as briefly:
-        windows = briefly.save(map_texts(texts, partial(_windows, settings=settings), _WINDOWS))
+    with Workspace(windows.sparkSession) as briefly:
+        windows = briefly.save(windows)
         holders = aggregate(windows, ["minhash"], origin="min(struct(doc_id, place))", latest="max(doc_id)")
         origins = holders.where("origin.doc_id < latest").selectExpr(
             "minhash", "origin.doc_id AS source_id", "shiftright(origin.place, 32) AS source_centre"
         )
         shared = lookup(windows, origins, ["minhash"], "inner")
         gathered = aggregate(shared, ["doc_id"], windows="collect_set(struct(place, source_id, source_centre))")
-        return workspace.save(gathered.where(f"size(windows) >= {settings.enough_hashes}"))
+        return workspace.save(gathered.where(f"size(windows) >= {enough}"))
 
 
-def _verified_spans(suspects: DataFrame, settings: Passages) -> DataFrame:
+def _verified_spans(candidates: DataFrame, sources: DataFrame, settings: Passages) -> DataFrame:
     """Compare each candidate's excerpt with its source's, and give the similar stretches as spans of words."""
     tail = settings.shingle_words - 1
 
@@ -141,14 +151,38 @@ def _verified_spans(suspects: DataFrame, settings: Passages) -> DataFrame:
             columns = [passed["doc_id"], passed["digest"], starts + shift, ends + shift, passed["source_id"]]
             yield pa.record_batch(columns, ["doc_id", "digest", "start", "end", "source_id"])
 
-    candidates = suspects.selectExpr("doc_id", "digest", "words", "inline(candidates)")
     asked = candidates.selectExpr("* EXCEPT (words)", f"{excerpt('')} AS own")
-    paired = lookup(asked, suspects.selectExpr("doc_id AS source_id", "words"), ["source_id"], "inner")
+    paired = lookup(asked, sources.selectExpr("doc_id AS source_id", "words"), ["source_id"], "inner")
     return map_batches(paired.selectExpr("* EXCEPT (words)", f"{excerpt('source_')} AS source"), verify, _SPANS)
 
 
-def _exact_spans(suspects: DataFrame, near: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
-    """The runs of ``min_words`` words that ``near`` leaves whole in several documents, but for the first of each."""
+def _paired_spans(remaining: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+    """The spans that resemble the earliest document in which two of their uncut windows overlap as well."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "words"):
+            words, offsets = _word_hashes(batch["words"])
+            windows = _unpacked(*flat_lists(batch["places"]))
+            cut = _covered(batch["spans"], offsets)[offsets[windows.row] + windows.centre]
+            overlaps, later = intersections(windows.take(~cut))
+            centres = np.column_stack([overlaps.centre, later]) + offsets[overlaps.row, None]
+            shingles = rolling_hashes(words, settings.shingle_words)[centres.ravel()]
+            holders = {"doc_id": batch["doc_id"].take(overlaps.row), "place": _packed(overlaps)}
+            yield pa.record_batch({"minhash": rolling_hashes(shingles, 2)[::2].view(np.int64), **holders})
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _candidates(batch, settings.width, enough=1)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(found.pop("row")), **found})
+
+    matched = _shared_windows(map_batches(remaining.drop("shared"), pair, _WINDOWS), 1, workspace)
+    candidates = map_batches(matched, propose, f"doc_id bigint, {_CANDIDATE}")
+    worded = lookup(candidates, remaining.select("doc_id", "digest", "words"), ["doc_id"], "inner")
+    return _verified_spans(worded, remaining, settings)
+
+
+def _exact_spans(remaining: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+    """The runs of ``min_words`` words that ``spans`` leave whole in several documents, but for the first of each."""
 
     def uncut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "words"):
@@ -160,8 +194,8 @@ def _exact_spans(suspects: DataFrame, near: DataFrame, settings: Passages, works
             holders = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
             yield pa.record_batch({**holders, "start": starts - offsets[rows], "run": hashes})
 
-    judged = suspects.where("size(shared) > 0").drop("candidates").join(_gather(near), ["doc_id", "digest"], "left")
-    runs = workspace.save(map_batches(judged, uncut_runs, "doc_id bigint, digest bigint, start bigint, run bigint"))
+    sharing = remaining.where("size(shared) > 0").drop("places")
+    runs = workspace.save(map_batches(sharing, uncut_runs, "doc_id bigint, digest bigint, start bigint, run bigint"))
     origins = aggregate(runs, ["run"], source_id="min(doc_id)", latest="max(doc_id)").where("source_id < latest")
     repeated = lookup(runs, origins, ["run"], "inner").where("source_id < doc_id")
     return repeated.selectExpr("doc_id", "digest", "start", f"start + {settings.min_words} AS end", "source_id")
@@ -184,38 +218,52 @@ def _excerpt_shingles(excerpts: pa.Array, settings: Passages) -> list[np.ndarray
 
 def _windows(batch: pa.RecordBatch, settings: Passages) -> dict:
     shingles, offsets = shingle_hashes(*_tokenize(batch["text"]), settings.shingle_words)
-    minhashes, (row, centre, first, last) = compact_windows(shingles, offsets, settings.width, settings.hashes)
-    # Windows are by far the most numerous rows, so each travels as one number: its centre, and how far back it reaches.
-    place = centre << 32 | (centre - first) << 16 | (centre - last)
-    return {"minhash": minhashes, "doc_id": batch["doc_id"].take(row), "place": place}
+    minhashes, windows = compact_windows(shingles, offsets, settings.width, settings.hashes)
+    places = _packed(windows, function=minhashes & 0xFF)
+    return {"minhash": minhashes, "doc_id": batch["doc_id"].take(windows.row), "place": places}
+
+
+def _packed(windows: Windows, function: np.ndarray | int = 0) -> np.ndarray:
+    """Windows are by far the most numerous rows, so each travels as one number.
+
+    It holds the centre, how far back the window reaches, and the function, since equal windows of two count twice.
+    """
+    _, centre, first, last = windows
+    return centre << 32 | (centre - first) << 20 | (centre - last) << 8 | function
+
+
+def _unpacked(places: pa.Array, offsets: np.ndarray) -> Windows:
+    place = places.to_numpy()
+    centre = place >> 32
+    return Windows(owners(offsets), centre, centre - (place >> 20 & 0xFFF), centre - (place >> 8 & 0xFFF))
+
+
+def _candidates(batch: pa.RecordBatch, width: int, enough: int) -> dict[str, np.ndarray]:
+    """The stretches in which ``enough`` of a document's ``windows`` overlap that point at one earlier document."""
+    listed, offsets = flat_lists(batch["windows"])
+    windows = _unpacked(listed.field("place"), offsets)
+    source, source_centre = (listed.field(name).to_numpy() for name in ("source_id", "source_centre"))
+    later = source < batch["doc_id"].to_numpy()[windows.row]
+    return join_intervals(windows.take(later), source[later], source_centre[later], width, enough)
 
 
 def _examine(batch: pa.RecordBatch, settings: Passages) -> dict:
-    """The texts in which enough shared windows overlap: their words, candidates and starts ``shared`` in full."""
+    """The texts in which enough shared windows overlap: words, windows, candidates and starts ``shared`` in full."""
     words, offsets = _tokenize(batch["text"])
     listed, listed_offsets = flat_lists(batch["windows"])
-    place, source, source_centre = (field.to_numpy() for field in listed.flatten())
-    row, centre = owners(listed_offsets), place >> 32
-    windows = Windows(row, centre, centre - (place >> 16 & 0xFFFF), centre - (place & 0xFFFF))
+    windows = _unpacked(listed.field("place"), listed_offsets)
     # Windows fall outside a text only where several texts have one id.
-    inside = windows.last + settings.min_words <= np.diff(offsets)[row]
-    depth = coverage((offsets[row] + windows.first)[inside], (offsets[row] + windows.last + 1)[inside], len(words))
-    later = inside & (source < batch["doc_id"].to_numpy()[row])
-    candidates = join_intervals(
-        Windows(*(column[later] for column in windows)),
-        source[later],
-        source_centre[later],
-        settings.width,
-        settings.enough_hashes,
-    )
+    windows = windows.take(windows.last + settings.min_words <= np.diff(offsets)[windows.row])
+    depth = coverage(offsets[windows.row] + windows.first, offsets[windows.row] + windows.last + 1, len(words))
     starts, ends = true_runs(depth >= settings.hashes).T
     rows = offsets.searchsorted(starts, "right") - 1
     columns = {
         "doc_id": batch["doc_id"],
         "digest": batch["digest"],
         "words": binary_array(words, offsets),
+        "places": list_array(_packed(windows), windows.row.searchsorted(np.arange(len(batch) + 1))),
         "shared": _struct_lists(len(batch), row=rows, start=starts - offsets[rows], end=ends - offsets[rows]),
-        "candidates": _struct_lists(len(batch), **candidates),
+        "candidates": _struct_lists(len(batch), **_candidates(batch, settings.width, settings.enough_hashes)),
     }
     suspect = np.unique(offsets.searchsorted(true_runs(depth >= settings.enough_hashes)[:, 0], "right") - 1)
     return {name: column.take(suspect) for name, column in columns.items()}

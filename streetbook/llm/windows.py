@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from streetbook.llm.arrays import offsets_of, owners, scramble, true_runs
+from streetbook.llm.arrays import offsets_of, owners, ranges, scramble, true_runs
 from streetbook.llm.words import is_similar, members
 
 # Equal hashes are ranked by a reversible scrambling of their positions, which keeps the tree of a repetitive text flat.
@@ -29,16 +29,24 @@ class Windows(NamedTuple):
     first: np.ndarray
     last: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Windows:
+        """The windows at some positions, or under a mask."""
+        return Windows(*(column[chosen] for column in self))
+
 
 def compact_windows(tokens: np.ndarray, offsets: np.ndarray, width: int, hashes: int) -> tuple[np.ndarray, Windows]:
-    """The min-hashes and windows of all subsequences of ``width`` tokens, under each of several hash functions."""
+    """The min-hashes and windows of all subsequences of ``width`` tokens, under each of several hash functions.
+
+    The lowest byte of a min-hash is the number of its function.
+    """
     ties = (np.arange(len(tokens)) - offsets[owners(offsets)]).astype(np.uint64) * np.uint64(_TIE_FACTOR) & _LOW_HALF
     found = []
-    for factor in scramble(np.arange(hashes, dtype=np.uint64)) | np.uint64(1):
+    for function, factor in enumerate(scramble(np.arange(hashes, dtype=np.uint64)) | np.uint64(1)):
         ranks = np.append(tokens * factor & ~_LOW_HALF | ties, np.uint64(0))
         for row, left, centre, right in _cartesian_levels(ranks, offsets, width):
             reach = (centre, np.maximum(left, centre - width + 1), np.minimum(centre, right - width))
-            found.append([(tokens[centre] * factor).view(np.int64), row, *(place - offsets[row] for place in reach)])
+            minhashes = (tokens[centre] * factor).view(np.int64) & ~0xFF | function
+            found.append([minhashes, row, *(place - offsets[row] for place in reach)])
     keys, *columns = np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
     return keys, Windows(*columns)
 
@@ -55,6 +63,20 @@ def _cartesian_levels(ranks: np.ndarray, offsets: np.ndarray, width: int) -> Ite
         row, stretches = row.repeat(2), np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
 
 
+def intersections(windows: Windows) -> tuple[Windows, np.ndarray]:
+    """Where windows with different centres overlap: windows at the earlier centres, and the later centres.
+
+    Each overlap begins where one of its windows does, so there are fewer than one per window and function.
+    """
+    row, centre, first, last = windows.take(np.lexsort((windows.first, windows.row)))
+    following = np.arange(1, len(row) + 1)
+    counts = (row << 32 | first).searchsorted(row << 32 | last, "right") - following
+    pairs = np.array([(following - 1).repeat(counts), ranges(following, counts)])
+    pairs = pairs[:, centre[pairs[0]] != centre[pairs[1]]]
+    earlier, later = np.sort(centre[pairs], axis=0)
+    return Windows(row[pairs[0]], earlier, first[pairs[1]], last[pairs].min(axis=0)), later
+
+
 def join_intervals(
     windows: Windows, source: np.ndarray, source_centre: np.ndarray, width: int, enough: int
 ) -> dict[str, np.ndarray]:

@@ -6,7 +6,7 @@ import numpy as np
 
 from streetbook.llm import queries
 from streetbook.llm.passages import find_repeats, remove_repeats
-from streetbook.llm.windows import compact_windows
+from streetbook.llm.windows import compact_windows, intersections
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
 
@@ -46,6 +46,21 @@ def test_windows_group_every_subsequence_once_under_each_function_even_among_tie
     assert len(keys) < 3 * 2.2 * len(tokens) / 11
 
 
+def test_intersections_are_all_overlaps_of_windows_with_different_centres():
+    tokens = np.random.default_rng(2).integers(2**63, size=200, dtype=np.uint64)
+    _, windows = compact_windows(tokens, np.array([0, 120, 125, 200]), width=10, hashes=3)
+    listed = list(zip(*windows))
+    expected = [
+        (row, centre, max(first, other_first), min(last, other_last), other_centre)
+        for row, centre, first, last in listed
+        for other_row, other_centre, other_first, other_last in listed
+        if row == other_row and centre < other_centre and max(first, other_first) <= min(last, other_last)
+    ]
+    overlaps, later = intersections(windows)
+    assert sorted(zip(*overlaps, later)) == sorted(expected)
+    assert len(expected) < 3 * len(listed)
+
+
 def test_the_sample(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir).collect()
     assert_deduplicated({row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}, result)
@@ -80,6 +95,31 @@ def test_planted_passages(spark):
     assert cuts == copies | {4: ([(30, 231)], [1]), 6: ([(30, 85)], [5])}
 
 
+def test_near_copies_are_found_where_every_phrase_first_occurs_in_an_unrelated_document(spark):
+    rng = random.Random(4)
+    originals = [prose(rng, 70) for _ in range(30)]
+    phrases = [phrase for words in originals for phrase in runs(words, 5)]
+    texts = {-number: " ".join([*phrase, *prose(rng, 1) * 46]) for number, phrase in enumerate(phrases * 2, 1)}
+    for doc_id, words in enumerate(originals):
+        texts[doc_id] = " ".join([*prose(rng, 30), *words, *prose(rng, 30)])
+        texts[doc_id + 100] = " ".join([*prose(rng, 20), *words[:35], "replaced", *words[36:], *prose(rng, 20)])
+    result = find_repeats(documents(spark, texts.items())).collect()
+    assert_deduplicated(texts, result)
+    cuts = {row.doc_id: (list(map(tuple, row.spans)), row.source_ids) for row in result if row.spans}
+    assert cuts == {doc_id + 100: ([(20, 90)], [doc_id]) for doc_id in range(len(originals))}
+
+
+def test_shortest_copies_are_cut_where_earlier_documents_have_all_but_one_of_their_words(spark):
+    rng, texts = random.Random(5), {}
+    for doc_id in range(60):
+        words = prose(rng, 50)
+        parts = ([*words[:-1], "other"], ["other", *words[1:]], words, words)
+        texts |= {doc_id + 100 * number: " ".join(part) for number, part in enumerate(parts)}
+    result = find_repeats(documents(spark, texts.items())).collect()
+    assert_deduplicated(texts, result)
+    assert sorted(row.doc_id for row in result if row.spans) == list(range(300, 360))
+
+
 def test_odd_rows_keep_their_columns_and_their_white_space(spark):
     passage = " ".join(prose(random.Random(3), 60))
     stay = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (23, "another text of this id")]
