@@ -16,6 +16,9 @@ from streetbook.operators.relational import aggregate, having_key, lookup, union
 from streetbook.operators.scans import scan_in_order
 from streetbook.runtime import materialize, spread, task_count
 
+# A street's runs of houses are joined in stretches of so many numbers. Nine digits make about 4,000 stretches.
+_STRETCH = 4096 * PAGE_SIZE
+
 
 def conflicts(blocks: DataFrame) -> DataFrame:
     """The houses to which blocks give different postcodes, with the postcode that wins."""
@@ -132,18 +135,24 @@ def _runs_on_pages(resolved: DataFrame) -> DataFrame:
     )
 
 
+def _join_runs(runs: DataFrame, section: str) -> DataFrame:
+    """Make one run of those that continue each other and have the same value of ``section``."""
+    keys = ["meeting", "code", "idx", "side", "other"]
+    # Runs that continue each other have the same total of gaps before them.
+    covered = f"sum(high - low + 2) OVER (PARTITION BY {', '.join(keys)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
+    spaced = runs.selectExpr("*", f"xxhash64(code, {section}) AS meeting").selectExpr("*", f"high - {covered} AS gaps")
+    return aggregate(spaced, [*keys, "gaps"], low="min(low)", high="max(high)").drop("meeting", "gaps")
+
+
 def compact_ranges(resolved: DataFrame) -> DataFrame:
     """Pack houses back into the longest odd and even ranges per street and postcode.
 
-    Runs are read off each page's bits. Only those that touch a page's border go on to meet those of other pages.
+    Runs are read off each page's bits and joined within stretches of pages. Only the first and last run of a stretch
+    can go on to meet those of others, so however long a street is, no task gets more than a bounded part of it.
     """
-    at_border = f"low % {PAGE_SIZE} < 2 OR high % {PAGE_SIZE} >= {PAGE_SIZE - 2}"
-    runs = _runs_on_pages(resolved).selectExpr("*", f"xxhash64(code, IF({at_border}, NULL, page)) AS meeting")
-    keys = ["meeting", "code", "idx", "side", "other"]
-    # Runs that continue each other have the same total of gaps before them.
-    covered = f"sum(high - low + 2) OVER (PARTITION BY {', '.join(keys)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
-    spaced = runs.selectExpr("*", f"high - {covered} AS gaps")
-    return aggregate(spaced, [*keys, "gaps"], low="min(low)", high="max(high)").selectExpr(
+    runs = _join_runs(_runs_on_pages(resolved), section=f"low DIV {_STRETCH}")
+    at_border = f"side != 'other' AND greatest(low - 2, 0) DIV {_STRETCH} < (high + 2) DIV {_STRETCH}"
+    return union_all([runs.where(f"NOT ({at_border})"), _join_runs(runs.where(at_border), section="side")]).selectExpr(
         "code",
         "coalesce(other, string(low)) AS first_house",
         "coalesce(other, string(high)) AS last_house",

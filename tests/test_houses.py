@@ -109,6 +109,24 @@ def test_runs_continue_across_pages_and_break_at_other_postcodes(spark):
     )
 
 
+def test_runs_of_a_very_long_street_continue_across_its_stretches(spark):
+    blocks = blocks_of(spark, ("1-1000000", "111"), ("245760,491519,Ч(737278-737280),влд3", "222"))
+    assert_same_rows(
+        postal.compact_ranges(houses.resolve_sets(blocks, objects_of(spark))).drop("code"),
+        [
+            ("1", "491517", "111", "odd", 245_759),
+            ("491519", "491519", "222", "odd", 1),
+            ("491521", "999999", "111", "odd", 254_240),
+            ("2", "245758", "111", "even", 122_879),
+            ("245760", "245760", "222", "even", 1),
+            ("245762", "737276", "111", "even", 245_758),
+            ("737278", "737280", "222", "even", 2),
+            ("737282", "1000000", "111", "even", 131_360),
+            ("ВЛД3", "ВЛД3", "222", "other", 1),
+        ],
+    )
+
+
 def test_millions_of_houses_are_counted_without_being_spelled_out(spark):
     blocks = blocks_of(spark, ("1-12000000", None), ("Ч(1-6000000)", "111"), ("4а,5а", None))
     counts = postal.coverage(houses.resolve_sets(blocks, objects_of(spark))).drop("inherited_share")
