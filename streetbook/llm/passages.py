@@ -101,17 +101,23 @@ def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
     """``doc_id, digest, spans`` of the texts that have something to cut. Spans may overlap."""
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     with Workspace(docs.sparkSession) as workspace:
+        near, remaining = _first_spans(texts, settings, workspace)
+        further = [step(remaining, settings, workspace) for step in (_paired_spans, _exact_spans)]
+        return workspace.keep(_gather(union_all([near, *further])))
+
+
+def _first_spans(texts: DataFrame, settings: Passages, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The spans that resemble the earliest holder of their min-hashes, and the suspects of which something remains."""
+    with Workspace(texts.sparkSession) as briefly:
         windows = map_texts(texts, partial(_windows, settings=settings), _WINDOWS)
-        matched = texts.join(_shared_windows(windows, settings.enough_hashes, workspace), "doc_id")
+        matched = texts.join(_shared_windows(windows, settings.enough_hashes, briefly), "doc_id")
         examine = partial(_examine, settings=settings)
-        suspects = workspace.save(map_texts(matched.withColumn("digest", F.xxhash64("text")), examine, _SUSPECTS))
+        suspects = briefly.save(map_texts(matched.withColumn("digest", F.xxhash64("text")), examine, _SUSPECTS))
         candidates = suspects.selectExpr("doc_id", "digest", "words", "inline(candidates)")
         near = workspace.save(_verified_spans(candidates, suspects, settings))
         judged = suspects.drop("candidates").join(_gather(near), ["doc_id", "digest"], "left")
         wholly_cut = f"exists(spans, span -> (span.end - span.start) * {_WORD_BYTES} = length(words))"
-        remaining = workspace.save(judged.where(f"{wholly_cut} IS NOT TRUE"))
-        further = [step(remaining, settings, workspace) for step in (_paired_spans, _exact_spans)]
-        return workspace.keep(_gather(union_all([near, *further])))
+        return near, workspace.save(judged.where(f"{wholly_cut} IS NOT TRUE"))
 
 
 def _gather(spans: DataFrame) -> DataFrame:
