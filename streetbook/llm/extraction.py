@@ -2,42 +2,18 @@
 
 Paragraphs earn points for their length and commas and pass them to their ancestors, less with each level. An
 element's points are discounted by the share of its text that is links. The best container is kept together with the
-siblings that continue it. What the markup itself declares to be furniture takes no part.
+siblings that continue it. The page's furniture takes no part.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from enum import Enum, auto
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetbook.llm.execution import text_column
-from streetbook.llm.markup import HEADINGS, PARAGRAPHS, Element, Page, TextBlock, parse_page
-
-# Tags, ARIA roles and words of class names and ids that tell what an element is for.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies copyright discussion disqus gdpr newsletter pager pagination popup promo recommended "
-    "related replies reply respond responses share sharing signup social sponsor sponsored subscribe teaser".split()
-)
-_LAYOUT_WORDS = frozenset(
-    "alert aside banner foot footer masthead menu modal nav navbar navigation notice overlay rail side sidebar "
-    "toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Class names such as `has-sidebar`, `tag-cookies` or `comments-open` describe the page and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)((category|has|no|tag|with|without)[-_]\S*|\S+-(closed|enabled|open))")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SUBHEADINGS = HEADINGS - {"h1"}
-_COMMENTS_HEADING = re.compile(
-    r"(reader )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)|leave a (comment|reply)", re.IGNORECASE
-)
+from streetbook.llm.furniture import NOTICE_CHARS, Outline, Purpose, intrudes, reads_as_notice
+from streetbook.llm.markup import HEADINGS, PARAGRAPHS, Page, TextBlock, parse_page
 
 _COMMAS = ",，、،"
 # A paragraph earns its base point in full from this length on, and up to three more for each hundred characters.
@@ -45,18 +21,14 @@ _FULL_PARAGRAPH_CHARS = 25
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
+_NOTICE_SHARE = 0.1
 _SIBLING_SHARE = 0.2
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.7
+_MENU_LINKS = 3
 
-
-class _Purpose(Enum):
-    UNKNOWN = auto()
-    ARTICLE = auto()
-    CONTENT = auto()
-    HEADER = auto()
-    LAYOUT = auto()
-    FURNITURE = auto()
+# Elements that stand among the paragraphs of a text, however long they are.
+_INSERTS = frozenset("blockquote dl figure ol table ul".split())
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -77,41 +49,27 @@ def extract(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    return " ".join(block.text for block in _ScoredTree(parse_page(html)).main_blocks())
-
-
-def _purpose(element: Element) -> _Purpose:
-    tag, attributes, words = element.tag, element.attributes, set()
-    if attributes:
-        names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-        words = set() if tag in HEADINGS else {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag == "main" or attributes.get("role") == "main":
-        return _Purpose.CONTENT
-    if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-        return _Purpose.FURNITURE
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        return _Purpose.ARTICLE
-    if tag == "form" or words & _LAYOUT_WORDS:
-        return _Purpose.LAYOUT
-    if tag == "header" or "header" in words:
-        return _Purpose.HEADER
-    return _Purpose.CONTENT if words & _CONTENT_WORDS and tag not in PARAGRAPHS else _Purpose.UNKNOWN
+    return " ".join(block.text for block in _ScoredTree(parse_page(html, intrudes)).main_blocks())
+
+
+def _points(block: TextBlock) -> float:
+    text = block.text
+    earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + sum(map(text.count, _COMMAS))
+    return earned * _NOTICE_SHARE if reads_as_notice(block) else earned
 
 
 class _ScoredTree:
     """Every pass runs once over the elements, forwards or backwards, so a page may be of any size and depth."""
 
     def __init__(self, page: Page) -> None:
-        self.elements = page.elements
-        self.parents = [element.parent for element in page.elements]
-        self.purposes = [_purpose(element) for element in page.elements]
-        self.articles = self._enclosing_articles()
-        furniture = self._furniture(page.blocks)
-        self.blocks = [block for block in page.blocks if not furniture[block.element]]
-        self.chars = self._totals((block.element, len(block.text)) for block in self.blocks)
-        linked = self._totals((block.element, block.linked_chars) for block in self.blocks)
+        outline = Outline(page)
+        self.page, self.elements = page, page.elements
+        self.parents, self.purposes, self.articles = outline.parents, outline.purposes, outline.articles
+        self.blocks = outline.content_blocks()
+        self.chars = page.totals((block.element, len(block.text)) for block in self.blocks)
+        linked = page.totals((block.element, block.linked_chars) for block in self.blocks)
         self.link_densities = [part / whole if whole else 0.0 for part, whole in zip(linked, self.chars)]
-        self.block_counts = self._totals((block.element, 1) for block in self.blocks)
+        self.block_counts = page.totals((block.element, 1) for block in self.blocks)
         self.scores = self._scores()
 
     def main_blocks(self) -> list[TextBlock]:
@@ -119,77 +77,50 @@ class _ScoredTree:
         best = max(range(len(self.elements)), key=self.scores.__getitem__)
         if self.scores[best] <= 0:
             return []
-        best = self.articles[best] or best
-        while best and not self.articles[best] and self.chars[self.parents[best]] == self.chars[best]:
-            best = self.parents[best]
+        best = self.articles[best] or self._widened(best)
+        chosen, menus = self._with_siblings(best), self._menus()
         kept = [best == 0] + [False] * (len(self.elements) - 1)
         for at in range(1, len(kept)):
-            if kept[self.parents[at]]:
-                kept[at] = not self._is_menu(at)
-            elif self.parents[at] == self.parents[best]:
-                kept[at] = at == best or self._continues(at, best)
+            kept[at] = at == best or ((at in chosen or kept[self.parents[at]]) and not menus[at])
         return [block for block in self.blocks if kept[block.element]]
 
-    def _totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
-        """Add up ``(element, amount)`` pairs over each element's subtree."""
-        totals = [0] * len(self.elements)
-        for at, amount in amounts:
-            totals[at] += amount
-        for at in range(len(totals) - 1, 0, -1):
-            totals[self.parents[at]] += totals[at]
-        return totals
-
-    def _enclosing_articles(self) -> list[int]:
-        """For each element, the outermost declared article that it is or lies in; 0 if there is none."""
-        articles = [0] * len(self.elements)
-        for at, purpose in enumerate(self.purposes):
-            articles[at] = articles[self.parents[at]] or (at if purpose is _Purpose.ARTICLE else 0)
-        return articles
-
-    def _furniture(self, blocks: list[TextBlock]) -> list[bool]:
-        """Which elements are, or lie in, furniture."""
-        wrappers, discussions = self._wrappers(blocks), self._discussions(blocks)
-        furniture = [False] * len(self.elements)
-        for at in range(1, len(furniture)):
-            parent, purpose = self.parents[at], self.purposes[at]
-            if furniture[parent] or at >= discussions.get(parent, len(furniture)):
-                furniture[at] = True
-            elif purpose in (_Purpose.FURNITURE, _Purpose.LAYOUT):
-                furniture[at] = not wrappers[at]
-            elif purpose is _Purpose.HEADER:
-                furniture[at] = not (self.articles[at] or wrappers[at])
-        return furniture
-
-    def _wrappers(self, blocks: list[TextBlock]) -> list[bool]:
-        """Which elements surround the content itself, whatever they are called, as a form around a whole page does."""
+    def _widened(self, best: int) -> int:
+        """Go up while a parent adds headings at most, or has the paragraphs that a list or quotation stands among."""
         tags = [element.tag for element in self.elements]
-        titles, mains = ([at for at, tag in enumerate(tags) if tag == wanted] for wanted in ("h1", "main"))
-        titled_article = [self.articles[titles[0]]] if len(titles) == 1 else []
-        declared = self._totals((at, 1) for at in mains + titled_article)
-        hinted = [at for at, purpose in enumerate(self.purposes) if purpose in (_Purpose.ARTICLE, _Purpose.CONTENT)]
-        hints = self._totals((at, 1) for at in hinted + titles)
-        prose = self._totals((block.element, len(block.text) - block.linked_chars) for block in blocks)
-        return [
-            declared[at] > 0 or (purpose is _Purpose.LAYOUT and 2 * prose[at] > prose[0] and 2 * hints[at] > hints[0])
-            for at, purpose in enumerate(self.purposes)
-        ]
-
-    def _discussions(self, blocks: list[TextBlock]) -> dict[int, int]:
-        """For each element in which a heading announces readers' comments, the first such heading."""
-        return {
-            self.parents[at]: at
-            for at, text, _ in reversed(blocks)
-            if self.elements[at].tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text)
-        }
+        bodies = self.page.totals((block.element, tags[block.element] not in HEADINGS) for block in self.blocks)
+        with_paragraphs = {self.parents[block.element] for block in self.blocks if tags[block.element] == "p"} - {0}
+        while best:
+            parent = self.parents[best]
+            if bodies[parent] > bodies[best] and not (tags[best] in _INSERTS and parent in with_paragraphs):
+                break
+            best = parent
+        return best
+
+    def _with_siblings(self, best: int) -> set[int]:
+        """``best``, the siblings that continue it, the headings before any of them and the short paragraphs between."""
+        siblings = [at for at, parent in enumerate(self.parents) if at and parent == self.parents[best]]
+        siblings = [at for at in siblings if at != best and self.chars[at]]
+        if not (best and siblings):
+            return {best}
+        notices = self.page.totals((block.element, reads_as_notice(block)) for block in self.blocks)
+        siblings = [at for at in siblings if not notices[at] or self.chars[at] > NOTICE_CHARS]
+        chosen = {best, *(at for at in siblings if self._continues(at, best))}
+        first, last = min(chosen), max(chosen)
+        for at in siblings:
+            heads = self.elements[at].tag in HEADINGS or self.purposes[at] is Purpose.HEADER
+            joins = heads or (first < at and self.elements[at].tag in PARAGRAPHS | _INSERTS)
+            if joins and at < last and self.link_densities[at] < _PROSE_LINK_DENSITY:
+                chosen.add(at)
+        return chosen
 
     def _is_paragraph(self, at: int) -> bool:
-        lone_block = at > 0 and self.block_counts[at] == 1 and self.purposes[at] is _Purpose.UNKNOWN
+        lone_block = at > 0 and self.block_counts[at] == 1 and self.purposes[at] is Purpose.UNKNOWN
         return lone_block or self.elements[at].tag in PARAGRAPHS
 
     def _scores(self) -> list[float]:
         points = [0.0] * len(self.elements)
-        for at, text, _ in self.blocks:
-            earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + sum(map(text.count, _COMMAS))
+        for block in self.blocks:
+            at, earned = block.element, _points(block)
             ancestor = self.parents[at] if self._is_paragraph(at) else at
             for share in _ANCESTOR_SHARES:
                 ancestor = self.elements[ancestor].block
@@ -197,7 +128,7 @@ class _ScoredTree:
                 if ancestor == 0:
                     break
                 ancestor = self.parents[ancestor]
-        bonuses = {_Purpose.CONTENT: _CONTENT_BONUS, _Purpose.ARTICLE: 2 * _CONTENT_BONUS}
+        bonuses = {Purpose.CONTENT: _CONTENT_BONUS, Purpose.ARTICLE: 2 * _CONTENT_BONUS}
         return [
             (own + bonuses.get(purpose, 0)) * (1 - density) if own else 0.0
             for own, purpose, density in zip(points, self.purposes, self.link_densities)
@@ -208,13 +139,18 @@ class _ScoredTree:
         style = element.attributes.get("class")
         alike = element.tag == chosen.tag and style == chosen.attributes.get("class")
         prose = self.link_densities[sibling] < _PROSE_LINK_DENSITY
-        if element.tag in HEADINGS:
-            return prose and sibling < best
-        if self.articles[best] and not alike:
+        if element.tag in HEADINGS or (self.articles[best] and not alike):
             return False
-        if prose and (element.tag in PARAGRAPHS or (alike and style)):
+        if prose and (element.tag in PARAGRAPHS or (alike and (style or element.tag == "section"))):
             return self.chars[sibling] >= _FULL_PARAGRAPH_CHARS or alike
         return self.scores[sibling] >= _SIBLING_SHARE * self.scores[best]
 
-    def _is_menu(self, at: int) -> bool:
-        return self.elements[at].tag in ("div", "ol", "section", "ul") and self.link_densities[at] > _MENU_LINK_DENSITY
+    def _menus(self) -> list[bool]:
+        """Which elements are boxes that hold mostly links, or paragraphs of several links and no other word."""
+        links = self.page.totals((at, 1) for at, element in enumerate(self.elements) if element.tag == "a")
+        worded = self.page.totals((block.element, block.has_plain_words) for block in self.blocks)
+        return [
+            (element.tag in ("div", "ol", "section", "ul") and self.link_densities[at] > _MENU_LINK_DENSITY)
+            or (element.tag == "p" and links[at] >= _MENU_LINKS and not worded[at])
+            for at, element in enumerate(self.elements)
+        ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -39,6 +40,7 @@ class Element:
     block: int
     hidden: bool = False
     linked: bool = False
+    intruding: bool = False
 
 
 class TextBlock(NamedTuple):
@@ -47,6 +49,12 @@ class TextBlock(NamedTuple):
     element: int
     text: str
     linked_chars: int
+    has_plain_words: bool
+
+    @property
+    def plain_chars(self) -> int:
+        """How many characters lie outside links."""
+        return len(self.text) - self.linked_chars
 
 
 class Page(NamedTuple):
@@ -55,10 +63,22 @@ class Page(NamedTuple):
     elements: list[Element]
     blocks: list[TextBlock]
 
+    def totals(self, amounts: Iterable[tuple[int, int]]) -> list[int]:
+        """Add up ``(element, amount)`` pairs over each element's subtree."""
+        totals = [0] * len(self.elements)
+        for at, amount in amounts:
+            totals[at] += amount
+        for at in range(len(totals) - 1, 0, -1):
+            totals[self.elements[at].parent] += totals[at]
+        return totals
+
+
+def parse_page(html: str, intrudes: Callable[[Element], bool]) -> Page:
+    """Read a whole page. Stray end tags are ignored, and open elements end with their parents.
 
-def parse_page(html: str) -> Page:
-    """Read a whole page. Stray end tags are ignored, and open elements end with their parents."""
-    builder = _PageBuilder()
+    The text of an inline element that ``intrudes`` is left out of the block around it.
+    """
+    builder = _PageBuilder(intrudes)
     # Browsers read `<![...>` as a comment, while the standard parser rejects those that it doesn't know.
     builder.feed(html.removeprefix("\ufeff").replace("<![", "<!_["))
     builder.close()
@@ -67,13 +87,15 @@ def parse_page(html: str) -> Page:
 
 
 class _PageBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, intrudes: Callable[[Element], bool]) -> None:
         super().__init__()
+        self._intrudes = intrudes
         self.page = Page([Element("body", {}, parent=0, block=0)], [])
         self._current = 0
         self._open_tags: Counter[str] = Counter()
         self._fragments: list[str] = []
         self._linked_chars = 0
+        self._has_plain_words = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
@@ -92,7 +114,9 @@ class _PageBuilder(HTMLParser):
         hidden = parent.hidden or tag in _UNSHOWN or (bool(attrs) and _hides(attributes))
         linked = parent.linked or (tag == "a" and "href" in attributes)
         block = len(elements) if tag in _BLOCKS else parent.block
-        elements.append(Element(tag, attributes, self._current, block, hidden, linked))
+        element = Element(tag, attributes, self._current, block, hidden, linked)
+        element.intruding = tag not in _BLOCKS and (parent.intruding or self._intrudes(element))
+        elements.append(element)
         self._current = len(elements) - 1
         self._open_tags[tag] += 1
 
@@ -104,17 +128,19 @@ class _PageBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.page.elements[self._current]
-        if not element.hidden:
+        if not (element.hidden or element.intruding):
             self._fragments.append(data)
             if element.linked:
                 self._linked_chars += len(" ".join(data.split()))
+            elif not self._has_plain_words:
+                self._has_plain_words = any(map(str.isalnum, data))
 
     def end_block(self) -> None:
         element = self.page.elements[self._current]
         if self._fragments and not self._in_unshown_element():
             if text := " ".join("".join(self._fragments).split()):
-                self.page.blocks.append(TextBlock(element.block, text, self._linked_chars))
-            self._fragments, self._linked_chars = [], 0
+                self.page.blocks.append(TextBlock(element.block, text, self._linked_chars, self._has_plain_words))
+            self._fragments, self._linked_chars, self._has_plain_words = [], 0, False
 
     def _in_unshown_element(self) -> bool:
         return self.page.elements[self._current].hidden and any(self._open_tags[tag] for tag in _UNSHOWN)

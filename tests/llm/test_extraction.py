@@ -17,7 +17,12 @@ TWO = "Nobody was hurt, the council said, although the bridge will stay closed u
 ASIDE = "I remember the last flood, which was worse, much worse, and nobody, not one person, came to help us at all."
 STORY, TEXT = f"<p>{ONE}</p><p>{TWO}</p>", f"{ONE} {TWO}"
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you may like</a></li>' for n in range(9))
+COOKIES = "<p>We use cookies to measure, to remember, and to improve, and by staying you accept them.</p>"
+SIGNED = f'<div><span><a href="/u">reader7</a> 2 days ago</span><p>{ASIDE}</p><a href="#r">Reply</a></div>'
+POSTED = f"<article><p>{ASIDE} {ASIDE} {ASIDE}</p></article>"
+TEASER = f'<article><h3><a href="/other">Other news</a></h3><p>{ASIDE}</p></article>'
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a </a> <svg> <![ <!-- & &#9999999; > x <b/> '".split()
+FRAGMENTS += ["<article>", "</article>", "<h1>", "<main>", "<header>", "<label>", "<ul>", STORY, SIGNED, TEASER]
 
 PAGES = {
     "semantic": (
@@ -44,6 +49,44 @@ PAGES = {
     ),
     "links in prose stay": (f'<div><p><a href="/">{ONE}</a></p>{STORY * 2}</div>', f"{ONE} {TEXT} {TEXT}"),
     "inline": ("<p>A<b>B</b> &amp;lt; &#233;&nbsp;\n <i>c</i><!-- no --><script>'</p>'</script>d", "AB &lt; é cd"),
+    "signed comments": (f"<div>{STORY}</div><div>{SIGNED * 6}</div>", TEXT),
+    "dated story, signed comments": (
+        f"<div><p>3 hours ago</p>{STORY}</div><div>{SIGNED * 2}</div>",
+        f"3 hours ago {TEXT}",
+    ),
+    "nothing but signed posts": (f"<div>{SIGNED * 2}</div>", " ".join([f"reader7 2 days ago {ASIDE} Reply"] * 2)),
+    "comments as inner articles": (f"<article>{STORY}<section>{POSTED * 3}</section></article>", TEXT),
+    "comments as later articles": (f"<article><h1>Flood</h1>{STORY}</article><div>{POSTED * 3}</div>", f"Flood {TEXT}"),
+    "parts as articles": (f"<article>{f'<article>{STORY}</article>' * 2}</article>", f"{TEXT} {TEXT}"),
+    "teasers": (f"<div>{STORY}</div><div>{TEASER * 3}</div>", TEXT),
+    "microdata": (f'<div>{STORY}<div itemscope itemtype="https://schema.org/Comment">{ASIDE}</div></div>', TEXT),
+    "labelled advert": (f'<div aria-label="Share prices">{STORY}<div aria-label="Advert">{ASIDE}</div></div>', TEXT),
+    "inline furniture": (
+        f'<div><p>{ONE}<span class="advert">Buy <b>now</b></span><p>{TWO}</p><ins class="adsbygoogle">Sale</ins>'
+        "<cookie-bar>Accept</cookie-bar><label>Your name <input></label></div>",
+        TEXT,
+    ),
+    "comments in code stay": (f'<div>{STORY}<pre>x <span class="comment"># one</span></pre></div>', f"{TEXT} x # one"),
+    "nameless notices": (f"<div>{COOKIES}</div><div>{STORY}</div><p>© 2024 The Daily, and all its partners.</p>", TEXT),
+    "notices in the story stay": (f"<div>{STORY}<p>All rights reserved.</p></div>", f"{TEXT} All rights reserved."),
+    "menu as a paragraph": (f"<div><p>{' | '.join(['<a href=/>News</a>'] * 3)}</p>{STORY}</div>", TEXT),
+    "uneven sections": (
+        f"<section><h2>A</h2><p>{TWO}</section><section><h2>B</h2><div>{STORY * 30}</div></section><ul>{LINKS}</ul>",
+        " ".join(["A", TWO, "B", *[TEXT] * 30]),
+    ),
+    "long list": (
+        f"<div><p>{ONE}</p><ul>{f'<li>{ASIDE}' * 9}</ul><h2>After</h2><p>End.</p></div>",
+        " ".join([ONE, *[ASIDE] * 9, "After End."]),
+    ),
+    "long quotation": (
+        f"<div><p>It read:</p><blockquote>{STORY * 9}</blockquote><p>End.</p></div>",
+        " ".join(["It read:", *[TEXT] * 9, "End."]),
+    ),
+    "heading between boxes": (
+        f"<div><div>{STORY * 4}</div><h2>Later</h2><p>At noon.</p><div>{STORY * 2}</div><h2>More</h2></div>",
+        " ".join([*[TEXT] * 4, "Later At noon.", TEXT, TEXT]),
+    ),
+    "header of the main part": (f"<main><header><h1>Flood</h1></header>{STORY}</main>", f"Flood {TEXT}"),
     "no markup": ("Just  text", "Just text"),
     "only furniture": ('<title>T</title><nav>Home</nav><div class="ad">Buy, now</div><article></article>', ""),
     "very deep": ("<div>" * 20_000 + STORY + "</span>" * 20_000, TEXT),
