@@ -51,10 +51,4 @@ def transcode_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
         converted = draft.replace(
             "converted_dumps", delimited.transcode(InputTables(spark, data_dir).read("text_dumps"))
         )
-    return converted.selectExpr(
-        "dump_id",
-        "bigint(length(cp1251_bytes)) AS characters",
-        "lost",
-        "sha2(cp1251_bytes, 256) AS cp1251_sha256",
-        "sha2(utf8_bytes, 256) AS utf8_sha256",
-    )
+    return delimited.checksums(converted)

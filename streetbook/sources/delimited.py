@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from streetbook.functions.codepages import DOS, WINDOWS, code_pages, decode, encode, question_marks
@@ -14,6 +18,8 @@ PIECE_BYTES = 1 << 20
 # How far a place to cut is looked for. If there is none, two pieces stay one.
 _SEARCHED_BYTES = 16 << 10
 
+_CHECKSUMS = "dump_id bigint, characters bigint, lost bigint, cp1251_sha256 string, utf8_sha256 string"
+
 STREET_FIELDS = ("code", "obj_name", "socr", "postcode", "gninmb", "ocatd")
 
 
@@ -67,10 +73,53 @@ def split_fields(lines: DataFrame, columns: Sequence[str] = STREET_FIELDS) -> tu
     return rows, rejects
 
 
-def transcode(dumps: DataFrame) -> DataFrame:
-    """Each dump as ``cp1251_bytes`` and ``utf8_bytes``, with the number of characters ``lost`` in the former."""
-    texts = f"{decode('file_bytes', DOS)} AS text"
+def transcode(dumps: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The dumps as ``cp1251_bytes`` and ``utf8_bytes``, with the number of characters ``lost`` in the former.
+
+    A dump is the rows of its ``dump_id`` in the order of ``piece_no``; ``pieces`` tells how many it has. Every byte is
+    a character, so a large dump is cut anywhere and converted by many tasks. A small one is one row and isn't shuffled.
+    """
+    is_large = f"length(file_bytes) > {piece_bytes}"
+    starts = f"sequence(1, greatest(length(dump), 1), {piece_bytes})"
+    pieces = f"transform(array(file_bytes), dump -> transform({starts}, at -> substring(dump, at, {piece_bytes})))[0]"
+    cut = (
+        dumps.where(is_large)
+        .selectExpr("dump_id", f"{pieces} AS parts")
+        .selectExpr("dump_id", "size(parts) AS pieces", "parts")
+        .selectExpr("dump_id", "pieces", "posexplode_outer(parts) AS (piece_no, piece)")
+    )
+    small = dumps.where(f"({is_large}) IS NOT TRUE")
+    whole = small.selectExpr("dump_id", "1 AS pieces", "0 AS piece_no", "file_bytes AS piece")
     with code_pages(dumps.sparkSession):
-        converted = dumps.selectExpr("*", texts).selectExpr("*", f"{encode('text', WINDOWS)} AS cp1251_bytes")
-    lost = f"{question_marks('cp1251_bytes')} - {question_marks('file_bytes')}"
-    return converted.selectExpr("dump_id", "cp1251_bytes", "binary(text) AS utf8_bytes", f"{lost} AS lost")
+        texts = whole.unionByName(spread(cut, "dump_id", "piece_no")).selectExpr("*", f"{decode('piece', DOS)} AS text")
+        converted = texts.selectExpr("*", f"{encode('text', WINDOWS)} AS cp1251_bytes")
+    lost = f"{question_marks('cp1251_bytes')} - {question_marks('piece')} AS lost"
+    return converted.selectExpr("dump_id", "piece_no", "pieces", "cp1251_bytes", "binary(text) AS utf8_bytes", lost)
+
+
+def checksums(converted: DataFrame) -> DataFrame:
+    """Per dump of :func:`transcode`'s stored rows: its ``characters``, those ``lost`` and the SHA-256 of both forms.
+
+    A digest is sequential, so one task streams a large dump's pieces, and never holds them all.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for dump_id, pieces in groupby(rows, itemgetter("dump_id")):
+            characters, lost, digests = 0, 0, {"cp1251": hashlib.sha256(), "utf8": hashlib.sha256()}
+            for piece in pieces:
+                characters, lost = characters + len(piece["cp1251_bytes"]), lost + piece["lost"]
+                for form, running in digests.items():
+                    running.update(piece[f"{form}_bytes"])
+            sums = {f"{form}_sha256": [running.hexdigest()] for form, running in digests.items()}
+            yield pa.record_batch({"dump_id": [dump_id], "characters": [characters], "lost": [lost], **sums})
+
+    whole = converted.where("pieces = 1").selectExpr(
+        "dump_id",
+        "bigint(length(cp1251_bytes)) AS characters",
+        "lost",
+        "sha2(cp1251_bytes, 256) AS cp1251_sha256",
+        "sha2(utf8_bytes, 256) AS utf8_sha256",
+    )
+    ordered = converted.where("pieces > 1").repartition("dump_id").sortWithinPartitions("dump_id", "piece_no")
+    return whole.unionByName(ordered.mapInArrow(digest, _CHECKSUMS))

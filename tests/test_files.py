@@ -122,9 +122,8 @@ def test_a_dump_in_which_every_line_is_torn_twice(spark):
     assert_same_rows(delimited.read_lines(dumps), [(1, 1, "a" * 300_000)])
 
 
-def test_transcoding(spark, data_dir):
-    texts = {row["dump_id"]: row["file_bytes"].decode("cp866") for row in read_rows(data_dir, "text_dumps")}
-    expected = [
+def expected_checksums(texts):
+    return [
         (
             dump_id,
             len(text),
@@ -134,5 +133,21 @@ def test_transcoding(spark, data_dir):
         )
         for dump_id, text in texts.items()
     ]
-    assert_same_rows(files.transcode_dumps(spark, data_dir), expected)
+
+
+def test_transcoding(spark, data_dir):
+    texts = {row["dump_id"]: row["file_bytes"].decode("cp866") for row in read_rows(data_dir, "text_dumps")}
+    assert_same_rows(files.transcode_dumps(spark, data_dir), expected_checksums(texts))
     assert_same_rows(steps.decoded_dumps(spark, data_dir), texts.items())
+
+
+def test_large_dumps_are_transcoded_in_pieces(spark):
+    contents = {size: (bytes(range(256)) * 4)[:size] for size in (0, 99, 100, 101, 200, 1024)}
+    converted = delimited.transcode(made_up.frame(spark, "text_dumps", list(contents.items())), piece_bytes=100)
+    assert_same_rows(
+        converted.where("dump_id <= 200").selectExpr("dump_id", "piece_no", "pieces", "length(cp1251_bytes)"),
+        [(0, 0, 1, 0), (99, 0, 1, 99), (100, 0, 1, 100)]
+        + [(101, 0, 2, 100), (101, 1, 2, 1), (200, 0, 2, 100), (200, 1, 2, 100)],
+    )
+    texts = {dump_id: content.decode("cp866") for dump_id, content in contents.items()}
+    assert_same_rows(delimited.checksums(converted), expected_checksums(texts))
