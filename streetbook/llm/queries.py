@@ -12,6 +12,7 @@ from streetbook.llm.vocabulary import Vocabulary
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PADDING = 0
 
 # A fifth of the documents teach the language model nothing, so that its accuracy can be measured on them.
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -55,6 +56,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     )
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that :func:`packing_manifest` describes, with their ids and the lengths of their pieces."""
+    return packing.assemble(packing.pack_documents(docs, corpus_vocabulary(), END_OF_DOCUMENT), PADDING)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its text without the failed lines, and whether it is kept."""
     return line_rules.assess(read_table(spark, data_dir, "documents"))
