@@ -6,11 +6,18 @@ reads it. All but the last give the columns of the documents; what each does wit
 
 from __future__ import annotations
 
+import argparse
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streetbook.llm import languages, line_rules, minhash, passages
 from streetbook.llm.execution import Workspace
-from streetbook.llm.queries import packing_manifest, read_table
+from streetbook.llm.queries import packing_manifest, read_table, training_sequences
+from streetbook.llm.stages import run_stages
+from streetbook.runtime import open_session
+from streetbook.sinks.store import Store
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +65,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = workspace.save(stage(spark, docs, sf_dir))
         return workspace.keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def prepare(store: Store, data_dir: str, version: str) -> dict[str, int]:
+    """Keep every stage's documents in ``store``, and the token ids to train on in its table ``sequences``.
+
+    Gives the number of rows of each table. Run again with the same ``version``, it does only the unfinished stages.
+    """
+    stages = {name: partial(stage, store.spark, sf_dir=data_dir) for name, stage in STAGES[:-1]}
+    docs = read_table(store.spark, data_dir, "documents")
+    return run_stages(store, docs, f"{data_dir} {version}", stages | {"sequences": training_sequences})
+
+
+def main() -> None:
+    """Run :func:`prepare` from the command line, and print its counts."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--store", required=True, help="the folder for each stage's table")
+    parser.add_argument("--version", required=True, help="any name for this state of the documents")
+    arguments = parser.parse_args()
+    print(json.dumps(prepare(Store(open_session(), arguments.store), arguments.data, arguments.version)))
+
+
+if __name__ == "__main__":
+    main()
