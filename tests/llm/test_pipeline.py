@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from streetbook.llm.queries import read_table
 from tests.helpers import assert_same_rows
-from tests.llm.made_up import ODD_TEXTS, edited, prose, write_documents
+from tests.llm.made_up import ODD_TEXTS, edited, prose, tokenizer_path, write_documents
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -35,5 +38,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder), corpus_pipeline.pack_sequences(spark, docs, folder))
 
 
+def test_the_stored_sequences_hold_the_ids_of_what_was_kept(store, tmp_path):
+    text = " ".join(prose(random.Random(2), 100)) + "."
+    folder = write_documents(tmp_path, [(1, text, "aa"), (2, text, "aa"), (3, None, "aa")])
+    counts = corpus_pipeline.prepare(store, folder, "first")
+    assert counts == {"quality_rules": 2, "language_id": 2, "near_dedup": 1, "substring_dedup": 1, "sequences": 1}
+    ids = [*Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids, 2]
+    sequence = store.read("sequences").first()
+    assert sequence.lengths == [len(ids)]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [0] * (4096 - len(ids))
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
