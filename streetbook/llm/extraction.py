@@ -7,13 +7,15 @@ siblings that continue it. The page's furniture takes no part.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetbook.llm.execution import text_column
 from streetbook.llm.furniture import NOTICE_CHARS, Outline, Purpose, intrudes, reads_as_notice
-from streetbook.llm.markup import HEADINGS, PARAGRAPHS, Page, TextBlock, parse_page
+from streetbook.llm.markup import HEADINGS, PARAGRAPHS, SUBHEADINGS, Page, TextBlock, parse_page
 
 _COMMAS = ",，、،"
 # A paragraph earns its base point in full from this length on, and up to three more for each hundred characters.
@@ -28,7 +30,7 @@ _MENU_LINK_DENSITY = 0.7
 _MENU_LINKS = 3
 
 # Elements that stand among the paragraphs of a text, however long they are.
-_INSERTS = frozenset("blockquote dl figure ol table ul".split())
+_INSERTS = frozenset("blockquote dl figure ol ul".split())
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -82,16 +84,32 @@ class _ScoredTree:
         kept = [best == 0] + [False] * (len(self.elements) - 1)
         for at in range(1, len(kept)):
             kept[at] = at == best or ((at in chosen or kept[self.parents[at]]) and not menus[at])
-        return [block for block in self.blocks if kept[block.element]]
+        blocks = [block for block in self.blocks if kept[block.element]]
+        return blocks[:-1] if len(blocks) > 1 and self._heads_links(blocks[-1]) else blocks
+
+    def _heads_links(self, block: TextBlock) -> bool:
+        """Whether a block is a heading such as "Related stories", after which its box has links and no other word."""
+        if self.elements[block.element].tag not in SUBHEADINGS:
+            return False
+        later = [other for other in self.page.blocks if other.element > block.element]
+        box = self.parents[block.element]
+        count = self.page.totals((other.element, 1) for other in later)[box]
+        return count > 0 and not self.page.totals((other.element, other.has_plain_words) for other in later)[box]
 
     def _widened(self, best: int) -> int:
-        """Go up while a parent adds headings at most, or has the paragraphs that a list or quotation stands among."""
-        tags = [element.tag for element in self.elements]
-        bodies = self.page.totals((block.element, tags[block.element] not in HEADINGS) for block in self.blocks)
-        with_paragraphs = {self.parents[block.element] for block in self.blocks if tags[block.element] == "p"} - {0}
+        """Go up while a parent adds only headings in front, or has the paragraphs that a list or quotation is among."""
+        headings, last_children, with_paragraphs = Counter(), {}, set()
+        for at, element in enumerate(self.elements):
+            if at and self.chars[at]:
+                last_children[element.parent] = at
+                if element.tag in HEADINGS and self.link_densities[at] < _PROSE_LINK_DENSITY:
+                    headings[element.parent] += self.chars[at]
+                elif element.tag == "p" and element.parent:
+                    with_paragraphs.add(element.parent)
         while best:
             parent = self.parents[best]
-            if bodies[parent] > bodies[best] and not (tags[best] in _INSERTS and parent in with_paragraphs):
+            fills = last_children[parent] == best and self.chars[parent] == self.chars[best] + headings[parent]
+            if not (fills or (self.elements[best].tag in _INSERTS and parent in with_paragraphs)):
                 break
             best = parent
         return best

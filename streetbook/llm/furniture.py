@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from enum import Enum, auto
 
-from streetbook.llm.markup import HEADINGS, PARAGRAPHS, Element, Page, TextBlock
+from streetbook.llm.markup import HEADINGS, PARAGRAPHS, SUBHEADINGS, Element, Page, TextBlock
 
 # Tags, ARIA roles and words of class names and ids that tell what an element is for.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -34,13 +34,11 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)((category|has|no|tag|with|without)[-_]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Whole blocks that announce readers' comments, and those that sign or end a single one.
-_SUBHEADINGS = HEADINGS - {"h1"}
 _COMMENTS_HEADING = re.compile(
     r"(reader )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)|leave a (comment|reply)", re.IGNORECASE
 )
-_COMMENT_MARK = re.compile(
-    r"reply|.{1,60} (says|wrote):|.{0,60}\b(minute|hour|day|week|month|year)s? ago( \W* ?reply)?", re.IGNORECASE
-)
+_COMMENT_MARK = re.compile(r"reply|.{0,60}\b(minute|hour|day|week|month|year)s? ago( \W* ?reply)?", re.IGNORECASE)
+_COMMENT_TAGS = frozenset("article div li section".split())
 # Phrases of the notices that sites put beside an article, and the length up to which a text may be one.
 _NOTICE = re.compile(r"©|all rights reserved|(accept( all)?|uses?) cookies|our newsletter")
 NOTICE_CHARS = 400
@@ -158,7 +156,7 @@ class Outline:
         headings = {
             self.parents[block.element]: block.element
             for block in reversed(self.page.blocks)
-            if self.page.elements[block.element].tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
+            if self.page.elements[block.element].tag in SUBHEADINGS and _COMMENTS_HEADING.fullmatch(block.text)
         }
         return [at for at, parent in enumerate(self.parents) if parent in headings and at >= headings[parent]]
 
@@ -168,7 +166,8 @@ class Outline:
         if not marked:
             return []
         marks, sizes = self.page.totals(marked), self.page.totals((block.element, 1) for block in blocks)
-        return self._repeated([at for at in range(1, len(marks)) if 0 < marks[at] < sizes[at]], opening)
+        boxes = (at for at, element in enumerate(self.page.elements) if element.tag in _COMMENT_TAGS)
+        return self._repeated([at for at in boxes if 0 < marks[at] < sizes[at]], opening)
 
     def _other_articles(self, blocks: list[TextBlock], opening: int) -> list[int]:
         """Teasers, whose headings are links, and the later articles in or away from the one that has ``opening``."""

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 # HTML elements by how they take part in a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = HEADINGS - {"h1"}
 PARAGRAPHS = HEADINGS | frozenset("address blockquote caption dd dt figcaption legend li p pre summary".split())
 _CONTAINERS = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol section "

@@ -87,6 +87,18 @@ PAGES = {
         " ".join([*[TEXT] * 4, "Later At noon.", TEXT, TEXT]),
     ),
     "header of the main part": (f"<main><header><h1>Flood</h1></header>{STORY}</main>", f"Flood {TEXT}"),
+    "headings of the site": (f"<div><h2>The Daily</h2></div><div>{STORY}</div><h3>Most read</h3>", TEXT),
+    "heading of a dropped list": (f"<div>{STORY}<h3>Related stories</h3><ul>{LINKS}</ul></div>", TEXT),
+    "a last heading stays": (f"<article>{STORY}<h3>The end</h3></article><ul>{LINKS}</ul>", f"{TEXT} The end"),
+    "table beside a motto": (f"<div><p>News</p><table><tr><td>{STORY}</table><div>Made in 1999</div></div>", TEXT),
+    "an interview stays": (
+        f"<article>{STORY}{f'<div><p>The mayor says:<p>{TWO}</div>' * 2}</article>",
+        TEXT + f" The mayor says: {TWO}" * 2,
+    ),
+    "a table of dates stays": (
+        f"<article>{STORY}<table><tr><td>Built<td>90 years ago<tr><td>Mended<td>2 years ago</table></article>",
+        f"{TEXT} Built 90 years ago Mended 2 years ago",
+    ),
     "no markup": ("Just  text", "Just text"),
     "only furniture": ('<title>T</title><nav>Home</nav><div class="ad">Buy, now</div><article></article>', ""),
     "very deep": ("<div>" * 20_000 + STORY + "</span>" * 20_000, TEXT),
