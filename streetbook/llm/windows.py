@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from streetbook.llm.arrays import offsets_of, owners, ranges, scramble, true_runs
+from streetbook.llm.arrays import offsets_of, owners, ranges, scramble
 from streetbook.llm.words import is_similar, members
 
 # Equal hashes are ranked by a reversible scrambling of their positions, which keeps the tree of a repetitive text flat.
@@ -100,9 +100,10 @@ def join_intervals(
 
 
 def similar_stretches(own: np.ndarray, source: np.ndarray, width: int, percent: int) -> Iterator[tuple[int, int]]:
-    """``start, end`` of the stretches of ``own`` whose Jaccard similarity to one of ``source`` reaches ``percent``.
+    """``start, end`` of the stretches of ``own`` whose Jaccard similarity to a slice of ``source`` reaches ``percent``.
 
-    A stretch has at least ``width`` tokens, begins and ends with shared ones, and is dense with them throughout.
+    A stretch has at least ``width`` tokens, and begins and ends with tokens of its slice. The source has ``percent`` of
+    them even if repeats are counted. Stretches may overlap, but none lies within another.
     """
     if len(own) < width or not len(source):
         return
@@ -110,14 +111,40 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, width: int, percent:
         yield 0, len(own)
         return
     shared = members(own, np.sort(source))
-    for first, beyond in true_runs((100 + percent) * _moving_sums(shared, width) >= 2 * percent * width):
-        start, end = _trimmed(shared, first, beyond + width - 1)
-        if end - start >= width:
+    if not len(possible_stretches(np.flatnonzero(shared), width, percent)):
+        return
+    own, source = np.split(np.unique(np.concatenate([own, source]), return_inverse=True)[1], [len(own)])
+    surplus, ends = offsets_of(100 * shared - percent), np.flatnonzero(_diverges(own, source)) + 1
+    for start in np.flatnonzero(_diverges(own[::-1], source[::-1])[::-1]):
+        for end in ends[(ends >= start + width) & (surplus[ends] >= surplus[start])][::-1]:
             stretch = np.unique(own[start:end])
             echoed, length = members(source, stretch), min(end - start, len(source))
             best = _moving_sums(echoed, length).argmax()
             if is_similar(stretch, np.unique(source[slice(*_trimmed(echoed, best, best + length))]), percent):
-                yield start, end
+                yield int(start), int(end)
+                ends = ends[ends > end]
+                break
+
+
+def possible_stretches(shared: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """``start, end`` of the longest stretches that could be similar, given the rising positions of shared tokens."""
+    surplus = 100 * np.arange(len(shared)) - percent * shared
+    best_from_end = np.maximum.accumulate(surplus[::-1])
+    ends = shared[::-1][best_from_end.searchsorted(surplus - (100 - percent))] + 1
+    longest = ends - shared >= width
+    longest[1:] &= ends[1:] > np.maximum.accumulate(ends)[:-1]
+    return np.column_stack([shared[longest], ends[longest]])
+
+
+def _diverges(own: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Which tokens of ``own`` the source has somewhere with another successor. Tokens are numbered from 0.
+
+    Only these need be tried as ends: after any other, a stretch and its slice can both grow and be no less similar.
+    """
+    following, successors = np.append(source[1:], -1), np.full(len(own) + len(source), -2)
+    successors[source] = following
+    successors[source[successors[source] != following]] = -1
+    return (successors[own] != -2) & (successors[own] != np.append(own[1:], -2))
 
 
 def _moving_sums(flags: np.ndarray, width: int) -> np.ndarray:

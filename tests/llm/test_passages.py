@@ -30,6 +30,17 @@ def assert_deduplicated(texts, result):
             assert end - start >= 50 and np.mean([shingle in known for shingle in runs(own[start:end], 5)]) >= 0.75
 
 
+def cuts_among(spark, passages):
+    """The spans and sources found once each passage stands between thirty words of its own on either side."""
+    texts = {}
+    for doc_id, words in passages.items():
+        padding = [f"{doc_id}.{place}" for place in range(60)]
+        texts[doc_id] = " ".join([*padding[:30], *words, *padding[30:]])
+    result = find_repeats(documents(spark, texts.items())).collect()
+    assert_deduplicated(texts, result)
+    return {row.doc_id: (list(map(tuple, row.spans)), row.source_ids) for row in result if row.spans}
+
+
 def test_windows_group_every_subsequence_once_under_each_function_even_among_ties():
     rng = np.random.default_rng(1)
     pool = rng.integers(2**63, size=300, dtype=np.uint64)
@@ -120,6 +131,19 @@ def test_shortest_copies_are_cut_where_earlier_documents_have_all_but_one_of_the
     assert sorted(row.doc_id for row in result if row.spans) == list(range(300, 360))
 
 
+def test_near_copies_are_cut_across_edits_of_several_adjacent_words(spark):
+    rng, pairs = random.Random(6), []
+    for size in (3, 4, 5):
+        for replaced in (0, size):
+            before, after = prose(rng, 48), prose(rng, 48)
+            pairs.append([before + prose(rng, count) + after for count in (replaced, size)])
+    template = [prose(rng, 49) for _ in range(8)]
+    pairs.append([[word for part in template for word in prose(rng, 3) + part][3:] for _ in range(2)])
+    passages = dict(enumerate(words for pair in pairs for words in pair))
+    expected = {doc_id: ([(30, 30 + len(words))], [doc_id - 1]) for doc_id, words in passages.items() if doc_id % 2}
+    assert cuts_among(spark, passages) == expected
+
+
 def test_odd_rows_keep_their_columns_and_their_white_space(spark):
     passage = " ".join(prose(random.Random(3), 60))
     stay = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (23, "another text of this id")]
