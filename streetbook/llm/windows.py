@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from streetbook.llm.arrays import offsets_of, owners, ranges, scramble
-from streetbook.llm.words import is_similar, members
+from streetbook.llm.arrays import offsets_of, owners, ranges, scramble, true_runs
+from streetbook.llm.words import members
 
 # Equal hashes are ranked by a reversible scrambling of their positions, which keeps the tree of a repetitive text flat.
 _TIE_FACTOR = 0x9E3779B1
@@ -111,26 +111,45 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, width: int, percent:
         yield 0, len(own)
         return
     shared = members(own, np.sort(source))
-    if not len(possible_stretches(np.flatnonzero(shared), width, percent)):
+    places = np.flatnonzero(shared)
+    if 100 * len(places) < percent * width or not len(possible_stretches(places, width, percent)):
         return
-    own, source = np.split(np.unique(np.concatenate([own, source]), return_inverse=True)[1], [len(own)])
+    distinct, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+    own, source = numbers[: len(own)], numbers[len(own) :]
+    if len(distinct) == len(numbers) - len(places) and np.bincount(own).max() == 1:
+        echoes = np.flatnonzero(np.bincount(own, minlength=len(own) + len(source))[source])
+        # If no token repeats and the order is kept, a stretch's best slice is the one between its two ends.
+        if np.array_equal(own[places], source[echoes]):
+            scores = (100 + percent) * np.arange(len(places)) - percent * (places + echoes)
+            yield from map(tuple, _longest(places, scores, width, percent).tolist())
+            return
     surplus, ends = offsets_of(100 * shared - percent), np.flatnonzero(_diverges(own, source)) + 1
+    own_previous, previous = _previous(own), _previous(source)
     for start in np.flatnonzero(_diverges(own[::-1], source[::-1])[::-1]):
-        for end in ends[(ends >= start + width) & (surplus[ends] >= surplus[start])][::-1]:
-            stretch = np.unique(own[start:end])
-            echoed, length = members(source, stretch), min(end - start, len(source))
-            best = _moving_sums(echoed, length).argmax()
-            if is_similar(stretch, np.unique(source[slice(*_trimmed(echoed, best, best + length))]), percent):
+        untried = ends[(ends >= start + width) & (surplus[ends] >= surplus[start])]
+        while len(untried):
+            end, untried = untried[-1], untried[:-1]
+            similar, shortfall = _search_slices(own[start:end], source, previous, percent)
+            if similar:
                 yield int(start), int(end)
                 ends = ends[ends > end]
                 break
+            # Each distinct token that a shorter stretch leaves out makes up for at most `percent` of the shortfall.
+            sizes = offsets_of(own_previous[start:end] < start)
+            untried = untried[percent * (sizes[-1] - sizes[untried - start]) >= shortfall]
+        if not len(ends):
+            return
 
 
 def possible_stretches(shared: np.ndarray, width: int, percent: int) -> np.ndarray:
     """``start, end`` of the longest stretches that could be similar, given the rising positions of shared tokens."""
-    surplus = 100 * np.arange(len(shared)) - percent * shared
-    best_from_end = np.maximum.accumulate(surplus[::-1])
-    ends = shared[::-1][best_from_end.searchsorted(surplus - (100 - percent))] + 1
+    return _longest(shared, 100 * np.arange(len(shared)) - percent * shared, width, percent)
+
+
+def _longest(shared: np.ndarray, scores: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """The longest stretches between shared tokens over which a running score falls by no more than one token earns."""
+    best_from_end = np.maximum.accumulate(scores[::-1])
+    ends = shared[::-1][best_from_end.searchsorted(scores - (100 - percent))] + 1
     longest = ends - shared >= width
     longest[1:] &= ends[1:] > np.maximum.accumulate(ends)[:-1]
     return np.column_stack([shared[longest], ends[longest]])
@@ -147,11 +166,32 @@ def _diverges(own: np.ndarray, source: np.ndarray) -> np.ndarray:
     return (successors[own] != -2) & (successors[own] != np.append(own[1:], -2))
 
 
-def _moving_sums(flags: np.ndarray, width: int) -> np.ndarray:
-    totals = offsets_of(flags)
-    return totals[width:] - totals[:-width]
+def _previous(tokens: np.ndarray) -> np.ndarray:
+    """Where each token last occurred before, or -1."""
+    order, previous = tokens.argsort(kind="stable"), np.full(len(tokens), -1)
+    again = tokens[order[1:]] == tokens[order[:-1]]
+    previous[order[1:][again]] = order[:-1][again]
+    return previous
 
 
-def _trimmed(flags: np.ndarray, start: int, end: int) -> tuple[int, int]:
-    inside = flags[start:end].nonzero()[0]
-    return int(start + inside[0]), int(start + inside[-1] + 1)
+def _search_slices(stretch: np.ndarray, source: np.ndarray, previous: np.ndarray, percent: int) -> tuple[bool, int]:
+    """Whether a slice of any length is similar to ``stretch`` and has its two ends, and the least shortfall of any.
+
+    A slice's shortfall is ``percent * union - 100 * intersection``. One pass bounds it for all slices, exactly if the
+    source repeats no token, and sets are counted only from the starts that the bound leaves open.
+    """
+    held = np.zeros(max(stretch.max(), source.max()) + 1, bool)
+    held[stretch] = True
+    echoed, needed = held[source], percent * np.count_nonzero(held)
+    gains = np.where(echoed, 100, -percent)
+    totals, firsts = offsets_of(gains * (echoed | (previous < 0))), true_runs(echoed)[:, 0]
+    bounds = np.maximum.accumulate(totals[::-1])[::-1][firsts] - totals[firsts]
+    for number in np.flatnonzero(bounds >= needed):
+        first = firsts[number]
+        scores = np.cumsum(gains[first:] * (previous[first:] < first))
+        bounds[number] = scores.max()
+        if bounds[number] >= needed:
+            longest = source[first : first + np.flatnonzero(scores >= needed)[-1] + 1]
+            if stretch[0] in longest and stretch[-1] in longest:
+                return True, 0
+    return False, needed - bounds.max()

@@ -1,12 +1,13 @@
 """Substring deduplication, against looking up every run of fifty words."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
 from streetbook.llm import queries
 from streetbook.llm.passages import find_repeats, remove_repeats
-from streetbook.llm.windows import compact_windows, intersections
+from streetbook.llm.windows import compact_windows, intersections, similar_stretches
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
 
@@ -72,6 +73,28 @@ def test_intersections_are_all_overlaps_of_windows_with_different_centres():
     assert len(expected) < 3 * len(listed)
 
 
+def test_similar_stretches_equal_comparing_every_stretch_with_every_slice():
+    rng = random.Random(7)
+    for _ in range(400):
+        kinds = rng.choice([5, 15, 1000])
+        source = rng.choices(range(kinds), k=rng.randint(8, 26))
+        own = list(source)
+        for _ in range(rng.randint(1, 4)):
+            place, moved = rng.randint(0, len(own)), rng.randrange(len(source))
+            added = rng.choice([[], source[moved : moved + 5], rng.choices(range(2 * kinds), k=rng.randint(1, 5))])
+            own[place : place + rng.randint(0, 5)] = added
+        slices = {frozenset(source[first:beyond]) for first, beyond in combinations(range(len(source) + 1), 2)}
+        similar = [
+            (start, end)
+            for start, end in combinations(range(len(own) + 1), 2)
+            if len(part := own[start:end]) >= 8
+            and 4 * sum(token in source for token in part) >= 3 * len(part)
+            and any(4 * len(s & {*part}) >= 3 * len(s | {*part}) for s in slices if {part[0], part[-1]} <= s)
+        ]
+        longest = [(start, end) for start, end in similar if sum(a <= start and end <= b for a, b in similar) == 1]
+        assert list(similar_stretches(np.array(own, np.uint64), np.array(source, np.uint64), 8, 75)) == longest
+
+
 def test_the_sample(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir).collect()
     assert_deduplicated({row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}, result)
@@ -144,6 +167,14 @@ def test_near_copies_are_cut_across_edits_of_several_adjacent_words(spark):
     assert cuts_among(spark, passages) == expected
 
 
+def test_abridged_copies_are_cut(spark):
+    rng = random.Random(8)
+    short, long = prose(rng, 100), prose(rng, 8 * 53 - 5)
+    abridged = [word for place, word in enumerate(long) if place % 53 < 48]
+    cuts = cuts_among(spark, {0: short, 1: short[:45] + short[55:], 2: long, 3: abridged})
+    assert cuts == {1: ([(30, 120)], [0]), 3: ([(30, 30 + len(abridged))], [2])}
+
+
 def test_odd_rows_keep_their_columns_and_their_white_space(spark):
     passage = " ".join(prose(random.Random(3), 60))
     stay = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (23, "another text of this id")]
