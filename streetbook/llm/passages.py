@@ -3,8 +3,9 @@
 The tokens are word shingles. Each compact window is joined with the earliest window of the same min-hash, so a passage
 in a million documents makes a million links. Where the windows of enough hash functions overlap and point at one
 document, the two excerpts are compared. That settles most copies, but in a large corpus a shingle often occurs first
-in an unrelated document. So two more steps look at what is left: every two overlapping windows are joined with the
-earliest holder of both their shingles, and what is shared under every function is grouped by its exact words.
+in an unrelated document. So two more steps look at what is left: every two overlapping windows are compared with the
+earlier holders of both their shingles until they are cut or no holder is left, and what is shared under every function
+is grouped by its exact words.
 """
 
 from __future__ import annotations
@@ -22,9 +23,20 @@ from pyspark.sql import functions as F
 from streetbook.llm.arrays import binary_array, coverage, flat_bytes, flat_lists, list_array, owners, true_runs
 from streetbook.llm.cuts import cut_words
 from streetbook.llm.execution import TEXT, Workspace, map_batches, map_texts, small_batches, unused_name, with_text
-from streetbook.llm.windows import Windows, compact_windows, intersections, join_intervals, similar_stretches
+from streetbook.llm.windows import (
+    Windows,
+    compact_windows,
+    intersections,
+    join_intervals,
+    possible_stretches,
+    similar_stretches,
+)
 from streetbook.llm.words import rolling_hashes, shingle_hashes, split_words
 from streetbook.operators.relational import aggregate, lookup, union_all
+from streetbook.runtime import spread
+
+# How many times as many holders of a pair of windows are tried in each pass.
+_STRIDE = 32
 
 _WORD_BYTES = 4
 _WINDOWS = "minhash bigint, doc_id bigint, place bigint"
@@ -101,13 +113,13 @@ def _repeated_spans(docs: DataFrame, settings: Passages) -> DataFrame:
     """``doc_id, digest, spans`` of the texts that have something to cut. Spans may overlap."""
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     with Workspace(docs.sparkSession) as workspace:
-        near, remaining = _first_spans(texts, settings, workspace)
-        further = [step(remaining, settings, workspace) for step in (_paired_spans, _exact_spans)]
+        near, suspects = _first_spans(texts, settings, workspace)
+        further = [step(suspects, settings, workspace) for step in (_paired_spans, _exact_spans)]
         return workspace.keep(_gather(union_all([near, *further])))
 
 
 def _first_spans(texts: DataFrame, settings: Passages, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The spans that resemble the earliest holder of their min-hashes, and the suspects of which something remains."""
+    """The spans that resemble the earliest holder of their min-hashes, and the suspects with those ``spans``."""
     with Workspace(texts.sparkSession) as briefly:
         windows = map_texts(texts, partial(_windows, settings=settings), _WINDOWS)
         matched = texts.join(_shared_windows(windows, settings.enough_hashes, briefly), "doc_id")
@@ -116,8 +128,7 @@ def _first_spans(texts: DataFrame, settings: Passages, workspace: Workspace) ->
         candidates = suspects.selectExpr("doc_id", "digest", "words", "inline(candidates)")
         near = workspace.save(_verified_spans(candidates, suspects, settings))
         judged = suspects.drop("candidates").join(_gather(near), ["doc_id", "digest"], "left")
-        wholly_cut = f"exists(spans, span -> (span.end - span.start) * {_WORD_BYTES} = length(words))"
-        return near, workspace.save(judged.where(f"{wholly_cut} IS NOT TRUE"))
+        return near, workspace.save(judged)
 
 
 def _gather(spans: DataFrame) -> DataFrame:
@@ -162,32 +173,113 @@ def _verified_spans(candidates: DataFrame, sources: DataFrame, settings: Passage
     return map_batches(paired.selectExpr("* EXCEPT (words)", f"{excerpt('source_')} AS source"), verify, _SPANS)
 
 
-def _paired_spans(remaining: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
-    """The spans that resemble the earliest document in which two of their uncut windows overlap as well."""
+def _paired_spans(suspects: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+    """The spans that resemble any earlier document in which two of their windows, not both cut, overlap as well.
+
+    Each pass tries more holders for the pairs that are still uncut, and the last tries all. So the many copies of one
+    passage are settled without all meeting each other.
+    """
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _candidates(batch, settings.width, enough=1)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(found.pop("row")), **found})
+
+    pairs = _shared_pairs(suspects, settings, workspace)
+    holders = pairs.selectExpr("minhash", "doc_id AS source_id", "shiftright(place, 32) AS source_centre", "turn")
+    inside = "exists(spans, span -> span.start <= shiftright(place, 32) AND beyond <= span.end)"
+    hopeful = pairs.where("uncut AND turn > 0").join(_possible_spans(pairs, suspects, settings), "doc_id").where(inside)
+    unsettled, left = workspace.save_counted(hopeful.drop("spans", "turn"))
+    found, turns = [suspects.sparkSession.createDataFrame([], _SPANS).limit(0)], 1
+    while left:
+        turns *= _STRIDE
+        links = unsettled.join(holders.where(f"turn <= {turns}"), "minhash").where("source_id < doc_id")
+        linked = spread(links.select("doc_id", "place", "source_id", "source_centre"), "doc_id", "source_id")
+        matched = aggregate(
+            linked, ["doc_id", "source_id"], windows="collect_set(struct(place, source_id, source_centre))"
+        )
+        candidates = map_batches(matched, propose, f"doc_id bigint, {_CANDIDATE}")
+        worded = lookup(candidates, suspects.select("doc_id", "digest", "words"), ["doc_id"], "inner")
+        spans = _verified_spans(worded, suspects, settings)
+        found.append(workspace.save(aggregate(spans, ["doc_id", "digest", "start", "end"], source_id="min(source_id)")))
+        judged = unsettled.where(f"holders > {turns}").join(_gather(found[-1]), ["doc_id", "digest"], "left")
+        unsettled, left = workspace.save_counted(judged.where(f"{inside} IS NOT TRUE").drop("spans"))
+    return union_all(found)
+
+
+def _shared_pairs(suspects: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+    """The pairs of overlapping windows that are ``uncut`` and have an earlier holder, and those holders, cut or not.
+
+    The earliest has ``turn`` 0. The others' turns are spread evenly from 1 to the number of ``holders`` by a hash, as
+    ranking them would bring all holders of a common pair into one task.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "words"):
             words, offsets = _word_hashes(batch["words"])
-            windows = _unpacked(*flat_lists(batch["places"]))
-            cut = _covered(batch["spans"], offsets)[offsets[windows.row] + windows.centre]
-            overlaps, later = intersections(windows.take(~cut))
+            overlaps, later = intersections(_unpacked(*flat_lists(batch["places"])))
             centres = np.column_stack([overlaps.centre, later]) + offsets[overlaps.row, None]
             shingles = rolling_hashes(words, settings.shingle_words)[centres.ravel()]
-            holders = {"doc_id": batch["doc_id"].take(overlaps.row), "place": _packed(overlaps)}
-            yield pa.record_batch({"minhash": rolling_hashes(shingles, 2)[::2].view(np.int64), **holders})
+            columns = {
+                "minhash": rolling_hashes(shingles, 2)[::2].view(np.int64),
+                "doc_id": batch["doc_id"].take(overlaps.row),
+                "place": _packed(overlaps),
+                "beyond": later + settings.shingle_words,
+                "uncut": ~_covered(batch["spans"], offsets, settings.shingle_words - 1)[centres].all(axis=1),
+            }
+            yield pa.record_batch(columns)
+
+    with Workspace(suspects.sparkSession) as briefly:
+        pairs = briefly.save(map_batches(suspects.drop("shared"), pair, f"{_WINDOWS}, beyond bigint, uncut boolean"))
+        crowds = aggregate(
+            pairs, ["minhash"], holders="count(*)", earliest="min(doc_id)", latest="max(IF(uncut, doc_id, NULL))"
+        )
+        shared = lookup(pairs, briefly.save(crowds.where("earliest < latest")), ["minhash"], "inner")
+        turn = f"IF(doc_id = earliest, 0, 1 + pmod(xxhash64(doc_id), {2**24}) * holders DIV {2**24}) AS turn"
+        return workspace.save(shared.where("doc_id <= latest").selectExpr("* EXCEPT (earliest, latest)", turn))
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _candidates(batch, settings.width, enough=1)
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(found.pop("row")), **found})
 
-    matched = _shared_windows(map_batches(remaining.drop("shared"), pair, _WINDOWS), 1, workspace)
-    candidates = map_batches(matched, propose, f"doc_id bigint, {_CANDIDATE}")
-    worded = lookup(candidates, remaining.select("doc_id", "digest", "words"), ["doc_id"], "inner")
-    return _verified_spans(worded, remaining, settings)
+def _possible_spans(pairs: DataFrame, suspects: DataFrame, settings: Passages) -> DataFrame:
+    """``doc_id, digest, spans``: where, around the pairs, all earlier holders together have enough of the shingles.
 
+    Elsewhere no single one has, so the holders of a common line that is too short to cut are never compared.
+    """
+    # Excerpts reach two widths beyond their windows, and the source of an abridged copy needs more.
+    reach = 3 * settings.width
 
-def _exact_spans(remaining: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "words"):
+            shingles, offsets = shingle_hashes(*_word_hashes(batch["words"]), settings.shingle_words)
+            centres, listed_offsets = flat_lists(batch["centres"])
+            first, beyond = (edges[owners(listed_offsets)] for edges in (offsets[:-1], offsets[1:]))
+            starts, ends = (np.clip(first + centres.to_numpy() + step, first, beyond) for step in (-reach, reach))
+            near = np.flatnonzero(coverage(starts, ends, len(shingles)))
+            rows = offsets.searchsorted(near, "right") - 1
+            holders = {"doc_id": batch["doc_id"].take(rows), "start": near - offsets[rows]}
+            yield pa.record_batch({"shingle": shingles[near].view(np.int64), **holders})
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            listed, offsets = flat_lists(batch["starts"])
+            known = np.split(listed.to_numpy(), offsets[1:-1])
+            found = [possible_stretches(np.unique(starts), settings.width, settings.percent) for starts in known]
+            starts, ends = np.concatenate(found).T
+            rows = np.arange(len(batch)).repeat(list(map(len, found)))
+            spans = _struct_lists(len(batch), row=rows, start=starts, end=ends + settings.shingle_words - 1)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans}).take(np.unique(rows))
+
+    centred = aggregate(pairs, ["doc_id"], centres="collect_set(shiftright(place, 32))")
+    involved = lookup(suspects.select("doc_id", "words"), centred, ["doc_id"], "inner")
+    shingles = map_batches(involved, surroundings, "shingle bigint, doc_id bigint, start bigint")
+    origins = aggregate(shingles, ["shingle"], earliest="min(doc_id)", latest="max(doc_id)").where("earliest < latest")
+    repeated = lookup(shingles, origins, ["shingle"], "inner").where("earliest < doc_id")
+    known = aggregate(repeated, ["doc_id"], starts="collect_list(start)")
+    enough = known.where(f"100L * size(starts) >= {settings.percent * settings.width}")
+    possible = map_batches(enough, bound, "doc_id bigint, spans array<struct<start bigint, end bigint>>")
+    return possible.join(suspects.select("doc_id", "digest"), "doc_id")
+
+
+def _exact_spans(suspects: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
     """The runs of ``min_words`` words that ``spans`` leave whole in several documents, but for the first of each."""
 
     def uncut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +292,8 @@ def _exact_spans(remaining: DataFrame, settings: Passages, workspace: Workspace)
             holders = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
             yield pa.record_batch({**holders, "start": starts - offsets[rows], "run": hashes})
 
-    sharing = remaining.where("size(shared) > 0").drop("places")
+    wholly_cut = f"exists(spans, span -> (span.end - span.start) * {_WORD_BYTES} = length(words))"
+    sharing = suspects.where(f"size(shared) > 0 AND {wholly_cut} IS NOT TRUE").drop("places")
     runs = workspace.save(map_batches(sharing, uncut_runs, "doc_id bigint, digest bigint, start bigint, run bigint"))
     origins = aggregate(runs, ["run"], source_id="min(doc_id)", latest="max(doc_id)").where("source_id < latest")
     repeated = lookup(runs, origins, ["run"], "inner").where("source_id < doc_id")

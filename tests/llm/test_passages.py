@@ -175,6 +175,25 @@ def test_abridged_copies_are_cut(spark):
     assert cuts == {1: ([(30, 120)], [0]), 3: ([(30, 30 + len(abridged))], [2])}
 
 
+def test_near_copies_are_found_behind_any_number_of_partial_quotations(spark):
+    rng, passages, expected = random.Random(9), {}, {}
+    for quotations in [1] * 20 + [3] * 5 + [100] * 5:
+        words, original = prose(rng, 55), len(passages) + quotations
+        copy = [*words[:27], "replaced", *words[28:]]
+        passages |= enumerate([*[words[:49]] * quotations, words, copy], len(passages))
+        expected[original + 1] = ([(30, 85)], [original])
+    assert cuts_among(spark, passages) == expected
+
+
+def test_a_passage_that_is_cut_itself_still_counts_as_a_source(spark):
+    rng, passages = random.Random(10), {}
+    for first in range(0, 30, 3):
+        words = prose(rng, 55)
+        second = [*words[:18], "replaced", *words[19:]]
+        passages |= enumerate([words, second, [*second[:36], "replaced", *second[37:]]], first)
+    assert cuts_among(spark, passages) == {doc_id: ([(30, 85)], [doc_id - 1]) for doc_id in passages if doc_id % 3}
+
+
 def test_odd_rows_keep_their_columns_and_their_white_space(spark):
     passage = " ".join(prose(random.Random(3), 60))
     stay = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (23, "another text of this id")]
