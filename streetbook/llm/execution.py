@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from streetbook.filesystem import FileSystem
 from streetbook.llm.arrays import text_slices
-from streetbook.runtime import scratch_dir, session_setting, write_measured
+from streetbook.runtime import freeing_shuffles, scratch_dir, write_measured
 
 # The column `text` as Python tasks take it: never null, and with broken UTF-8 replaced.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
@@ -125,6 +123,6 @@ class Workspace:
         return self._write(df, scratch_dir(self.spark, "result"))[0]
 
     def _write(self, df: DataFrame, path: str) -> tuple[DataFrame, int]:
-        with session_setting(self.spark, _FREE_SHUFFLES, "true"):
+        with freeing_shuffles(self.spark):
             rows = write_measured(df, path)["rows"]
         return self.spark.read.schema(df.schema).parquet(path), rows
