@@ -2,7 +2,9 @@
 
 import json
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from streetbook.jobs import indexes
@@ -196,3 +198,13 @@ def test_a_late_cascade_mends_a_postcode_that_was_inherited_in_between(spark, st
             merge(draft, postcode, houses)
             indexes.refresh_house_index(draft, cascade)
             assert_same_rows(draft.read(HOUSE_INDEX.name), [("50001", postcode, None, None, [houses])])
+
+
+@pytest.mark.parametrize("payload", ["repeat('1,', 500)", "array_repeat('1234567890', 100)"], ids=["text", "list"])
+def test_a_table_that_compresses_well_is_laid_out_by_its_unpacked_size(spark, tmp_path, payload):
+    store = Store(spark, str(tmp_path / "store"), file_bytes=100_000)
+    rows = spark.range(4000).selectExpr("md5(string(id)) AS code", f"{payload} AS thousand_bytes")
+    with store.update() as draft:
+        assert_same_rows(draft.replace("blocks", rows), rows)
+    sizes = [1000 * pq.read_metadata(path).num_rows for path in Path(store.root).glob("data/*/*.parquet")]
+    assert max(sizes) <= 2 * store.file_bytes
