@@ -14,10 +14,12 @@ from streetbook.functions.pages import HOUSE_COUNT, PAGE, PAGE_SIZE, PLAIN_NUMBE
 from streetbook.operators.houses import merge_sets, single_houses, token_sets
 from streetbook.operators.relational import aggregate, having_key, lookup, union_all
 from streetbook.operators.scans import scan_in_order
-from streetbook.runtime import materialize, spread, task_count
+from streetbook.runtime import materialize, materialize_measured, spread, task_count
 
 # A street's runs of houses are joined in stretches of so many numbers. Nine digits make about 4,000 stretches.
 _STRETCH = 4096 * PAGE_SIZE
+# No task is given many more sets than this to pack into ranges.
+_SETS_PER_TASK = 250_000
 
 
 def conflicts(blocks: DataFrame) -> DataFrame:
@@ -115,10 +117,10 @@ def register(resolved: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def _runs_on_pages(resolved: DataFrame) -> DataFrame:
-    """One row per run of plain numbers on a page, from ``low`` to ``high``, and one per ``other`` house."""
-    merged = merge_sets(resolved, "idx").selectExpr("*", f"{PLAIN_NUMBERS} AS numbers")
-    openings = merged.selectExpr("*", "bits & ~(numbers & shiftleft(numbers, 2)) AS openers")
+def _runs_on_pages(sets: DataFrame) -> DataFrame:
+    """One row per run of plain numbers in a set, from ``low`` to ``high``, and one per ``other`` house."""
+    numbered = sets.selectExpr("*", f"{PLAIN_NUMBERS} AS numbers")
+    openings = numbered.selectExpr("*", "bits & ~(numbers & shiftleft(numbers, 2)) AS openers")
     low = f"{PAGE_SIZE}L * page + n"
     return (
         openings.selectExpr("*", f"explode({pages.positions('openers')}) AS n")
@@ -135,24 +137,33 @@ def _runs_on_pages(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _join_runs(runs: DataFrame, section: str) -> DataFrame:
+def _join_runs(runs: DataFrame, section: str, tasks: int) -> DataFrame:
     """Make one run of those that continue each other and have the same value of ``section``."""
-    keys = ["meeting", "code", "idx", "side", "other"]
+    keys = ["meeting", "code", "idx", "side"]
     # Runs that continue each other have the same total of gaps before them.
     covered = f"sum(high - low + 2) OVER (PARTITION BY {', '.join(keys)} ORDER BY low ROWS UNBOUNDED PRECEDING)"
-    spaced = runs.selectExpr("*", f"xxhash64(code, {section}) AS meeting").selectExpr("*", f"high - {covered} AS gaps")
+    met = runs.selectExpr("*", f"xxhash64(code, {section}) AS meeting").repartition(tasks, "meeting")
+    spaced = met.selectExpr("*", f"high - {covered} AS gaps")
     return aggregate(spaced, [*keys, "gaps"], low="min(low)", high="max(high)").drop("meeting", "gaps")
 
 
 def compact_ranges(resolved: DataFrame) -> DataFrame:
     """Pack houses back into the longest odd and even ranges per street and postcode.
 
-    Runs are read off each page's bits and joined within stretches of pages. Only the first and last run of a stretch
-    can go on to meet those of others, so however long a street is, no task gets more than a bounded part of it.
+    Runs are read off each page's bits, and most end there. Those that reach the edge of their page are joined within
+    stretches of pages, and those that reach the edge of a stretch go on to meet those of others. So however long a
+    street is, no task gets more than a bounded part of it. The number of tasks grows with the number of sets.
     """
-    runs = _join_runs(_runs_on_pages(resolved), section=f"low DIV {_STRETCH}")
-    at_border = f"side != 'other' AND greatest(low - 2, 0) DIV {_STRETCH} < (high + 2) DIV {_STRETCH}"
-    return union_all([runs.where(f"NOT ({at_border})"), _join_runs(runs.where(at_border), section="side")]).selectExpr(
+    has_numbers = f"{PLAIN_NUMBERS} != 0"
+    sets, found = materialize_measured(resolved.selectExpr(*PAGE, "idx", "bits"), numeric=f"count_if({has_numbers})")
+    tasks = max(task_count(resolved.sparkSession), 1 + found["numeric"] // _SETS_PER_TASK)
+    runs = _runs_on_pages(merge_sets(sets.where(has_numbers).repartition(tasks, "code", "page"), "idx"))
+    whole = [_runs_on_pages(sets.where(f"NOT ({has_numbers})"))]
+    for numbers, section in ((PAGE_SIZE, f"low DIV {_STRETCH}"), (_STRETCH, "side")):
+        at_edge = f"side != 'other' AND greatest(low - 2, 0) DIV {numbers} < (high + 2) DIV {numbers}"
+        whole.append(runs.where(f"NOT ({at_edge})"))
+        runs = _join_runs(runs.where(at_edge), section, tasks)
+    return union_all([*whole, runs]).selectExpr(
         "code",
         "coalesce(other, string(low)) AS first_house",
         "coalesce(other, string(high)) AS last_house",

@@ -109,6 +109,25 @@ def test_runs_continue_across_pages_and_break_at_other_postcodes(spark):
     )
 
 
+def test_only_runs_at_the_edge_of_a_page_are_joined_in_tasks_that_grow_in_number(spark, monkeypatch):
+    joined, join_runs = [], postal._join_runs
+
+    def recording(runs, *rest, **named):
+        joined.append(runs)
+        return join_runs(runs, *rest, **named)
+
+    monkeypatch.setattr(postal, "_join_runs", recording)
+    monkeypatch.setattr(postal, "_SETS_PER_TASK", 10, raising=False)
+    apart = [str(60 * page + 10) for page in range(100)]
+    blocks = blocks_of(spark, (",".join([*apart, "59,61,5а"]), "111"))
+    assert_same_rows(
+        postal.compact_ranges(houses.resolve_sets(blocks, objects_of(spark))).drop("code", "idx"),
+        [*((house, house, "even", 1) for house in apart), ("59", "61", "odd", 2), ("5А", "5А", "other", 1)],
+    )
+    assert_same_rows(joined[0].select("low"), [(59,), (61,)])
+    assert joined[0].rdd.getNumPartitions() > 10
+
+
 def test_runs_of_a_very_long_street_continue_across_its_stretches(spark):
     blocks = blocks_of(spark, ("1-1000000", "111"), ("245760,491519,Ч(737278-737280),влд3", "222"))
     assert_same_rows(
