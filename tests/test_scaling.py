@@ -5,10 +5,12 @@ from contextlib import ExitStack
 
 import pytest
 
+from streetbook.operators import linking, matching
 from streetbook.operators.relational import aggregate, lookup, lookup_where, one_per_key, top_per_key
 from streetbook.plans import steps
 from streetbook.runtime import materialize, session_setting
-from tests.helpers import final_plan
+from tests.helpers import assert_same_rows, final_plan
+from tests.made_up import frame
 
 
 @pytest.fixture
@@ -60,6 +62,21 @@ def test_the_house_index_is_built_in_the_jvm_by_equi_joins_on_pruned_scans(spark
     assert all("EqualTo(release_no,3)" in line for line in plan.splitlines() if "FileScan" in line)
 
 
+def test_linking_texts_to_streets_broadcasts_the_words_of_neither(spark, monkeypatch):
+    plans = []
+    for module in (linking, matching):
+        monkeypatch.setattr(module, "materialize", lambda df: plans.append(final_plan(df)) or materialize(df))
+    # The street and the address are made up for the test.
+    columns = "code string, weight int, idx string, abbr string, obj_name string"
+    streets = frame(spark, columns, [("500010020000001", 1, "111111", "ул", "Лесная")])
+    targets = streets.selectExpr("*", "array(struct('Заречье' AS obj_name)) AS ancestors")
+    columns = "entry_id bigint, typed_text string, region_code string, postcode string"
+    entries = frame(spark, columns, [(1, "Заречье, ул. Лесноя, 5", "50", None)])
+    links = linking.link_candidates(materialize(entries), materialize(linking.describe_targets(targets)))
+    assert not re.search("BroadcastHashJoin.*(Inner|LeftOuter)", "".join([*plans, final_plan(links)]))
+    assert_same_rows(links.select("entry_id", "code", "typos"), [(1, "500010020000001", 1)])
+
+
 def test_finding_files_does_not_read_their_bytes(spark, small_sample_dir):
     assert "file_bytes" not in final_plan(steps.discovered_files(spark, small_sample_dir))
 
