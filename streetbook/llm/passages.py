@@ -29,7 +29,7 @@ from streetbook.llm.windows import (
     intersections,
     join_intervals,
     possible_stretches,
-    similar_stretches,
+    similar_stretches_by_row,
 )
 from streetbook.llm.words import rolling_hashes, shingle_hashes, split_words
 from streetbook.operators.relational import aggregate, lookup, union_all
@@ -158,14 +158,9 @@ def _verified_spans(candidates: DataFrame, sources: DataFrame, settings: Passage
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "own"):
             own, source = (_excerpt_shingles(batch[side], settings) for side in ("own", "source"))
-            found = [
-                (row, start, end + tail)
-                for row, pair in enumerate(zip(own, source))
-                for start, end in similar_stretches(*pair, settings.width, settings.percent)
-            ]
-            rows, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
+            rows, starts, ends = similar_stretches_by_row(*own, *source, settings.width, settings.percent).T
             passed, shift = batch.select(["doc_id", "digest", "source_id"]).take(rows), batch["start"].to_numpy()[rows]
-            columns = [passed["doc_id"], passed["digest"], starts + shift, ends + shift, passed["source_id"]]
+            columns = [passed["doc_id"], passed["digest"], starts + shift, ends + tail + shift, passed["source_id"]]
             yield pa.record_batch(columns, ["doc_id", "digest", "start", "end", "source_id"])
 
     asked = candidates.selectExpr("* EXCEPT (words)", f"{excerpt('')} AS own")
@@ -310,9 +305,8 @@ def _word_hashes(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content.view("<u4"), offsets // _WORD_BYTES
 
 
-def _excerpt_shingles(excerpts: pa.Array, settings: Passages) -> list[np.ndarray]:
-    shingles, offsets = shingle_hashes(*_word_hashes(excerpts), settings.shingle_words)
-    return np.split(shingles, offsets[1:-1])
+def _excerpt_shingles(excerpts: pa.Array, settings: Passages) -> tuple[np.ndarray, np.ndarray]:
+    return shingle_hashes(*_word_hashes(excerpts), settings.shingle_words)
 
 
 def _windows(batch: pa.RecordBatch, settings: Passages) -> dict:

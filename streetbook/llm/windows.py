@@ -141,6 +141,39 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, width: int, percent:
             return
 
 
+def similar_stretches_by_row(
+    own: np.ndarray, own_offsets: np.ndarray, source: np.ndarray, source_offsets: np.ndarray, width: int, percent: int
+) -> np.ndarray:
+    """``row, start, end`` of the :func:`similar_stretches` of many pairs of sequences.
+
+    The pairs in which no token repeats and the order is kept, as in most near copies, are all compared in one sweep.
+    """
+    rows, tangled = np.concatenate([owners(own_offsets), owners(source_offsets)]), np.zeros(len(own_offsets) - 1, bool)
+    tokens = np.concatenate([own, source]) + scramble(np.arange(len(tangled), dtype=np.uint64))[rows]
+    order = tokens.argsort()
+    twins = np.flatnonzero(np.diff(tokens[order]) == 0)
+    earlier, later = np.minimum(order[twins], order[twins + 1]), np.maximum(order[twins], order[twins + 1])
+    tangled[rows[earlier[(earlier >= len(own)) | (later < len(own)) | (np.diff(twins, prepend=-2) == 1)]]] = True
+    echo = np.zeros(len(tokens), np.int64)
+    echo[earlier] = later
+    places = np.flatnonzero((echo > 0) & ~tangled[rows])
+    tangled[rows[places[1:][np.diff(echo[places]) < 0]]] = True
+    places = places[~tangled[rows[places]]]
+    # From one row to the next the score falls by more than all tokens earn, so that no stretch spans two.
+    earned = np.arange(len(places)) - len(tokens) * rows[places].astype(np.int64)
+    stretches = _longest(places, (100 + percent) * earned - percent * (places + echo[places]), width, percent)
+    swept = rows[stretches[:, 0]]
+    searched = [
+        (row, *stretch)
+        for row in np.flatnonzero(tangled)
+        for stretch in similar_stretches(
+            own[slice(*own_offsets[row : row + 2])], source[slice(*source_offsets[row : row + 2])], width, percent
+        )
+    ]
+    found = np.column_stack([swept, stretches - own_offsets[swept, None]])
+    return np.concatenate([found, np.array(searched, np.int64).reshape(-1, 3)])
+
+
 def possible_stretches(shared: np.ndarray, width: int, percent: int) -> np.ndarray:
     """``start, end`` of the longest stretches that could be similar, given the rising positions of shared tokens."""
     return _longest(shared, 100 * np.arange(len(shared)) - percent * shared, width, percent)

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 
 from streetbook.llm import queries
+from streetbook.llm.arrays import offsets_of
 from streetbook.llm.passages import find_repeats, remove_repeats
-from streetbook.llm.windows import compact_windows, intersections, similar_stretches
+from streetbook.llm.windows import compact_windows, intersections, similar_stretches, similar_stretches_by_row
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
 
@@ -95,6 +96,33 @@ def test_similar_stretches_equal_comparing_every_stretch_with_every_slice():
         assert list(similar_stretches(np.array(own, np.uint64), np.array(source, np.uint64), 8, 75)) == longest
 
 
+def stretches_by_row(pairs):
+    sides = [(np.concatenate(side), offsets_of(np.array(list(map(len, side))))) for side in zip(*pairs)]
+    return sorted(map(tuple, similar_stretches_by_row(*sides[0], *sides[1], 8, 75).tolist()))
+
+
+def test_comparing_many_pairs_at_once_equals_comparing_each():
+    rng, pairs = random.Random(11), []
+    for _ in range(2000):
+        source = rng.choices(range(rng.choice([5, 50, 10**6])), k=rng.randint(0, 40))
+        own = list(source)
+        for _ in range(rng.randint(0, 4)):
+            place, moved = rng.randint(0, len(own)), rng.randint(0, len(source))
+            added = rng.choice([[], source[moved : moved + 5], rng.choices(range(10**6), k=rng.randint(1, 5))])
+            own[place : place + rng.randint(0, 5)] = added
+        turn = rng.choice([0, 0, 0, 9])
+        pairs.append((np.array(own[turn:] + own[:turn], np.uint64), np.array(source, np.uint64)))
+    for batch in (pairs, *([pair] for pair in pairs[:300]), [(np.zeros(0, np.uint64),) * 2]):
+        expected = [(row, *found) for row, pair in enumerate(batch) for found in similar_stretches(*pair, 8, 75)]
+        assert stretches_by_row(batch) == expected
+
+
+def test_near_copies_that_keep_their_order_are_not_compared_one_by_one(monkeypatch):
+    monkeypatch.delattr("streetbook.llm.windows.similar_stretches")
+    source = np.arange(20, dtype=np.uint64)
+    assert stretches_by_row([(np.delete(source, 10), source)] * 3) == [(row, 0, 19) for row in range(3)]
+
+
 def test_the_sample(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir).collect()
     assert_deduplicated({row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}, result)
