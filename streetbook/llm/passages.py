@@ -37,6 +37,8 @@ from streetbook.runtime import spread
 
 # How many times as many holders of a pair of windows are tried in each pass.
 _STRIDE = 32
+# The holders of one pair are divided into tiles of about this many, which different tasks link.
+_HOLDERS_PER_TILE = 256
 
 _WORD_BYTES = 4
 _WINDOWS = "minhash bigint, doc_id bigint, place bigint"
@@ -188,8 +190,7 @@ def _paired_spans(suspects: DataFrame, settings: Passages, workspace: Workspace)
     found, turns = [suspects.sparkSession.createDataFrame([], _SPANS).limit(0)], 1
     while left:
         turns *= _STRIDE
-        links = unsettled.join(holders.where(f"turn <= {turns}"), "minhash").where("source_id < doc_id")
-        linked = spread(links.select("doc_id", "place", "source_id", "source_centre"), "doc_id", "source_id")
+        linked = spread(_earlier_holders(unsettled, holders, turns), "doc_id", "source_id")
         matched = aggregate(
             linked, ["doc_id", "source_id"], windows="collect_set(struct(place, source_id, source_centre))"
         )
@@ -202,6 +203,15 @@ def _paired_spans(suspects: DataFrame, settings: Passages, workspace: Workspace)
     return union_all(found)
 
 
+def _earlier_holders(pairs: DataFrame, holders: DataFrame, turns: int) -> DataFrame:
+    """Link each pair with its earlier holders of the first ``turns``, so that no task makes all links of one pair."""
+    tiles = f"explode(sequence(0, least(holders, {turns}) DIV {_HOLDERS_PER_TILE})) AS tile"
+    asking = spread(pairs.selectExpr("minhash", "doc_id", "place", tiles), "minhash", "tile")
+    due = holders.where(f"turn <= {turns}").selectExpr("*", f"turn DIV {_HOLDERS_PER_TILE} AS tile")
+    links = asking.join(due.hint("merge"), ["minhash", "tile"]).where("source_id < doc_id")
+    return links.select("doc_id", "place", "source_id", "source_centre")
+
+
 def _shared_pairs(suspects: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
     """The pairs of overlapping windows that are ``uncut`` and have an earlier holder, and those holders, cut or not.
 

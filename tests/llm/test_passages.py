@@ -7,7 +7,7 @@ import numpy as np
 
 from streetbook.llm import queries
 from streetbook.llm.arrays import offsets_of
-from streetbook.llm.passages import find_repeats, remove_repeats
+from streetbook.llm.passages import _earlier_holders, find_repeats, remove_repeats
 from streetbook.llm.windows import compact_windows, intersections, similar_stretches, similar_stretches_by_row
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
@@ -213,6 +213,15 @@ def test_near_copies_are_found_behind_any_number_of_partial_quotations(spark):
     assert cuts_among(spark, passages) == expected
 
 
+def test_the_links_of_one_common_pair_are_all_made_and_by_several_tasks(spark):
+    rows = spark.range(4000, numPartitions=1).selectExpr("id", "id DIV 4000 AS minhash")
+    pairs = rows.selectExpr("minhash", "id AS doc_id", "0L AS place", "4000L AS holders").where("doc_id >= 3990")
+    holders = rows.selectExpr("minhash", "id AS source_id", "0L AS source_centre", "id AS turn")
+    links = _earlier_holders(pairs, holders, 32**3).selectExpr("spark_partition_id() AS task")
+    made = [row["count"] for row in links.groupBy("task").count().collect()]
+    assert sum(made) == sum(range(3990, 4000)) and max(made) < 0.6 * sum(made)
+
+
 def test_a_passage_that_is_cut_itself_still_counts_as_a_source(spark):
     rng, passages = random.Random(10), {}
     for first in range(0, 30, 3):
