@@ -121,7 +121,7 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, width: int, percent:
         # If no token repeats and the order is kept, a stretch's best slice is the one between its two ends.
         if np.array_equal(own[places], source[echoes]):
             scores = (100 + percent) * np.arange(len(places)) - percent * (places + echoes)
-            yield from map(tuple, _longest(places, scores, width, percent).tolist())
+            yield from map(tuple, longest_stretches(places, scores, width, percent).tolist())
             return
     surplus, ends = offsets_of(100 * shared - percent), np.flatnonzero(_diverges(own, source)) + 1
     own_previous, previous = _previous(own), _previous(source)
@@ -161,7 +161,7 @@ def similar_stretches_by_row(
     places = places[~tangled[rows[places]]]
     # From one row to the next the score falls by more than all tokens earn, so that no stretch spans two.
     earned = np.arange(len(places)) - len(tokens) * rows[places].astype(np.int64)
-    stretches = _longest(places, (100 + percent) * earned - percent * (places + echo[places]), width, percent)
+    stretches = longest_stretches(places, (100 + percent) * earned - percent * (places + echo[places]), width, percent)
     swept = rows[stretches[:, 0]]
     searched = [
         (row, *stretch)
@@ -176,10 +176,10 @@ def similar_stretches_by_row(
 
 def possible_stretches(shared: np.ndarray, width: int, percent: int) -> np.ndarray:
     """``start, end`` of the longest stretches that could be similar, given the rising positions of shared tokens."""
-    return _longest(shared, 100 * np.arange(len(shared)) - percent * shared, width, percent)
+    return longest_stretches(shared, 100 * np.arange(len(shared)) - percent * shared, width, percent)
 
 
-def _longest(shared: np.ndarray, scores: np.ndarray, width: int, percent: int) -> np.ndarray:
+def longest_stretches(shared: np.ndarray, scores: np.ndarray, width: int, percent: int) -> np.ndarray:
     """The longest stretches between shared tokens over which a running score falls by no more than one token earns."""
     best_from_end = np.maximum.accumulate(scores[::-1])
     ends = shared[::-1][best_from_end.searchsorted(scores - (100 - percent))] + 1

@@ -5,9 +5,11 @@ from itertools import combinations
 
 import numpy as np
 
+from streetbook.llm import passages as operator
 from streetbook.llm import queries
 from streetbook.llm.arrays import offsets_of
 from streetbook.llm.passages import _earlier_holders, find_repeats, remove_repeats
+from streetbook.llm.run_index import RunIndex
 from streetbook.llm.windows import compact_windows, intersections, similar_stretches, similar_stretches_by_row
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
@@ -123,6 +125,34 @@ def test_near_copies_that_keep_their_order_are_not_compared_one_by_one(monkeypat
     assert stretches_by_row([(np.delete(source, 10), source)] * 3) == [(row, 0, 19) for row in range(3)]
 
 
+def test_comparing_by_shared_runs_equals_comparing_each_excerpt():
+    rng, similar = random.Random(12), 0
+
+    def edited(tokens):
+        tokens = list(tokens)
+        for _ in range(rng.randint(0, 4)):
+            place, moved = rng.randint(0, len(tokens)), rng.randint(0, len(tokens))
+            added = rng.choice([[], [], tokens[moved : moved + 5], rng.choices(range(10**6), k=rng.randint(1, 3))])
+            tokens[place : place + rng.randint(0, 3)] = added
+        turn = rng.choice([0, 0, 0, 9])
+        return np.array(tokens[turn:] + tokens[:turn], np.uint64)
+
+    for _ in range(300):
+        original = rng.choices(range(rng.choice([5, 500, 10**6, 10**6])), k=rng.randint(15, 40))
+        own, *sources = (edited(original) for _ in range(rng.randint(2, 8)))
+        rows, percent = np.array(rng.choices(range(len(sources)), k=12)), rng.choice([50, 75, 75, 100])
+        excerpts, slices = (np.array([sorted(rng.sample([0, 0, 3, 7, 20, 31, 60], 2)) for _ in rows]) for _ in range(2))
+        expected = [
+            (row, start + first, start + beyond)
+            for row, (start, end), bounds in zip(rows, excerpts, slices)
+            for first, beyond in similar_stretches(own[start:end], sources[row][slice(*bounds)], 8, percent)
+        ]
+        index = RunIndex(np.concatenate(sources), offsets_of(np.array(list(map(len, sources)))))
+        assert_same_rows(index.similar_stretches(own, rows, excerpts.T, slices.T, 8, percent).tolist(), expected)
+        similar += len(expected)
+    assert similar > 500
+
+
 def test_the_sample(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir).collect()
     assert_deduplicated({row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}, result)
@@ -222,6 +252,39 @@ def test_the_links_of_one_common_pair_are_all_made_and_by_several_tasks(spark):
     assert sum(made) == sum(range(3990, 4000)) and max(made) < 0.6 * sum(made)
 
 
+def test_a_crowd_of_near_copies_is_cut_alike_without_a_row_for_each_two_of_them(spark, monkeypatch):
+    rng, compared, links = random.Random(13), [], []
+    original = prose(rng, 150)
+    texts = {
+        doc_id: " ".join(f"{doc_id}.{place}" if rng.random() < 0.04 else word for place, word in enumerate(original))
+        for doc_id in range(300)
+    }
+    by_holder, by_block = operator._spans_by_holder, operator._spans_by_block
+
+    def remembered(*arguments):
+        compared.append(arguments)
+        return by_holder(*arguments)
+
+    def linked(*arguments):
+        links.append(_earlier_holders(*arguments))
+        return links[-1]
+
+    def both_ways(unsettled, holding, turns, settings, workspace):
+        _, pairs, suspects, *_ = compared.pop()
+        spans = workspace.save(by_block(unsettled, holding, turns, settings, workspace))
+        expected = by_holder(unsettled, pairs, suspects, turns, settings)
+        assert_same_rows(*(found.groupBy("doc_id", "start", "end").min("source_id") for found in (spans, expected)))
+        assert spans.count() > 1000 and 10 * links[-2].count() < links[-1].count()
+        return spans
+
+    monkeypatch.setattr(operator, "_BLOCK_DOCUMENTS", 64)
+    monkeypatch.setattr(operator, "_earlier_holders", linked)
+    monkeypatch.setattr(operator, "_spans_by_holder", remembered)
+    monkeypatch.setattr(operator, "_spans_by_block", both_ways)
+    assert_deduplicated(texts, find_repeats(documents(spark, texts.items())).collect())
+    assert len(links) == 3
+
+
 def test_a_passage_that_is_cut_itself_still_counts_as_a_source(spark):
     rng, passages = random.Random(10), {}
     for first in range(0, 30, 3):
