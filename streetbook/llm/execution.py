@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import Self
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streetbook.filesystem import FileSystem
 from streetbook.llm.arrays import text_slices
-from streetbook.runtime import freeing_shuffles, scratch_dir, write_measured
+from streetbook.runtime import freeing_shuffles, scratch_dir, session_setting, write_measured
 
 # The column `text` as Python tasks take it: never null, and with broken UTF-8 replaced.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
@@ -91,6 +92,16 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return changed
 
 
+def hashing_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a join sorts neither side if all partitions of one turn out small enough to be hashed.
+
+    Unlike a hint, it leaves larger sides to a merge join, which can spill. Sizes are measured after compression, so it
+    is meant for rows of hashes.
+    """
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return session_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", size)
+
+
 class Workspace:
     """The intermediate tables of one operator call, under ``spark.checkpoint.dir``.
 

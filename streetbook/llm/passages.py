@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from streetbook.llm.arrays import binary_array, coverage, flat_bytes, flat_lists, list_array, owners, ranges, true_runs
 from streetbook.llm.cuts import cut_words
-from streetbook.llm.execution import TEXT, Workspace, map_batches, map_texts, small_batches, unused_name, with_text
+from streetbook.llm.execution import (
+    TEXT,
+    Workspace,
+    hashing_joins,
+    map_batches,
+    map_texts,
+    small_batches,
+    unused_name,
+    with_text,
+)
 from streetbook.llm.run_index import RunIndex
 from streetbook.llm.windows import (
     Windows,
@@ -144,7 +153,7 @@ def _gather(spans: DataFrame) -> DataFrame:
 
 def _shared_windows(windows: DataFrame, enough: int, workspace: Workspace) -> DataFrame:
     """For each document, the ``windows`` whose min-hash another one has too, each with its earliest holder."""
-    with Workspace(windows.sparkSession) as briefly:
+    with Workspace(windows.sparkSession) as briefly, hashing_joins(windows.sparkSession):
         windows = briefly.save(windows)
         holders = aggregate(windows, ["minhash"], origin="min(struct(doc_id, place))", latest="max(doc_id)")
         origins = holders.where("origin.doc_id < latest").selectExpr(
@@ -184,7 +193,8 @@ def _paired_spans(suspects: DataFrame, settings: Passages, workspace: Workspace)
     pairs = _shared_pairs(suspects, settings, workspace)
     inside = "exists(spans, span -> span.start <= shiftright(place, 32) AND beyond <= span.end)"
     hopeful = pairs.where("uncut AND turn > 0").join(_possible_spans(pairs, suspects, settings), "doc_id").where(inside)
-    unsettled, left = workspace.save_counted(hopeful.drop("spans", "turn", "earliest"))
+    with hashing_joins(suspects.sparkSession):
+        unsettled, left = workspace.save_counted(hopeful.drop("spans", "turn", "earliest"))
     found, turns = [suspects.sparkSession.createDataFrame([], _SPANS).limit(0)], 1
     while left:
         turns *= _STRIDE
@@ -329,7 +339,7 @@ def _shared_pairs(suspects: DataFrame, settings: Passages, workspace: Workspace)
             }
             yield pa.record_batch(columns)
 
-    with Workspace(suspects.sparkSession) as briefly:
+    with Workspace(suspects.sparkSession) as briefly, hashing_joins(suspects.sparkSession):
         pairs = briefly.save(map_batches(suspects.drop("shared"), pair, f"{_WINDOWS}, beyond bigint, uncut boolean"))
         crowds = aggregate(
             pairs, ["minhash"], holders="count(*)", earliest="min(doc_id)", latest="max(IF(uncut, doc_id, NULL))"
@@ -343,6 +353,7 @@ def _possible_spans(pairs: DataFrame, suspects: DataFrame, settings: Passages) -
     """``doc_id, digest, spans``: where, around the pairs, all earlier holders together have enough of the shingles.
 
     Elsewhere no single one has, so the holders of a common line that is too short to cut are never compared.
+    Documents without an uncut pair that an earlier one has only count as holders.
     """
     # Excerpts reach two widths beyond their windows, and the source of an abridged copy needs more.
     reach = 3 * settings.width
@@ -368,11 +379,14 @@ def _possible_spans(pairs: DataFrame, suspects: DataFrame, settings: Passages) -
             spans = _struct_lists(len(batch), row=rows, start=starts, end=ends + settings.shingle_words - 1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans}).take(np.unique(rows))
 
-    centred = aggregate(pairs, ["doc_id"], centres="collect_set(shiftright(place, 32))")
+    centred = aggregate(pairs, ["doc_id"], centres="collect_set(shiftright(place, 32))", asks="any(uncut AND turn > 0)")
     involved = lookup(suspects.select("doc_id", "words"), centred, ["doc_id"], "inner")
-    shingles = map_batches(involved, surroundings, "shingle bigint, doc_id bigint, start bigint")
+    shingles, asked = (
+        map_batches(documents, surroundings, "shingle bigint, doc_id bigint, start bigint")
+        for documents in (involved, involved.where("asks"))
+    )
     origins = aggregate(shingles, ["shingle"], earliest="min(doc_id)", latest="max(doc_id)").where("earliest < latest")
-    repeated = lookup(shingles, origins, ["shingle"], "inner").where("earliest < doc_id")
+    repeated = lookup(asked, origins, ["shingle"], "inner").where("earliest < doc_id")
     known = aggregate(repeated, ["doc_id"], starts="collect_list(start)")
     enough = known.where(f"100L * size(starts) >= {settings.percent * settings.width}")
     possible = map_batches(enough, bound, "doc_id bigint, spans array<struct<start bigint, end bigint>>")
@@ -381,23 +395,46 @@ def _possible_spans(pairs: DataFrame, suspects: DataFrame, settings: Passages) -
 
 def _exact_spans(suspects: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
     """The runs of ``min_words`` words that ``spans`` leave whole in several documents, but for the first of each."""
+    runs = _uncut_runs(suspects, settings, workspace)
+    origins = aggregate(runs, ["run"], source_id="min(doc_id)", latest="max(doc_id)").where("source_id < latest")
+    repeated = lookup(runs, origins, ["run"], "inner").where("source_id < doc_id")
+    return repeated.selectExpr("doc_id", "digest", "start", f"start + {settings.min_words} AS end", "source_id")
+
 
-    def uncut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uncut_runs(suspects: DataFrame, settings: Passages, workspace: Workspace) -> DataFrame:
+    """``doc_id, digest, start, run`` of the uncut runs whose anchor an uncut run of another document has too.
+
+    A run's anchor is the least hash of its stretches of half its length. Equal runs have the same one, and so do most
+    neighbours, which travel as one row. So an original whose copies are all cut never makes a row for each word.
+    """
+    rest = settings.min_words // 2
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "words"):
             words, offsets = _word_hashes(batch["words"])
             cut = _covered(batch["spans"], offsets, settings.min_words - 1)
             starts = np.flatnonzero(_covered(batch["shared"], offsets) & ~cut)
             rows = offsets.searchsorted(starts, "right") - 1
-            hashes = rolling_hashes(words, settings.min_words)[starts].view(np.int64)
-            holders = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
-            yield pa.record_batch({**holders, "start": starts - offsets[rows], "run": hashes})
+            halves = rolling_hashes(words, settings.min_words - rest)
+            hashes = rolling_hashes(halves[np.column_stack([starts, starts + rest]).ravel()], 2)[::2].astype(np.int64)
+            anchors = reduce(np.minimum, (halves[step:][starts] for step in range(rest + 1))).view(np.int64)
+            heads = np.flatnonzero((np.diff(starts + rows, prepend=-2) > 1) | (np.diff(anchors, prepend=0) != 0))
+            columns = {
+                **{name: batch[name].take(rows[heads]) for name in ("doc_id", "digest")},
+                "first": starts[heads] - offsets[rows[heads]],
+                "anchor": anchors[heads],
+                "runs": list_array(hashes, np.append(heads, len(starts))),
+            }
+            yield pa.record_batch(columns)
 
     wholly_cut = f"exists(spans, span -> (span.end - span.start) * {_WORD_BYTES} = length(words))"
     sharing = suspects.where(f"size(shared) > 0 AND {wholly_cut} IS NOT TRUE").drop("places")
-    runs = workspace.save(map_batches(sharing, uncut_runs, "doc_id bigint, digest bigint, start bigint, run bigint"))
-    origins = aggregate(runs, ["run"], source_id="min(doc_id)", latest="max(doc_id)").where("source_id < latest")
-    repeated = lookup(runs, origins, ["run"], "inner").where("source_id < doc_id")
-    return repeated.selectExpr("doc_id", "digest", "start", f"start + {settings.min_words} AS end", "source_id")
+    schema = "doc_id bigint, digest bigint, first bigint, anchor bigint, runs array<bigint>"
+    with Workspace(suspects.sparkSession) as briefly:
+        bundles = briefly.save(map_batches(sharing, bundle, schema))
+        common = aggregate(bundles, ["anchor"], several="min(doc_id) < max(doc_id)").where("several")
+        runs = having_key(bundles, common, ["anchor"]).selectExpr("*", "posexplode(runs) AS (step, run)")
+        return workspace.save(runs.selectExpr("doc_id", "digest", "first + step AS start", "run"))
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -40,9 +40,11 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, width: int, hashes:
     The lowest byte of a min-hash is the number of its function.
     """
     ties = (np.arange(len(tokens)) - offsets[owners(offsets)]).astype(np.uint64) * np.uint64(_TIE_FACTOR) & _LOW_HALF
-    found = []
+    found, ranks = [], np.zeros(len(tokens) + 1, np.uint64)
     for function, factor in enumerate(scramble(np.arange(hashes, dtype=np.uint64)) | np.uint64(1)):
-        ranks = np.append(tokens * factor & ~_LOW_HALF | ties, np.uint64(0))
+        np.multiply(tokens, factor, out=ranks[:-1])
+        ranks &= ~_LOW_HALF
+        ranks[:-1] |= ties
         for row, left, centre, right in _cartesian_levels(ranks, offsets, width):
             reach = (centre, np.maximum(left, centre - width + 1), np.minimum(centre, right - width))
             minhashes = (tokens[centre] * factor).view(np.int64) & ~0xFF | function
@@ -123,10 +125,17 @@ def similar_stretches(own: np.ndarray, source: np.ndarray, width: int, percent:
             scores = (100 + percent) * np.arange(len(places)) - percent * (places + echoes)
             yield from map(tuple, longest_stretches(places, scores, width, percent).tolist())
             return
-    surplus, ends = offsets_of(100 * shared - percent), np.flatnonzero(_diverges(own, source)) + 1
+    gains = 100 * shared - percent
+    surplus, ends = offsets_of(gains), np.flatnonzero(_diverges(own, source)) + 1
     own_previous, previous = _previous(own), _previous(source)
+    fewest, most = _foreign_before(own, source, previous)
     for start in np.flatnonzero(_diverges(own[::-1], source[::-1])[::-1]):
         untried = ends[(ends >= start + width) & (surplus[ends] >= surplus[start])]
+        if len(untried):
+            # Its distinct shared tokens must make up for a stretch's others, and for the source's between its two ends.
+            credit = (gains[start : untried[-1]] * (own_previous[start : untried[-1]] < start)).cumsum()
+            between = np.maximum(fewest[untried - 1] - most[start], fewest[start] - most[untried - 1])
+            untried = untried[credit[untried - start - 1] >= percent * np.maximum(between, 0)]
         while len(untried):
             end, untried = untried[-1], untried[:-1]
             similar, shortfall = _search_slices(own[start:end], source, previous, percent)
@@ -150,7 +159,7 @@ def similar_stretches_by_row(
     """
     rows, tangled = np.concatenate([owners(own_offsets), owners(source_offsets)]), np.zeros(len(own_offsets) - 1, bool)
     tokens = np.concatenate([own, source]) + scramble(np.arange(len(tangled), dtype=np.uint64))[rows]
-    order = tokens.argsort()
+    order = _hash_order(tokens)
     twins = np.flatnonzero(np.diff(tokens[order]) == 0)
     earlier, later = np.minimum(order[twins], order[twins + 1]), np.maximum(order[twins], order[twins + 1])
     tangled[rows[earlier[(earlier >= len(own)) | (later < len(own)) | (np.diff(twins, prepend=-2) == 1)]]] = True
@@ -188,6 +197,13 @@ def longest_stretches(shared: np.ndarray, scores: np.ndarray, width: int, percen
     return np.column_stack([shared[longest], ends[longest]])
 
 
+def _hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort. Sorting hashes with their positions as low bits is much faster, and leaves few out of order."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    nearly = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return nearly[hashes[nearly].argsort(kind="stable")]
+
+
 def _diverges(own: np.ndarray, source: np.ndarray) -> np.ndarray:
     """Which tokens of ``own`` the source has somewhere with another successor. Tokens are numbered from 0.
 
@@ -207,6 +223,16 @@ def _previous(tokens: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _foreign_before(own: np.ndarray, source: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct tokens that ``own`` lacks the source has before its first and its last copy of each token."""
+    held, fewest, most = np.zeros((3, len(own) + len(source)), np.int64)
+    held[own], new = 1, previous < 0
+    foreign = np.cumsum(new & (held[source] == 0))
+    fewest[source[new]] = foreign[new]
+    np.maximum.at(most, source, foreign)
+    return fewest[own], most[own]
+
+
 def _search_slices(stretch: np.ndarray, source: np.ndarray, previous: np.ndarray, percent: int) -> tuple[bool, int]:
     """Whether a slice of any length is similar to ``stretch`` and has its two ends, and the least shortfall of any.
 

@@ -8,9 +8,12 @@ import numpy as np
 from streetbook.llm import passages as operator
 from streetbook.llm import queries
 from streetbook.llm.arrays import offsets_of
-from streetbook.llm.passages import _earlier_holders, find_repeats, remove_repeats
+from streetbook.llm.execution import Workspace, hashing_joins
+from streetbook.llm.passages import Passages, _earlier_holders, find_repeats, remove_repeats
 from streetbook.llm.run_index import RunIndex
 from streetbook.llm.windows import compact_windows, intersections, similar_stretches, similar_stretches_by_row
+from streetbook.operators.relational import lookup
+from streetbook.runtime import session_setting
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
 
@@ -125,6 +128,12 @@ def test_near_copies_that_keep_their_order_are_not_compared_one_by_one(monkeypat
     assert stretches_by_row([(np.delete(source, 10), source)] * 3) == [(row, 0, 19) for row in range(3)]
 
 
+def test_no_slice_is_searched_where_the_source_has_too_much_between_the_ends_of_a_stretch(monkeypatch):
+    monkeypatch.delattr("streetbook.llm.windows._search_slices")
+    source = np.array([*range(600), 599], np.uint64)
+    assert list(similar_stretches(source[source % 12 < 6], source, 8, 75)) == []
+
+
 def test_comparing_by_shared_runs_equals_comparing_each_excerpt():
     rng, similar = random.Random(12), 0
 
@@ -212,6 +221,53 @@ def test_shortest_copies_are_cut_where_earlier_documents_have_all_but_one_of_the
     assert sorted(row.doc_id for row in result if row.spans) == list(range(300, 360))
 
 
+def test_an_original_whose_copies_are_cut_makes_no_row_for_each_of_its_words(spark, monkeypatch):
+    save_counted, written = Workspace.save_counted, []
+
+    def recorded(workspace, df):
+        written.append(save_counted(workspace, df))
+        return written[-1]
+
+    monkeypatch.setattr(Workspace, "save_counted", recorded)
+    words = prose(random.Random(14), 4000)
+    assert cuts_among(spark, {0: words, 1: words}) == {1: ([(30, 4030)], [0])}
+    assert 0 < sum(rows for table, rows in written if {"run", "runs"} & {*table.columns}) < len(words) / 10
+
+
+def test_the_exact_step_equals_looking_up_every_uncut_run(spark):
+    rng, spans = random.Random(15), "array<struct<start bigint, end bigint>>"
+    schema = f"doc_id bigint, digest bigint, words binary, shared {spans}, spans {spans}"
+    for width in (1, 7, 10):
+        rows, holders, expected = [], {}, []
+        for doc_id in range(60):
+            words = rng.choices(range(rng.choice([1, 2, 2, 3])), k=rng.randint(width, 60))
+            listed, cut = runs(words, width), rng.randrange(len(words))
+            cuts = [(cut, len(words))] if cut < len(listed) else None
+            rows.append((doc_id, 0, np.array(words, "<u4").tobytes(), [(0, len(listed))], cuts))
+            for start, run in enumerate(listed[:cut]):
+                if holders.setdefault(run, doc_id) < doc_id:
+                    expected.append((doc_id, 0, start, start + width, holders[run]))
+        with Workspace(spark) as workspace:
+            found = operator._exact_spans(spark.createDataFrame(rows, schema), Passages(width, 1), workspace)
+            assert_same_rows(found, expected)
+        assert len(expected) > 100
+
+
+def test_only_a_side_with_small_partitions_is_hashed_instead_of_sorted(spark):
+    def hashed(size):
+        joined = lookup(spark.range(50_000), spark.range(size), ["id"], "inner")
+        assert len(joined.collect()) == size
+        return "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
+    ):
+        with hashing_joins(spark):
+            assert hashed(100) and not hashed(40_000)
+        assert not hashed(100)
+
+
 def test_near_copies_are_cut_across_edits_of_several_adjacent_words(spark):
     rng, pairs = random.Random(6), []
     for size in (3, 4, 5):
